@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loginlens.functions import order_key, real_context
 from loginlens.operators import exclude_seen, last_per_key, small_side
-from loginlens.plans.staging import AUTH_EVENT_COLUMNS, auth_event_rows, token_call_rows
+from loginlens.plans.staging import AUTH_EVENT_COLUMNS, earliest_copies, token_call_rows
 from loginlens.rules import DEFAULT_EXPERIMENT, ExperimentRules
 from loginlens.sources import scan_day
 
@@ -59,7 +59,10 @@ def last_feed_rows(log: DataFrame, blocked: DataFrame, days: "Days | dt.date",
     screens and blocklisted contexts. Any component counts."""
     from loginlens.plans.days import Days
     days = Days.one(days) if isinstance(days, dt.date) else days
-    rows = days.apply(scan_day(log, days.day, rules.feed_family)).where(
+    rows = earliest_copies(days.apply(scan_day(log, days.day, rules.feed_family)),
+                           ("evnt_dt", "context_id", "evnt_key", "feed_name", "state_name",
+                            "evnt_ts_epoch", "evnt_ts_msecs"))
+    rows = rows.where(
         F.col("state_name").isNotNull() & (F.col("state_name") != F.lit(rules.skipped_feed_state))
         & real_context("context_id"))
     rows = rows.join(small_side(blocked.select("context_id")), ["context_id"], "left_anti")

@@ -1,11 +1,12 @@
 """Staging: one day of each event family, filtered at the scan and with the payload
 fields the report reads extracted into columns.
 
-Each stage comes in two forms. ``*_rows`` keeps every delivery (a re-delivered event
-appears once per copy); the downstream aggregates (first/last pick, any-flag,
-greatest value, distinct counts) give the same answer with or without the copies, so
-the report uses this form and saves a shuffle. The plain form keeps one row per
-``evnt_key`` and is what the staging queries return.
+A re-delivered event appears once per delivery in the raw log. Every stage keeps one
+copy per ``evnt_key``, the one that arrived first (earliest ``load_ts``), before any
+value is derived, so a later copy that lost fields in transit cannot change a flag
+or a pick. The copies are removed with a grouped ``min_by`` on the event key, a
+uniformly distributed key, after the scan has pruned the day, the family and every
+unused column.
 """
 
 from __future__ import annotations
@@ -19,9 +20,25 @@ from loginlens.functions import (
     bounded_string, contains_any, event_time, fill_sentinel, json_find, pair_value,
     real_context,
 )
+from loginlens.operators import first_per_key
 from loginlens.rules import DEFAULT_EXPERIMENT, ExperimentRules
 from loginlens.sources import scan_day
 
+LOGIN_RAW_COLUMNS = (
+    "evnt_dt", "evnt_key", "evnt_ts_epoch", "evnt_ts_msecs", "buyer_ip_country", "component",
+    "sessn_id", "visitor_id", "cust_id", "context_id", "is_cookied_user", "state_name",
+    "transition_name", "int_error_code", "int_error_desc", "payload",
+)
+
+
+def earliest_copies(df: DataFrame, columns: tuple[str, ...] | list[str],
+                    key: str = "evnt_key", arrival: str = "load_ts") -> DataFrame:
+    """One row per event: the copy with the earliest arrival, restricted to
+    ``columns``."""
+    values = [c for c in columns if c != key]
+    return first_per_key(df, [key], F.struct(F.col(arrival), *[F.col(c) for c in values]),
+                         values).select(*columns)
+
 LOGIN_EVENT_COLUMNS = (
     "evnt_dt", "evnt_key", "evnt_ts", "buyer_ip_country", "component", "browser_type",
     "device_type", "user_session_guid", "visitor_id", "cust_id", "buyer_id", "context_id",
@@ -46,7 +63,7 @@ def login_event_rows(log: DataFrame, day: dt.date | None,
                      rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
     """Login-screen events of ``day`` (every day when ``day`` is None) with a real
     context, one row per delivery."""
-    src = scan_day(log, day, rules.login_family).where(
+    src = earliest_copies(scan_day(log, day, rules.login_family), LOGIN_RAW_COLUMNS).where(
         (F.col("component") == F.lit(rules.login_component)) & real_context("context_id"))
     p = F.col("payload")
     return src.select(
@@ -75,16 +92,15 @@ def login_event_rows(log: DataFrame, day: dt.date | None,
 def login_events(log: DataFrame, day: dt.date | None,
                  rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
     """Login events of ``day``, one row per event."""
-    return login_event_rows(log, day, rules).dropDuplicates(["evnt_key"])
+    return login_event_rows(log, day, rules)
 
 
 def payload_extract(log: DataFrame, day: dt.date | None,
                     keys: tuple[str, ...] = PAYLOAD_KEYS) -> DataFrame:
     """Every event of ``day``, any family, with one column per payload key and no
     default values."""
-    src = scan_day(log, day).select("evnt_key", "biz_evnt_key", "payload")
-    return (src.dropDuplicates(["evnt_key"])
-               .select("evnt_key", "biz_evnt_key",
+    src = earliest_copies(scan_day(log, day), ("evnt_key", "biz_evnt_key", "payload"))
+    return (src.select("evnt_key", "biz_evnt_key",
                        *[pair_value("payload", k).alias(k) for k in keys]))
 
 
@@ -92,9 +108,11 @@ def auth_event_rows(log: DataFrame, day: dt.date | None,
                     rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
     """Token-service login/token events with a context; the session id is read from
     the JSON tracking header inside the payload."""
-    src = scan_day(log, day, rules.auth_family).where(
-        (F.col("component") == F.lit(rules.auth_component)) & real_context("context_id")
-        & contains_any("api_name", rules.auth_api_fragments))
+    src = earliest_copies(scan_day(log, day, rules.auth_family),
+                          ("evnt_key", "evnt_dt", "evnt_ts_epoch", "evnt_ts_msecs", "payload", "component",
+                           "api_name", "auth_req_status", "context_id"))
+    src = src.where((F.col("component") == F.lit(rules.auth_component)) & real_context("context_id")
+                    & contains_any("api_name", rules.auth_api_fragments))
     return src.select(
         "evnt_key", "evnt_dt", event_time().alias("evnt_ts"),
         json_find(pair_value("payload", "tracking_hdr", max_len=None), "user_session_guid")
@@ -106,7 +124,7 @@ def auth_event_rows(log: DataFrame, day: dt.date | None,
 
 def auth_events(log: DataFrame, day: dt.date | None,
                 rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
-    return auth_event_rows(log, day, rules).dropDuplicates(["evnt_key"])
+    return auth_event_rows(log, day, rules)
 
 
 def auth_events_raw(raw_log: DataFrame, day: dt.date | None,
@@ -128,10 +146,14 @@ def auth_events_raw(raw_log: DataFrame, day: dt.date | None,
 def token_call_rows(log: DataFrame, day: dt.date | None,
                     rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
     """Successful token calls that carry an encrypted customer id."""
-    src = scan_day(log, day, rules.token_family).where(
-        (F.col("api_name") == F.lit(rules.token_api_name))
-        & F.col("api_response_code").isin(*rules.token_ok_codes)
-        & (F.col("encr_cust_id") != F.lit("#")))
+    src = earliest_copies(scan_day(log, day, rules.token_family),
+                          ("evnt_key", "evnt_dt", "evnt_ts_epoch", "evnt_ts_msecs", "cust_id", "payload",
+                           "encr_cust_id", "context_id", "api_name", "api_response_code", "int_error_code",
+                           "int_error_desc", "ext_error_code", "ext_error_desc", "component",
+                           "correlation_id"))
+    src = src.where((F.col("api_name") == F.lit(rules.token_api_name))
+                    & F.col("api_response_code").isin(*rules.token_ok_codes)
+                    & (F.col("encr_cust_id") != F.lit("#")))
     return src.select(
         "evnt_key", "evnt_dt", event_time().alias("evnt_ts"), "cust_id",
         fill_sentinel(pair_value("payload", "user_guid_hdr")).alias("user_guid"),
@@ -146,11 +168,11 @@ def token_call_rows(log: DataFrame, day: dt.date | None,
 
 def token_calls(log: DataFrame, day: dt.date | None,
                 rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
-    return token_call_rows(log, day, rules).dropDuplicates(["evnt_key"])
+    return token_call_rows(log, day, rules)
 
 
 __all__ = [
-    "AUTH_EVENT_COLUMNS", "LOGIN_EVENT_COLUMNS", "TOKEN_CALL_COLUMNS", "auth_event_rows",
+    "AUTH_EVENT_COLUMNS", "LOGIN_EVENT_COLUMNS", "earliest_copies", "TOKEN_CALL_COLUMNS", "auth_event_rows",
     "auth_events", "auth_events_raw", "bounded_string", "login_event_rows", "login_events",
     "payload_extract", "token_call_rows", "token_calls",
 ]
