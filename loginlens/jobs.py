@@ -20,8 +20,12 @@ from loginlens.plans import experiment as ex
 from loginlens.plans import facts as fa
 from loginlens.plans import funnel as fu
 from loginlens.plans import history as hi
+from loginlens.plans import identity as idn
+from loginlens.plans import journeys as jo
+from loginlens.plans import monitoring as mo
 from loginlens.plans import outcomes as oc
 from loginlens.plans import refresh as rf
+from loginlens.plans import reports as rp
 from loginlens.plans import staging as st
 from loginlens.plans.days import Days, history_days
 from loginlens.sources import Tables
@@ -208,3 +212,164 @@ def add_column_backfill(spark, tables_dir, report_date: DateLike = None,
                                      F.col("country").isNotNull())
     widened.write.mode("overwrite").partitionBy("evnt_dt").parquet(f"{root}/context_fact_v2")
     return spark.read.parquet(f"{root}/context_fact_v2").select(*widened.columns)
+
+
+# --- experiment reports ---------------------------------------------------------------
+def _expo(t: Tables, d: dt.date) -> DataFrame:
+    return ex.exposure(t.event_log, t.experiment_catalog, d)
+
+
+def arm_market_exposure(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    return rp.arm_market_exposure(_expo(t, d))
+
+
+def conversion_by_arm(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    return rp.conversion_by_arm(hi.context_fact(t, d))
+
+
+def funnel_step_counts(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    return rp.funnel_step_counts(hi.context_fact(t, d))
+
+
+def credential_mix_by_arm(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    return rp.credential_mix_by_arm(hi.context_fact(t, d))
+
+
+def outcome_rates_by_arm(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    return rp.outcome_rates_by_arm(hi.context_fact(t, d))
+
+
+def daily_arm_trend(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    return rp.daily_arm_trend(hi.fact_history(t, d))
+
+
+def arm_lift_test(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    return rp.arm_lift_test(rp.conversion_by_arm(hi.context_fact(t, d)))
+
+
+def sample_ratio_check(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    return rp.sample_ratio_check(_expo(t, d))
+
+
+def arm_contamination(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    ids = ex.experiment_ids(t.experiment_catalog)
+    return rp.arm_contamination(st.login_event_rows(t.event_log, d), _expo(t, d), ids)
+
+
+def first_exposure_all_days(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    ids = ex.experiment_ids(t.experiment_catalog)
+    return rp.first_exposure_all_days(st.login_event_rows(t.event_log, None), ids)
+
+
+def visitor_arm_switches(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    ids = ex.experiment_ids(t.experiment_catalog)
+    return rp.visitor_arm_switches(st.login_event_rows(t.event_log, None), ids)
+
+
+def cross_day_auth_contexts(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return rp.cross_day_auth_contexts(st.auth_event_rows(t.event_log, None))
+
+
+def fact_fanout_contexts(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    ids = ex.experiment_ids(t.experiment_catalog)
+    customers = hi.customer_history(t.event_log, ids, history_days(t.checkout_report, d))
+    return rp.fact_fanout_contexts(hi.context_fact(t, d), t.checkout_report, customers, d)
+
+
+def login_error_top(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    return rp.login_error_top(st.login_event_rows(t.event_log, d), _expo(t, d))
+
+
+def time_to_login_success(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    return rp.time_to_login_success(st.login_event_rows(t.event_log, d), _expo(t, d))
+
+
+def login_duration_quantiles(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    return rp.login_duration_quantiles(time_to_login_success(spark, tables_dir, report_date))
+
+
+def approx_distinct_visitors(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    ids = ex.experiment_ids(t.experiment_catalog)
+    return rp.approx_distinct_visitors(st.login_event_rows(t.event_log, None), ids)
+
+
+def missing_tracking_by_platform(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    return rp.missing_tracking_by_platform(hi.context_fact(t, d))
+
+
+def checkout_coverage(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    return rp.checkout_coverage(_expo(t, d), t.checkout_report, d)
+
+
+# --- log health -----------------------------------------------------------------------
+def checkout_key_repeats(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    return mo.checkout_key_repeats(Tables(spark, tables_dir).checkout_report)
+
+
+def hot_contexts(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    return mo.hot_contexts(t.event_log, d)
+
+
+def heavy_hitter_contexts(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    return mo.heavy_hitter_contexts(Tables(spark, tables_dir).event_log)
+
+
+def late_arrivals(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    return mo.late_arrivals(Tables(spark, tables_dir).event_log)
+
+
+def redelivery_audit(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    return mo.redelivery_audit(Tables(spark, tables_dir).event_log)
+
+
+def daily_event_volume(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    return mo.daily_event_volume(Tables(spark, tables_dir).event_log)
+
+
+def payload_key_profile(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    return mo.payload_key_profile(Tables(spark, tables_dir).event_log)
+
+
+def timestamp_ties(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    return mo.timestamp_ties(st.login_event_rows(t.event_log, d))
+
+
+# --- journeys and identity ----------------------------------------------------------------
+def login_state_transitions(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    return jo.login_state_transitions(st.login_event_rows(t.event_log, d))
+
+
+def success_absorption(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    return jo.success_absorption(spark, jo.success_moves(st.login_event_rows(t.event_log, d)))
+
+
+def funnel_paths_top(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    return jo.funnel_paths_top(jo.funnel_paths(st.login_event_rows(t.event_log, d)), _expo(t, d))
+
+
+def identity_clusters(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return idn.identity_clusters(st.login_event_rows(t.event_log, None))

@@ -53,3 +53,38 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], count_col: str, tie_col
     group limit before the sort, so only ``k`` rows per group survive each task."""
     w = Window.partitionBy(*group).orderBy(F.col(count_col).desc(), F.col(tie_col).asc())
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "rnk") -> DataFrame:
+    """1, 2, ... over the whole table in ``order`` (which must be a total order),
+    without gathering the table into one task.
+
+    The table is range-partitioned and sorted by ``order`` and checkpointed so that
+    both passes see the same partitions; a small pass counts the rows of each
+    partition (one number per partition reaches the driver), and each task then
+    numbers its rows starting after the rows of all earlier partitions."""
+    import pandas as pd
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    sorted_df = (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+                      .checkpoint(eager=True))
+    counts = {r["_pid"]: r["n"] for r in sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
+    offsets, running = {}, 0
+    for pid in range(max(counts) + 1 if counts else 0):
+        offsets[pid] = running
+        running += counts.get(pid, 0)
+
+    def number(batches):
+        seen = None
+        for b in batches:
+            if not len(b):
+                continue
+            if seen is None:
+                seen = offsets.get(int(b["_pid"].iloc[0]), 0)
+            b[rank_col] = pd.RangeIndex(seen + 1, seen + 1 + len(b)).to_numpy()
+            seen += len(b)
+            yield b.drop(columns=["_pid"])
+
+    out_schema = StructType([f for f in df.schema.fields] + [StructField(rank_col, LongType(), False)])
+    return sorted_df.mapInPandas(number, out_schema)
+
