@@ -40,11 +40,14 @@ def late_arrivals(log: DataFrame) -> DataFrame:
     first = earliest_copies(log, ("evnt_key", "load_ts", "evnt_dt", "biz_evnt_key", "evnt_ts_epoch")) \
         .select("evnt_key", F.col("load_ts").alias("arrival"), "evnt_dt", "biz_evnt_key",
                 F.col("evnt_ts_epoch").alias("epoch"))
-    day_end = F.to_timestamp(F.date_add("evnt_dt", 1))
-    delay_h = (F.unix_micros("arrival") / 1000.0 - F.col("epoch")) / 3_600_000.0
+    # Midnight UTC that ends the event day, in epoch microseconds (independent of
+    # the session time zone).
+    day_end_us = (F.unix_date("evnt_dt").cast("long") + 1) * 86_400_000_000
+    arrival_us = F.unix_micros("arrival")
+    delay_h = (arrival_us / 1000.0 - F.col("epoch")) / 3_600_000.0
     return first.groupBy("evnt_dt", "biz_evnt_key").agg(
         F.count(F.lit(1)).alias("events"),
-        F.sum(F.when(F.col("arrival") >= day_end, 1).otherwise(0)).cast("long").alias("late_events"),
+        F.sum(F.when(arrival_us >= day_end_us, 1).otherwise(0)).cast("long").alias("late_events"),
         F.max(delay_h).alias("max_delay_hours"))
 
 

@@ -65,20 +65,28 @@ chk AS (
     starts, prepare_rvw_y_n, dones
   FROM checkout_report
 ),
-exposure_checkout AS (
+hist_days AS (SELECT o.evnt_dt FROM open_days o, params p WHERE o.evnt_dt <= p.d),
+exposure_checkout_all AS (
   SELECT e.evnt_dt, e.context_id, e.user_session_guid, e.is_cookied, e.test_group, e.exper_name, e.country,
          c.subsequent_y_n, coalesce(c.official_conversion_y_n, 'N') AS official_conversion_y_n,
          c.starts, c.prepare_rvw_y_n, c.dones
-  FROM exposure e LEFT JOIN chk c ON c.context_id = e.context_id AND c.evnt_dt = e.evnt_dt
+  FROM exposure_all e LEFT JOIN chk c ON c.context_id = e.context_id AND c.evnt_dt = e.evnt_dt
+  WHERE e.evnt_dt IN (SELECT evnt_dt FROM hist_days)
+),
+exposure_checkout AS (
+  SELECT x.evnt_dt, x.context_id, x.user_session_guid, x.is_cookied, x.test_group, x.exper_name, x.country,
+         x.subsequent_y_n, x.official_conversion_y_n, x.starts, x.prepare_rvw_y_n, x.dones
+  FROM exposure_checkout_all x, params p WHERE x.evnt_dt = p.d
 ),
-funnel_ev AS (
+funnel_ev_all AS (
   SELECT *,
     CASE WHEN int_error_code IS NULL OR int_error_code = '#' THEN 1 ELSE 0 END AS ok,
     transition_name IN ('process_2fa', 'process_stepupRequired', 'process_safeRequired') AS su
-  FROM login_ev
+  FROM login_all
 ),
-funnel_flags AS (
-  SELECT max(evnt_dt) AS evnt_dt, context_id,
+funnel_ev AS (SELECT f.* FROM funnel_ev_all f, params p WHERE f.evnt_dt = p.d),
+funnel_flags_all AS (
+  SELECT evnt_dt, context_id,
     max(buyer_ip_country) AS buyer_ip_country, max(login_status) AS login_status, max(buyer_id) AS buyer_id,
     max(cust_id) AS cust_id, max(browser_type) AS browser_type, max(device_type) AS device_type,
     max(login_error) AS login_error,
@@ -97,26 +105,28 @@ funnel_flags AS (
     CAST(max(CASE WHEN state_name = 'begin_hybrid_pwd' AND transition_name = 'process_hybrid_pwd_not_you' THEN 1 ELSE 0 END) AS INTEGER) AS hybrid_pwd_change,
     CAST(max(CASE WHEN state_name = 'begin_phone' AND transition_name = 'prepare_email' THEN 1 ELSE 0 END) AS INTEGER) AS phone_email_switch,
     CAST(max(CASE WHEN state_name = 'begin_email' AND transition_name = 'prepare_phone' THEN 1 ELSE 0 END) AS INTEGER) AS email_phone_switch
-  FROM funnel_ev GROUP BY context_id
+  FROM funnel_ev_all GROUP BY evnt_dt, context_id
 ),
+funnel_flags AS (SELECT f.* FROM funnel_flags_all f, params p WHERE f.evnt_dt = p.d),
 cred_ev AS (
-  SELECT context_id, pub_cred_type, evnt_ts, evnt_key,
+  SELECT evnt_dt, context_id, pub_cred_type, evnt_ts, evnt_key,
     state_name = 'begin_hybrid_login' AND transition_name IN ('process_hybrid', 'process_next') AS c1,
     state_name = 'begin_hybrid_pwd' AND transition_name LIKE 'prepare_hybrid_pwd%' AS c2,
     state_name = 'begin_hybrid_pwd' AND transition_name IN ('process_hybrid_pwd', 'process_hybrid_pwd_ot', 'process_2fa', 'process_stepupRequired', 'process_safeRequired') AS c3,
     state_name IN ('begin_email', 'begin_phone') AND transition_name IN ('process_email', 'process_phone', 'process_next') AS c4,
     state_name = 'begin_pwd' AND transition_name LIKE 'prepare_pwd%' AS c5,
     state_name IN ('begin_pwd', 'begin_phone_pwd') AND transition_name IN ('process_pwd', 'process_pwd_ot', 'process_2fa', 'process_stepupRequired', 'process_safeRequired') AS c6
-  FROM login_ev WHERE pub_cred_type IS NOT NULL
-),
-cred1 AS (SELECT context_id, pub_cred_type FROM cred_ev WHERE c1 QUALIFY row_number() OVER (PARTITION BY context_id ORDER BY evnt_ts ASC NULLS FIRST, evnt_key ASC) = 1),
-cred2 AS (SELECT context_id, pub_cred_type FROM cred_ev WHERE c2 QUALIFY row_number() OVER (PARTITION BY context_id ORDER BY evnt_ts ASC NULLS FIRST, evnt_key ASC) = 1),
-cred3 AS (SELECT context_id, pub_cred_type FROM cred_ev WHERE c3 QUALIFY row_number() OVER (PARTITION BY context_id ORDER BY evnt_ts ASC NULLS FIRST, evnt_key ASC) = 1),
-cred4 AS (SELECT context_id, pub_cred_type FROM cred_ev WHERE c4 QUALIFY row_number() OVER (PARTITION BY context_id ORDER BY evnt_ts ASC NULLS FIRST, evnt_key ASC) = 1),
-cred5 AS (SELECT context_id, pub_cred_type FROM cred_ev WHERE c5 QUALIFY row_number() OVER (PARTITION BY context_id ORDER BY evnt_ts ASC NULLS FIRST, evnt_key ASC) = 1),
-cred6 AS (SELECT context_id, pub_cred_type FROM cred_ev WHERE c6 QUALIFY row_number() OVER (PARTITION BY context_id ORDER BY evnt_ts ASC NULLS FIRST, evnt_key ASC) = 1),
-cred7 AS (SELECT context_id, pub_cred_type FROM cred_ev QUALIFY row_number() OVER (PARTITION BY context_id ORDER BY evnt_ts DESC NULLS LAST, evnt_key DESC) = 1),
-context_funnel AS (
+  FROM login_all WHERE pub_cred_type IS NOT NULL
+),
+cred1 AS (SELECT evnt_dt, context_id, pub_cred_type FROM cred_ev WHERE c1 QUALIFY row_number() OVER (PARTITION BY evnt_dt, context_id ORDER BY evnt_ts ASC NULLS FIRST, evnt_key ASC) = 1),
+cred2 AS (SELECT evnt_dt, context_id, pub_cred_type FROM cred_ev WHERE c2 QUALIFY row_number() OVER (PARTITION BY evnt_dt, context_id ORDER BY evnt_ts ASC NULLS FIRST, evnt_key ASC) = 1),
+cred3 AS (SELECT evnt_dt, context_id, pub_cred_type FROM cred_ev WHERE c3 QUALIFY row_number() OVER (PARTITION BY evnt_dt, context_id ORDER BY evnt_ts ASC NULLS FIRST, evnt_key ASC) = 1),
+cred4 AS (SELECT evnt_dt, context_id, pub_cred_type FROM cred_ev WHERE c4 QUALIFY row_number() OVER (PARTITION BY evnt_dt, context_id ORDER BY evnt_ts ASC NULLS FIRST, evnt_key ASC) = 1),
+cred5 AS (SELECT evnt_dt, context_id, pub_cred_type FROM cred_ev WHERE c5 QUALIFY row_number() OVER (PARTITION BY evnt_dt, context_id ORDER BY evnt_ts ASC NULLS FIRST, evnt_key ASC) = 1),
+cred6 AS (SELECT evnt_dt, context_id, pub_cred_type FROM cred_ev WHERE c6 QUALIFY row_number() OVER (PARTITION BY evnt_dt, context_id ORDER BY evnt_ts ASC NULLS FIRST, evnt_key ASC) = 1),
+cred7 AS (SELECT evnt_dt, context_id, pub_cred_type FROM cred_ev QUALIFY row_number() OVER (PARTITION BY evnt_dt, context_id ORDER BY evnt_ts DESC NULLS LAST, evnt_key DESC) = 1),
+cred_d AS (SELECT c.* FROM cred_ev c, params p WHERE c.evnt_dt = p.d),
+context_funnel_all AS (
   SELECT f.*,
     coalesce(c1.pub_cred_type, '#') AS hybrid_email_submit_pub_cred,
     coalesce(c2.pub_cred_type, '#') AS hybrid_pwd_render_pub_cred,
@@ -125,11 +135,13 @@ context_funnel AS (
     coalesce(c5.pub_cred_type, '#') AS regular_pwd_render_pub_cred,
     coalesce(c6.pub_cred_type, '#') AS regular_pwd_submit_pub_cred,
     coalesce(c7.pub_cred_type, '#') AS last_pub_cred
-  FROM funnel_flags f
-  LEFT JOIN cred1 c1 USING (context_id) LEFT JOIN cred2 c2 USING (context_id) LEFT JOIN cred3 c3 USING (context_id)
-  LEFT JOIN cred4 c4 USING (context_id) LEFT JOIN cred5 c5 USING (context_id) LEFT JOIN cred6 c6 USING (context_id)
-  LEFT JOIN cred7 c7 USING (context_id)
+  FROM funnel_flags_all f
+  LEFT JOIN cred1 c1 USING (evnt_dt, context_id) LEFT JOIN cred2 c2 USING (evnt_dt, context_id)
+  LEFT JOIN cred3 c3 USING (evnt_dt, context_id) LEFT JOIN cred4 c4 USING (evnt_dt, context_id)
+  LEFT JOIN cred5 c5 USING (evnt_dt, context_id) LEFT JOIN cred6 c6 USING (evnt_dt, context_id)
+  LEFT JOIN cred7 c7 USING (evnt_dt, context_id)
 ),
+context_funnel AS (SELECT f.* FROM context_funnel_all f, params p WHERE f.evnt_dt = p.d),
 auth_all AS (
   SELECT evnt_key, evnt_dt, evnt_ts_epoch + evnt_ts_msecs AS evnt_ts,
     CASE WHEN json_valid(th) AND regexp_extract(th, '[{,]\s*"user_session_guid"\s*:\s*("(?:[^"\\]|\\.)*"|-?[0-9][0-9.eE+-]*|true|false|null)', 1) <> ''
@@ -166,16 +178,17 @@ cust_hist AS (
     AND EXISTS (SELECT 1 FROM labelled_all l WHERE l.is_exposure AND l.evnt_dt = t.evnt_dt AND l.context_id = t.context_id)
   QUALIFY row_number() OVER (PARTITION BY t.evnt_dt, t.context_id ORDER BY t.evnt_ts DESC NULLS LAST, t.evnt_key DESC) = 1
 ),
-last_feed AS (
-  SELECT context_id, feed_name FROM (
-    SELECT e.evnt_key, e.context_id, e.feed_name, e.evnt_ts_epoch + e.evnt_ts_msecs AS evnt_ts
-    FROM first_copy e, params p
-    WHERE e.evnt_dt = p.d AND e.biz_evnt_key = 23 AND e.state_name IS NOT NULL AND e.state_name <> 'experiment_check'
+last_feed_all AS (
+  SELECT evnt_dt, context_id, feed_name FROM (
+    SELECT e.evnt_dt, e.evnt_key, e.context_id, e.feed_name, e.evnt_ts_epoch + e.evnt_ts_msecs AS evnt_ts
+    FROM first_copy e
+    WHERE e.biz_evnt_key = 23 AND e.state_name IS NOT NULL AND e.state_name <> 'experiment_check'
       AND e.context_id IS NOT NULL AND e.context_id <> '#'
       AND e.context_id NOT IN (SELECT context_id FROM blocked_contexts)
-  ) QUALIFY row_number() OVER (PARTITION BY context_id ORDER BY evnt_ts DESC NULLS LAST, evnt_key DESC) = 1
+  ) QUALIFY row_number() OVER (PARTITION BY evnt_dt, context_id ORDER BY evnt_ts DESC NULLS LAST, evnt_key DESC) = 1
 ),
-context_fact AS (
+last_feed AS (SELECT l.context_id, l.feed_name FROM last_feed_all l, params p WHERE l.evnt_dt = p.d),
+context_fact_all AS (
   SELECT x.evnt_dt, x.context_id, x.user_session_guid, x.test_group, x.is_cookied, f.buyer_ip_country,
     f.browser_type, f.device_type, x.official_conversion_y_n, x.starts, x.prepare_rvw_y_n, x.dones, f.login_status,
     coalesce(f.email_shown, 0) AS email_shown, coalesce(f.email_submit, 0) AS email_submit,
@@ -194,13 +207,14 @@ context_fact AS (
     f.login_error, x.exper_name,
     CASE WHEN x.exper_name = 'Hybrid-Uncookied' THEN 'N' ELSE x.subsequent_y_n END AS subsequent_y_n,
     x.country
-  FROM exposure_checkout x
-  LEFT JOIN context_funnel f ON f.context_id = x.context_id
-  LEFT JOIN last_auth a ON a.context_id = x.context_id
-  LEFT JOIN last_feed lf ON lf.context_id = x.context_id
-  LEFT JOIN cust_hist cu ON cu.context_id = x.context_id
-),
-fact_flags AS (
+  FROM exposure_checkout_all x
+  LEFT JOIN context_funnel_all f ON f.context_id = x.context_id AND f.evnt_dt = x.evnt_dt
+  LEFT JOIN auth_hist a ON a.context_id = x.context_id AND a.evnt_dt = x.evnt_dt
+  LEFT JOIN last_feed_all lf ON lf.context_id = x.context_id AND lf.evnt_dt = x.evnt_dt
+  LEFT JOIN cust_hist cu ON cu.context_id = x.context_id AND cu.evnt_dt <= x.evnt_dt
+),
+context_fact AS (SELECT c.* FROM context_fact_all c, params p WHERE c.evnt_dt = p.d),
+fact_flags_all AS (
   SELECT *,
     CAST(greatest(email_shown, pwd_shown, hybrid_shown, hybrid_pwd_shown) AS INTEGER) AS r_page_shown,
     CAST(CASE WHEN is_cookied = 'N' THEN greatest(email_shown, email_submit, pwd_shown, pwd_submit) WHEN is_cookied = 'Y' THEN email_shown ELSE 0 END AS INTEGER) AS r_email_shown,
@@ -211,9 +225,10 @@ fact_flags AS (
     CAST(greatest(hybrid_pwd_shown, hybrid_pwd_submit) AS INTEGER) AS r_hybrid_pwd_shown,
     CAST(CASE WHEN (pwd_submit = 1 AND email_shown + email_submit + pwd_shown = 0)
                 OR (hybrid_pwd_submit = 1 AND hybrid_shown + hybrid_submit + hybrid_pwd_shown = 0) THEN 1 ELSE 0 END AS INTEGER) AS r_missing_tracking
-  FROM context_fact
+  FROM context_fact_all
 ),
-daily_segments AS (
+fact_flags AS (SELECT f.* FROM fact_flags_all f, params p WHERE f.evnt_dt = p.d),
+daily_segments_all AS (
   SELECT evnt_dt, test_group, is_cookied, login_status,
     CAST(CASE WHEN buyer_ip_country = 'United States' THEN 1 ELSE 0 END AS INTEGER) AS ip_us,
     browser_type, device_type, official_conversion_y_n, starts, prepare_rvw_y_n, dones,
@@ -224,6 +239,7 @@ daily_segments AS (
     hybrid_email_submit_pub_cred, hybrid_pwd_render_pub_cred, hybrid_pwd_submit_pub_cred,
     regular_email_submit_pub_cred, regular_pwd_render_pub_cred, regular_pwd_submit_pub_cred, last_pub_cred,
     login_error, CAST(count(DISTINCT context_id) AS BIGINT) AS count_tokens, exper_name, subsequent_y_n, country
-  FROM fact_flags
+  FROM fact_flags_all
   GROUP BY ALL
-)
+),
+daily_segments AS (SELECT s.* FROM daily_segments_all s, params p WHERE s.evnt_dt = p.d)

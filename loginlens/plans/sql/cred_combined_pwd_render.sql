@@ -1 +1 @@
-SELECT context_id, pub_cred_type FROM cred2
+SELECT c.context_id, c.pub_cred_type FROM cred2 c, params p WHERE c.evnt_dt = p.d
