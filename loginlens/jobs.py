@@ -373,3 +373,23 @@ def funnel_paths_top(spark, tables_dir, report_date: DateLike = None) -> DataFra
 def identity_clusters(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     return idn.identity_clusters(st.login_event_rows(t.event_log, None))
+
+
+# --- ingestion -----------------------------------------------------------------------------
+def ingest_event_log(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
+    """Load the raw event log into a day- and family-partitioned table (one row per
+    event, earliest delivery) with unusable rows quarantined; returns the table."""
+    from loginlens.sources import ingest as ing
+    root = store_root or default_store_root(spark)
+    t = Tables(spark, tables_dir)
+    return ing.ingest_event_log(spark, t.path("event_log"), f"{root}/event_log", f"{root}/event_log_quarantine")
+
+
+def ingest_checkout_report(spark, tables_dir, report_date: DateLike = None,
+                           store_root: str | None = None) -> DataFrame:
+    """Load the checkout report into a table partitioned by creation day; returns it."""
+    from loginlens.sources import ingest as ing
+    root = store_root or default_store_root(spark)
+    t = Tables(spark, tables_dir)
+    return ing.ingest_checkout_report(spark, t.path("checkout_report"), f"{root}/checkout_report",
+                                      f"{root}/checkout_report_rejects")

@@ -24,8 +24,11 @@ def reference_sql_names() -> list[str]:
 def reference_sql(name: str) -> str | None:
     """Complete SQL text of query ``name``, or None when it has none."""
     body = _read(name)
-    if body is None:
-        return None
+    return None if body is None else with_common_ctes(body)
+
+
+def with_common_ctes(body: str) -> str:
+    """Prefix a query with the shared common table expressions."""
     common = "\n".join(line for line in _read("common_ctes").splitlines()
                        if not line.lstrip().startswith("--"))
     body = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--")).strip()
