@@ -393,3 +393,50 @@ def ingest_checkout_report(spark, tables_dir, report_date: DateLike = None,
     t = Tables(spark, tables_dir)
     return ing.ingest_checkout_report(spark, t.path("checkout_report"), f"{root}/checkout_report",
                                       f"{root}/checkout_report_rejects")
+
+
+# --- models and resampling ---------------------------------------------------------------------
+def login_success_model(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
+    """Train on the facts of every processed day before D, store the model with its
+    training days, and score the contexts of D."""
+    from loginlens.plans import models as mdl
+    t, d = _ctx(spark, tables_dir, report_date)
+    root = store_root or default_store_root(spark)
+    return mdl.login_success_model(spark, hi.fact_history(t, d), d, f"{root}/login_success_model")
+
+
+def conversion_uplift_model(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    from loginlens.plans import models as mdl
+    t, d = _ctx(spark, tables_dir, report_date)
+    return mdl.conversion_uplift_model(hi.fact_history(t, d), d)
+
+
+def bot_context_detection(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    from loginlens.plans import models as mdl
+    t = Tables(spark, tables_dir)
+    return mdl.bot_context_scores(t.event_log, t.checkout_report)
+
+
+def cuped_lift(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """CUPED-adjusted completion lift on D; the covariate is each visitor's login
+    events on earlier days."""
+    from loginlens.plans import models as mdl
+    t, d = _ctx(spark, tables_dir, report_date)
+    ids = ex.experiment_ids(t.experiment_catalog)
+    rows = st.login_event_rows(t.event_log, d)
+    picked = rows.groupBy("context_id").agg(F.min_by(F.struct("visitor_id", "experimentation_treatment",
+                                                              "experimentation_experience"),
+                                                     F.when(ids.is_exposure(), ex.order_key())).alias("_p"))
+    expo = picked.where(F.col("_p").isNotNull()).select(
+        "context_id", F.col("_p.visitor_id").alias("visitor_id"),
+        ids.test_group(F.col("_p.experimentation_treatment")).alias("test_group"),
+        ids.exper_name(F.col("_p.experimentation_experience")).alias("exper_name"))
+    pre = st.login_event_rows(t.event_log, None).where(F.col("evnt_dt") < F.lit(d)) \
+        .groupBy("visitor_id").agg(F.count(F.lit(1)).cast("double").alias("x"))
+    return mdl.cuped_lift(expo, hi.context_fact(t, d), pre)
+
+
+def lift_bootstrap_ci(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    from loginlens.plans import models as mdl
+    t, d = _ctx(spark, tables_dir, report_date)
+    return mdl.lift_bootstrap_ci(hi.context_fact(t, d))
