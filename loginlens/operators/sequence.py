@@ -21,13 +21,14 @@ from pyspark.sql.types import StructField, StructType
 
 
 def with_previous(df: DataFrame, key: str, order: Sequence[Column], values: Sequence[str],
-                  start: str, partitions: int | None = None) -> DataFrame:
-    """Rows of ``df`` with ``prev_<v>`` for each value column: the value on the
-    previous row of the same key in ``order``, or ``start`` on a key's first row.
-    Values are strings."""
+                  start: str, partitions: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``df`` (its ``key``, ``values`` and ``keep`` columns) with
+    ``prev_<v>`` for each value column: the value on the previous row of the same key
+    in ``order``, or ``start`` on a key's first row. Values are strings."""
+    values = list(values)
     order_names = [f"_o{i}" for i in range(len(order))]
     base = df.select(F.col(key).alias("_k"), *[o.alias(n) for o, n in zip(order, order_names)],
-                     *[F.col(v).cast("string").alias(v) for v in values])
+                     *[F.col(v).cast("string").alias(v) for v in values], *keep)
     n = partitions or base.sparkSession.sparkContext.defaultParallelism * 2
     sorted_df = (base.repartitionByRange(n, "_k", *order_names)
                      .sortWithinPartitions("_k", *order_names)
@@ -56,6 +57,7 @@ def with_previous(df: DataFrame, key: str, order: Sequence[Column], values: Sequ
     prev_cols = [f"prev_{v}" for v in values]
 
     def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas as pd
         carry = None
         started = False
         for b in batches:
@@ -64,25 +66,25 @@ def with_previous(df: DataFrame, key: str, order: Sequence[Column], values: Sequ
             if not started:
                 carry = carry_in.get(int(b["_pid"].iloc[0]))
                 started = True
-            keys = b["_k"]
+            keys = b["_k"].astype(object)
             prev_keys = keys.shift(1)
-            for v, pv in zip(values, prev_cols):
-                prev = b[v].shift(1).astype(object)
-                if carry is not None:
-                    prev.iloc[0] = carry[1 + values.index(v)]
-                b[pv] = prev
-            if carry is not None:
+            has_prev = pd.Series([True] * len(b), index=b.index)
+            if carry is None:
+                has_prev.iloc[0] = False
+            else:
                 prev_keys.iloc[0] = carry[0]
-            same = prev_keys.eq(keys) & prev_keys.notna() & keys.notna()
-            if carry is not None and keys.iloc[0] is None and carry[0] is None:
-                same.iloc[0] = True
-            for pv in prev_cols:
-                b[pv] = b[pv].where(same, start)
-            last_row = b.iloc[-1]
-            carry = (last_row["_k"], *[last_row[v] for v in values])
+            both_null = prev_keys.isna() & keys.isna()
+            same = has_prev & ((prev_keys == keys) | both_null)
+            for j, (v, pv) in enumerate(zip(values, prev_cols)):
+                prev = b[v].astype(object).shift(1)
+                if carry is not None:
+                    prev.iloc[0] = carry[1 + j]
+                b[pv] = prev.where(same, start)
+            last = b.iloc[-1]
+            carry = (last["_k"], *[last[v] for v in values])
             yield b.drop(columns=["_pid"])
 
     out_schema = StructType([f for f in sorted_df.schema.fields if f.name != "_pid"]
                             + [StructField(p, sorted_df.schema[v].dataType, True) for v, p in zip(values, prev_cols)])
     paired = sorted_df.mapInPandas(pair, out_schema)
-    return paired.withColumnRenamed("_k", key)
+    return paired.withColumnRenamed("_k", key).drop(*order_names)
