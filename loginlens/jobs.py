@@ -132,7 +132,7 @@ def last_auth(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
 
 def context_customer(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
     t, d = _ctx(spark, tables_dir, report_date)
-    ids = ex.experiment_ids(t.experiment_catalog)
+    ids = t.experiment_ids()
     return oc.context_customer(t.event_log, hi.exposed_keys(t.event_log, ids, Days.one(d)), d)
 
 
@@ -216,7 +216,8 @@ def add_column_backfill(spark, tables_dir, report_date: DateLike = None,
 
 # --- experiment reports ---------------------------------------------------------------
 def _expo(t: Tables, d: dt.date) -> DataFrame:
-    return ex.exposure(t.event_log, t.experiment_catalog, d)
+    return ex.exposure_from_rows(st.login_event_rows(t.event_log, d), t.experiment_ids()) \
+        .select(*ex.EXPOSURE_COLUMNS)
 
 
 def arm_market_exposure(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
@@ -261,19 +262,19 @@ def sample_ratio_check(spark, tables_dir, report_date: DateLike = None) -> DataF
 
 def arm_contamination(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
     t, d = _ctx(spark, tables_dir, report_date)
-    ids = ex.experiment_ids(t.experiment_catalog)
+    ids = t.experiment_ids()
     return rp.arm_contamination(st.login_event_rows(t.event_log, d), _expo(t, d), ids)
 
 
 def first_exposure_all_days(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    ids = ex.experiment_ids(t.experiment_catalog)
+    ids = t.experiment_ids()
     return rp.first_exposure_all_days(st.login_event_rows(t.event_log, None), ids)
 
 
 def visitor_arm_switches(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    ids = ex.experiment_ids(t.experiment_catalog)
+    ids = t.experiment_ids()
     return rp.visitor_arm_switches(st.login_event_rows(t.event_log, None), ids)
 
 
@@ -284,7 +285,7 @@ def cross_day_auth_contexts(spark, tables_dir, report_date: DateLike = None) ->
 
 def fact_fanout_contexts(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
     t, d = _ctx(spark, tables_dir, report_date)
-    ids = ex.experiment_ids(t.experiment_catalog)
+    ids = t.experiment_ids()
     customers = hi.customer_history(t.event_log, ids, history_days(t.checkout_report, d))
     return rp.fact_fanout_contexts(hi.context_fact(t, d), t.checkout_report, customers, d)
 
@@ -305,7 +306,7 @@ def login_duration_quantiles(spark, tables_dir, report_date: DateLike = None) ->
 
 def approx_distinct_visitors(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    ids = ex.experiment_ids(t.experiment_catalog)
+    ids = t.experiment_ids()
     return rp.approx_distinct_visitors(st.login_event_rows(t.event_log, None), ids)
 
 
@@ -422,7 +423,7 @@ def cuped_lift(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
     events on earlier days."""
     from loginlens.plans import models as mdl
     t, d = _ctx(spark, tables_dir, report_date)
-    ids = ex.experiment_ids(t.experiment_catalog)
+    ids = t.experiment_ids()
     rows = st.login_event_rows(t.event_log, d)
     picked = rows.groupBy("context_id").agg(F.min_by(F.struct("visitor_id", "experimentation_treatment",
                                                               "experimentation_experience"),

@@ -71,9 +71,16 @@ def require_unique(df: DataFrame, keys: Sequence[str], what: str = "result") ->
     return df
 
 
-def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows;
-    larger inputs are returned unchanged and joined by shuffle."""
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, check: bool = False) -> DataFrame:
+    """A join side expected to be small.
+
+    By default no hint is added: adaptive execution measures the side once its stage
+    has run and broadcasts it only when it is under
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``, shuffling otherwise. With
+    ``check=True`` the rows are counted first (one extra job) and the broadcast hint is
+    set only when there are at most ``max_rows`` of them."""
+    if not check:
+        return df
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

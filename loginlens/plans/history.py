@@ -62,7 +62,7 @@ def fact_for(tables: Tables, days: Days, history: Days | None = None,
     if history is None:
         history = history_days(t.checkout_report, last) if last is not None else \
             Days(open_days=history_days(t.checkout_report, dt.date.max).open_days)
-    ids = experiment_ids(t.experiment_catalog, rules)
+    ids = t.experiment_ids(rules)
     inputs = DayInputs(
         days,
         exposed_funnel(t.event_log, ids, days, funnel, rules),

@@ -51,10 +51,12 @@ def latest_report_date(checkout: DataFrame) -> dt.date | None:
 
 
 def resolve_day(tables: Tables, requested: dt.date | str | int | None = None) -> tuple[dt.date | None, dt.date | None]:
-    """(report date, day D) for a requested report date, defaulting to the newest one."""
-    r = latest_report_date(tables.checkout_report) if requested is None else to_date_value(requested)
-    if r is None:
-        return None, None
+    """(report date, day D) for a requested report date, defaulting to the newest one
+    (whose gate is open by definition). One small job either way."""
+    if requested is None:
+        r = latest_report_date(tables.checkout_report)
+        return (None, None) if r is None else (r, r - dt.timedelta(days=1))
+    r = to_date_value(requested)
     return r, open_gate(tables.checkout_report, r)
 
 
@@ -107,7 +109,7 @@ class DailyRefresh:
         s.replace_day(la, "last_auth", day, self.schema("last_auth"))
         # 2. context_customer: the day's exposed contexts. The exposure-and-funnel
         # aggregate is reused by step 3, so keep it for the run.
-        ids = experiment_ids(t.experiment_catalog, self.rules)
+        ids = t.experiment_ids(self.rules)
         expo = exposed_funnel(t.event_log, ids, day, self.funnel, self.rules) \
             .persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -128,7 +130,7 @@ class DailyRefresh:
         from loginlens.plans.history import auth_history, customer_history
         t = self.tables
         days = history_days(t.checkout_report, through)
-        ids = experiment_ids(t.experiment_catalog, self.rules)
+        ids = t.experiment_ids(self.rules)
         self.store.replace_days(auth_history(t.event_log, days, self.rules),
                                 "last_auth", self.schema("last_auth"))
         self.store.replace_days(customer_history(t.event_log, ids, days, self.rules),

@@ -24,6 +24,7 @@ class Tables:
         self.root = root.rstrip("/")
         self.suffix = suffix
         self._cache: dict[str, DataFrame] = {}
+        self._ids = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}{self.suffix}"
@@ -37,6 +38,14 @@ class Tables:
             self._cache[name] = reader.parquet(self.path(name))
         return self._cache[name]
 
+    def experiment_ids(self, rules=None):
+        """The experiment catalog compiled into column expressions (read once)."""
+        from loginlens.plans.experiment import experiment_ids
+        from loginlens.rules import DEFAULT_EXPERIMENT
+        if self._ids is None or (rules is not None and rules is not self._ids.rules):
+            self._ids = experiment_ids(self.experiment_catalog, rules or DEFAULT_EXPERIMENT)
+        return self._ids
+
     @property
     def event_log(self) -> DataFrame:
         return self.read("event_log")
