@@ -126,8 +126,7 @@ cred_last = _pick("last_pub_cred")
 # --- outcomes ---------------------------------------------------------------------
 def last_auth(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
     t, d = _ctx(spark, tables_dir, report_date)
-    hist = hi.auth_history(t.event_log, history_days(t.checkout_report, d))
-    return hist.where(F.col("evnt_dt") == F.lit(d)).select(*st.AUTH_EVENT_COLUMNS)
+    return hi.auth_of_day(t.event_log, history_days(t.checkout_report, d), d).select(*st.AUTH_EVENT_COLUMNS)
 
 
 def context_customer(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
@@ -286,8 +285,13 @@ def cross_day_auth_contexts(spark, tables_dir, report_date: DateLike = None) ->
 def fact_fanout_contexts(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
     t, d = _ctx(spark, tables_dir, report_date)
     ids = t.experiment_ids()
-    customers = hi.customer_history(t.event_log, ids, history_days(t.checkout_report, d))
-    return rp.fact_fanout_contexts(hi.context_fact(t, d), t.checkout_report, customers, d)
+    fact = hi.context_fact(t, d)
+    days = history_days(t.checkout_report, d)
+    contexts = fact.select("context_id").distinct()
+    customers = oc.customer_per_day(
+        days.apply(st.token_call_rows(t.event_log, None)).join(contexts, ["context_id"], "left_semi"),
+        hi.exposed_keys(t.event_log, ids, days).join(contexts, ["context_id"], "left_semi"))
+    return rp.fact_fanout_contexts(fact, t.checkout_report, customers, d)
 
 
 def login_error_top(spark, tables_dir, report_date: DateLike = None) -> DataFrame:

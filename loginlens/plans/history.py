@@ -19,7 +19,7 @@ from loginlens.plans.experiment import ExperimentIds, experiment_ids
 from loginlens.plans.facts import (
     DayInputs, build_context_fact, daily_segments_from_fact, exposed_funnel,
 )
-from loginlens.plans.outcomes import customer_per_day, last_feed_rows
+from loginlens.plans.outcomes import customer_per_day, last_auth_of_day, last_feed_rows
 from loginlens.plans.staging import AUTH_EVENT_COLUMNS, auth_event_rows, login_event_rows, token_call_rows
 from loginlens.rules import DEFAULT_EXPERIMENT, DEFAULT_FUNNEL, ExperimentRules, FunnelRules
 from loginlens.sources import Tables
@@ -52,24 +52,42 @@ def customer_history(log: DataFrame, ids: ExperimentIds, days: Days,
     return customer_per_day(calls, exposed_keys(log, ids, days, rules))
 
 
+def auth_of_day(log: DataFrame, history: Days, day: dt.date,
+                rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Day ``day`` of the auth history: the day's latest auth event of each context
+    that had no auth event on an earlier processed day. Only the day's contexts are
+    looked up in the earlier days, so the work on history is a semi-join, not an
+    aggregate over every context ever seen."""
+    today = auth_event_rows(log, day, rules)
+    earlier = history.apply(auth_event_rows(log, None, rules)).where(F.col("evnt_dt") < F.lit(day))
+    seen = earlier.select("context_id").join(today.select("context_id"), ["context_id"], "left_semi")
+    return last_auth_of_day(today, seen)
+
+
 def fact_for(tables: Tables, days: Days, history: Days | None = None,
              funnel: FunnelRules = DEFAULT_FUNNEL,
              rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
     """Fact rows of the covered ``days``; auth and customer histories come from
-    ``history`` (every processed day up to the last covered day by default)."""
+    ``history`` (every processed day up to the last covered day by default).
+
+    For a single day, history is only consulted for that day's exposed contexts."""
     t = tables
     last = days.last
     if history is None:
         history = history_days(t.checkout_report, last) if last is not None else \
             Days(open_days=history_days(t.checkout_report, dt.date.max).open_days)
     ids = t.experiment_ids(rules)
-    inputs = DayInputs(
-        days,
-        exposed_funnel(t.event_log, ids, days, funnel, rules),
-        auth_history(t.event_log, history, rules),
-        last_feed_rows(t.event_log, t.blocked_contexts, days, rules),
-        customer_history(t.event_log, ids, history, rules),
-    )
+    expo = exposed_funnel(t.event_log, ids, days, funnel, rules)
+    if days.day is not None:
+        contexts = expo.select("context_id")
+        auth = auth_of_day(t.event_log, history, days.day, rules)
+        calls = history.apply(token_call_rows(t.event_log, None, rules)).join(contexts, ["context_id"], "left_semi")
+        keys = exposed_keys(t.event_log, ids, history, rules).join(contexts, ["context_id"], "left_semi")
+        customers = customer_per_day(calls, keys)
+    else:
+        auth = auth_history(t.event_log, history, rules)
+        customers = customer_history(t.event_log, ids, history, rules)
+    inputs = DayInputs(days, expo, auth, last_feed_rows(t.event_log, t.blocked_contexts, days, rules), customers)
     return build_context_fact(inputs, t.checkout_report, rules)
 
 
