@@ -170,11 +170,12 @@ def daily_starts(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
 
 # --- history jobs that write ---------------------------------------------------------
 def daily_refresh(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None,
-                  seed: bool = True) -> DataFrame:
+                  seed: bool = True, event_table: str | None = None) -> DataFrame:
     """Run the daily job for one report date into a history store and return day D of
     the segment history. With ``seed`` (and a new store) the auth and customer
-    histories of earlier days are first filled in one pass."""
-    t = Tables(spark, tables_dir)
+    histories of earlier days are first filled in one pass. ``event_table`` names an
+    ingested event table to read instead of the raw log."""
+    t = Tables(spark, tables_dir, event_table=event_table)
     r = rf.latest_report_date(t.checkout_report) if report_date is None else report_date
     store = HistoryStore(spark, store_root or default_store_root(spark))
     refresh = rf.DailyRefresh(t, store)

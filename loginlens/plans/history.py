@@ -66,12 +66,13 @@ def auth_of_day(log: DataFrame, history: Days, day: dt.date,
 
 def fact_for(tables: Tables, days: Days, history: Days | None = None,
              funnel: FunnelRules = DEFAULT_FUNNEL,
-             rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
+             rules: ExperimentRules | None = None) -> DataFrame:
     """Fact rows of the covered ``days``; auth and customer histories come from
     ``history`` (every processed day up to the last covered day by default).
 
     For a single day, history is only consulted for that day's exposed contexts."""
     t = tables
+    rules = rules or t.rules
     last = days.last
     if history is None:
         history = history_days(t.checkout_report, last) if last is not None else \

@@ -61,7 +61,7 @@ def last_feed_rows(log: DataFrame, blocked: DataFrame, days: "Days | dt.date",
     days = Days.one(days) if isinstance(days, dt.date) else days
     rows = earliest_copies(days.apply(scan_day(log, days.day, rules.feed_family)),
                            ("evnt_dt", "context_id", "evnt_key", "feed_name", "state_name",
-                            "evnt_ts_epoch", "evnt_ts_msecs"))
+                            "evnt_ts_epoch", "evnt_ts_msecs"), rules=rules)
     rows = rows.where(
         F.col("state_name").isNotNull() & (F.col("state_name") != F.lit(rules.skipped_feed_state))
         & real_context("context_id"))

@@ -76,11 +76,11 @@ class DailyRefresh:
     running the same day again."""
 
     def __init__(self, tables: Tables, store: HistoryStore,
-                 funnel: FunnelRules = DEFAULT_FUNNEL, rules: ExperimentRules = DEFAULT_EXPERIMENT):
+                 funnel: FunnelRules = DEFAULT_FUNNEL, rules: ExperimentRules | None = None):
         self.tables = tables
         self.store = store
         self.funnel = funnel
-        self.rules = rules
+        self.rules = rules or tables.rules
 
     def schema(self, name: str) -> StructType:
         return HISTORY_SCHEMAS[name]

@@ -19,10 +19,20 @@ from loginlens.sources.schemas import TABLE_SCHEMAS
 class Tables:
     """The input tables of one deployment, found under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, suffix: str = ".parquet"):
+    def __init__(self, spark: SparkSession, root: str, suffix: str = ".parquet",
+                 event_table: str | None = None):
+        """``event_table``: optional path of an ingested event table (one row per
+        event, partitioned by ``evnt_dt`` and ``biz_evnt_key``) to read instead of
+        the raw ``event_log``; day and family filters then prune its partitions and
+        staging skips removing re-delivered copies."""
+        from dataclasses import replace
+
+        from loginlens.rules import DEFAULT_EXPERIMENT
         self.spark = spark
         self.root = root.rstrip("/")
         self.suffix = suffix
+        self.event_table = event_table
+        self.rules = replace(DEFAULT_EXPERIMENT, events_unique=event_table is not None)
         self._cache: dict[str, DataFrame] = {}
         self._ids = None
 
@@ -30,6 +40,10 @@ class Tables:
         return f"{self.root}/{name}{self.suffix}"
 
     def read(self, name: str) -> DataFrame:
+        if name == "event_log" and self.event_table is not None and name not in self._cache:
+            self._cache[name] = (self.spark.read.schema(TABLE_SCHEMAS[name])
+                                 .option("basePath", self.event_table).parquet(self.event_table)
+                                 .select(*TABLE_SCHEMAS[name].fieldNames()))
         if name not in self._cache:
             reader = self.spark.read
             schema = TABLE_SCHEMAS.get(name)
@@ -41,9 +55,8 @@ class Tables:
     def experiment_ids(self, rules=None):
         """The experiment catalog compiled into column expressions (read once)."""
         from loginlens.plans.experiment import experiment_ids
-        from loginlens.rules import DEFAULT_EXPERIMENT
         if self._ids is None or (rules is not None and rules is not self._ids.rules):
-            self._ids = experiment_ids(self.experiment_catalog, rules or DEFAULT_EXPERIMENT)
+            self._ids = experiment_ids(self.experiment_catalog, rules or self.rules)
         return self._ids
 
     @property

@@ -79,3 +79,18 @@ def test_backfill_resumes_to_same_history(spark, small):
     b = rf.DailyRefresh(t, HistoryStore(spark, parts))
     for name in rf.HISTORY_TABLES:
         assert compare.same_multiset(_rows(a.read(name)), _rows(b.read(name))), name
+
+
+def test_refresh_from_ingested_table_matches_raw(spark, small):
+    root = _store(spark)
+    jobs.ingest_event_log(spark, small, store_root=root)
+    from_ingested = jobs.daily_refresh(spark, small, store_root=f"{root}/a", event_table=f"{root}/event_log")
+    from_raw = jobs.daily_refresh(spark, small, store_root=f"{root}/b")
+    rows = _rows(from_ingested)
+    assert rows and compare.same_multiset(rows, _rows(from_raw))
+    # Reading the ingested table prunes partitions and removes no copies.
+    from loginlens.plans.staging import login_event_rows
+    t = Tables(spark, small, event_table=f"{root}/event_log")
+    _, d = rf.resolve_day(t)
+    plan = login_event_rows(t.event_log, d, t.rules)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(evnt_dt" in plan and "Exchange" not in plan
