@@ -46,8 +46,9 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.0075, error: float =
     ``limit`` of them. With ``error`` = 1 / (capacity + 1) every estimate is within
     ``error * N`` below the exact count."""
     capacity = int(1 / error)
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
-    est = misra_gries(df, key, capacity).crossJoin(F.broadcast(total))
-    return (est.where(F.col("approx_rows") >= F.col("_n") * F.lit(share))
+    # The row count is one number; it is fetched once and used as a literal.
+    n = df.count()
+    est = misra_gries(df, key, capacity)
+    return (est.where(F.col("approx_rows") >= F.lit(n * share))
                .orderBy(F.col("approx_rows").desc(), F.col(key).asc_nulls_last())
                .limit(limit).select(key, "approx_rows"))

@@ -116,13 +116,13 @@ def bot_context_scores(log: DataFrame, checkout: DataFrame) -> DataFrame:
         "repetition": F.log1p(F.col("events") / F.greatest(F.col("screen_actions"), F.lit(1))),
         "report_rows": F.log1p("report_rows"),
     }
-    f = per.select("*", *[e.alias(f"_f_{n}") for n, e in feats.items()])
-    med = f.agg(*[F.percentile_approx(f"_f_{n}", 0.5, 10_000).alias(n) for n in feats])
-    f = f.crossJoin(F.broadcast(med.select(*[F.col(n).alias(f"_m_{n}") for n in feats])))
-    mad = f.agg(*[F.percentile_approx(F.abs(F.col(f"_f_{n}") - F.col(f"_m_{n}")), 0.5, 10_000).alias(n)
-                  for n in feats])
-    f = f.crossJoin(F.broadcast(mad.select(*[F.col(n).alias(f"_d_{n}") for n in feats])))
-    z = [((F.col(f"_f_{n}") - F.col(f"_m_{n}")) / F.greatest(F.col(f"_d_{n}") * 1.4826, F.lit(0.25))).alias(f"z_{n}")
+    f = per.select("*", *[e.alias(f"_f_{n}") for n, e in feats.items()]).checkpoint()
+    # Medians and median absolute deviations are one row of numbers each, fetched
+    # once and applied as literals.
+    med = f.agg(*[F.percentile_approx(f"_f_{n}", 0.5, 10_000).alias(n) for n in feats]).first()
+    mad = f.agg(*[F.percentile_approx(F.abs(F.col(f"_f_{n}") - F.lit(med[n] or 0.0)), 0.5, 10_000).alias(n)
+                  for n in feats]).first()
+    z = [((F.col(f"_f_{n}") - F.lit(med[n] or 0.0)) / F.lit(max((mad[n] or 0.0) * 1.4826, 0.25))).alias(f"z_{n}")
          for n in feats]
     f = f.select("context_id", "deliveries", "events", "active_days", "sessions", "visitors", "report_rows", *z)
     score = sum((F.col(f"z_{n}") for n in feats), F.lit(0.0)) / len(feats)
