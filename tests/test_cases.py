@@ -158,3 +158,9 @@ def test_unweighted_total(spark, tables):
 def test_closed_gate(spark, tables):
     assert jobs.report_date(spark, tables, dt.date(2024, 2, 1)).first().rpt_dt is None
     assert jobs.report_date(spark, tables, 1240316).first().day_d == DAY
+
+
+def test_timestamp_ties(spark, tables):
+    ties = {(r.context_id, r.tied_events, r.min_evnt_key, r.max_evnt_key)
+            for r in jobs.timestamp_ties(spark, tables, REPORT).collect()}
+    assert ("c-tie", 2, 50, 60) in ties

@@ -61,7 +61,7 @@ def test_misra_gries_error_bound(spark):
         assert n - len(rows) / (cap + 1) <= e <= n
 
 
-def test_heavy_hitters_contract(spark):
+def test_heavy_hitters_guarantees(spark):
     rows = [("hot",)] * 3000 + [("warm",)] * 300 + [(None,)] * 200 + [(f"c{i}",) for i in range(10000)]
     df = spark.createDataFrame(rows, "context_id string").repartition(8)
     n = len(rows)
