@@ -289,9 +289,10 @@ def fact_fanout_contexts(spark, tables_dir, report_date: DateLike = None) -> Dat
     fact = hi.context_fact(t, d)
     days = history_days(t.checkout_report, d)
     contexts = fact.select("context_id").distinct()
+    past = hi.events_of_contexts(t.event_log, contexts, (t.rules.login_family, t.rules.token_family), d)
     customers = oc.customer_per_day(
-        days.apply(st.token_call_rows(t.event_log, None)).join(contexts, ["context_id"], "left_semi"),
-        hi.exposed_keys(t.event_log, ids, days).join(contexts, ["context_id"], "left_semi"))
+        days.apply(st.token_call_rows(past, None)).join(contexts, ["context_id"], "left_semi"),
+        hi.exposed_keys(past, ids, days).join(contexts, ["context_id"], "left_semi"))
     return rp.fact_fanout_contexts(fact, t.checkout_report, customers, d)
 
 

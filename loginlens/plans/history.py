@@ -52,16 +52,29 @@ def customer_history(log: DataFrame, ids: ExperimentIds, days: Days,
     return customer_per_day(calls, exposed_keys(log, ids, days, rules))
 
 
+def events_of_contexts(log: DataFrame, contexts: DataFrame, families: tuple[int, ...],
+                       through: dt.date) -> DataFrame:
+    """Every delivery (all copies) of the events, up to ``through``, of families
+    ``families`` that any copy attributes to one of ``contexts``.
+
+    History lookups for one day need only that day's contexts; narrowing the raw log
+    by event key first keeps the earliest-copy rule exact while the copy removal and
+    every later shuffle see only those events, not the whole history."""
+    scan = log.where((F.col("evnt_dt") <= F.lit(through)) & F.col("biz_evnt_key").isin(*families))
+    keys = scan.select("evnt_key", "context_id").join(contexts.select("context_id").distinct(),
+                                                       ["context_id"], "left_semi").select("evnt_key")
+    return scan.join(keys.distinct(), ["evnt_key"], "left_semi")
+
+
 def auth_of_day(log: DataFrame, history: Days, day: dt.date,
                 rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
     """Day ``day`` of the auth history: the day's latest auth event of each context
     that had no auth event on an earlier processed day. Only the day's contexts are
-    looked up in the earlier days, so the work on history is a semi-join, not an
-    aggregate over every context ever seen."""
+    looked up in the earlier days."""
     today = auth_event_rows(log, day, rules)
-    earlier = history.apply(auth_event_rows(log, None, rules)).where(F.col("evnt_dt") < F.lit(day))
-    seen = earlier.select("context_id").join(today.select("context_id"), ["context_id"], "left_semi")
-    return last_auth_of_day(today, seen)
+    past = events_of_contexts(log, today, (rules.auth_family,), day - dt.timedelta(days=1))
+    earlier = history.apply(auth_event_rows(past, None, rules))
+    return last_auth_of_day(today, earlier.select("context_id"))
 
 
 def fact_for(tables: Tables, days: Days, history: Days | None = None,
@@ -82,8 +95,9 @@ def fact_for(tables: Tables, days: Days, history: Days | None = None,
     if days.day is not None:
         contexts = expo.select("context_id")
         auth = auth_of_day(t.event_log, history, days.day, rules)
-        calls = history.apply(token_call_rows(t.event_log, None, rules)).join(contexts, ["context_id"], "left_semi")
-        keys = exposed_keys(t.event_log, ids, history, rules).join(contexts, ["context_id"], "left_semi")
+        past = events_of_contexts(t.event_log, contexts, (rules.login_family, rules.token_family), days.day)
+        calls = history.apply(token_call_rows(past, None, rules)).join(contexts, ["context_id"], "left_semi")
+        keys = exposed_keys(past, ids, history, rules).join(contexts, ["context_id"], "left_semi")
         customers = customer_per_day(calls, keys)
     else:
         auth = auth_history(t.event_log, history, rules)
