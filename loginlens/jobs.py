@@ -225,6 +225,11 @@ def arm_market_exposure(spark, tables_dir, report_date: DateLike = None) -> Data
     return rp.arm_market_exposure(_expo(t, d))
 
 
+def exposure_by_hour(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    return rp.exposure_by_hour(st.login_event_rows(t.event_log, d), t.experiment_ids())
+
+
 def conversion_by_arm(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
     t, d = _ctx(spark, tables_dir, report_date)
     return rp.conversion_by_arm(hi.context_fact(t, d))

@@ -37,6 +37,17 @@ def _rate(num: str, den: str) -> Column:
     return F.when(F.col(den) > 0, F.col(num).cast("double") / F.col(den))
 
 
+def exposure_by_hour(login_rows: DataFrame, ids: ExperimentIds) -> DataFrame:
+    """Contexts entering each arm per UTC hour of their first exposure event (NULL
+    hour when that event has no time), to see when traffic enters the test."""
+    per = login_rows.groupBy("context_id").agg(
+        F.min_by(F.struct("evnt_ts", "experimentation_treatment"), F.when(ids.is_exposure(), order_key())).alias("_p"))
+    per = per.where(F.col("_p").isNotNull()).select(
+        ids.test_group(F.col("_p.experimentation_treatment")).alias("test_group"),
+        F.floor((F.col("_p.evnt_ts") % 86_400_000) / 3_600_000).cast("int").alias("hour_utc"))
+    return per.groupBy("test_group", "hour_utc").agg(F.count(F.lit(1)).alias("contexts"))
+
+
 def arm_market_exposure(expo: DataFrame) -> DataFrame:
     return expo.groupBy("test_group", "exper_name", "country").agg(F.count(F.lit(1)).alias("contexts"))
 
