@@ -9,6 +9,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loginlens.functions import sqltext as sq
+
 SENTINEL = "#"
 
 
@@ -44,6 +46,8 @@ def order_key(ts: str | Column = "evnt_ts", key: str | Column = "evnt_key") -> C
     Used as the ordering argument of ``min_by``/``max_by`` so that top-1 per key runs
     as an aggregate with map-side partial aggregation instead of a window that would
     pull every event of a hot key into one task."""
+    if isinstance(ts, str) and isinstance(key, str):
+        return F.expr(f"struct({sq.ident(ts)} IS NOT NULL AS has_ts, {sq.ident(ts)} AS ts, {sq.ident(key)} AS key)")
     ts = _col(ts)
     return F.struct(ts.isNotNull().alias("has_ts"), ts.alias("ts"), _col(key).alias("key"))
 
@@ -81,6 +85,8 @@ def none_set(*flags: str | Column) -> Column:
 
 def like_any(c: str | Column, patterns: Iterable[str]) -> Column:
     """SQL ``LIKE ANY``: true if any pattern matches."""
+    if isinstance(c, str):
+        return F.expr(sq.any_of(f"{sq.ident(c)} LIKE {sq.lit(p)}" for p in patterns))
     c = _col(c)
     cond = None
     for p in patterns:
@@ -91,6 +97,8 @@ def like_any(c: str | Column, patterns: Iterable[str]) -> Column:
 
 def contains_any(c: str | Column, fragments: Iterable[str]) -> Column:
     """True if the text contains any of the fragments (a ``LIKE '%x%'`` test)."""
+    if isinstance(c, str):
+        return F.expr(sq.contains_any(c, fragments))
     c = _col(c)
     cond = None
     for frag in fragments:

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loginlens.functions import order_key
 from loginlens.plans import experiment as ex
 from loginlens.plans import facts as fa
 from loginlens.plans import funnel as fu
@@ -438,11 +439,11 @@ def cuped_lift(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
     rows = st.login_event_rows(t.event_log, d)
     picked = rows.groupBy("context_id").agg(F.min_by(F.struct("visitor_id", "experimentation_treatment",
                                                               "experimentation_experience"),
-                                                     F.when(ids.is_exposure(), ex.order_key())).alias("_p"))
+                                                     F.when(ids.is_exposure(), order_key())).alias("_p"))
     expo = picked.where(F.col("_p").isNotNull()).select(
         "context_id", F.col("_p.visitor_id").alias("visitor_id"),
-        ids.test_group(F.col("_p.experimentation_treatment")).alias("test_group"),
-        ids.exper_name(F.col("_p.experimentation_experience")).alias("exper_name"))
+        ids.test_group("_p.experimentation_treatment").alias("test_group"),
+        ids.exper_name("_p.experimentation_experience").alias("exper_name"))
     pre = st.login_event_rows(t.event_log, None).where(F.col("evnt_dt") < F.lit(d)) \
         .groupBy("visitor_id").agg(F.count(F.lit(1)).cast("double").alias("x"))
     return mdl.cuped_lift(expo, hi.context_fact(t, d), pre)

@@ -15,23 +15,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Column, values: Sequence[str],
+def _pick(df: DataFrame, keys: Sequence[str], order: Column | str, values: Sequence[str],
           last: bool, where: Column | None) -> DataFrame:
     if where is not None:
         df = df.where(where)
-    payload = F.struct(*[F.col(v) for v in values])
-    agg = F.max_by(payload, order) if last else F.min_by(payload, order)
+    fn = "max_by" if last else "min_by"
+    payload = "struct(" + ", ".join(f"`{v}`" for v in values) + ")"
+    if isinstance(order, str):
+        agg = F.expr(f"{fn}({payload}, {order})")
+    else:
+        agg = (F.max_by if last else F.min_by)(F.expr(payload), order)
     return (df.groupBy(*keys).agg(agg.alias("_pick"))
-              .select(*keys, *[F.col(f"_pick.{v}").alias(v) for v in values]))
+              .selectExpr(*[f"`{k}`" for k in keys], *[f"`_pick`.`{v}` AS `{v}`" for v in values]))
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Column,
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Column | str,
                   values: Sequence[str], where: Column | None = None) -> DataFrame:
-    """The earliest qualifying row per key, by the struct ordering ``order``."""
+    """The earliest qualifying row per key, by the struct ordering ``order`` (a
+    Column or SQL text)."""
     return _pick(df, keys, order, values, last=False, where=where)
 
 
-def last_per_key(df: DataFrame, keys: Sequence[str], order: Column,
+def last_per_key(df: DataFrame, keys: Sequence[str], order: Column | str,
                  values: Sequence[str], where: Column | None = None) -> DataFrame:
     """The latest qualifying row per key. ``order`` may use columns not in ``values``."""
     return _pick(df, keys, order, values, last=True, where=where)

@@ -85,8 +85,11 @@ def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, check: boo
     return F.broadcast(df) if n <= max_rows else df
 
 
-def any_flag(cond: Column) -> Column:
-    """Aggregate: 1 if any row of the group satisfies ``cond``, else 0."""
+def any_flag(cond: Column | str) -> Column:
+    """Aggregate: 1 if any row of the group satisfies ``cond`` (a Column or SQL
+    text), else 0."""
+    if isinstance(cond, str):
+        return F.expr(f"CAST(max(CASE WHEN {cond} THEN 1 ELSE 0 END) AS INT)")
     return F.max(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("int")
 
 

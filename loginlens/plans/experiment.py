@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loginlens.functions import contains_any, order_key
+from loginlens.functions import sqltext as q
 from loginlens.operators import first_per_key, require_unique
 from loginlens.plans.staging import login_event_rows
 from loginlens.rules import DEFAULT_EXPERIMENT, ExperimentRules
@@ -37,31 +37,32 @@ class ExperimentIds:
     markets: tuple[tuple[str, tuple[str, ...]], ...]
     rules: ExperimentRules = DEFAULT_EXPERIMENT
 
-    # --- column expressions -------------------------------------------------
-    def is_exposure(self, experience: str | Column = "experimentation_experience") -> Column:
-        return F.coalesce(contains_any(experience, self.experiences), F.lit(False))
+    # --- column expressions (column names, dotted for struct fields) ----------
+    def is_exposure_sql(self, experience: str = "experimentation_experience") -> str:
+        return f"coalesce({q.contains_any(experience, self.experiences)}, false)"
 
-    def test_group(self, treatment: str | Column = "experimentation_treatment") -> Column:
-        return (F.when(contains_any(treatment, self.test), F.lit("Test"))
-                 .when(contains_any(treatment, self.control), F.lit("Control"))
-                 .otherwise(F.lit("Others")))
+    def is_exposure(self, experience: str = "experimentation_experience") -> Column:
+        return F.expr(self.is_exposure_sql(experience))
 
-    def shows_test(self, treatment: str | Column = "experimentation_treatment") -> Column:
-        return F.coalesce(contains_any(treatment, self.test), F.lit(False))
+    def test_group(self, treatment: str = "experimentation_treatment") -> Column:
+        return F.expr(f"CASE WHEN {q.contains_any(treatment, self.test)} THEN 'Test' "
+                      f"WHEN {q.contains_any(treatment, self.control)} THEN 'Control' ELSE 'Others' END")
 
-    def shows_control(self, treatment: str | Column = "experimentation_treatment") -> Column:
-        return F.coalesce(contains_any(treatment, self.control), F.lit(False))
+    def shows_test(self, treatment: str = "experimentation_treatment") -> Column:
+        return F.expr(f"coalesce({q.contains_any(treatment, self.test)}, false)")
 
-    def exper_name(self, experience: str | Column = "experimentation_experience") -> Column:
-        return (F.when(contains_any(experience, self.uncookied), F.lit(self.rules.uncookied_experience))
-                 .otherwise(F.lit(self.rules.cookied_experience)))
+    def shows_control(self, treatment: str = "experimentation_treatment") -> Column:
+        return F.expr(f"coalesce({q.contains_any(treatment, self.control)}, false)")
 
-    def country(self, experience: str | Column = "experimentation_experience") -> Column:
-        expr = None
-        for market, ids in self.markets:
-            cond = contains_any(experience, ids)
-            expr = F.when(cond, F.lit(market)) if expr is None else expr.when(cond, F.lit(market))
-        return expr if expr is not None else F.lit(None).cast("string")
+    def exper_name(self, experience: str = "experimentation_experience") -> Column:
+        return F.expr(f"CASE WHEN {q.contains_any(experience, self.uncookied)} "
+                      f"THEN {q.lit(self.rules.uncookied_experience)} ELSE {q.lit(self.rules.cookied_experience)} END")
+
+    def country(self, experience: str = "experimentation_experience") -> Column:
+        if not self.markets:
+            return F.lit(None).cast("string")
+        branches = " ".join(f"WHEN {q.contains_any(experience, ids)} THEN {q.lit(m)}" for m, ids in self.markets)
+        return F.expr(f"CASE {branches} END")
 
 
 def experiment_ids(catalog: DataFrame, rules: ExperimentRules = DEFAULT_EXPERIMENT,
@@ -97,8 +98,8 @@ EXPOSURE_PICK_FIELDS = ("evnt_dt", "user_session_guid", "is_cookied",
 def exposure_pick(ids: ExperimentIds) -> Column:
     """Aggregate: the earliest exposure event of the group (NULL time first, then the
     lower event key), or NULL when the group has none."""
-    payload = F.struct(*[F.col(c) for c in EXPOSURE_PICK_FIELDS])
-    return F.min_by(payload, F.when(ids.is_exposure(), order_key()))
+    payload = "struct(" + ", ".join(q.ident(c) for c in EXPOSURE_PICK_FIELDS) + ")"
+    return F.expr(f"min_by({payload}, CASE WHEN {ids.is_exposure_sql()} THEN {q.ORDER_KEY} END)")
 
 
 def label_exposure(picked: DataFrame, ids: ExperimentIds, pick_col: str = "_exposure",
@@ -112,9 +113,9 @@ def label_exposure(picked: DataFrame, ids: ExperimentIds, pick_col: str = "_expo
                           F.col(e + "user_session_guid").alias("user_session_guid"),
                           "context_id",
                           F.col(e + "is_cookied").alias("is_cookied"),
-                          ids.test_group(F.col(e + "experimentation_treatment")).alias("test_group"),
-                          ids.exper_name(F.col(e + "experimentation_experience")).alias("exper_name"),
-                          ids.country(F.col(e + "experimentation_experience")).alias("country"),
+                          ids.test_group(e + "experimentation_treatment").alias("test_group"),
+                          ids.exper_name(e + "experimentation_experience").alias("exper_name"),
+                          ids.country(e + "experimentation_experience").alias("country"),
                           *extra))
 
 

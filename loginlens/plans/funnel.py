@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loginlens.functions import order_key
+from loginlens.functions.sqltext import ORDER_KEY
 from loginlens.operators import any_flag
 from loginlens.plans.staging import login_event_rows
 from loginlens.rules import (
@@ -35,19 +35,22 @@ def attribute_aggregates(rules: FunnelRules = DEFAULT_FUNNEL) -> list[Column]:
 
 
 def flag_aggregates(rules: FunnelRules = DEFAULT_FUNNEL) -> list[Column]:
-    return [any_flag(s.condition()).alias(s.name) for s in rules.steps]
+    return [any_flag(s.sql()).alias(s.name) for s in rules.steps]
+
+
+def pick_sql(pick: CredentialPick) -> str:
+    cond = "`pub_cred_type` IS NOT NULL"
+    return cond if pick.rule is None else f"({cond} AND {pick.rule.sql()})"
 
 
 def pick_condition(pick: CredentialPick) -> Column:
-    cond = F.col("pub_cred_type").isNotNull()
-    return cond if pick.rule is None else cond & pick.rule.condition()
+    return F.expr(pick_sql(pick))
 
 
 def credential_aggregate(pick: CredentialPick) -> Column:
     """Credential type on the first (or last) qualifying event; NULL if none."""
-    ordering = F.when(pick_condition(pick), order_key())
-    agg = F.max_by if pick.last else F.min_by
-    return agg(F.col("pub_cred_type"), ordering)
+    agg = "max_by" if pick.last else "min_by"
+    return F.expr(f"{agg}(`pub_cred_type`, CASE WHEN {pick_sql(pick)} THEN {ORDER_KEY} END)")
 
 
 def credential_aggregates(rules: FunnelRules = DEFAULT_FUNNEL, fill: str | None = "#") -> list[Column]:

@@ -43,7 +43,7 @@ def exposure_by_hour(login_rows: DataFrame, ids: ExperimentIds) -> DataFrame:
     per = login_rows.groupBy("context_id").agg(
         F.min_by(F.struct("evnt_ts", "experimentation_treatment"), F.when(ids.is_exposure(), order_key())).alias("_p"))
     per = per.where(F.col("_p").isNotNull()).select(
-        ids.test_group(F.col("_p.experimentation_treatment")).alias("test_group"),
+        ids.test_group("_p.experimentation_treatment").alias("test_group"),
         F.floor((F.col("_p.evnt_ts") % 86_400_000) / 3_600_000).cast("int").alias("hour_utc"))
     return per.groupBy("test_group", "hour_utc").agg(F.count(F.lit(1)).alias("contexts"))
 
@@ -162,16 +162,16 @@ def first_exposure_picks(login_rows: DataFrame, ids: ExperimentIds) -> DataFrame
 def first_exposure_all_days(login_rows: DataFrame, ids: ExperimentIds) -> DataFrame:
     p = first_exposure_picks(login_rows, ids)
     return p.select("context_id", F.col("_p.evnt_dt").alias("evnt_dt"),
-                    ids.test_group(F.col("_p.experimentation_treatment")).alias("test_group"),
-                    ids.exper_name(F.col("_p.experimentation_experience")).alias("exper_name"),
-                    ids.country(F.col("_p.experimentation_experience")).alias("country"),
+                    ids.test_group("_p.experimentation_treatment").alias("test_group"),
+                    ids.exper_name("_p.experimentation_experience").alias("exper_name"),
+                    ids.country("_p.experimentation_experience").alias("country"),
                     "days_seen")
 
 
 def visitor_arm_switches(login_rows: DataFrame, ids: ExperimentIds) -> DataFrame:
     p = first_exposure_picks(login_rows, ids).select(
         "context_id", F.col("_p.visitor_id").alias("visitor_id"), F.col("_p.evnt_dt").alias("evnt_dt"),
-        ids.test_group(F.col("_p.experimentation_treatment")).alias("test_group"))
+        ids.test_group("_p.experimentation_treatment").alias("test_group"))
     g = p.where(F.col("visitor_id").isNotNull()).groupBy("visitor_id").agg(
         F.count(F.lit(1)).alias("contexts"),
         F.sum(F.when(F.col("test_group") == "Test", 1).otherwise(0)).cast("long").alias("test_contexts"),
@@ -238,7 +238,7 @@ def approx_distinct_visitors(login_rows: DataFrame, ids: ExperimentIds, rsd: flo
     fields = ("visitor_id", "user_session_guid", "experimentation_treatment")
     per = login_rows.where(ids.is_exposure()).groupBy("evnt_dt", "context_id").agg(
         F.min_by(F.struct(*[F.col(c) for c in fields]), order_key()).alias("_p"))
-    per = per.select("evnt_dt", ids.test_group(F.col("_p.experimentation_treatment")).alias("test_group"),
+    per = per.select("evnt_dt", ids.test_group("_p.experimentation_treatment").alias("test_group"),
                      F.col("_p.visitor_id").alias("visitor_id"), F.col("_p.user_session_guid").alias("session"))
     return per.groupBy("evnt_dt", "test_group").agg(
         F.approx_count_distinct("visitor_id", rsd).cast("long").alias("visitors"),

@@ -39,8 +39,8 @@ def earliest_copies(df: DataFrame, columns: tuple[str, ...] | list[str],
     if rules is not None and rules.events_unique:
         return df.select(*columns)
     values = [c for c in columns if c != key]
-    return first_per_key(df, [key], F.struct(F.col(arrival), *[F.col(c) for c in values]),
-                         values).select(*columns)
+    order = "struct(" + ", ".join(f"`{c}`" for c in (arrival, *values)) + ")"
+    return first_per_key(df, [key], order, values).select(*columns)
 
 LOGIN_EVENT_COLUMNS = (
     "evnt_dt", "evnt_key", "evnt_ts", "buyer_ip_country", "component", "browser_type",

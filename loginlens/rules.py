@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loginlens.functions import sqltext as q
+
 # Transitions that ask for a second factor; they count as a password submit but
 # never as a success.
 STEPUP = ("process_2fa", "process_stepupRequired", "process_safeRequired")
@@ -30,17 +32,21 @@ class StepRule:
     pattern: str | None = None
     no_error: bool = False
 
-    def condition(self, state: str = "state_name", transition: str = "transition_name",
-                  error: str = "int_error_code") -> Column:
-        cond = F.col(state).isin(*self.states)
+    def sql(self, state: str = "state_name", transition: str = "transition_name",
+            error: str = "int_error_code") -> str:
+        """The rule as Spark SQL text."""
+        terms = [q.in_list(state, self.states)]
         if self.pattern is not None:
-            cond = cond & F.col(transition).like(self.pattern)
+            terms.append(f"{q.ident(transition)} LIKE {q.lit(self.pattern)}")
         else:
-            cond = cond & F.col(transition).isin(*self.transitions)
+            terms.append(q.in_list(transition, self.transitions))
         if self.no_error:
-            err = F.col(error)
-            cond = cond & (err.isNull() | (err == F.lit("#")))
-        return cond
+            terms.append(f"({q.ident(error)} IS NULL OR {q.ident(error)} = '#')")
+        return "(" + " AND ".join(terms) + ")"
+
+    def condition(self, state: str = "state_name", transition: str = "transition_name",
+                  error: str = "int_error_code") -> Column:
+        return F.expr(self.sql(state, transition, error))
 
 
 @dataclass(frozen=True)

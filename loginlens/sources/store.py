@@ -44,14 +44,19 @@ class HistoryStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.day_col = day_col
+        self._ensured: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def ensure(self, name: str, schema: StructType) -> None:
-        """Create an empty table with ``schema`` unless one exists."""
+        """Create an empty table with ``schema`` unless one exists (checked once per
+        store object)."""
+        if name in self._ensured:
+            return
         (self.spark.createDataFrame([], schema).write.mode("ignore")
              .partitionBy(self.day_col).parquet(self.path(name)))
+        self._ensured.add(name)
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """The table with its declared schema; columns come back in schema order."""
