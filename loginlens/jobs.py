@@ -231,6 +231,11 @@ def exposure_by_hour(spark, tables_dir, report_date: DateLike = None) -> DataFra
     return rp.exposure_by_hour(st.login_event_rows(t.event_log, d), t.experiment_ids())
 
 
+def auth_latency(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    return rp.auth_latency(st.login_event_rows(t.event_log, d), st.auth_event_rows(t.event_log, d), _expo(t, d))
+
+
 def conversion_by_arm(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
     t, d = _ctx(spark, tables_dir, report_date)
     return rp.conversion_by_arm(hi.context_fact(t, d))

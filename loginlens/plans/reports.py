@@ -48,6 +48,31 @@ def exposure_by_hour(login_rows: DataFrame, ids: ExperimentIds) -> DataFrame:
     return per.groupBy("test_group", "hour_utc").agg(F.count(F.lit(1)).alias("contexts"))
 
 
+def auth_latency(login_rows: DataFrame, auth_rows: DataFrame, expo: DataFrame,
+                 funnel: FunnelRules = DEFAULT_FUNNEL) -> DataFrame:
+    """Per exposed context of the day: its first password submit (combined or regular
+    flow, whichever came first; ties to the combined flow) and the first token-service
+    auth event at or after it; latency_ms is the gap. Contexts without both are left out.
+
+    The day's auth events are joined to one row per context (its submit time), so a
+    context with many auth events only widens its side of the join."""
+    combined = funnel.step("hybrid_pwd_submit").condition()
+    regular = funnel.step("pwd_submit").condition()
+    per = login_rows.join(expo.select("context_id"), ["context_id"], "left_semi").groupBy("context_id").agg(
+        F.min(F.when(combined, F.col("evnt_ts"))).alias("_c"), F.min(F.when(regular, F.col("evnt_ts"))).alias("_r"))
+    per = per.where(F.col("_c").isNotNull() | F.col("_r").isNotNull()).select(
+        "context_id",
+        F.when(F.col("_r").isNull() | (F.col("_c") <= F.col("_r")), F.lit("combined")).otherwise(F.lit("regular"))
+         .alias("flow"),
+        F.least("_c", "_r").alias("submit_ts"))
+    auth = auth_rows.where(F.col("evnt_ts").isNotNull()).select("context_id", F.col("evnt_ts").alias("_a"))
+    hit = auth.join(per, ["context_id"]).where(F.col("_a") >= F.col("submit_ts")) \
+              .groupBy("context_id").agg(F.min("_a").alias("auth_ts"))
+    out = per.join(hit, ["context_id"]).join(expo.select("context_id", "test_group"), ["context_id"])
+    return out.select("context_id", "test_group", "flow", "submit_ts", "auth_ts",
+                      (F.col("auth_ts") - F.col("submit_ts")).alias("latency_ms"))
+
+
 def arm_market_exposure(expo: DataFrame) -> DataFrame:
     return expo.groupBy("test_group", "exper_name", "country").agg(F.count(F.lit(1)).alias("contexts"))
 
