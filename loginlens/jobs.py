@@ -271,6 +271,11 @@ def sample_ratio_check(spark, tables_dir, report_date: DateLike = None) -> DataF
     return rp.sample_ratio_check(_expo(t, d))
 
 
+def arm_balance_by_platform(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    t, d = _ctx(spark, tables_dir, report_date)
+    return rp.arm_balance_by_platform(fa.exposed_funnel(t.event_log, t.experiment_ids(), d, rules=t.rules))
+
+
 def arm_contamination(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
     t, d = _ctx(spark, tables_dir, report_date)
     ids = t.experiment_ids()

@@ -163,6 +163,27 @@ def sample_ratio_check(expo: DataFrame, alpha: float = 0.001) -> DataFrame:
     return g.withColumn("mismatch", F.col("p_value") < F.lit(alpha))
 
 
+def arm_balance_by_platform(expo_funnel: DataFrame, alpha: float = 0.001) -> DataFrame:
+    """Whether Test and Control keep the day's overall split within each browser,
+    device and cookie state: a one-degree chi-square of the observed arm counts
+    against the counts expected from the overall Test share. The overall share is
+    two numbers, fetched once and used as a literal."""
+    arms = expo_funnel.where(F.col("test_group").isin("Test", "Control"))
+    totals = arms.agg(F.sum(F.when(F.col("test_group") == "Test", 1).otherwise(0)).alias("t"),
+                      F.count(F.lit(1)).alias("n")).first()
+    share = (totals["t"] or 0) / totals["n"] if totals["n"] else 0.0
+    g = arms.groupBy("browser_type", "device_type", "is_cookied").agg(
+        F.sum(F.when(F.col("test_group") == "Test", 1).otherwise(0)).cast("long").alias("n_t"),
+        F.sum(F.when(F.col("test_group") == "Control", 1).otherwise(0)).cast("long").alias("n_c"))
+    n = F.col("n_t") + F.col("n_c")
+    e_t, e_c = n * F.lit(share), n * F.lit(1.0 - share)
+    chi2 = F.when((e_t > 0) & (e_c > 0),
+                  (F.col("n_t") - e_t) ** 2 / e_t + (F.col("n_c") - e_c) ** 2 / e_c)
+    g = g.select("*", F.lit(share).alias("expected_test_share"), chi2.alias("chi2"))
+    g = g.withColumn("p_value", chi2_one_dof_p(F.col("chi2")))
+    return g.withColumn("mismatch", F.coalesce(F.col("p_value") < F.lit(alpha), F.lit(False)))
+
+
 def arm_contamination(login_rows: DataFrame, expo: DataFrame, ids: ExperimentIds) -> DataFrame:
     per = login_rows.groupBy("context_id").agg(
         F.sum(F.when(ids.shows_test(), 1).otherwise(0)).cast("long").alias("test_events"),

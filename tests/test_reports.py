@@ -122,3 +122,27 @@ def test_flooding_context_scores_as_bot(spark, sf):
     top = log.where(F.col("context_id") != "#").groupBy("context_id").count().orderBy(F.desc("count")).first()
     best = jobs.bot_context_detection(spark, sf).orderBy(F.desc("bot_score")).first()
     assert best.context_id == top.context_id
+
+
+def test_arm_balance_by_platform_matches_counts(spark, sf):
+    from loginlens.plans.facts import exposed_funnel
+    from loginlens.plans import refresh as rf
+    from loginlens.sources import Tables
+    t = Tables(spark, sf)
+    _, d = rf.resolve_day(t)
+    expo = [r for r in exposed_funnel(t.event_log, t.experiment_ids(), d).collect()
+            if r.test_group in ("Test", "Control")]
+    share = sum(r.test_group == "Test" for r in expo) / len(expo)
+    got = {(r.browser_type, r.device_type, r.is_cookied): r for r in jobs.arm_balance_by_platform(spark, sf).collect()}
+    groups = {}
+    for r in expo:
+        k = (r.browser_type, r.device_type, r.is_cookied)
+        groups.setdefault(k, [0, 0])[0 if r.test_group == "Test" else 1] += 1
+    assert set(groups) == set(got)
+    for k, (nt, nc) in groups.items():
+        g = got[k]
+        n = nt + nc
+        chi2 = (nt - n * share) ** 2 / (n * share) + (nc - n * (1 - share)) ** 2 / (n * (1 - share))
+        assert (g.n_t, g.n_c) == (nt, nc)
+        assert g.chi2 == pytest.approx(chi2)
+        assert g.p_value == pytest.approx(math.erfc(math.sqrt(chi2 / 2)))
