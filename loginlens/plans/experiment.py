@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loginlens.functions import sqltext as q
-from loginlens.operators import first_per_key, require_unique
+from loginlens.operators import require_unique
 from loginlens.plans.staging import login_event_rows
 from loginlens.rules import DEFAULT_EXPERIMENT, ExperimentRules
 

@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loginlens.functions.columns import to_date_value
-from loginlens.plans.experiment import EXPOSURE_COLUMNS, experiment_ids
+from loginlens.plans.experiment import EXPOSURE_COLUMNS
 from loginlens.plans.facts import (
     DayInputs, build_context_fact, daily_segments_from_fact, exposed_funnel,
 )
 from loginlens.plans.days import Days, history_days
 from loginlens.plans.outcomes import context_customer, last_auth_of_day, last_feed_rows
 from loginlens.plans.staging import auth_event_rows
-from loginlens.rules import DEFAULT_EXPERIMENT, DEFAULT_FUNNEL, ExperimentRules, FunnelRules
+from loginlens.rules import DEFAULT_FUNNEL, ExperimentRules, FunnelRules
 from loginlens.sources.schemas import HISTORY_SCHEMAS
 from loginlens.sources.store import HistoryStore
 from loginlens.sources.tables import Tables

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loginlens.functions import order_key
-from loginlens.plans.experiment import ExperimentIds, exposure_pick, label_exposure
+from loginlens.plans.experiment import ExperimentIds, label_exposure
 from loginlens.plans.funnel import flag_aggregates
 from loginlens.plans.staging import AUTH_EVENT_COLUMNS, auth_event_rows, login_event_rows
 from loginlens.sources.ingest import ingest_event_batch, merge_partitions
