@@ -1,8 +1,9 @@
 """Identity clusters: visitors and customers linked by shared login events, as
 connected components found by iterative minimum-label propagation.
 
-Every node starts with its own label; each round, each node takes the smallest
-label among itself and its neighbours. Labels are checkpointed every round (cutting
+Every node starts with its own label; each round, each node takes the smallest of
+its label, its neighbours' labels and its label's own label (pointer jumping, which
+shortens long chains geometrically). Labels are checkpointed every round (cutting
 lineage), and the loop stops when a round changes no label; only that count reaches
 the driver. Visitor node ids sort before customer ids, so a component's label is
 its smallest visitor id.
@@ -27,7 +28,10 @@ def identity_clusters(login_rows: DataFrame, max_rounds: int = MAX_ROUNDS) -> Da
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offers = both.join(labels, both["b"] == labels["node"]).select(F.col("a").alias("node"), "label")
-        new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        jumps = labels.alias("x").join(labels.alias("y"), F.col("x.label") == F.col("y.node")) \
+                      .select(F.col("x.node").alias("node"), F.col("y.label").alias("label"))
+        new = labels.unionByName(offers).unionByName(jumps).groupBy("node") \
+                    .agg(F.min("label").alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
                      .where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
