@@ -2,17 +2,20 @@
 
 The source is a folder that receives Parquet files of deliveries in arrival order;
 it is read with the declared event schema, a bounded number of files per micro-batch.
-Every sink is an idempotent upsert into a partitioned table (only the partitions a
-micro-batch touches are rewritten), so a micro-batch replayed after a restart from
-the checkpoint changes nothing, and no delivery is lost or counted twice.
+Every sink is idempotent, so a micro-batch replayed after a restart from the
+checkpoint changes nothing, and no delivery is lost or counted twice.
 
 * ``ingest``: the day-partitioned event table, one row per event (earliest delivery).
 * ``exposure``: each (day, context)'s first exposure, replaced when a late, earlier
   event arrives.
 * ``funnel``: each (day, context)'s raw funnel flags, OR-ed across batches.
 * ``last_auth``: each (day, context)'s latest auth event.
-* ``windows``: 15-minute event counts per family, a stateful streaming aggregate
-  with a watermark wide enough for deliveries three days late.
+* ``windows``: 15-minute event counts per family.
+
+The ingest sink upserts the partitions a micro-batch touches. The other four append
+only the micro-batch's own per-key result, and their read views merge the appended
+rows with a monotone reduction (earliest, latest, OR, or a sum taken once per batch
+id), so writes never rewrite old rows and a replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
@@ -21,13 +24,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
 from loginlens.functions import order_key
 from loginlens.plans.experiment import ExperimentIds, label_exposure
 from loginlens.plans.funnel import flag_aggregates
 from loginlens.plans.staging import AUTH_EVENT_COLUMNS, auth_event_rows, login_event_rows
-from loginlens.sources.ingest import ingest_event_batch, merge_partitions
+from loginlens.sources.ingest import ingest_event_batch
 from loginlens.sources.schemas import EVENT_LOG
 
 
@@ -57,111 +58,107 @@ def ingest(spark: SparkSession, landing: str, target: str, quarantine: str, chec
     run_available(read_deliveries(spark, landing), sink, checkpoint)
 
 
-def _upsert(target: str, schema: StructType, keys: tuple[str, ...], pick_latest: bool, order_cols: tuple[str, ...]):
-    values = [c for c in schema.fieldNames() if c not in keys]
+def _append(batch: DataFrame, target: str, partition_cols: tuple[str, ...] = ("evnt_dt",)) -> None:
+    batch.write.mode("append").partitionBy(*partition_cols).parquet(target)
 
-    def reduce(df: DataFrame) -> DataFrame:
-        order = F.struct(*[F.col(c) for c in order_cols])
-        agg = F.max_by if pick_latest else F.min_by
-        picked = df.groupBy(*keys).agg(agg(F.struct(*values), order).alias("_r"))
-        return picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_partitions(batch.sparkSession, reduce(batch), target, schema, ("evnt_dt",), reduce, f"{target}_staging")
-    return sink
+def _pick_view(df: DataFrame, keys: tuple[str, ...], order_cols: tuple[str, ...], values: list[str],
+               latest: bool) -> DataFrame:
+    order = F.struct(*[F.col(c) for c in order_cols])
+    agg = F.max_by if latest else F.min_by
+    picked = df.groupBy(*keys).agg(agg(F.struct(*[F.col(c) for c in values]), order).alias("_r"))
+    return picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
 
 EXPOSURE_STATE_COLUMNS = ("evnt_dt", "context_id", "user_session_guid", "is_cookied", "test_group",
                           "exper_name", "country", "has_ts", "evnt_ts", "evnt_key", "load_ts")
+EXPOSURE_ORDER = ("has_ts", "evnt_ts", "evnt_key", "load_ts")
 
 
 def exposure(spark: SparkSession, landing: str, ids: ExperimentIds, target: str, checkpoint: str) -> None:
+    """Append each micro-batch's first exposure per (day, context); the table's view
+    (:func:`exposure_view`) keeps the earliest one, so a late, earlier event replaces
+    the current first exposure and a replayed batch changes nothing."""
     fields = ("evnt_dt", "user_session_guid", "is_cookied", "experimentation_experience",
               "experimentation_treatment", "evnt_ts", "evnt_key", "load_ts")
 
-    def candidates(batch: DataFrame) -> DataFrame:
+    def sink(batch: DataFrame, batch_id: int) -> None:
         rows = login_event_rows(batch, None).join(
-            batch.select("evnt_key", "load_ts").groupBy("evnt_key").agg(F.min("load_ts").alias("load_ts")),
-            ["evnt_key"])
-        rows = rows.where(ids.is_exposure())
-        picked = rows.groupBy("evnt_dt", "context_id").agg(
+            batch.groupBy("evnt_key").agg(F.min("load_ts").alias("load_ts")), ["evnt_key"])
+        picked = rows.where(ids.is_exposure()).groupBy("evnt_dt", "context_id").agg(
             F.min_by(F.struct(*[F.col(c) for c in fields]),
                      F.struct(order_key(), F.col("load_ts"))).alias("_exposure"))
         labelled = label_exposure(picked, ids, extra=(F.col("_exposure.evnt_ts").alias("evnt_ts"),
                                                       F.col("_exposure.evnt_key").alias("evnt_key"),
                                                       F.col("_exposure.load_ts").alias("load_ts")))
-        return labelled.withColumn("has_ts", F.col("evnt_ts").isNotNull()).select(*EXPOSURE_STATE_COLUMNS)
+        _append(labelled.withColumn("has_ts", F.col("evnt_ts").isNotNull()).select(*EXPOSURE_STATE_COLUMNS), target)
 
-    schema_holder: dict[str, StructType] = {}
+    run_available(first_deliveries(read_deliveries(spark, landing)), sink, checkpoint)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        c = candidates(batch)
-        schema = schema_holder.setdefault("s", StructType([c.schema[n] for n in EXPOSURE_STATE_COLUMNS]))
-        _upsert(target, schema, ("evnt_dt", "context_id"), False, ("has_ts", "evnt_ts", "evnt_key", "load_ts"))(c, batch_id)
 
-    run_available(first_deliveries(read_deliveries(spark, landing)), sink, checkpoint)
+def exposure_view(spark: SparkSession, target: str) -> DataFrame:
+    df = spark.read.parquet(target)
+    values = [c for c in EXPOSURE_STATE_COLUMNS if c not in ("evnt_dt", "context_id")]
+    return _pick_view(df, ("evnt_dt", "context_id"), EXPOSURE_ORDER, values, latest=False)
 
 
 def funnel(spark: SparkSession, landing: str, target: str, checkpoint: str) -> None:
-    schema_holder: dict[str, StructType] = {}
-
+    """Append each micro-batch's raw step flags per (day, context); the view ORs them."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        flags = login_event_rows(batch, None).groupBy("evnt_dt", "context_id").agg(*flag_aggregates())
-        schema = schema_holder.setdefault("s", flags.schema)
-        names = [c for c in schema.fieldNames() if c not in ("evnt_dt", "context_id")]
-
-        def reduce(df: DataFrame) -> DataFrame:
-            return df.groupBy("evnt_dt", "context_id").agg(*[F.max(c).alias(c) for c in names])
-        merge_partitions(batch.sparkSession, flags, target, schema, ("evnt_dt",), reduce, f"{target}_staging")
+        _append(login_event_rows(batch, None).groupBy("evnt_dt", "context_id").agg(*flag_aggregates()), target)
 
     run_available(first_deliveries(read_deliveries(spark, landing)), sink, checkpoint)
 
 
+def funnel_view(spark: SparkSession, target: str) -> DataFrame:
+    df = spark.read.parquet(target)
+    steps = [c for c in df.columns if c not in ("evnt_dt", "context_id")]
+    return df.groupBy("evnt_dt", "context_id").agg(*[F.max(c).alias(c) for c in steps])
+
+
 def last_auth(spark: SparkSession, landing: str, target: str, checkpoint: str) -> None:
-    schema_holder: dict[str, StructType] = {}
+    """Append each micro-batch's latest auth event per (day, context); the view keeps
+    the latest across batches, so out-of-order arrivals end in the same table."""
+    values = [c for c in AUTH_EVENT_COLUMNS if c not in ("evnt_dt", "context_id")]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = auth_event_rows(batch, None)
-        schema = schema_holder.setdefault("s", StructType([rows.schema[c] for c in AUTH_EVENT_COLUMNS]))
-        values = [c for c in AUTH_EVENT_COLUMNS if c not in ("evnt_dt", "context_id")]
-
-        def reduce(df: DataFrame) -> DataFrame:
-            picked = df.groupBy("evnt_dt", "context_id").agg(
-                F.max_by(F.struct(*values), order_key()).alias("_r"))
-            return picked.select("evnt_dt", "context_id", *[F.col(f"_r.{c}").alias(c) for c in values])
-        merge_partitions(batch.sparkSession, reduce(rows), target, schema, ("evnt_dt",), reduce,
-                         f"{target}_staging")
+        picked = rows.groupBy("evnt_dt", "context_id").agg(F.max_by(F.struct(*values), order_key()).alias("_r"))
+        _append(picked.select("evnt_dt", "context_id", *[F.col(f"_r.{c}").alias(c) for c in values]), target)
 
     run_available(first_deliveries(read_deliveries(spark, landing)), sink, checkpoint)
 
 
-WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, biz_evnt_key int, events long"
+def last_auth_view(spark: SparkSession, target: str) -> DataFrame:
+    df = spark.read.parquet(target).withColumn("has_ts", F.col("evnt_ts").isNotNull())
+    values = [c for c in AUTH_EVENT_COLUMNS if c not in ("evnt_dt", "context_id")]
+    return _pick_view(df, ("evnt_dt", "context_id"), ("has_ts", "evnt_ts", "evnt_key"), values, latest=True) \
+        .select(*AUTH_EVENT_COLUMNS)
 
 
 def windows(spark: SparkSession, landing: str, target: str, checkpoint: str,
-            lateness: str = "3 days 6 hours", width: str = "15 minutes") -> None:
-    """Tumbling windows of event time. Re-deliveries are dropped with streaming state
-    kept while the watermark allows; each micro-batch upserts the updated window
-    totals, so the table always holds complete counts."""
-    ev = read_deliveries(spark, landing).where(
+            redelivery_window: str = "1 day", width: str = "15 minutes") -> None:
+    """Fifteen-minute event-time counts per family. Re-deliveries are dropped with
+    streaming state bounded by the re-delivery window; each micro-batch appends its
+    counts tagged with the batch id, and the view adds them up once per batch. Events
+    arriving days late simply land in their own window's total."""
+    ev = first_deliveries(read_deliveries(spark, landing), redelivery_window).where(
         F.col("evnt_key").isNotNull() & F.col("evnt_ts_epoch").isNotNull() & F.col("biz_evnt_key").isNotNull())
-    ev = ev.withColumn("event_time", F.timestamp_millis(F.col("evnt_ts_epoch")))
-    ev = ev.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["evnt_key"])
-    counts = ev.groupBy(F.window("event_time", width).alias("w"), "biz_evnt_key").agg(
-        F.count(F.lit(1)).alias("events"))
-    counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                           "biz_evnt_key", "events")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        b = batch.withColumn("_day", F.to_date("window_start"))
-        schema = StructType(b.schema.fields)
+        w = F.window(F.timestamp_millis(F.col("evnt_ts_epoch")), width)
+        counts = batch.groupBy(w.alias("w"), "biz_evnt_key").agg(F.count(F.lit(1)).alias("events"))
+        counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                               "biz_evnt_key", "events", F.lit(batch_id).cast("long").alias("batch_id"),
+                               F.to_date(F.col("w.start")).alias("_day"))
+        _append(counts, target, ("_day",))
+
+    run_available(ev, sink, checkpoint)
 
-        def reduce(df: DataFrame) -> DataFrame:
-            return df.groupBy("_day", "window_start", "window_end", "biz_evnt_key").agg(F.max("events").alias("events"))
-        merge_partitions(s, b, target, schema, ("_day",), reduce, f"{target}_staging")
 
-    run_available(counts, sink, checkpoint, output_mode="update")
+def windows_view(spark: SparkSession, target: str) -> DataFrame:
+    df = spark.read.parquet(target).dropDuplicates(["batch_id", "window_start", "biz_evnt_key"])
+    return df.groupBy("window_start", "window_end", "biz_evnt_key").agg(F.sum("events").cast("long").alias("events"))
 
 
 def funnel_counts(flags: DataFrame) -> DataFrame:
