@@ -53,6 +53,7 @@ def _ctx(spark: SparkSession, tables_dir: str, report_date: DateLike = None) ->
 
 # --- readiness gate ------------------------------------------------------------
 def report_date(spark: SparkSession, tables_dir: str, report_date: DateLike = None) -> DataFrame:
+    """Readiness gate: the requested report date if the checkout report holds it (else NULL) and the day it processes."""
     t = Tables(spark, tables_dir)
     r = rf.latest_report_date(t.checkout_report) if report_date is None else report_date
     return rf.report_date(t.checkout_report, r if r is not None else dt.date(1900, 1, 1))
@@ -60,48 +61,57 @@ def report_date(spark: SparkSession, tables_dir: str, report_date: DateLike = No
 
 # --- staging --------------------------------------------------------------------
 def login_events(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Login-screen events of day D with a real context, payload fields extracted and placeholder customer ids masked."""
     t, d = _ctx(spark, tables_dir, report_date)
     return st.login_events(t.event_log, d).select(*st.LOGIN_EVENT_COLUMNS)
 
 
 def payload_extract(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Every event of day D with the fourteen payload keys the report reads as columns."""
     t, d = _ctx(spark, tables_dir, report_date)
     return st.payload_extract(t.event_log, d)
 
 
 def auth_events(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Token-service login and token events of day D, with the session id read from the JSON tracking header."""
     t, d = _ctx(spark, tables_dir, report_date)
     return st.auth_events(t.event_log, d)
 
 
 def auth_events_raw(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """The same auth events of day D from the older feed whose fields all live in the payload."""
     t, d = _ctx(spark, tables_dir, report_date)
     return st.auth_events_raw(t.auth_log_raw, d)
 
 
 def token_calls(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Successful token calls of day D that carry an encrypted customer id."""
     t, d = _ctx(spark, tables_dir, report_date)
     return st.token_calls(t.event_log, d).select(*st.TOKEN_CALL_COLUMNS)
 
 
 # --- experiment assignment --------------------------------------------------------
 def exposure(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Each context's first exposure event of day D labelled with arm, experience and market (refused if a context repeats)."""
     t, d = _ctx(spark, tables_dir, report_date)
     return ex.exposure(t.event_log, t.experiment_catalog, d, check_unique=True)
 
 
 def exposure_checkout(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Exposure rows of day D with their same-day checkout rows and the official-conversion flag."""
     t, d = _ctx(spark, tables_dir, report_date)
     return ex.exposure_checkout(t.event_log, t.experiment_catalog, t.checkout_report, d)
 
 
 # --- funnel -----------------------------------------------------------------------
 def funnel_flags(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """One row per context of day D: greatest attribute values and fifteen did-it-ever-happen step flags."""
     t, d = _ctx(spark, tables_dir, report_date)
     return fu.funnel_flags(t.event_log, d)
 
 
 def context_funnel(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Funnel flags plus the seven credential picks of each context of day D ('#' where none qualified)."""
     t, d = _ctx(spark, tables_dir, report_date)
     return fu.context_funnel(t.event_log, d)
 
@@ -126,32 +136,38 @@ cred_last = _pick("last_pub_cred")
 
 # --- outcomes ---------------------------------------------------------------------
 def last_auth(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Day D of the auth history: each context's latest auth event, for contexts not recorded on an earlier day."""
     t, d = _ctx(spark, tables_dir, report_date)
     return hi.auth_of_day(t.event_log, history_days(t.checkout_report, d), d).select(*st.AUTH_EVENT_COLUMNS)
 
 
 def context_customer(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Day D of the customer history: the customer on each exposed context's latest token call."""
     t, d = _ctx(spark, tables_dir, report_date)
     ids = t.experiment_ids()
     return oc.context_customer(t.event_log, hi.exposed_keys(t.event_log, ids, Days.one(d)), d)
 
 
 def last_feed(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """The last checkout page of each context on day D, skipping experiment checks and blocklisted contexts."""
     t, d = _ctx(spark, tables_dir, report_date)
     return oc.last_feed(t.event_log, t.blocked_contexts, d)
 
 
 # --- facts and segments -------------------------------------------------------------
 def context_fact(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """The wide record of each exposed context of day D (a multiset: repeated checkout or customer rows fan out)."""
     t, d = _ctx(spark, tables_dir, report_date)
     return hi.context_fact(t, d)
 
 
 def repair_funnel(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Repaired funnel flags of each fact row of day D (earlier steps inferred from later ones by cookie state)."""
     return fu.repair_funnel(context_fact(spark, tables_dir, report_date))
 
 
 def tracking_gaps(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Fact rows of day D where a password was submitted with no earlier step of that flow logged."""
     return fu.tracking_gaps(context_fact(spark, tables_dir, report_date))
 
 
@@ -161,10 +177,12 @@ def daily_segments(spark, tables_dir, report_date: DateLike = None) -> DataFrame
 
 
 def approx_segment_counts(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """The daily segments of day D with HyperLogLog context counts."""
     return fa.approx_segments_from_fact(context_fact(spark, tables_dir, report_date))
 
 
 def daily_starts(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Checkout starts per day over the whole segment history, as summed per segment and weighted by contexts."""
     t, d = _ctx(spark, tables_dir, report_date)
     return fa.daily_starts_from_segments(hi.segments_history(t, d))
 
@@ -222,84 +240,100 @@ def _expo(t: Tables, d: dt.date) -> DataFrame:
 
 
 def arm_market_exposure(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Exposed contexts of day D per arm, experience and market."""
     t, d = _ctx(spark, tables_dir, report_date)
     return rp.arm_market_exposure(_expo(t, d))
 
 
 def exposure_by_hour(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Exposed contexts of day D per arm and UTC hour of their first exposure."""
     t, d = _ctx(spark, tables_dir, report_date)
     return rp.exposure_by_hour(st.login_event_rows(t.event_log, d), t.experiment_ids())
 
 
 def auth_latency(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Per exposed context of day D: first password submit, first auth event after it, and the gap."""
     t, d = _ctx(spark, tables_dir, report_date)
     return rp.auth_latency(st.login_event_rows(t.event_log, d), st.auth_event_rows(t.event_log, d), _expo(t, d))
 
 
 def conversion_by_arm(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Exposed, eligible and completed contexts of day D and the completion rate, per arm, experience and market."""
     t, d = _ctx(spark, tables_dir, report_date)
     return rp.conversion_by_arm(hi.context_fact(t, d))
 
 
 def funnel_step_counts(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Contexts of day D reaching each repaired funnel step, per arm and experience."""
     t, d = _ctx(spark, tables_dir, report_date)
     return rp.funnel_step_counts(hi.context_fact(t, d))
 
 
 def credential_mix_by_arm(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Share of credential types at each login step of day D, per arm."""
     t, d = _ctx(spark, tables_dir, report_date)
     return rp.credential_mix_by_arm(hi.context_fact(t, d))
 
 
 def outcome_rates_by_arm(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Auth success, phone login, signup and loginable shares of exposed contexts of day D, per arm and experience."""
     t, d = _ctx(spark, tables_dir, report_date)
     return rp.outcome_rates_by_arm(hi.context_fact(t, d))
 
 
 def daily_arm_trend(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Exposed, eligible and completed contexts per day and arm over the whole history."""
     t, d = _ctx(spark, tables_dir, report_date)
     return rp.daily_arm_trend(hi.fact_history(t, d))
 
 
 def arm_lift_test(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Two-proportion z-test of Test against Control completion on day D, per experience and market."""
     t, d = _ctx(spark, tables_dir, report_date)
     return rp.arm_lift_test(rp.conversion_by_arm(hi.context_fact(t, d)))
 
 
 def sample_ratio_check(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Chi-square check that exposures of day D split evenly between Test and Control, per experience and market."""
     t, d = _ctx(spark, tables_dir, report_date)
     return rp.sample_ratio_check(_expo(t, d))
 
 
 def arm_balance_by_platform(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Chi-square check of the Test/Control split of day D within each browser, device and cookie state."""
     t, d = _ctx(spark, tables_dir, report_date)
     return rp.arm_balance_by_platform(fa.exposed_funnel(t.event_log, t.experiment_ids(), d, rules=t.rules))
 
 
 def arm_contamination(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Contexts whose login events of day D carry ids of both arms, with their assigned arm."""
     t, d = _ctx(spark, tables_dir, report_date)
     ids = t.experiment_ids()
     return rp.arm_contamination(st.login_event_rows(t.event_log, d), _expo(t, d), ids)
 
 
 def first_exposure_all_days(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Each context's first exposure over the whole log and the number of days it was exposed."""
     t = Tables(spark, tables_dir)
     ids = t.experiment_ids()
     return rp.first_exposure_all_days(st.login_event_rows(t.event_log, None), ids)
 
 
 def visitor_arm_switches(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Visitors whose contexts landed in both arms across the whole log."""
     t = Tables(spark, tables_dir)
     ids = t.experiment_ids()
     return rp.visitor_arm_switches(st.login_event_rows(t.event_log, None), ids)
 
 
 def cross_day_auth_contexts(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Contexts with qualifying auth events on more than one day."""
     t = Tables(spark, tables_dir)
     return rp.cross_day_auth_contexts(st.auth_event_rows(t.event_log, None))
 
 
 def fact_fanout_contexts(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Contexts with several fact rows on day D, with the checkout rows and customer days behind them."""
     t, d = _ctx(spark, tables_dir, report_date)
     ids = t.experiment_ids()
     fact = hi.context_fact(t, d)
@@ -313,87 +347,105 @@ def fact_fanout_contexts(spark, tables_dir, report_date: DateLike = None) -> Dat
 
 
 def login_error_top(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """The five login errors of day D affecting most contexts, per arm."""
     t, d = _ctx(spark, tables_dir, report_date)
     return rp.login_error_top(st.login_event_rows(t.event_log, d), _expo(t, d))
 
 
 def time_to_login_success(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Per exposed context of day D: time from the first login page shown to the first accepted password."""
     t, d = _ctx(spark, tables_dir, report_date)
     return rp.time_to_login_success(st.login_event_rows(t.event_log, d), _expo(t, d))
 
 
 def login_duration_quantiles(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of time to login success on day D, per arm."""
     return rp.login_duration_quantiles(time_to_login_success(spark, tables_dir, report_date))
 
 
 def approx_distinct_visitors(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Approximate distinct exposed visitors and sessions per day and arm over the whole log."""
     t = Tables(spark, tables_dir)
     ids = t.experiment_ids()
     return rp.approx_distinct_visitors(st.login_event_rows(t.event_log, None), ids)
 
 
 def missing_tracking_by_platform(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Share of fact contexts of day D with missing tracking, per browser, device and cookie state."""
     t, d = _ctx(spark, tables_dir, report_date)
     return rp.missing_tracking_by_platform(hi.context_fact(t, d))
 
 
 def checkout_coverage(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Exposed contexts of day D reconciled with the checkout report: matched, repeated, missing and unexposed."""
     t, d = _ctx(spark, tables_dir, report_date)
     return rp.checkout_coverage(_expo(t, d), t.checkout_report, d)
 
 
 # --- log health -----------------------------------------------------------------------
 def checkout_key_repeats(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Checkout tokens reported more than once on the same creation day."""
     return mo.checkout_key_repeats(Tables(spark, tables_dir).checkout_report)
 
 
 def hot_contexts(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Contexts ranked by distinct checkout-page events on day D."""
     t, d = _ctx(spark, tables_dir, report_date)
     return mo.hot_contexts(t.event_log, d)
 
 
 def heavy_hitter_contexts(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Contexts holding at least about 0.75% of all log rows, estimated in one pass."""
     return mo.heavy_hitter_contexts(Tables(spark, tables_dir).event_log)
 
 
 def late_arrivals(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Per event day and family: events, events that arrived after the day closed, and the largest delay."""
     return mo.late_arrivals(Tables(spark, tables_dir).event_log)
 
 
 def redelivery_audit(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Per event day and family: deliveries, events, re-delivered events and copies that disagree."""
     return mo.redelivery_audit(Tables(spark, tables_dir).event_log)
 
 
 def daily_event_volume(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Per day, family and component: events, distinct contexts and sessions."""
     return mo.daily_event_volume(Tables(spark, tables_dir).event_log)
 
 
 def payload_key_profile(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Per family and payload key: events carrying it, repeated or empty first values, and the longest value."""
     return mo.payload_key_profile(Tables(spark, tables_dir).event_log)
 
 
 def timestamp_ties(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Contexts whose login events of day D share an event time."""
     t, d = _ctx(spark, tables_dir, report_date)
     return mo.timestamp_ties(st.login_event_rows(t.event_log, d))
 
 
 # --- journeys and identity ----------------------------------------------------------------
 def login_state_transitions(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Counts of transitions between consecutive (screen, action) pairs within contexts on day D."""
     t, d = _ctx(spark, tables_dir, report_date)
     return jo.login_state_transitions(st.login_event_rows(t.event_log, d))
 
 
 def success_absorption(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Probability of reaching an accepted password from each login screen of day D (absorbing Markov chain)."""
     t, d = _ctx(spark, tables_dir, report_date)
     return jo.success_absorption(spark, jo.success_moves(st.login_event_rows(t.event_log, d)))
 
 
 def funnel_paths_top(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """The ten most common ordered login-step paths of day D, per arm."""
     t, d = _ctx(spark, tables_dir, report_date)
     return jo.funnel_paths_top(jo.funnel_paths(st.login_event_rows(t.event_log, d)), _expo(t, d))
 
 
 def identity_clusters(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Visitors and customers linked by shared login events, as connected components over the whole log."""
     t = Tables(spark, tables_dir)
     return idn.identity_clusters(st.login_event_rows(t.event_log, None))
 
@@ -429,12 +481,14 @@ def login_success_model(spark, tables_dir, report_date: DateLike = None, store_r
 
 
 def conversion_uplift_model(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Per context of day D: completion probability under each arm from models trained on earlier days, and the difference."""
     from loginlens.plans import models as mdl
     t, d = _ctx(spark, tables_dir, report_date)
     return mdl.conversion_uplift_model(hi.fact_history(t, d), d)
 
 
 def bot_context_detection(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Bot-likeness score of each context over the whole log."""
     from loginlens.plans import models as mdl
     t = Tables(spark, tables_dir)
     return mdl.bot_context_scores(t.event_log, t.checkout_report)
@@ -460,6 +514,7 @@ def cuped_lift(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
 
 
 def lift_bootstrap_ci(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Poisson-bootstrap interval of the Test-minus-Control completion rate of day D, per market."""
     from loginlens.plans import models as mdl
     t, d = _ctx(spark, tables_dir, report_date)
     return mdl.lift_bootstrap_ci(hi.context_fact(t, d))

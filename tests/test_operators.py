@@ -108,3 +108,10 @@ def test_success_absorption_solves_the_chain(spark):
     q = np.array([[0, 0.75, 0], [1 / 3, 0, 0], [0, 0, 0.5]])
     p = np.linalg.solve(np.eye(3) - q, np.array([0.25, 0, 0.5]))
     assert got == pytest.approx(dict(zip("abc", p)), abs=1e-12)
+
+
+def test_identity_clusters_long_chain_converges(spark):
+    # A made-up chain v0-c0-v1-c1-...: one component of 120 visitors and 120 customers.
+    rows = [(f"v{i:03d}", f"c{i:03d}") for i in range(120)] + [(f"v{i + 1:03d}", f"c{i:03d}") for i in range(119)]
+    out = identity_clusters(spark.createDataFrame(rows, "visitor_id string, cust_id string"), max_rounds=20).collect()
+    assert len(out) == 120 and {(r.cluster_id, r.visitors, r.customers) for r in out} == {("v000", 120, 120)}
