@@ -69,12 +69,13 @@ def merge_partitions(spark: SparkSession, incoming: DataFrame, target: str, sche
     existing = spark.read.schema(schema).option("basePath", target).parquet(target).select(*names)
     touched = incoming.select(*partition_cols).distinct()
     existing = existing.join(touched, list(partition_cols), "left_semi")
+    # Rows stay spread over the tasks of the reduce step: every task writes its share
+    # of each touched partition, so no single task writes a whole day.
     combined = reduce(existing.unionByName(incoming.select(*names)))
-    (combined.repartition(*partition_cols).write.mode("overwrite").partitionBy(*partition_cols)
-             .parquet(staging))
+    combined.write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
     staged = spark.read.schema(schema).option("basePath", staging).parquet(staging).select(*names)
-    (staged.repartition(*partition_cols).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(target))
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(*partition_cols).parquet(target))
 
 
 QUARANTINE_SCHEMA = StructType(EVENT_LOG.fields + [StructField("reason", StringType(), True)])
@@ -104,7 +105,7 @@ def ingest_checkout_report(spark: SparkSession, source: str, target: str, reject
     raw = spark.read.schema(CHECKOUT_REPORT).parquet(source)
     ok = F.col("ec_token_id").isNotNull() & F.col("ec_cre_dt").isNotNull()
     raw.where(~ok).write.mode("append").parquet(rejects)
-    (raw.where(ok).repartition("ec_cre_dt").write.mode("overwrite")
+    (raw.where(ok).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("ec_cre_dt").parquet(target))
     return (spark.read.schema(CHECKOUT_REPORT).option("basePath", target).parquet(target)
                  .select(*CHECKOUT_REPORT.fieldNames()))
