@@ -38,7 +38,7 @@ def test_approx_distinct_visitors_within_tolerance(spark, sf):
     rows = login_event_rows(t.event_log, None)
     per = rows.where(ids.is_exposure()).groupBy("evnt_dt", "context_id").agg(
         F.min_by(F.struct("visitor_id", "user_session_guid", "experimentation_treatment"), order_key()).alias("p"))
-    exact = per.groupBy("evnt_dt", ids.test_group(F.col("p.experimentation_treatment")).alias("test_group")).agg(
+    exact = per.groupBy("evnt_dt", ids.test_group("p.experimentation_treatment").alias("test_group")).agg(
         F.count_distinct("p.visitor_id").alias("v"), F.count_distinct("p.user_session_guid").alias("s"))
     e = {(r.evnt_dt, r.test_group): (r.v, r.s) for r in exact.collect()}
     a = {(r.evnt_dt, r.test_group): (r.visitors, r.sessions) for r in jobs.approx_distinct_visitors(spark, sf).collect()}
