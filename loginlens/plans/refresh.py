@@ -161,11 +161,18 @@ def backfill_history(refresh: DailyRefresh, first: dt.date | str | int, last: dt
     while r <= last_d:
         if r not in done:
             result = refresh.run(r)
-            counts = []
-            for name in HISTORY_TABLES:
-                n = 0 if result.day is None else \
-                    store.read_day(name, refresh.schema(name), result.day).count()
-                counts.append((r, result.day, name, n))
+            if result.day is None:
+                counts = [(r, None, name, 0) for name in HISTORY_TABLES]
+            else:
+                # The four row counts of the day in one small job.
+                parts = [store.read_day(name, refresh.schema(name), result.day)
+                         .agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+                         for name in HISTORY_TABLES]
+                union = parts[0]
+                for p in parts[1:]:
+                    union = union.unionByName(p)
+                got = {row["t"]: row["n"] for row in union.collect()}
+                counts = [(r, result.day, name, got.get(name, 0)) for name in HISTORY_TABLES]
             spark.createDataFrame(counts, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(progress_path)
         r += dt.timedelta(days=1)
     out = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path) \
