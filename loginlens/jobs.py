@@ -116,22 +116,28 @@ def context_funnel(spark, tables_dir, report_date: DateLike = None) -> DataFrame
     return fu.context_funnel(t.event_log, d)
 
 
-def _pick(column: str):
+def _pick(name: str, column: str, what: str):
     def job(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
         t, d = _ctx(spark, tables_dir, report_date)
         return fu.credential_pick(t.event_log, d, column)
-    job.__name__ = column
-    job.__doc__ = f"Credential pick ``{column}`` of the processed day, one row per context."
+    job.__name__ = job.__qualname__ = name
+    job.__doc__ = f"{what} on day D, one row per context that has such an event (the ``{column}`` pick)."
     return job
 
 
-cred_combined_submit = _pick("hybrid_email_submit_pub_cred")
-cred_combined_pwd_render = _pick("hybrid_pwd_render_pub_cred")
-cred_combined_pwd_submit = _pick("hybrid_pwd_submit_pub_cred")
-cred_regular_submit = _pick("regular_email_submit_pub_cred")
-cred_regular_pwd_render = _pick("regular_pwd_render_pub_cred")
-cred_regular_pwd_submit = _pick("regular_pwd_submit_pub_cred")
-cred_last = _pick("last_pub_cred")
+cred_combined_submit = _pick("cred_combined_submit", "hybrid_email_submit_pub_cred",
+                             "First credential type submitted on the combined login page")
+cred_combined_pwd_render = _pick("cred_combined_pwd_render", "hybrid_pwd_render_pub_cred",
+                                 "First credential type when the combined flow's password page was shown")
+cred_combined_pwd_submit = _pick("cred_combined_pwd_submit", "hybrid_pwd_submit_pub_cred",
+                                 "First credential type when the combined flow's password page was submitted")
+cred_regular_submit = _pick("cred_regular_submit", "regular_email_submit_pub_cred",
+                            "First credential type submitted on the regular email or phone page")
+cred_regular_pwd_render = _pick("cred_regular_pwd_render", "regular_pwd_render_pub_cred",
+                                "First credential type when the regular password page was shown")
+cred_regular_pwd_submit = _pick("cred_regular_pwd_submit", "regular_pwd_submit_pub_cred",
+                                "First credential type when the regular password page was submitted")
+cred_last = _pick("cred_last", "last_pub_cred", "Last credential type used at any login step")
 
 
 # --- outcomes ---------------------------------------------------------------------
