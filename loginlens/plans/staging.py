@@ -42,6 +42,7 @@ def earliest_copies(df: DataFrame, columns: tuple[str, ...] | list[str],
     order = "struct(" + ", ".join(f"`{c}`" for c in (arrival, *values)) + ")"
     return first_per_key(df, [key], order, values).select(*columns)
 
+
 LOGIN_EVENT_COLUMNS = (
     "evnt_dt", "evnt_key", "evnt_ts", "buyer_ip_country", "component", "browser_type",
     "device_type", "user_session_guid", "visitor_id", "cust_id", "buyer_id", "context_id",
