@@ -28,14 +28,14 @@ UPLIFT_FEATURES = ("exper_name", "country", "is_cookied", "browser_type", "devic
 def categorical_pipeline(features: tuple[str, ...], label: str, reg: float = 0.05) -> Pipeline:
     """One-hot encoded categories (NULL is its own category, unseen ones share an
     extra slot) into an L2-regularized logistic regression."""
-    idx = [StringIndexer(inputCol=f"_c_{f}", outputCol=f"_i_{f}", handleInvalid="keep",
-                         stringOrderType="alphabetAsc") for f in features]
+    idx = StringIndexer(inputCols=[f"_c_{f}" for f in features], outputCols=[f"_i_{f}" for f in features],
+                        handleInvalid="keep", stringOrderType="alphabetAsc")
     ohe = OneHotEncoder(inputCols=[f"_i_{f}" for f in features], outputCols=[f"_v_{f}" for f in features],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"_v_{f}" for f in features], outputCol="_features")
     lr = LogisticRegression(featuresCol="_features", labelCol=label, regParam=reg, maxIter=100,
                             probabilityCol="_prob", rawPredictionCol="_raw", predictionCol="_pred")
-    return Pipeline(stages=[*idx, ohe, vec, lr])
+    return Pipeline(stages=[idx, ohe, vec, lr])
 
 
 def with_categories(df: DataFrame, features: tuple[str, ...]) -> DataFrame:
@@ -58,7 +58,9 @@ def per_context_label(fact: DataFrame, features: tuple[str, ...], label: Column,
 def login_success_model(spark: SparkSession, history: DataFrame, day: dt.date, model_path: str) -> DataFrame:
     """Train on every processed day before ``day`` and score the contexts of ``day``.
     The fitted pipeline is stored at ``model_path`` with the days it was trained on."""
-    rows = per_context_label(history, LOGIN_FEATURES, F.col("auth_success") == 1, "label")
+    # One row per (day, context), computed once: every pipeline stage and every
+    # optimizer pass reads these rows instead of re-deriving the fact history.
+    rows = per_context_label(history, LOGIN_FEATURES, F.col("auth_success") == 1, "label").checkpoint()
     train = with_categories(rows.where(F.col("evnt_dt") < F.lit(day)), LOGIN_FEATURES)
     model = categorical_pipeline(LOGIN_FEATURES, "label").fit(train)
     model.write().overwrite().save(f"{model_path}/pipeline")
@@ -76,9 +78,10 @@ def conversion_uplift_model(history: DataFrame, day: dt.date) -> DataFrame:
     """Two-model (T-learner) uplift: completion among eligible contexts is modelled
     separately in each randomized arm on earlier days; a context's uplift is the
     difference of the two predicted completion probabilities."""
+    history = history.checkpoint()
     eligible = history.where(F.col("official_conversion_y_n") == F.lit("Y"))
     rows = per_context_label(eligible.withColumn("_arm", F.col("test_group")), (*UPLIFT_FEATURES, "_arm"),
-                             F.col("dones") == 1, "label")
+                             F.col("dones") == 1, "label").checkpoint()
     train = with_categories(rows.where(F.col("evnt_dt") < F.lit(day)), UPLIFT_FEATURES)
     target = per_context_label(history.where(F.col("evnt_dt") == F.lit(day)), (*UPLIFT_FEATURES, "test_group"),
                                F.lit(False), "_unused")
