@@ -15,6 +15,7 @@ DAY = dt.date(2024, 3, 15)
 REPORT = dt.date(2024, 3, 16)
 BASE_MS = 1710460800000  # 2024-03-15 00:00:00 UTC
 
+# Treatment ids of the Test and Control arms, as the experiment catalog lists them.
 TEST_IDS = (9712, 9714, 11171, 11177, 11572, 11575, 11577, 11579, 11581, 11583, 11585, 11587, 11589, 11591, 11593, 11595)
 CONTROL_IDS = (9713, 9715, 11172, 11178, 11571, 11574, 11576, 11578, 11580, 11582, 11584, 11586, 11588, 11590, 11592, 11594)
 # Market, uncookied experience id, cookied experience id.
