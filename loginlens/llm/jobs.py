@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loginlens.llm.bpe import decode_ids, encode_text
 from loginlens.llm.exact_dedup import DigestIndex, deduplicate
 from loginlens.llm.mixing import mix_sources
+from loginlens.llm.substring_dedup import remove_repeated_passages
 from loginlens.llm.token_count import count_tokens
 from loginlens.llm.vocabulary import tokenizer_file
 
@@ -44,3 +45,9 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Greedy longest-match tokens of every document, to budget training data by tokens."""
     counts = count_tokens("text", tokenizer_file(BYTE_LEVEL_BPE))
     return _documents(spark, tables_dir).select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a digest of what is left of it."""
+    left = remove_repeated_passages(_documents(spark, tables_dir))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -126,13 +126,29 @@ def words_of(part: TextSlice, lower: bool = False) -> Words:
     return Words(start, end, np.searchsorted(start, part.offsets), hashes)
 
 
-def window_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of every window of ``width`` consecutive words of one text."""
+def window_hashes(words: Words, width: int) -> np.ndarray:
+    """Hash of the ``width`` words from each word on, in whatever texts they lie."""
     n = len(words.start)
     if n < width:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64)
     up, down = _window_powers(n + 1)
     sums = running_sum(words.hashes * up[:n])
+    return mix((sums[width:] - sums[:n - width + 1]) * down[:n - width + 1])
+
+
+def whole_windows(words: Words, width: int) -> np.ndarray:
+    """First word of every window of ``width`` words that lies in one text."""
     text = words.text
-    first = np.flatnonzero(text[width - 1:] == text[:n - width + 1])
-    return first, mix((sums[first + width] - sums[first]) * down[first])
+    return np.flatnonzero(text[width - 1:] == text[:max(0, len(text) - width + 1)])
+
+
+def covered(n: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which of n places lie in any of the ranges [start, end)."""
+    steps = np.bincount(start, minlength=n + 1) - np.bincount(end, minlength=n + 1)
+    return np.cumsum(steps)[:n] > 0
+
+
+def count_by_text(marked: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many marked places each range ``bounds[i]:bounds[i + 1]`` holds."""
+    sums = np.concatenate([[0], np.cumsum(marked, dtype=np.int64)])
+    return sums[bounds[1:]] - sums[bounds[:-1]]
