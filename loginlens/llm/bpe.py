@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from loginlens.llm.vocabulary import PIECES, Memo, Vocabulary, load_vocabulary
 
 NEVER = 1 << 60
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 class PrefixEncoder:
@@ -132,7 +132,7 @@ def encode_text(text: Column | str, tokenizer: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(tokenizer)
         for texts in batches:
-            rows = [encoder(t or "") for t in texts.to_pylist()]
+            rows = [encoder(t.as_py() or "") for t in texts]
             offsets = np.cumsum([0, *map(len, rows)], dtype=np.int64) // 4
             yield pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
 
@@ -146,8 +146,8 @@ def decode_ids(ids: Column | str, tokenizer: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = load_vocabulary(tokenizer).tokens
         for lists in batches:
-            ends, values = lists.offsets.to_numpy(), [tokens[i] for i in lists.values.to_numpy().tolist()]
-            yield pa.array([b"".join(values[i:j]).decode("utf-8", "replace") for i, j in pairwise(ends)],
-                           type=pa.string())
+            ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+            yield pa.array([b"".join(map(tokens.__getitem__, ids[i:j].tolist())).decode("utf-8", "replace")
+                            for i, j in pairwise(ends)], type=pa.string())
 
     return decode(ids)
