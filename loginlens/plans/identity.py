@@ -1,12 +1,8 @@
-"""Identity clusters: visitors and customers linked by shared login events, as
-connected components found by iterative minimum-label propagation.
+"""Identity clusters: visitors and customers linked by shared login events, as connected
+components.
 
-Every node starts with its own label; each round, each node takes the smallest of
-its label, its neighbours' labels and its label's own label (pointer jumping, which
-shortens long chains geometrically). Labels are checkpointed every round (cutting
-lineage), and the loop stops when a round changes no label; only that count reaches
-the driver. Visitor node ids sort before customer ids, so a component's label is
-its smallest visitor id.
+Visitor node ids sort before customer ids, so a component's smallest node is its smallest
+visitor id.
 """
 
 from __future__ import annotations
@@ -14,31 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+from loginlens.operators.components import connected_components
 
 
-def identity_clusters(login_rows: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def identity_clusters(login_rows: DataFrame) -> DataFrame:
+    """Each visitor with its cluster's smallest visitor id and the numbers of visitors and
+    customers in the cluster. A visitor without a customer is a cluster of its own."""
     ev = login_rows.select("visitor_id", "cust_id").where(F.col("visitor_id").isNotNull())
     v = F.concat(F.lit("0"), F.col("visitor_id"))
     c = F.concat(F.lit("1"), F.col("cust_id"))
     edges = ev.where(F.col("cust_id").isNotNull() & ~F.col("cust_id").startswith("EAP")) \
-              .select(v.alias("a"), c.alias("b")).distinct()
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    nodes = ev.select(v.alias("node")).unionByName(both.select(F.col("a").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels, both["b"] == labels["node"]).select(F.col("a").alias("node"), "label")
-        jumps = labels.alias("x").join(labels.alias("y"), F.col("x.label") == F.col("y.node")) \
-                      .select(F.col("x.node").alias("node"), F.col("y.label").alias("label"))
-        new = labels.unionByName(offers).unionByName(jumps).groupBy("node") \
-                    .agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
-                     .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity labels still changing after {max_rounds} rounds")
+              .select(v.alias("a"), c.alias("b")).distinct().checkpoint()
+    nodes = ev.select(v.alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
+    labels = nodes.join(connected_components(edges), "node", "left") \
+                  .select("node", F.coalesce("component", "node").alias("label")).checkpoint()
     sizes = labels.groupBy("label").agg(
         F.sum(F.when(F.col("node").startswith("0"), 1).otherwise(0)).cast("long").alias("visitors"),
         F.sum(F.when(F.col("node").startswith("1"), 1).otherwise(0)).cast("long").alias("customers"))

@@ -113,5 +113,5 @@ def test_success_absorption_solves_the_chain(spark):
 def test_identity_clusters_long_chain_converges(spark):
     # A made-up chain v0-c0-v1-c1-...: one component of 120 visitors and 120 customers.
     rows = [(f"v{i:03d}", f"c{i:03d}") for i in range(120)] + [(f"v{i + 1:03d}", f"c{i:03d}") for i in range(119)]
-    out = identity_clusters(spark.createDataFrame(rows, "visitor_id string, cust_id string"), max_rounds=20).collect()
+    out = identity_clusters(spark.createDataFrame(rows, "visitor_id string, cust_id string")).collect()
     assert len(out) == 120 and {(r.cluster_id, r.visitors, r.customers) for r in out} == {("v000", 120, 120)}
