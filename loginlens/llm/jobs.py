@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loginlens.llm.bpe import decode_ids, encode_text
 from loginlens.llm.exact_dedup import DigestIndex, deduplicate
 from loginlens.llm.mixing import mix_sources
+from loginlens.llm.near_copies import near_copy_groups
 from loginlens.llm.substring_dedup import remove_repeated_passages
 from loginlens.llm.token_count import count_tokens
 from loginlens.llm.vocabulary import tokenizer_file
@@ -51,3 +52,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats elsewhere, and a digest of what is left of it."""
     left = remove_repeated_passages(_documents(spark, tables_dir))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of nearly equal documents, to keep one of each."""
+    return near_copy_groups(_documents(spark, tables_dir))
