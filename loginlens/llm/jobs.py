@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loginlens.llm.bpe import decode_ids, encode_text
 from loginlens.llm.exact_dedup import DigestIndex, deduplicate
+from loginlens.llm.language import identify_language, learn_profiles
 from loginlens.llm.mixing import mix_sources
 from loginlens.llm.near_copies import near_copy_groups
 from loginlens.llm.substring_dedup import remove_repeated_passages
@@ -21,6 +22,11 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def _fold(folds: int):
+    """Which of a number of equal parts of the documents each one is in."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays, to drop the others."""
     return deduplicate(_documents(spark, tables_dir), DigestIndex(spark))
@@ -57,3 +63,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of nearly equal documents, to keep one of each."""
     return near_copy_groups(_documents(spark, tables_dir))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, learned from two thirds of the labelled documents; the
+    rest, marked as held out, shows how well it works."""
+    docs = _documents(spark, tables_dir).withColumn("held_out", F.coalesce(_fold(3) == 1, F.lit(False)))
+    profiles = learn_profiles(docs.where(~F.col("held_out")))
+    found = docs.select("doc_id", "held_out", identify_language("text", profiles).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")

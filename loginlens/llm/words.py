@@ -110,6 +110,13 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Rabin-Karp hash of the bytes in each range [start, end), wherever it lies."""
+    up, down = _byte_powers(len(data) + 1)
+    sums = running_sum(_BYTE_CODES[data] * up[:-1])
+    return mix((sums[end] - sums[start]) * down[start])
+
+
 def words_of(part: TextSlice, lower: bool = False) -> Words:
     """The words of each text with a 64-bit hash of their bytes; ``lower`` folds A-Z."""
     data = LOWER[part.data] if lower else part.data
@@ -120,10 +127,7 @@ def words_of(part: TextSlice, lower: bool = False) -> Words:
     joined[part.offsets] = False
     start = np.flatnonzero(solid & ~joined[:n])
     end = np.flatnonzero(solid & ~joined[1:]) + 1
-    up, down = _byte_powers(n + 1)
-    sums = running_sum(_BYTE_CODES[data] * up[:n])
-    hashes = mix((sums[end] - sums[start]) * down[start])
-    return Words(start, end, np.searchsorted(start, part.offsets), hashes)
+    return Words(start, end, np.searchsorted(start, part.offsets), range_hashes(data, start, end))
 
 
 def window_hashes(words: Words, width: int) -> np.ndarray:
