@@ -11,6 +11,7 @@ from loginlens.llm.exact_dedup import DigestIndex, deduplicate
 from loginlens.llm.language import identify_language, learn_profiles
 from loginlens.llm.mixing import mix_sources
 from loginlens.llm.near_copies import near_copy_groups
+from loginlens.llm.quality import judge_quality, learn_line_model
 from loginlens.llm.substring_dedup import remove_repeated_passages
 from loginlens.llm.token_count import count_tokens
 from loginlens.llm.vocabulary import tokenizer_file
@@ -72,3 +73,16 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     profiles = learn_profiles(docs.where(~F.col("held_out")))
     found = docs.select("doc_id", "held_out", identify_language("text", profiles).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of each document and whether to keep it: not if it is very short or
+    repeats itself, nor if the line model finds mostly boilerplate."""
+    docs = _documents(spark, tables_dir)
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "quality")
+    model = learn_line_model(docs.join(labels, "doc_id"))
+    found = docs.select("doc_id", judge_quality("text", model).alias("found")).select("doc_id", "found.*")
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return found.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("kept")) \
+        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                "content_share")
