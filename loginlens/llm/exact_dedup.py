@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loginlens.llm.rows import rows_of_keys
 from loginlens.sources.store import default_store_root
 
 
@@ -47,7 +48,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
     Texts are equal when their bytes are; NULL counts as empty. Of equal texts in the batch
     the one with the largest id stays, unless the index already has the text: then its
     earlier document stays and none of the batch. Rows repeated with their id are listed
-    as often as they come, all with the same verdict. An empty batch gives no rows.
+    as often as they come, all with the same verdict; so are rows without id if no equal text
+    has one. An empty batch gives no rows.
 
     Returns id, ``keep_id``, ``group_size`` (rows of the batch with this text), ``kept``
     and ``text_sha256``."""
@@ -65,7 +67,7 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
     # Both sides are read from files, so that Spark can split the rows of a very common text.
     out = rows.join(spark.read.parquet(f"{path}/decided"), "digest")
     return out.select(F.col("_id").alias(id_col), "keep_id", "group_size",
-                      F.coalesce(F.col("_id") == F.col("keep_id"), F.lit(False)).alias("kept"),
+                      F.col("_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                       F.lower(F.hex("digest")).alias("text_sha256"))
 
 
@@ -73,8 +75,4 @@ def distinct_documents(docs: DataFrame, index: DigestIndex, id_col: str = "doc_i
                        text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, one for each text that is new to the index."""
     kept = deduplicate(docs, index, id_col, text_col).where("kept")
-    # A row repeated with its id is told apart by nothing; such ids are rare and go one by one.
-    repeated = kept.groupBy(id_col).count().where("count > 1").select(id_col)
-    once = docs.join(kept.join(repeated, id_col, "left_anti").select(id_col), id_col, "left_semi")
-    rest = docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
-    return once.unionByName(rest)
+    return rows_of_keys(docs, kept.select(F.xxhash64(id_col, "text_sha256").alias("_row")), id_col, text_col)

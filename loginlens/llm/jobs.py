@@ -14,6 +14,7 @@ from loginlens.llm.near_copies import near_copy_groups
 from loginlens.llm.quality import judge_quality, learn_line_model
 from loginlens.llm.substring_dedup import remove_repeated_passages
 from loginlens.llm.token_count import count_tokens
+from loginlens.llm.toxicity import learn_toxicity, toxicity_score
 from loginlens.llm.vocabulary import tokenizer_file
 
 BYTE_LEVEL_BPE = "byte_bpe_50k.json"
@@ -86,3 +87,15 @@ def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("kept")) \
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
                 "content_share")
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from four fifths of the labelled documents; the rest,
+    marked as held out, shows how well it works."""
+    docs = _documents(spark, tables_dir).withColumn("held_out", F.coalesce(_fold(5) == 0, F.lit(False)))
+    training = docs.where(~F.col("held_out"))
+    language = identify_language("text", learn_profiles(training)).getField("lang")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
+    model = learn_toxicity(training.join(labels, "doc_id"), language)
+    scored = docs.select("doc_id", "held_out", toxicity_score("text", language, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

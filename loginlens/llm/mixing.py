@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loginlens.llm.rows import row_key
+
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
@@ -89,11 +91,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, most_repeats:
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[int] = WEIGHTS, most_repeats: int = MOST_REPEATS,
-                    id_col: str = "doc_id") -> DataFrame:
+                    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The rows of the mix: each document as often as it is taken. Documents stay whole, so
     the one at the end of a source's budget counts in full."""
-    mix = mix_sources(docs, weights, most_repeats, id_col)
-    times = mix.groupBy(id_col).agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times")) \
-               .where("_times > 0")
-    return docs.join(times, id_col).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))) \
-               .select(*docs.columns)
+    keyed = docs.withColumn("_row", row_key(id_col, text_col))
+    mix = mix_sources(keyed, weights, most_repeats, "_row", text_col, source_col)
+    times = mix.groupBy("_row").agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
+    return keyed.join(times.where("_times > 0"), "_row") \
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loginlens.llm.rows import row_key, rows_of_keys
 from loginlens.llm.words import mix, running_sum, text_slices, window_hashes, words_of
 from loginlens.operators.components import connected_components
 from loginlens.sources.store import default_store_root
@@ -291,3 +292,11 @@ def near_copy_groups(docs: DataFrame, width: int = SHINGLE, similarity: int = SI
     least = named.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("least"))
     return named.join(least, "root", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
+
+
+def without_near_copies(docs: DataFrame, width: int = SHINGLE, similarity: int = SIMILARITY,
+                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with one document of each group of near copies."""
+    keyed = docs.select(row_key(id_col, text_col).alias("_row"), F.col(text_col).alias("text"))
+    groups = near_copy_groups(keyed, width, similarity, "_row", "text")
+    return rows_of_keys(docs, groups.where("_row = component_id").select("_row"), id_col, text_col)

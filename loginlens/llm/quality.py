@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loginlens.llm.words import (
-    TextSlice, Words, count_by_text, covered, mix, range_hashes, text_slices, whole_windows, window_hashes, words_of,
+    RangeHasher, TextSlice, Words, count_by_text, covered, mix, text_slices, whole_windows, window_hashes, words_of,
 )
 
 REPEAT_WINDOW = 8
@@ -69,7 +69,8 @@ def _of_text(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
 def repeated_lines(part: TextSlice, lines: Lines) -> np.ndarray:
     """Lines equal to an earlier line of their text."""
     again = np.ones(len(lines.start), dtype=bool)
-    again[np.unique(_of_text(range_hashes(part.data, lines.start, lines.end), lines.text), return_index=True)[1]] = False
+    hashes = _of_text(RangeHasher(part.data)(lines.start, lines.end), lines.text)
+    again[np.unique(hashes, return_index=True)[1]] = False
     return again
 
 

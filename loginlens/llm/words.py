@@ -110,24 +110,31 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Rabin-Karp hash of the bytes in each range [start, end), wherever it lies."""
-    up, down = _byte_powers(len(data) + 1)
-    sums = running_sum(_BYTE_CODES[data] * up[:-1])
-    return mix((sums[end] - sums[start]) * down[start])
+class RangeHasher:
+    """Rabin-Karp hashes of any byte ranges [start, end) of some data."""
 
+    def __init__(self, data: np.ndarray):
+        up, self.down = _byte_powers(len(data) + 1)
+        self.sums = running_sum(_BYTE_CODES[data] * up[:-1])
 
-def words_of(part: TextSlice, lower: bool = False) -> Words:
-    """The words of each text with a 64-bit hash of their bytes; ``lower`` folds A-Z."""
-    data = LOWER[part.data] if lower else part.data
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.down[start])
+
+
+def word_ranges(data: np.ndarray, offsets: np.ndarray, solid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the runs of ``solid`` bytes, each within one text."""
     n = len(data)
-    solid = ~SPACE[data]
     joined = np.zeros(n + 1, dtype=bool)  # byte i continues the word of byte i - 1
     joined[1:n] = solid[1:] & solid[:-1]
-    joined[part.offsets] = False
-    start = np.flatnonzero(solid & ~joined[:n])
-    end = np.flatnonzero(solid & ~joined[1:]) + 1
-    return Words(start, end, np.searchsorted(start, part.offsets), range_hashes(data, start, end))
+    joined[offsets] = False
+    return np.flatnonzero(solid & ~joined[:n]), np.flatnonzero(solid & ~joined[1:]) + 1
+
+
+def words_of(part: TextSlice, lower: bool = False) -> Words:
+    """The words of each text with a 64-bit hash of their bytes; ``lower`` folds A-Z."""
+    data = LOWER[part.data] if lower else part.data
+    start, end = word_ranges(data, part.offsets, ~SPACE[data])
+    return Words(start, end, np.searchsorted(start, part.offsets), RangeHasher(data)(start, end))
 
 
 def window_hashes(words: Words, width: int) -> np.ndarray:
