@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loginlens.llm.bpe import decode_ids, encode_text
 from loginlens.llm.exact_dedup import DigestIndex, deduplicate
+from loginlens.llm.html_text import main_text
 from loginlens.llm.language import identify_language, learn_profiles
 from loginlens.llm.mixing import mix_sources
 from loginlens.llm.near_copies import near_copy_groups
@@ -99,3 +100,8 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = learn_toxicity(training.join(labels, "doc_id"), language)
     scored = docs.select("doc_id", "held_out", toxicity_score("text", language, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page, as raw material for documents."""
+    return main_text(spark.read.parquet(f"{tables_dir}/pages.parquet"))
