@@ -11,7 +11,7 @@ The cost grows with the length of the string, whatever the order of merges.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -122,32 +122,45 @@ def _encoder(path: str) -> TextEncoder:
     return TextEncoder(load_vocabulary(path))
 
 
+def _encode(texts: pa.Array, tokenizer: str) -> pa.Array:
+    encoder = _encoder(tokenizer)
+    rows = [encoder(t.as_py() or "") for t in texts]
+    offsets = np.cumsum([0, *map(len, rows)], dtype=np.int64) // 4
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
+
+
+def _decode(lists: pa.Array, tokenizer: str) -> pa.Array:
+    tokens = load_vocabulary(tokenizer).tokens
+    ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+    return pa.array([b"".join(map(tokens.__getitem__, ids[i:j].tolist())).decode("utf-8", "replace")
+                     for i, j in pairwise(ends)], type=pa.string())
+
+
 def encode_text(text: Column | str, tokenizer: str) -> Column:
     """Token ids (array<int>) of a text column; NULL and empty texts give an empty array.
 
     ``tokenizer`` is the path of a byte-level BPE file, readable on every executor.
     Strings of special tokens in a text become their single id."""
-
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(tokenizer)
-        for texts in batches:
-            rows = [encoder(t.as_py() or "") for t in texts]
-            offsets = np.cumsum([0, *map(len, rows)], dtype=np.int64) // 4
-            yield pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
-
-    return encode(text)
+    return F.arrow_udf(_each(lambda texts: _encode(texts, tokenizer)), "array<int>")(text)
 
 
 def decode_ids(ids: Column | str, tokenizer: str) -> Column:
     """Text of an array of token ids, special tokens included; NULL gives ''."""
+    return F.arrow_udf(_each(lambda lists: _decode(lists, tokenizer)), "string")(ids)
+
+
+def encode_and_decode(text: Column | str, tokenizer: str) -> Column:
+    """struct<ids: array<int>, decoded: string>: the token ids of a text column and the text
+    they stand for, in one pass, to verify that nothing was lost."""
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, tokenizer)
+        return pa.StructArray.from_arrays([ids, _decode(ids, tokenizer)], names=["ids", "decoded"])
+
+    return F.arrow_udf(_each(both), "struct<ids: array<int>, decoded: string>")(text)
+
 
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = load_vocabulary(tokenizer).tokens
-        for lists in batches:
-            ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-            yield pa.array([b"".join(map(tokens.__getitem__, ids[i:j].tolist())).decode("utf-8", "replace")
-                            for i, j in pairwise(ends)], type=pa.string())
+def _each(convert: Callable[[pa.Array], pa.Array]) -> Callable:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(convert, batches)
 
-    return decode(ids)
+    return run

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginlens.llm.bpe import decode_ids, encode_text
+from loginlens.llm.bpe import encode_and_decode
 from loginlens.llm.exact_dedup import DigestIndex, deduplicate
 from loginlens.llm.html_text import main_text
 from loginlens.llm.language import identify_language, learn_profiles
@@ -39,11 +39,12 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and digests of every document's token ids and of the text they decode to, to
     verify that a corpus was tokenized without loss."""
     path = tokenizer_file(BYTE_LEVEL_BPE)
-    encoded = _documents(spark, tables_dir).select("doc_id", encode_text("text", path).alias("ids"))
+    encoded = _documents(spark, tables_dir).select("doc_id", encode_and_decode("text", path).alias("found")) \
+        .select("doc_id", "found.*")
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", path), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ from loginlens.sources.store import default_store_root
 
 SHINGLE = 4
 SIMILARITY = 85
-BITS = 512
+BITS = 512  # of the bitmaps that candidates meet with
+FINE_BITS = 4096  # of those before sets are compared: long ones tell small differences
 LEVEL_STEP = 1.3
 TILE_NODES = 4096
 TILE_SHINGLES = 1 << 20
@@ -227,11 +228,13 @@ def _exactly(similarity: int):
 def _with_sets(width: int):
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s.view(np.int64) for _, s in shingle_sets(batch["text"], width)]
-            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            sets = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *found]))
+            found = [s for _, s in shingle_sets(batch["text"], width)]
+            ends, none = np.cumsum([0, *map(len, found)]).astype(np.int32), np.zeros(0, np.int64)
+            sets = pa.ListArray.from_arrays(ends, np.concatenate([none, *[s.view(np.int64) for s in found]]))
+            rows = np.arange(len(found) + 1, dtype=np.int32) * (FINE_BITS // 64)
+            bits = pa.ListArray.from_arrays(rows, np.concatenate([none, *[bitmap(s, FINE_BITS) for s in found]]))
             keep = [c for c in batch.schema.names if c != "text"]
-            yield pa.RecordBatch.from_arrays([*[batch[c] for c in keep], sets], names=[*keep, "shingles"])
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in keep], bits, sets], names=[*keep, "bits", "shingles"])
 
     return add
 
@@ -281,8 +284,8 @@ def near_copy_groups(docs: DataFrame, width: int = SHINGLE, similarity: int = SI
     # What hangs together by then is decided on the sets themselves.
     tiles = in_tiles(possible.join(nodes.select("node", "size"), "node"), "component", F.col("size"),
                      TILE_SHINGLES, similarity)
-    chosen = texts.select("place", "text").join(tiles.join(nodes.drop("size"), "node"), "place")
-    columns = ["tile", "node", "size", "left", "right", "bits"]
+    chosen = texts.select("place", "text").join(tiles.join(nodes.select("node", "place"), "node"), "place")
+    columns = ["tile", "node", "size", "left", "right"]
     schema = "tile long, node long, size long, left boolean, right boolean, bits array<long>, shingles array<long>"
     tiles = chosen.select(*columns, "text").mapInArrow(_with_sets(width), schema)
     linked = connected_components(_compare(tiles, similarity, _exactly(similarity)))
