@@ -27,9 +27,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Set each document's language to the one found in its text. Documents without any
     letters have none and go."""
     found = identify_language("text", learn_profiles(docs))
-    named = docs.withColumn("_found", found).where("_found.has_letters")
-    known = F.when(F.col("_found.lang") != "und", F.col("_found.lang")).otherwise(F.col("lang"))
-    return named.withColumn("lang", known).select(*docs.columns)
+    named = docs.select(F.struct("*").alias("doc"), found.alias("found")).where("found.has_letters")
+    known = F.when(F.col("found.lang") != "und", F.col("found.lang")).otherwise(F.col("doc.lang"))
+    return named.select(*[known.alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

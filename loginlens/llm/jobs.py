@@ -22,7 +22,7 @@ BYTE_LEVEL_BPE = "byte_bpe_50k.json"
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang", "source")
 
 
 def _fold(folds: int):

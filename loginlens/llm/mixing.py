@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loginlens.llm.rows import row_key
+from loginlens.llm.rows import with_row_key
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -94,8 +94,9 @@ def mixed_documents(docs: DataFrame, weights: Sequence[int] = WEIGHTS, most_repe
                     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The rows of the mix: each document as often as it is taken. Documents stay whole, so
     the one at the end of a source's budget counts in full."""
-    keyed = docs.withColumn("_row", row_key(id_col, text_col))
-    mix = mix_sources(keyed, weights, most_repeats, "_row", text_col, source_col)
+    keyed = with_row_key(docs, id_col, text_col)
+    texts = keyed.select("_row", F.col(f"_doc.{text_col}").alias("text"), F.col(f"_doc.{source_col}").alias("source"))
+    mix = mix_sources(texts, weights, most_repeats, "_row")
     times = mix.groupBy("_row").agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
     return keyed.join(times.where("_times > 0"), "_row") \
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("_doc.*")

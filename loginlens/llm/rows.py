@@ -11,12 +11,17 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(id_col, F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
 
 
+def with_row_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The key of each row as ``_row`` and the row as ``_doc``, whatever its columns are named."""
+    return docs.select(row_key(id_col, text_col).alias("_row"), F.struct("*").alias("_doc"))
+
+
 def rows_of_keys(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The rows of ``docs`` whose key is in ``keys`` (_row), one row for each key.
 
     Only rows that repeat an id and its text have to be sorted out by comparing them."""
     counted = keys.groupBy("_row").count()
-    keyed = docs.withColumn("_row", row_key(id_col, text_col))
+    keyed = with_row_key(docs, id_col, text_col)
     once = keyed.join(counted.where("count = 1"), "_row", "left_semi")
     repeated = keyed.join(counted.where("count > 1"), "_row", "left_semi").dropDuplicates(["_row"])
-    return once.unionByName(repeated).select(*docs.columns)
+    return once.unionByName(repeated).select("_doc.*")
