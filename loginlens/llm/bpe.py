@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from loginlens.llm.vocabulary import PIECES, Memo, Vocabulary, load_vocabulary
 
 NEVER = 1 << 60
-REMEMBERED = 300_000
+REMEMBERED = 120_000
 
 
 class PrefixEncoder:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loginlens.llm.vocabulary import PIECES, Memo, load_vocabulary
 
-REMEMBERED = 300_000
+REMEMBERED = 120_000
 
 
 class LongestMatchCounter:

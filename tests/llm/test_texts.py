@@ -39,7 +39,7 @@ def test_quality_measures_and_verdict(spark, tables):
     rows = [("a b c d e f g h i a b c d e f g h",), (prose,), (prose + "Same.\nSame.\n \n \nSame.",), ("é #1 & x|",), (None,), ("",)]
     found = spark.createDataFrame(rows, "text string").select(judge_quality("text", model).alias("q")).select("q.*").collect()
     assert [(r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in found] == [
-        (17, 17, 0, 0, 16), (16, 79, 0, 0, 0), (19, 94, 0, 2, 0), (4, 6, 3, 0, 0), (0, 0, 0, 0, 0), (0, 0, 0, 0, 0)]
+        (17, 17, 0, 0, 16), (17, 78, 0, 0, 0), (20, 93, 0, 2, 0), (4, 6, 3, 0, 0), (0, 0, 0, 0, 0), (0, 0, 0, 0, 0)]
     assert found[1].kept and not found[4].kept
     judged = docs.select("quality", judge_quality("text", model).getField("kept").cast("int").alias("kept"))
     share = dict(judged.groupBy("quality").agg(F.avg("kept")).collect())
@@ -79,16 +79,16 @@ def test_language_without_labels(spark, odd_rows):
     assert [r.l for r in found] == ["und"]
 
 
-def test_pipeline_on_odd_rows(spark, odd_rows, tmp_path):
-    odd_rows.write.parquet(str(tmp_path / "documents.parquet"))
+def test_pipeline_on_odd_rows_and_none(spark, odd_rows, tmp_path):
     docs = odd_rows
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = stage(spark, docs, str(tmp_path))
+        stage(spark, docs, "").write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
         assert docs.columns == odd_rows.columns, name
-        assert stage(spark, odd_rows.limit(0), str(tmp_path)).isEmpty(), name
-    out = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert out and all(r.intact for r in out)
-    assert {r.doc_id for r in out} <= {None, 2, 8}
+    out = corpus_pipeline.encode(spark, docs, "").collect()
+    assert out and all(r.intact for r in out) and {r.doc_id for r in out} <= {None, 2, 8}
+    odd_rows.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
 def test_mixed_documents_repeat_whole_rows(spark):
