@@ -41,13 +41,14 @@ def pair_value(payload: str | Column, key: str, max_len: int | None = 100,
 
 
 def json_scalar_pattern(key: str) -> str:
-    """Regex whose group 1 is the JSON literal of the first scalar member ``key``.
+    """Regex whose group 1 is the JSON literal of the first scalar member ``key``. Strings
+    are read without backtracking, which keeps long ones off the matcher's stack.
 
     A member name can only follow ``{`` or ``,`` outside of strings, so the match
     never lands inside a string value."""
     k = _regex_literal(key)
     return (r'[{,]\s*"' + k + r'"\s*:\s*('
-            r'"(?:[^"\\]|\\.)*"|-?[0-9][0-9.eE+-]*|true|false|null)')
+            r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+-]*|true|false|null)')
 
 
 def json_find(text: str | Column, key: str, max_len: int | None = 100) -> Column:
@@ -55,5 +56,7 @@ def json_find(text: str | Column, key: str, max_len: int | None = 100) -> Column
     t = F.col(text) if isinstance(text, str) else text
     literal = F.regexp_extract(t, json_scalar_pattern(key), 1)
     decoded = F.get_json_object(F.concat(F.lit('{"v":'), literal, F.lit("}")), "$.v")
-    value = F.when(F.try_parse_json(t).isNotNull() & (literal != F.lit("")), decoded)
+    # Reading the whole text as a member tells whether it is valid, repeated members included.
+    valid = F.get_json_object(F.concat(F.lit('{"v":'), t, F.lit("}")), "$").isNotNull()
+    value = F.when(valid & (literal != F.lit("")), decoded)
     return F.substring(value, 1, max_len) if max_len else value

@@ -32,4 +32,10 @@ def contains_any(column: str, fragments: Iterable[str]) -> str:
     return any_of(f"contains({ident(column)}, {lit(f)})" for f in fragments)
 
 
+def contains_id(column: str, ids: Iterable[str]) -> str:
+    """Whether any of the numeric ids occurs in the text, as one pattern."""
+    pattern = "|".join(ids)
+    return f"{ident(column)} RLIKE {lit(pattern)}" if pattern else "false"
+
+
 ORDER_KEY = "struct(`evnt_ts` IS NOT NULL AS has_ts, `evnt_ts` AS ts, `evnt_key` AS key)"

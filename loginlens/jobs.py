@@ -28,7 +28,7 @@ from loginlens.plans import outcomes as oc
 from loginlens.plans import refresh as rf
 from loginlens.plans import reports as rp
 from loginlens.plans import staging as st
-from loginlens.plans.days import Days, history_days
+from loginlens.plans.days import Days
 from loginlens.sources import Tables
 from loginlens.sources.store import HistoryStore, default_store_root
 
@@ -51,6 +51,33 @@ def _ctx(spark: SparkSession, tables_dir: str, report_date: DateLike = None) ->
     return t, _day(t, report_date)
 
 
+def _history(spark: SparkSession, tables_dir: str, report_date: DateLike,
+             store_root: str | None) -> tuple[rf.DailyRefresh, dt.date]:
+    """The daily job on the store at ``store_root``, or on a new one that first gets the
+    histories of the days before."""
+    t, d = _ctx(spark, tables_dir, report_date)
+    refresh = rf.DailyRefresh(t, HistoryStore(spark, store_root or default_store_root(spark)))
+    if store_root is None:
+        refresh.seed(d - dt.timedelta(days=1))
+    return refresh, d
+
+
+def _facts(spark, tables_dir, report_date: DateLike, store_root: str | None) -> DataFrame:
+    """Fact rows of day D: those stored under ``store_root``, else newly built ones."""
+    if store_root is None:
+        return context_fact(spark, tables_dir, report_date)
+    refresh, d = _history(spark, tables_dir, report_date, store_root)
+    return refresh.read_day("context_fact", d)
+
+
+def _fact_history(spark, tables_dir, report_date: DateLike, store_root: str | None) -> tuple[DataFrame, dt.date]:
+    """Fact rows of every day up to D, stored or newly built."""
+    t, d = _ctx(spark, tables_dir, report_date)
+    if store_root is None:
+        return hi.fact_history(t, d), d
+    return rf.DailyRefresh(t, HistoryStore(spark, store_root)).read("context_fact").where(F.col("evnt_dt") <= d), d
+
+
 # --- readiness gate ------------------------------------------------------------
 def report_date(spark: SparkSession, tables_dir: str, report_date: DateLike = None) -> DataFrame:
     """Readiness gate: the requested report date if the checkout report holds it (else NULL) and the day it processes."""
@@ -141,17 +168,17 @@ cred_last = _pick("cred_last", "last_pub_cred", "Last credential type used at an
 
 
 # --- outcomes ---------------------------------------------------------------------
-def last_auth(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
-    """Day D of the auth history: each context's latest auth event, for contexts not recorded on an earlier day."""
-    t, d = _ctx(spark, tables_dir, report_date)
-    return hi.auth_of_day(t.event_log, history_days(t.checkout_report, d), d).select(*st.AUTH_EVENT_COLUMNS)
+def last_auth(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
+    """Store day D of the auth history and return it: each context's latest auth event, for contexts not recorded on an earlier day."""
+    refresh, d = _history(spark, tables_dir, report_date, store_root)
+    return refresh.store_last_auth(d).select(*st.AUTH_EVENT_COLUMNS)
 
 
-def context_customer(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
-    """Day D of the customer history: the customer on each exposed context's latest token call."""
+def context_customer(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
+    """Store day D of the customer history and return it: the customer on each exposed context's latest token call."""
     t, d = _ctx(spark, tables_dir, report_date)
-    ids = t.experiment_ids()
-    return oc.context_customer(t.event_log, hi.exposed_keys(t.event_log, ids, Days.one(d)), d)
+    refresh = rf.DailyRefresh(t, HistoryStore(spark, store_root or default_store_root(spark)))
+    return refresh.store_customers(d, hi.exposed_keys(t.event_log, t.experiment_ids(), Days.one(d)))
 
 
 def last_feed(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
@@ -161,51 +188,60 @@ def last_feed(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
 
 
 # --- facts and segments -------------------------------------------------------------
-def context_fact(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
-    """The wide record of each exposed context of day D (a multiset: repeated checkout or customer rows fan out)."""
-    t, d = _ctx(spark, tables_dir, report_date)
-    return hi.context_fact(t, d)
+def context_fact(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
+    """Store day D of the fact history and return it: the wide record of each exposed context (repeated checkout or customer rows fan out)."""
+    refresh, d = _history(spark, tables_dir, report_date, store_root)
+    return refresh.store_facts(d)
 
 
-def repair_funnel(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+def repair_funnel(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
     """Repaired funnel flags of each fact row of day D (earlier steps inferred from later ones by cookie state)."""
-    return fu.repair_funnel(context_fact(spark, tables_dir, report_date))
+    return fu.repair_funnel(_facts(spark, tables_dir, report_date, store_root))
 
 
-def tracking_gaps(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+def tracking_gaps(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
     """Fact rows of day D where a password was submitted with no earlier step of that flow logged."""
-    return fu.tracking_gaps(context_fact(spark, tables_dir, report_date))
+    return fu.tracking_gaps(_facts(spark, tables_dir, report_date, store_root))
 
 
-def daily_segments(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
-    """The report's main output: distinct exposed contexts of day D per segment."""
-    return fa.daily_segments_from_fact(context_fact(spark, tables_dir, report_date))
+def daily_segments(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
+    """The report's main output, stored and returned: distinct exposed contexts of day D per segment."""
+    refresh, d = _history(spark, tables_dir, report_date, store_root)
+    return refresh.store_segments(d)
 
 
-def approx_segment_counts(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+def approx_segment_counts(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
     """The daily segments of day D with HyperLogLog context counts."""
-    return fa.approx_segments_from_fact(context_fact(spark, tables_dir, report_date))
+    return fa.approx_segments_from_fact(_facts(spark, tables_dir, report_date, store_root))
 
 
-def daily_starts(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+def daily_starts(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
     """Checkout starts per day over the whole segment history, as summed per segment and weighted by contexts."""
     t, d = _ctx(spark, tables_dir, report_date)
-    return fa.daily_starts_from_segments(hi.segments_history(t, d))
+    if store_root is None:
+        return fa.daily_starts_from_segments(hi.segments_history(t, d))
+    segments = rf.DailyRefresh(t, HistoryStore(spark, store_root)).read("daily_segments")
+    return fa.daily_starts_from_segments(segments.where(F.col("evnt_dt") <= d))
 
 
 # --- history jobs that write ---------------------------------------------------------
+def seed_history(spark, tables_dir, store_root: str, report_date: DateLike = None) -> None:
+    """Give a new store the auth and customer histories of all days before D, in one pass. Refused if it has any."""
+    t, d = _ctx(spark, tables_dir, report_date)
+    rf.DailyRefresh(t, HistoryStore(spark, store_root)).seed(d - dt.timedelta(days=1))
+
+
 def daily_refresh(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None,
-                  seed: bool = True, event_table: str | None = None) -> DataFrame:
-    """Run the daily job for one report date into a history store and return day D of
-    the segment history. With ``seed`` (and a new store) the auth and customer
-    histories of earlier days are first filled in one pass. ``event_table`` names an
-    ingested event table to read instead of the raw log."""
+                  event_table: str | None = None) -> DataFrame:
+    """Run the daily job for one report date and return day D of the segment history.
+
+    Only day D of the store at ``store_root`` is replaced. Without a store, a new one is made
+    and seeded. ``event_table`` names an ingested event table to read instead of the raw log."""
     t = Tables(spark, tables_dir, event_table=event_table)
     r = rf.latest_report_date(t.checkout_report) if report_date is None else report_date
-    store = HistoryStore(spark, store_root or default_store_root(spark))
-    refresh = rf.DailyRefresh(t, store)
+    refresh = rf.DailyRefresh(t, HistoryStore(spark, store_root or default_store_root(spark)))
     d = rf.open_gate(t.checkout_report, r)
-    if seed and d is not None:
+    if store_root is None and d is not None:
         refresh.seed(d - dt.timedelta(days=1))
     return refresh.run(r).segments
 
@@ -225,18 +261,14 @@ def backfill_history(spark, tables_dir, first_report_date: DateLike = None,
 
 def add_column_backfill(spark, tables_dir, report_date: DateLike = None,
                         store_root: str | None = None) -> DataFrame:
-    """Store the fact history, then add a ``market_checked`` column filled with 'Y'
-    for rows that carry a market and leave it NULL elsewhere; the widened history is
-    written as a new table and read back."""
-    t, d = _ctx(spark, tables_dir, report_date)
-    root = store_root or default_store_root(spark)
-    store = HistoryStore(spark, root)
-    from loginlens.sources.schemas import CONTEXT_FACT
-    store.replace_days(hi.fact_history(t, d), "context_fact", CONTEXT_FACT)
-    widened = rf.add_column_backfill(store.read("context_fact", CONTEXT_FACT), "market_checked", "Y",
-                                     F.col("country").isNotNull())
-    widened.write.mode("overwrite").partitionBy("evnt_dt").parquet(f"{root}/context_fact_v2")
-    return spark.read.parquet(f"{root}/context_fact_v2").select(*widened.columns)
+    """Add a ``measured`` column to the fact history: 'Y' for rows that count toward the official conversion
+    measure, NULL for the others. The widened history is written as a new table and read back."""
+    facts, _ = _fact_history(spark, tables_dir, report_date, store_root)
+    widened = rf.add_column_backfill(facts, "measured", "Y", F.col("official_conversion_y_n") == "Y")
+    path = f"{store_root or default_store_root(spark)}/context_fact_measured"
+    widened.repartition("evnt_dt", F.pmod(F.xxhash64("context_id"), F.lit(8))) \
+           .write.mode("overwrite").partitionBy("evnt_dt").parquet(path)
+    return spark.read.parquet(path).select(*widened.columns)
 
 
 # --- experiment reports ---------------------------------------------------------------
@@ -263,40 +295,35 @@ def auth_latency(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
     return rp.auth_latency(st.login_event_rows(t.event_log, d), st.auth_event_rows(t.event_log, d), _expo(t, d))
 
 
-def conversion_by_arm(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+def conversion_by_arm(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
     """Exposed, eligible and completed contexts of day D and the completion rate, per arm, experience and market."""
-    t, d = _ctx(spark, tables_dir, report_date)
-    return rp.conversion_by_arm(hi.context_fact(t, d))
+    return rp.conversion_by_arm(_facts(spark, tables_dir, report_date, store_root))
 
 
-def funnel_step_counts(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+def funnel_step_counts(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
     """Contexts of day D reaching each repaired funnel step, per arm and experience."""
-    t, d = _ctx(spark, tables_dir, report_date)
-    return rp.funnel_step_counts(hi.context_fact(t, d))
+    return rp.funnel_step_counts(_facts(spark, tables_dir, report_date, store_root))
 
 
-def credential_mix_by_arm(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+def credential_mix_by_arm(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
     """Share of credential types at each login step of day D, per arm."""
-    t, d = _ctx(spark, tables_dir, report_date)
-    return rp.credential_mix_by_arm(hi.context_fact(t, d))
+    return rp.credential_mix_by_arm(_facts(spark, tables_dir, report_date, store_root))
 
 
-def outcome_rates_by_arm(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+def outcome_rates_by_arm(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
     """Auth success, phone login, signup and loginable shares of exposed contexts of day D, per arm and experience."""
-    t, d = _ctx(spark, tables_dir, report_date)
-    return rp.outcome_rates_by_arm(hi.context_fact(t, d))
+    return rp.outcome_rates_by_arm(_facts(spark, tables_dir, report_date, store_root))
 
 
-def daily_arm_trend(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+def daily_arm_trend(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
     """Exposed, eligible and completed contexts per day and arm over the whole history."""
-    t, d = _ctx(spark, tables_dir, report_date)
-    return rp.daily_arm_trend(hi.fact_history(t, d))
+    facts, d = _fact_history(spark, tables_dir, report_date, store_root)
+    return rp.daily_arm_trend(facts)
 
 
-def arm_lift_test(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+def arm_lift_test(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
     """Two-proportion z-test of Test against Control completion on day D, per experience and market."""
-    t, d = _ctx(spark, tables_dir, report_date)
-    return rp.arm_lift_test(rp.conversion_by_arm(hi.context_fact(t, d)))
+    return rp.arm_lift_test(rp.conversion_by_arm(_facts(spark, tables_dir, report_date, store_root)))
 
 
 def sample_ratio_check(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
@@ -338,18 +365,11 @@ def cross_day_auth_contexts(spark, tables_dir, report_date: DateLike = None) ->
     return rp.cross_day_auth_contexts(st.auth_event_rows(t.event_log, None))
 
 
-def fact_fanout_contexts(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+def fact_fanout_contexts(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
     """Contexts with several fact rows on day D, with the checkout rows and customer days behind them."""
-    t, d = _ctx(spark, tables_dir, report_date)
-    ids = t.experiment_ids()
-    fact = hi.context_fact(t, d)
-    days = history_days(t.checkout_report, d)
-    contexts = fact.select("context_id").distinct()
-    past = hi.events_of_contexts(t.event_log, contexts, (t.rules.login_family, t.rules.token_family), d)
-    customers = oc.customer_per_day(
-        days.apply(st.token_call_rows(past, None)).join(contexts, ["context_id"], "left_semi"),
-        hi.exposed_keys(past, ids, days).join(contexts, ["context_id"], "left_semi"))
-    return rp.fact_fanout_contexts(fact, t.checkout_report, customers, d)
+    refresh, d = _history(spark, tables_dir, report_date, store_root)
+    fact = refresh.store_facts(d) if store_root is None else refresh.read_day("context_fact", d)
+    return rp.fact_fanout_contexts(fact, refresh.tables.checkout_report, refresh.read("context_customer"), d)
 
 
 def login_error_top(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
@@ -376,10 +396,9 @@ def approx_distinct_visitors(spark, tables_dir, report_date: DateLike = None) ->
     return rp.approx_distinct_visitors(st.login_event_rows(t.event_log, None), ids)
 
 
-def missing_tracking_by_platform(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+def missing_tracking_by_platform(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
     """Share of fact contexts of day D with missing tracking, per browser, device and cookie state."""
-    t, d = _ctx(spark, tables_dir, report_date)
-    return rp.missing_tracking_by_platform(hi.context_fact(t, d))
+    return rp.missing_tracking_by_platform(_facts(spark, tables_dir, report_date, store_root))
 
 
 def checkout_coverage(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
@@ -441,7 +460,7 @@ def login_state_transitions(spark, tables_dir, report_date: DateLike = None) ->
 def success_absorption(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
     """Probability of reaching an accepted password from each login screen of day D (absorbing Markov chain)."""
     t, d = _ctx(spark, tables_dir, report_date)
-    return jo.success_absorption(spark, jo.success_moves(st.login_event_rows(t.event_log, d)))
+    return jo.success_absorption(jo.success_moves(st.login_event_rows(t.event_log, d)))
 
 
 def funnel_paths_top(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
@@ -481,16 +500,16 @@ def login_success_model(spark, tables_dir, report_date: DateLike = None, store_r
     """Train on the facts of every processed day before D, store the model with its
     training days, and score the contexts of D."""
     from loginlens.plans import models as mdl
-    t, d = _ctx(spark, tables_dir, report_date)
+    facts, d = _fact_history(spark, tables_dir, report_date, store_root)
     root = store_root or default_store_root(spark)
-    return mdl.login_success_model(spark, hi.fact_history(t, d), d, f"{root}/login_success_model")
+    return mdl.login_success_model(spark, facts, d, f"{root}/login_success_model")
 
 
-def conversion_uplift_model(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+def conversion_uplift_model(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
     """Per context of day D: completion probability under each arm from models trained on earlier days, and the difference."""
     from loginlens.plans import models as mdl
-    t, d = _ctx(spark, tables_dir, report_date)
-    return mdl.conversion_uplift_model(hi.fact_history(t, d), d)
+    facts, d = _fact_history(spark, tables_dir, report_date, store_root)
+    return mdl.conversion_uplift_model(facts, d)
 
 
 def bot_context_detection(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
@@ -500,7 +519,7 @@ def bot_context_detection(spark, tables_dir, report_date: DateLike = None) -> Da
     return mdl.bot_context_scores(t.event_log, t.checkout_report)
 
 
-def cuped_lift(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+def cuped_lift(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
     """CUPED-adjusted completion lift on D; the covariate is each visitor's login
     events on earlier days."""
     from loginlens.plans import models as mdl
@@ -516,11 +535,10 @@ def cuped_lift(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
         ids.exper_name("_p.experimentation_experience").alias("exper_name"))
     pre = st.login_event_rows(t.event_log, None).where(F.col("evnt_dt") < F.lit(d)) \
         .groupBy("visitor_id").agg(F.count(F.lit(1)).cast("double").alias("x"))
-    return mdl.cuped_lift(expo, hi.context_fact(t, d), pre)
+    return mdl.cuped_lift(expo, _facts(spark, tables_dir, report_date, store_root), pre)
 
 
-def lift_bootstrap_ci(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+def lift_bootstrap_ci(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
     """Poisson-bootstrap interval of the Test-minus-Control completion rate of day D, per market."""
     from loginlens.plans import models as mdl
-    t, d = _ctx(spark, tables_dir, report_date)
-    return mdl.lift_bootstrap_ci(hi.context_fact(t, d))
+    return mdl.lift_bootstrap_ci(_facts(spark, tables_dir, report_date, store_root))

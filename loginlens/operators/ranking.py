@@ -42,15 +42,6 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Column | str,
     return _pick(df, keys, order, values, last=True, where=where)
 
 
-def dense_rank_by_volume(df: DataFrame, key: str, count_col: str, rank_col: str = "rnk",
-                         partition: Sequence[str] = ()) -> DataFrame:
-    """Number rows 1, 2, ... by ``count_col`` descending, then ``key`` ascending with
-    NULL last, without gaps or ties. Input is one row per key (already aggregated),
-    so the window sorts aggregates, not raw events."""
-    w = Window.partitionBy(*partition).orderBy(F.col(count_col).desc(), F.col(key).asc_nulls_last())
-    return df.withColumn(rank_col, F.row_number().over(w))
-
-
 def top_k_per_group(df: DataFrame, group: Sequence[str], count_col: str, tie_col: str,
                     k: int, rank_col: str = "rnk") -> DataFrame:
     """The ``k`` rows with the largest ``count_col`` per group, ranked 1..k with ties

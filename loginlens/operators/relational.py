@@ -1,5 +1,5 @@
 """Reusable relational steps: cohort restriction, filtered left joins, anti-joins,
-update-by-join, key checks and size-checked broadcasts."""
+update-by-join and key checks."""
 
 from __future__ import annotations
 
@@ -8,9 +8,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only when it has at most this many rows.
-DEFAULT_BROADCAST_ROWS = 100_000
-
 
 class UniqueKeyViolation(ValueError):
     """Raised when a result that must be unique by key has repeated keys."""
@@ -71,20 +68,6 @@ def require_unique(df: DataFrame, keys: Sequence[str], what: str = "result") ->
     return df
 
 
-def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, check: bool = False) -> DataFrame:
-    """A join side expected to be small.
-
-    By default no hint is added: adaptive execution measures the side once its stage
-    has run and broadcasts it only when it is under
-    ``spark.sql.adaptive.autoBroadcastJoinThreshold``, shuffling otherwise. With
-    ``check=True`` the rows are counted first (one extra job) and the broadcast hint is
-    set only when there are at most ``max_rows`` of them."""
-    if not check:
-        return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def any_flag(cond: Column | str) -> Column:
     """Aggregate: 1 if any row of the group satisfies ``cond`` (a Column or SQL
     text), else 0."""

@@ -14,12 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loginlens.operators import small_side
-
-# Open days are one row per calendar day; this bound is only exceeded by data that
-# is not daily.
-MAX_OPEN_DAYS = 100_000
-
 
 @dataclass(frozen=True)
 class Days:
@@ -37,8 +31,7 @@ class Days:
         if self.through is not None:
             df = df.where(F.col(col) <= F.lit(self.through))
         if self.open_days is not None:
-            days = small_side(self.open_days.select(F.col("evnt_dt").alias(col)), MAX_OPEN_DAYS)
-            df = df.join(days, [col], "left_semi")
+            df = df.join(self.open_days.select(F.col("evnt_dt").alias(col)), [col], "left_semi")
         return df
 
     @property

@@ -3,8 +3,8 @@
 The experiment ids live in a small catalog table. Matching is by substring over the
 first 100 characters of the id lists (so ``19712`` counts as ``9712``), which a join
 cannot express without comparing every event with every id. The catalog is therefore
-read once (after checking that it is small) and compiled into plain column
-expressions that run inside the scan's generated code.
+read once and compiled into one pattern per label, which runs inside the scan's
+generated code.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ from loginlens.rules import DEFAULT_EXPERIMENT, ExperimentRules
 EXPOSURE_COLUMNS = ("evnt_dt", "user_session_guid", "context_id", "is_cookied",
                     "test_group", "exper_name", "country")
 
-MAX_CATALOG_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class ExperimentIds:
@@ -39,39 +37,35 @@ class ExperimentIds:
 
     # --- column expressions (column names, dotted for struct fields) ----------
     def is_exposure_sql(self, experience: str = "experimentation_experience") -> str:
-        return f"coalesce({q.contains_any(experience, self.experiences)}, false)"
+        return f"coalesce({q.contains_id(experience, self.experiences)}, false)"
 
     def is_exposure(self, experience: str = "experimentation_experience") -> Column:
         return F.expr(self.is_exposure_sql(experience))
 
     def test_group(self, treatment: str = "experimentation_treatment") -> Column:
-        return F.expr(f"CASE WHEN {q.contains_any(treatment, self.test)} THEN 'Test' "
-                      f"WHEN {q.contains_any(treatment, self.control)} THEN 'Control' ELSE 'Others' END")
+        return F.expr(f"CASE WHEN {q.contains_id(treatment, self.test)} THEN 'Test' "
+                      f"WHEN {q.contains_id(treatment, self.control)} THEN 'Control' ELSE 'Others' END")
 
     def shows_test(self, treatment: str = "experimentation_treatment") -> Column:
-        return F.expr(f"coalesce({q.contains_any(treatment, self.test)}, false)")
+        return F.expr(f"coalesce({q.contains_id(treatment, self.test)}, false)")
 
     def shows_control(self, treatment: str = "experimentation_treatment") -> Column:
-        return F.expr(f"coalesce({q.contains_any(treatment, self.control)}, false)")
+        return F.expr(f"coalesce({q.contains_id(treatment, self.control)}, false)")
 
     def exper_name(self, experience: str = "experimentation_experience") -> Column:
-        return F.expr(f"CASE WHEN {q.contains_any(experience, self.uncookied)} "
+        return F.expr(f"CASE WHEN {q.contains_id(experience, self.uncookied)} "
                       f"THEN {q.lit(self.rules.uncookied_experience)} ELSE {q.lit(self.rules.cookied_experience)} END")
 
     def country(self, experience: str = "experimentation_experience") -> Column:
         if not self.markets:
             return F.lit(None).cast("string")
-        branches = " ".join(f"WHEN {q.contains_any(experience, ids)} THEN {q.lit(m)}" for m, ids in self.markets)
+        branches = " ".join(f"WHEN {q.contains_id(experience, ids)} THEN {q.lit(m)}" for m, ids in self.markets)
         return F.expr(f"CASE {branches} END")
 
 
-def experiment_ids(catalog: DataFrame, rules: ExperimentRules = DEFAULT_EXPERIMENT,
-                   max_rows: int = MAX_CATALOG_ROWS) -> ExperimentIds:
-    """Read the experiment catalog (refusing one larger than ``max_rows``)."""
-    rows = catalog.select("exp_id", "id_kind", "test_group", "exper_name", "country") \
-                  .limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"experiment catalog has more than {max_rows} rows")
+def experiment_ids(catalog: DataFrame, rules: ExperimentRules = DEFAULT_EXPERIMENT) -> ExperimentIds:
+    """Read the experiment catalog: one row per id of the test, whatever the size of the log."""
+    rows = catalog.select("exp_id", "id_kind", "test_group", "exper_name", "country").collect()
     rows = sorted(rows, key=lambda r: r.exp_id)
     treat = [r for r in rows if r.id_kind == "treatment"]
     exper = [r for r in rows if r.id_kind == "experience"]
@@ -132,7 +126,8 @@ def exposure(log: DataFrame, catalog: DataFrame, day: dt.date,
     market. ``check_unique`` refuses a result whose context repeats."""
     ids = experiment_ids(catalog, rules)
     out = exposure_from_rows(login_event_rows(log, day, rules), ids).select(*EXPOSURE_COLUMNS)
-    return require_unique(out, ["context_id"], "exposure") if check_unique else out
+    # Kept, so that the check and the caller share one computation.
+    return require_unique(out.persist(), ["context_id"], "exposure") if check_unique else out
 
 
 def exposure_all_days(log: DataFrame, catalog: DataFrame, through: dt.date | None = None,

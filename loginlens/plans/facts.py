@@ -141,11 +141,11 @@ def daily_segments_from_fact(fact: DataFrame) -> DataFrame:
     return seg.select(*SEGMENT_COLUMNS)
 
 
-def approx_segments_from_fact(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """The same groups with a HyperLogLog++ count: one shuffle instead of two, and a
-    fixed-size sketch per group instead of the distinct context ids."""
+def approx_segments_from_fact(fact: DataFrame, log_size: int = 13) -> DataFrame:
+    """The same groups with a HyperLogLog count: one shuffle instead of two. A sketch holds
+    just the hashes of a small group, and at most 2**``log_size`` registers (about 1.2% error)."""
     seg = segment_rows(fact).groupBy(*SEGMENT_KEYS).agg(
-        F.approx_count_distinct("context_id", rsd).cast("long").alias("count_tokens"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("context_id", log_size)).cast("long").alias("count_tokens"))
     return seg.select(*SEGMENT_COLUMNS)
 
 

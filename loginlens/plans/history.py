@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loginlens.plans.days import Days, history_days
-from loginlens.plans.experiment import ExperimentIds, experiment_ids
+from loginlens.plans.experiment import ExperimentIds
 from loginlens.plans.facts import (
     DayInputs, build_context_fact, daily_segments_from_fact, exposed_funnel,
 )
-from loginlens.plans.outcomes import customer_per_day, last_auth_of_day, last_feed_rows
+from loginlens.plans.outcomes import customer_per_day, last_feed_rows
 from loginlens.plans.staging import AUTH_EVENT_COLUMNS, auth_event_rows, login_event_rows, token_call_rows
 from loginlens.rules import DEFAULT_EXPERIMENT, DEFAULT_FUNNEL, ExperimentRules, FunnelRules
 from loginlens.sources import Tables
@@ -52,70 +52,25 @@ def customer_history(log: DataFrame, ids: ExperimentIds, days: Days,
     return customer_per_day(calls, exposed_keys(log, ids, days, rules))
 
 
-def events_of_contexts(log: DataFrame, contexts: DataFrame, families: tuple[int, ...],
-                       through: dt.date) -> DataFrame:
-    """Every delivery (all copies) of the events, up to ``through``, of families
-    ``families`` that any copy attributes to one of ``contexts``.
-
-    History lookups for one day need only that day's contexts; narrowing the raw log
-    by event key first keeps the earliest-copy rule exact while the copy removal and
-    every later shuffle see only those events, not the whole history."""
-    scan = log.where((F.col("evnt_dt") <= F.lit(through)) & F.col("biz_evnt_key").isin(*families))
-    keys = scan.select("evnt_key", "context_id").join(contexts.select("context_id").distinct(),
-                                                       ["context_id"], "left_semi").select("evnt_key")
-    return scan.join(keys.distinct(), ["evnt_key"], "left_semi")
-
-
-def auth_of_day(log: DataFrame, history: Days, day: dt.date,
-                rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
-    """Day ``day`` of the auth history: the day's latest auth event of each context
-    that had no auth event on an earlier processed day. Only the day's contexts are
-    looked up in the earlier days."""
-    today = auth_event_rows(log, day, rules)
-    past = events_of_contexts(log, today, (rules.auth_family,), day - dt.timedelta(days=1))
-    earlier = history.apply(auth_event_rows(past, None, rules))
-    return last_auth_of_day(today, earlier.select("context_id"))
-
-
-def fact_for(tables: Tables, days: Days, history: Days | None = None,
-             funnel: FunnelRules = DEFAULT_FUNNEL,
+def fact_for(tables: Tables, days: Days, funnel: FunnelRules = DEFAULT_FUNNEL,
              rules: ExperimentRules | None = None) -> DataFrame:
-    """Fact rows of the covered ``days``; auth and customer histories come from
-    ``history`` (every processed day up to the last covered day by default).
-
-    For a single day, history is only consulted for that day's exposed contexts."""
+    """Fact rows of the covered ``days``, with auth and customer histories as ascending
+    runs over these days leave them. Auth events of any earlier day count as recorded."""
     t = tables
     rules = rules or t.rules
-    last = days.last
-    if history is None:
-        history = history_days(t.checkout_report, last) if last is not None else \
-            Days(open_days=history_days(t.checkout_report, dt.date.max).open_days)
     ids = t.experiment_ids(rules)
-    expo = exposed_funnel(t.event_log, ids, days, funnel, rules)
-    if days.day is not None:
-        contexts = expo.select("context_id")
-        auth = auth_of_day(t.event_log, history, days.day, rules)
-        past = events_of_contexts(t.event_log, contexts, (rules.login_family, rules.token_family), days.day)
-        calls = history.apply(token_call_rows(past, None, rules)).join(contexts, ["context_id"], "left_semi")
-        keys = exposed_keys(past, ids, history, rules).join(contexts, ["context_id"], "left_semi")
-        customers = customer_per_day(calls, keys)
-    else:
-        auth = auth_history(t.event_log, history, rules)
-        customers = customer_history(t.event_log, ids, history, rules)
-    inputs = DayInputs(days, expo, auth, last_feed_rows(t.event_log, t.blocked_contexts, days, rules), customers)
+    inputs = DayInputs(days, exposed_funnel(t.event_log, ids, days, funnel, rules),
+                       auth_history(t.event_log, Days(through=days.last), rules),
+                       last_feed_rows(t.event_log, t.blocked_contexts, days, rules),
+                       customer_history(t.event_log, ids, days, rules))
     return build_context_fact(inputs, t.checkout_report, rules)
 
 
-def context_fact(tables: Tables, day: dt.date, **kw) -> DataFrame:
-    """Fact rows of one processed day, with histories as ascending daily runs through
-    that day leave them."""
-    return fact_for(tables, Days.one(day), **kw)
-
-
 def fact_history(tables: Tables, through: dt.date, **kw) -> DataFrame:
     """Fact rows of every processed day up to ``through``."""
     return fact_for(tables, history_days(tables.checkout_report, through), **kw)
 
 
 def segments_history(tables: Tables, through: dt.date, **kw) -> DataFrame:
-    return daily_segments_from_fact(fact_history(tables, through, **kw))
+    """Segments of every day of the log up to ``through``, whether or not its report came."""
+    return daily_segments_from_fact(fact_for(tables, Days(through=through), **kw))

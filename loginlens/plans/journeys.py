@@ -4,8 +4,7 @@ screen (an absorbing Markov chain)."""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loginlens.operators import top_k_per_group
@@ -16,7 +15,7 @@ START = "<start>"
 NONE_STATE = "<none>"
 PATH_LABELS = ("hybrid_shown", "hybrid_submit", "hybrid_pwd_shown", "hybrid_pwd_submit",
                "email_shown", "email_submit", "pwd_shown", "pwd_submit")
-MAX_STATES = 10_000
+STILL_UNDERWAY = 1e-13
 
 
 def _order():
@@ -50,31 +49,21 @@ def success_moves(login_rows: DataFrame, funnel: FunnelRules = DEFAULT_FUNNEL) -
     return inner.unionByName(final).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("moves"))
 
 
-def success_absorption(spark: SparkSession, moves: DataFrame) -> DataFrame:
-    """Solve p(s) = sum_t P(s, t) p(t) with p(success) = 1 and p(exit) = 0. The move
-    counts are aggregated on the cluster; only the matrix of screens (bounded by the
-    number of distinct screens) is solved on the driver."""
-    rows = moves.limit(MAX_STATES * MAX_STATES + 1).collect()
-    states = sorted({r["src"] for r in rows} - {"success", "exit"})
-    if not states:
-        return spark.createDataFrame([], "state_name string, p_success double")
-    idx = {s: i for i, s in enumerate(states)}
-    n = len(states)
-    q = np.zeros((n, n))
-    r = np.zeros(n)
-    out = np.zeros(n)
-    for row in rows:
-        i = idx[row["src"]]
-        out[i] += row["moves"]
-        if row["dst"] == "success":
-            r[i] += row["moves"]
-        elif row["dst"] in idx:
-            q[i, idx[row["dst"]]] += row["moves"]
-    q /= out[:, None]
-    r /= out
-    p = np.linalg.solve(np.eye(n) - q, r)
-    data = [(s, float(min(1.0, max(0.0, p[idx[s]])))) for s in states]
-    return spark.createDataFrame(data, "state_name string, p_success double")
+def success_absorption(moves: DataFrame) -> DataFrame:
+    """Chance of ending in 'success' from each screen.
+
+    Starts from the chances of one move and doubles the number of moves each round, by
+    joining the chances with themselves, until hardly any context is still on its way."""
+    out = moves.groupBy("src").agg(F.sum("moves").alias("out"))
+    chances = moves.join(out, "src").select("src", "dst", (F.col("moves") / F.col("out")).alias("p")).checkpoint()
+    ended = F.col("dst").isin("success", "exit")
+    while (left := chances.where(~ended).groupBy("src").agg(F.sum("p").alias("p")).agg(F.max("p")).first()[0]) \
+            and left > STILL_UNDERWAY:
+        onward = chances.where(~ended).select(F.col("src").alias("from"), F.col("dst").alias("src"), F.col("p").alias("q"))
+        further = onward.join(chances, "src").select(F.col("from").alias("src"), "dst", (F.col("q") * F.col("p")).alias("p"))
+        chances = chances.where(ended).unionByName(further).groupBy("src", "dst").agg(F.sum("p").alias("p")).checkpoint()
+    return chances.groupBy(F.col("src").alias("state_name")).agg(
+        F.least(F.lit(1.0), F.sum(F.when(F.col("dst") == "success", F.col("p")).otherwise(0.0))).alias("p_success"))
 
 
 def funnel_paths(login_rows: DataFrame, funnel: FunnelRules = DEFAULT_FUNNEL) -> DataFrame:

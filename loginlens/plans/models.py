@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -168,10 +169,16 @@ def cuped_lift(expo: DataFrame, fact: DataFrame, pre_activity: DataFrame) -> Dat
         F.when(se > 0, 1 - (se_adj * se_adj) / (se * se)).alias("variance_reduction"))
 
 
-# Cumulative probabilities of a Poisson(1) count: P(K <= k) for k = 0..8.
-POISSON1_CDF = (0.36787944117144233, 0.7357588823428847, 0.9196986029286058, 0.9810118431238462,
-                0.9963401531726563, 0.9994058151824183, 0.9999167588507119, 0.9999897508033253,
-                0.9999988747974020)
+def _poisson1_cdf() -> list[float]:
+    """P(K <= k) of a Poisson(1) count for k = 0, 1, ... as far as a double can tell it from 1."""
+    out, p = [], math.exp(-1)
+    while not out or out[-1] + p > out[-1]:
+        out.append((out[-1] if out else 0.0) + p)
+        p /= len(out)
+    return out
+
+
+POISSON1_CDF = _poisson1_cdf()
 
 
 def poisson1_weight(seed: Column) -> Column:

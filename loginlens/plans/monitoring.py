@@ -26,7 +26,7 @@ def checkout_key_repeats(checkout: DataFrame) -> DataFrame:
 def hot_contexts(log: DataFrame, day: dt.date, family: int = 23) -> DataFrame:
     """Contexts ranked by distinct checkout-page events of the day. Counting is a
     partial aggregate per (context, event); ranking sorts one row per context."""
-    events = scan_day(log, day, family).select("context_id", "evnt_key").distinct()
+    events = earliest_copies(scan_day(log, day, family), ("context_id", "evnt_key"))
     counts = events.groupBy("context_id").agg(F.count(F.lit(1)).alias("event_count"))
     ranked = global_row_number(counts, [F.col("event_count").desc(), F.col("context_id").asc_nulls_last()])
     return ranked.select("context_id", "event_count", F.col("rnk").cast("int"))
@@ -64,10 +64,13 @@ def redelivery_audit(log: DataFrame) -> DataFrame:
 
 def daily_event_volume(log: DataFrame) -> DataFrame:
     ev = earliest_copies(log, ("evnt_key", "evnt_dt", "biz_evnt_key", "component", "context_id", "sessn_id"))
-    return ev.groupBy("evnt_dt", "biz_evnt_key", "component").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct(F.when(real_context("context_id"), F.col("context_id"))).alias("contexts"),
-        F.count_distinct("sessn_id").alias("sessions"))
+    # One row per context and session of a group, then per context or session, is far less to
+    # count than a copy of every event for each distinct count.
+    group = ["evnt_dt", "biz_evnt_key", "component"]
+    context = F.when(real_context("context_id"), F.col("context_id"))
+    pairs = ev.groupBy(*group, context.alias("context"), "sessn_id").agg(F.count(F.lit(1)).alias("events"))
+    return pairs.groupBy(*group).agg(F.sum("events").alias("events"), F.count_distinct("context").alias("contexts"),
+                                     F.count_distinct("sessn_id").alias("sessions"))
 
 
 def payload_key_profile(log: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loginlens.functions import order_key, real_context
-from loginlens.operators import exclude_seen, last_per_key, small_side
+from loginlens.operators import exclude_seen, last_per_key
 from loginlens.plans.staging import AUTH_EVENT_COLUMNS, earliest_copies, token_call_rows
 from loginlens.rules import DEFAULT_EXPERIMENT, ExperimentRules
 from loginlens.sources import scan_day
@@ -32,25 +32,18 @@ def latest_auth_per_context(auth_rows: DataFrame) -> DataFrame:
 
 
 def last_auth_of_day(auth_rows_of_day: DataFrame, seen_contexts: DataFrame) -> DataFrame:
-    """Latest auth event of the day for contexts not recorded on another day."""
-    return latest_auth_per_context(exclude_seen(auth_rows_of_day, seen_contexts, "context_id"))
-
-
-def last_auth(log: DataFrame, day: dt.date, rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
-    """Day ``day`` of the auth history, computed from the log: contexts with auth
-    events on an earlier day are left out."""
-    all_rows = auth_event_rows(log, None, rules)
-    seen = all_rows.where(F.col("evnt_dt") < F.lit(day)).select("context_id")
-    return last_auth_of_day(all_rows.where(F.col("evnt_dt") == F.lit(day)), seen)
+    """Latest auth event of the day for contexts not recorded before. The day's events are
+    reduced to one row per context first, so a flooding context costs one row in the join."""
+    return exclude_seen(latest_auth_per_context(auth_rows_of_day), seen_contexts, "context_id")
 
 
 def customer_per_day(token_rows: DataFrame, exposed_keys: DataFrame) -> DataFrame:
     """Customer on the latest token call per exposed (day, context), even when that
     call's customer id is NULL."""
     calls = token_rows.where(F.col("context_id") != F.lit("#"))
-    calls = calls.join(exposed_keys.select("evnt_dt", "context_id"), ["evnt_dt", "context_id"], "left_semi")
-    return (last_per_key(calls, ["evnt_dt", "context_id"], order_key(), ["cust_id", "evnt_ts"])
-            .select(*CONTEXT_CUSTOMER_COLUMNS))
+    latest = last_per_key(calls, ["evnt_dt", "context_id"], order_key(), ["cust_id", "evnt_ts"])
+    return latest.join(exposed_keys.select("evnt_dt", "context_id"), ["evnt_dt", "context_id"], "left_semi") \
+        .select(*CONTEXT_CUSTOMER_COLUMNS)
 
 
 def last_feed_rows(log: DataFrame, blocked: DataFrame, days: "Days | dt.date",
@@ -61,11 +54,11 @@ def last_feed_rows(log: DataFrame, blocked: DataFrame, days: "Days | dt.date",
     days = Days.one(days) if isinstance(days, dt.date) else days
     rows = earliest_copies(days.apply(scan_day(log, days.day, rules.feed_family)),
                            ("evnt_dt", "context_id", "evnt_key", "feed_name", "state_name",
-                            "evnt_ts_epoch", "evnt_ts_msecs"), rules=rules)
+                            "evnt_ts_epoch", "evnt_ts_msecs"))
     rows = rows.where(
         F.col("state_name").isNotNull() & (F.col("state_name") != F.lit(rules.skipped_feed_state))
         & real_context("context_id"))
-    rows = rows.join(small_side(blocked.select("context_id")), ["context_id"], "left_anti")
+    rows = rows.join(blocked.select("context_id"), ["context_id"], "left_anti")
     rows = rows.select("evnt_dt", "context_id", "evnt_key", "feed_name",
                        (F.col("evnt_ts_epoch") + F.col("evnt_ts_msecs")).alias("evnt_ts"))
     return last_per_key(rows, ["evnt_dt", "context_id"], order_key(), ["feed_name"])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loginlens.functions.columns import to_date_value
-from loginlens.plans.experiment import EXPOSURE_COLUMNS
 from loginlens.plans.facts import (
     DayInputs, build_context_fact, daily_segments_from_fact, exposed_funnel,
 )
@@ -67,13 +67,17 @@ class RefreshResult:
     segments: DataFrame
 
 
+class StoreHasHistory(ValueError):
+    """Raised when a store that already holds history is to be seeded."""
+
+
 class DailyRefresh:
     """Builds one day and replaces it in the history tables, in dependency order:
     ``last_auth``, ``context_customer``, ``context_fact``, ``daily_segments``.
 
     Each table is read back from storage by the next step, so every step starts from
     written files rather than a growing lineage, and a failed run is repaired by
-    running the same day again."""
+    running the same day again. Other days are read, never written."""
 
     def __init__(self, tables: Tables, store: HistoryStore,
                  funnel: FunnelRules = DEFAULT_FUNNEL, rules: ExperimentRules | None = None):
@@ -88,97 +92,119 @@ class DailyRefresh:
     def read(self, name: str) -> DataFrame:
         return self.store.read(name, self.schema(name))
 
-    def _fact(self, day: dt.date, expo: DataFrame) -> DataFrame:
+    def read_day(self, name: str, day: dt.date) -> DataFrame:
+        return self.store.read_day(name, self.schema(name), day)
+
+    def _replace(self, df: DataFrame, name: str, day: dt.date) -> DataFrame:
+        self.store.replace_day(df, name, day, self.schema(name))
+        return self.read_day(name, day)
+
+    def exposed(self, day: dt.date) -> DataFrame:
+        """First exposure and funnel of each exposed context of ``day``."""
         t = self.tables
-        inputs = DayInputs(Days.one(day), expo,
-                           self.store.read_day("last_auth", self.schema("last_auth"), day),
-                           last_feed_rows(t.event_log, t.blocked_contexts, day, self.rules),
-                           self.read("context_customer"))
-        return build_context_fact(inputs, t.checkout_report, self.rules)
+        return exposed_funnel(t.event_log, t.experiment_ids(self.rules), day, self.funnel, self.rules)
+
+    def store_last_auth(self, day: dt.date) -> DataFrame:
+        """Replace ``day``; contexts recorded on an earlier day are left out."""
+        seen = self.read("last_auth").where(F.col("evnt_dt") < F.lit(day)).select("context_id")
+        return self._replace(last_auth_of_day(auth_event_rows(self.tables.event_log, day, self.rules), seen),
+                             "last_auth", day)
+
+    def store_customers(self, day: dt.date, exposed: DataFrame) -> DataFrame:
+        return self._replace(context_customer(self.tables.event_log, exposed.select("evnt_dt", "context_id"), day,
+                                              self.rules), "context_customer", day)
+
+    def store_facts(self, day: dt.date) -> DataFrame:
+        """Replace ``day`` in the first three tables; returns its fact rows. The aggregate of
+        the day's login events serves the customers and the facts."""
+        t = self.tables
+        auth = self.store_last_auth(day)
+        exposed = self.exposed(day).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.store_customers(day, exposed)
+            inputs = DayInputs(Days.one(day), exposed, auth,
+                               last_feed_rows(t.event_log, t.blocked_contexts, day, self.rules),
+                               self.read("context_customer"))
+            return self._replace(build_context_fact(inputs, t.checkout_report, self.rules), "context_fact", day)
+        finally:
+            exposed.unpersist()
+
+    def store_segments(self, day: dt.date) -> DataFrame:
+        """Replace ``day`` in all four tables; returns its segments."""
+        return self._replace(daily_segments_from_fact(self.store_facts(day)), "daily_segments", day)
 
     def run(self, requested: dt.date | str | int) -> RefreshResult:
+        """Process a report date. Nothing is written while its gate is closed."""
         r = to_date_value(requested)
         day = open_gate(self.tables.checkout_report, r)
         if day is None:
-            empty = self.read("daily_segments").where(F.lit(False))
-            return RefreshResult(r, None, empty)
-        t, s = self.tables, self.store
-        # 1. last_auth: contexts recorded on any other day are left out.
-        seen = self.read("last_auth").where(F.col("evnt_dt") != F.lit(day)).select("context_id")
-        la = last_auth_of_day(auth_event_rows(t.event_log, day, self.rules), seen)
-        s.replace_day(la, "last_auth", day, self.schema("last_auth"))
-        # 2. context_customer: the day's exposed contexts. The exposure-and-funnel
-        # aggregate is reused by step 3, so keep it for the run.
-        ids = t.experiment_ids(self.rules)
-        expo = exposed_funnel(t.event_log, ids, day, self.funnel, self.rules) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            cc = context_customer(t.event_log, expo.select("evnt_dt", "context_id"), day, self.rules)
-            s.replace_day(cc, "context_customer", day, self.schema("context_customer"))
-            # 3. context_fact, from the stored auth and customer histories.
-            s.replace_day(self._fact(day, expo=expo), "context_fact", day, self.schema("context_fact"))
-        finally:
-            expo.unpersist()
-        # 4. daily_segments, from the stored fact rows of the day.
-        fact = s.read_day("context_fact", self.schema("context_fact"), day)
-        s.replace_day(daily_segments_from_fact(fact), "daily_segments", day, self.schema("daily_segments"))
-        return RefreshResult(r, day, s.read_day("daily_segments", self.schema("daily_segments"), day))
+            return RefreshResult(r, None, self.store.spark.createDataFrame([], self.schema("daily_segments")))
+        return RefreshResult(r, day, self.store_segments(day))
 
     def seed(self, through: dt.date) -> None:
-        """Fill ``last_auth`` and ``context_customer`` for every processed day up to
-        ``through`` in one pass each, exactly as ascending daily runs leave them."""
+        """Fill ``last_auth`` and ``context_customer`` of a store without history for every
+        day up to ``through`` in one pass each, exactly as ascending daily runs leave them."""
         from loginlens.plans.history import auth_history, customer_history
+        if not (self.read("last_auth").isEmpty() and self.read("context_customer").isEmpty()):
+            raise StoreHasHistory(f"{self.store.root} already holds history")
         t = self.tables
-        days = history_days(t.checkout_report, through)
         ids = t.experiment_ids(self.rules)
-        self.store.replace_days(auth_history(t.event_log, days, self.rules),
+        self.store.replace_days(auth_history(t.event_log, Days(through=through), self.rules),
                                 "last_auth", self.schema("last_auth"))
-        self.store.replace_days(customer_history(t.event_log, ids, days, self.rules),
+        self.store.replace_days(customer_history(t.event_log, ids, history_days(t.checkout_report, through), self.rules),
                                 "context_customer", self.schema("context_customer"))
 
 
-def daily_refresh(spark: SparkSession, tables_dir: str, store_root: str,
-                  requested: dt.date | str | int) -> RefreshResult:
-    return DailyRefresh(Tables(spark, tables_dir), HistoryStore(spark, store_root)).run(requested)
+PROGRESS_SCHEMA = "report_date DATE, day_d DATE, table_name STRING, rows_written BIGINT"
 
 
-PROGRESS_SCHEMA = "report_date DATE, day_d DATE, table_name STRING, rows_written BIGINT"
+class _Progress:
+    """Finished report dates of a store, one folder each, so that a date can be recorded
+    anew."""
+
+    def __init__(self, store: HistoryStore):
+        self.spark, self.path = store.spark, f"{store.root}/_progress"
+        self.spark.createDataFrame([], PROGRESS_SCHEMA).write.mode("ignore").partitionBy("report_date").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(PROGRESS_SCHEMA).option("basePath", self.path).parquet(self.path) \
+            .select("report_date", "day_d", "table_name", "rows_written")
+
+    def record(self, report_date: dt.date, rows: DataFrame | None) -> None:
+        """Set what is known of a date; None takes it back."""
+        rows = self.read().where(F.lit(False)) if rows is None else rows
+        rows.select("day_d", "table_name", "rows_written").coalesce(1).write.mode("overwrite") \
+            .parquet(f"{self.path}/report_date={report_date.isoformat()}")
 
 
 def backfill_history(refresh: DailyRefresh, first: dt.date | str | int, last: dt.date | str | int) -> DataFrame:
     """Run the daily job for each report date from ``first`` to ``last`` in ascending
-    order. Each completed date is recorded in the store's progress log after its four
-    writes; a rerun skips recorded dates and resumes at the first one missing, which
-    leaves the same history as one uninterrupted run."""
+    order, resuming at the first date not finished.
+
+    A date counts as finished once its four tables are written. One whose gate is closed
+    doesn't, so a later call processes it when its report has come. As each day builds on
+    the ones before, all later dates are then processed again."""
     spark, store = refresh.store.spark, refresh.store
     first_d, last_d = to_date_value(first), to_date_value(last)
-    progress_path = f"{store.root}/_progress"
-    spark.createDataFrame([], PROGRESS_SCHEMA).write.mode("ignore").parquet(progress_path)
-    done = {r["report_date"] for r in spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path)
-            .where(F.col("report_date").between(F.lit(first_d), F.lit(last_d)))
-            .select("report_date").distinct().collect()}
-    r = first_d
-    while r <= last_d:
-        if r not in done:
-            result = refresh.run(r)
-            if result.day is None:
-                counts = [(r, None, name, 0) for name in HISTORY_TABLES]
-            else:
-                # The four row counts of the day in one small job.
-                parts = [store.read_day(name, refresh.schema(name), result.day)
-                         .agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
-                         for name in HISTORY_TABLES]
-                union = parts[0]
-                for p in parts[1:]:
-                    union = union.unionByName(p)
-                got = {row["t"]: row["n"] for row in union.collect()}
-                counts = [(r, result.day, name, got.get(name, 0)) for name in HISTORY_TABLES]
-            spark.createDataFrame(counts, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(progress_path)
-        r += dt.timedelta(days=1)
-    out = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path) \
-        .where(F.col("report_date").between(F.lit(first_d), F.lit(last_d)))
-    # A date recorded twice (a run stopped after writing progress) keeps one row.
-    return out.dropDuplicates(["report_date", "table_name"])
+    progress = _Progress(store)
+    done = {r.report_date for r in progress.read().select("report_date").distinct().collect()}
+    closed = []
+    for r in (first_d + dt.timedelta(days=n) for n in range((last_d - first_d).days + 1)):
+        if r in done:
+            continue
+        if open_gate(refresh.tables.checkout_report, r) is None:
+            closed.append(r)
+            continue
+        for later in sorted(d for d in done if d > r):
+            progress.record(later, None)
+            done.remove(later)
+        day = refresh.run(r).day
+        counts = [refresh.read_day(name, day).agg(F.count("*").alias("rows_written"))
+                  .select(F.lit(day).alias("day_d"), F.lit(name).alias("table_name"), "rows_written")
+                  for name in HISTORY_TABLES]
+        progress.record(r, reduce(DataFrame.unionByName, counts))
+    waiting = spark.createDataFrame([(r, None, name, 0) for r in closed for name in HISTORY_TABLES], PROGRESS_SCHEMA)
+    return progress.read().where(F.col("report_date").between(F.lit(first_d), F.lit(last_d))).unionByName(waiting)
 
 
 def add_column_backfill(fact: DataFrame, column: str, value: object,
@@ -187,8 +213,3 @@ def add_column_backfill(fact: DataFrame, column: str, value: object,
     rows matching ``when`` (others get NULL). The result is written as a new table."""
     v = F.lit(value)
     return fact.withColumn(column, v if when is None else F.when(when, v))
-
-
-__all__ = ["DailyRefresh", "EXPOSURE_COLUMNS", "HISTORY_TABLES", "RefreshResult",
-           "add_column_backfill", "backfill_history", "daily_refresh", "latest_report_date",
-           "open_gate", "report_date", "resolve_day"]

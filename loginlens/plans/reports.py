@@ -24,6 +24,9 @@ from loginlens.plans.funnel import missing_tracking, repaired_flags
 from loginlens.rules import CREDENTIAL_COLUMNS, DEFAULT_FUNNEL, FACT_FLAGS, FunnelRules
 
 
+SPREAD = 16  # keys that a context's events are dealt over
+
+
 def any_per_context(fact: DataFrame, group: Sequence[str], indicators: Mapping[str, Column]) -> DataFrame:
     """Per group: ``contexts`` (distinct contexts) and, per indicator, the number of
     contexts with the indicator true in any of their rows."""
@@ -54,22 +57,25 @@ def auth_latency(login_rows: DataFrame, auth_rows: DataFrame, expo: DataFrame,
     flow, whichever came first; ties to the combined flow) and the first token-service
     auth event at or after it; latency_ms is the gap. Contexts without both are left out.
 
-    The day's auth events are joined to one row per context (its submit time), so a
-    context with many auth events only widens its side of the join."""
+    Each context's auth events are dealt over several keys and the earliest is taken in two
+    steps, so that a flooding context is spread over several tasks."""
     combined = funnel.step("hybrid_pwd_submit").condition()
     regular = funnel.step("pwd_submit").condition()
-    per = login_rows.join(expo.select("context_id"), ["context_id"], "left_semi").groupBy("context_id").agg(
+    per = login_rows.groupBy("context_id").agg(
         F.min(F.when(combined, F.col("evnt_ts"))).alias("_c"), F.min(F.when(regular, F.col("evnt_ts"))).alias("_r"))
-    per = per.where(F.col("_c").isNotNull() | F.col("_r").isNotNull()).select(
-        "context_id",
+    per = per.where(F.col("_c").isNotNull() | F.col("_r").isNotNull()) \
+        .join(expo.select("context_id", "test_group"), ["context_id"]).select(
+        "context_id", "test_group",
         F.when(F.col("_r").isNull() | (F.col("_c") <= F.col("_r")), F.lit("combined")).otherwise(F.lit("regular"))
          .alias("flow"),
         F.least("_c", "_r").alias("submit_ts"))
-    auth = auth_rows.where(F.col("evnt_ts").isNotNull()).select("context_id", F.col("evnt_ts").alias("_a"))
-    hit = auth.join(per, ["context_id"]).where(F.col("_a") >= F.col("submit_ts")) \
+    auth = auth_rows.where(F.col("evnt_ts").isNotNull()).select(
+        "context_id", F.col("evnt_ts").alias("_a"), F.pmod(F.xxhash64("evnt_key"), F.lit(SPREAD)).cast("int").alias("_part"))
+    spread = per.select("context_id", "submit_ts", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part"))
+    hit = auth.join(spread, ["context_id", "_part"]).where(F.col("_a") >= F.col("submit_ts")) \
+              .groupBy("context_id", "_part").agg(F.min("_a").alias("_a")) \
               .groupBy("context_id").agg(F.min("_a").alias("auth_ts"))
-    out = per.join(hit, ["context_id"]).join(expo.select("context_id", "test_group"), ["context_id"])
-    return out.select("context_id", "test_group", "flow", "submit_ts", "auth_ts",
+    return per.join(hit, ["context_id"]).select("context_id", "test_group", "flow", "submit_ts", "auth_ts",
                       (F.col("auth_ts") - F.col("submit_ts")).alias("latency_ms"))
 
 
@@ -246,9 +252,9 @@ def fact_fanout_contexts(fact: DataFrame, checkout: DataFrame, customers: DataFr
 
 
 def login_error_top(login_rows: DataFrame, expo: DataFrame, k: int = 5) -> DataFrame:
-    labelled = login_rows.where(F.col("login_error").isNotNull()).select("context_id", "login_error") \
-        .join(expo.select("context_id", "test_group"), ["context_id"])
-    counts = labelled.distinct().groupBy("test_group", "login_error").agg(F.count(F.lit(1)).alias("contexts"))
+    errors = login_rows.where(F.col("login_error").isNotNull()).select("context_id", "login_error").distinct()
+    labelled = errors.join(expo.select("context_id", "test_group"), ["context_id"])
+    counts = labelled.groupBy("test_group", "login_error").agg(F.count(F.lit(1)).alias("contexts"))
     return top_k_per_group(counts, ["test_group"], "contexts", "login_error", k) \
         .select("test_group", "login_error", "contexts", F.col("rnk").cast("int"))
 
@@ -260,8 +266,7 @@ def time_to_login_success(login_rows: DataFrame, expo: DataFrame,
         c = funnel.step(n).condition()
         shown = c if shown is None else shown | c
     success = funnel.step("pwd_success").condition() | funnel.step("hybrid_pwd_success").condition()
-    rows = login_rows.join(expo.select("context_id", "test_group"), ["context_id"], "left_semi")
-    per = rows.groupBy("context_id").agg(
+    per = login_rows.groupBy("context_id").agg(
         F.min(F.when(shown, F.col("evnt_ts"))).alias("first_shown_ts"),
         F.min(F.when(success, F.col("evnt_ts"))).alias("first_success_ts"))
     per = per.where(F.col("first_shown_ts").isNotNull() & F.col("first_success_ts").isNotNull()
@@ -280,7 +285,7 @@ def login_duration_quantiles(durations: DataFrame, accuracy: int = 10_000) -> Da
                                          for i, n in enumerate(("p50_millis", "p90_millis", "p99_millis"))])
 
 
-def approx_distinct_visitors(login_rows: DataFrame, ids: ExperimentIds, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_visitors(login_rows: DataFrame, ids: ExperimentIds, rsd: float = 0.01) -> DataFrame:
     fields = ("visitor_id", "user_session_guid", "experimentation_treatment")
     per = login_rows.where(ids.is_exposure()).groupBy("evnt_dt", "context_id").agg(
         F.min_by(F.struct(*[F.col(c) for c in fields]), order_key()).alias("_p"))

@@ -32,15 +32,11 @@ LOGIN_RAW_COLUMNS = (
 
 
 def earliest_copies(df: DataFrame, columns: tuple[str, ...] | list[str],
-                    key: str = "evnt_key", arrival: str = "load_ts",
-                    rules: ExperimentRules | None = None) -> DataFrame:
-    """One row per event: the copy with the earliest arrival, restricted to
-    ``columns``. A source that is already one row per event is only projected."""
-    if rules is not None and rules.events_unique:
-        return df.select(*columns)
+                    key: str = "evnt_key", arrival: str = "load_ts") -> DataFrame:
+    """One row per event: the copy with the earliest arrival, restricted to ``columns``."""
+    # Rows equal in key and arrival are copies, so the arrival alone decides.
     values = [c for c in columns if c != key]
-    order = "struct(" + ", ".join(f"`{c}`" for c in (arrival, *values)) + ")"
-    return first_per_key(df, [key], order, values).select(*columns)
+    return first_per_key(df, [key], f"struct(`{arrival}`)", values).select(*columns)
 
 
 LOGIN_EVENT_COLUMNS = (
@@ -67,7 +63,7 @@ def login_event_rows(log: DataFrame, day: dt.date | None,
                      rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
     """Login-screen events of ``day`` (every day when ``day`` is None) with a real
     context, one row per delivery."""
-    src = earliest_copies(scan_day(log, day, rules.login_family), LOGIN_RAW_COLUMNS, rules=rules).where(
+    src = earliest_copies(scan_day(log, day, rules.login_family), LOGIN_RAW_COLUMNS).where(
         (F.col("component") == F.lit(rules.login_component)) & real_context("context_id"))
     p = F.col("payload")
     return src.select(
@@ -114,7 +110,7 @@ def auth_event_rows(log: DataFrame, day: dt.date | None,
     the JSON tracking header inside the payload."""
     src = earliest_copies(scan_day(log, day, rules.auth_family),
                           ("evnt_key", "evnt_dt", "evnt_ts_epoch", "evnt_ts_msecs", "payload", "component",
-                           "api_name", "auth_req_status", "context_id"), rules=rules)
+                           "api_name", "auth_req_status", "context_id"))
     src = src.where((F.col("component") == F.lit(rules.auth_component)) & real_context("context_id")
                     & contains_any("api_name", rules.auth_api_fragments))
     return src.select(
@@ -154,7 +150,7 @@ def token_call_rows(log: DataFrame, day: dt.date | None,
                           ("evnt_key", "evnt_dt", "evnt_ts_epoch", "evnt_ts_msecs", "cust_id", "payload",
                            "encr_cust_id", "context_id", "api_name", "api_response_code", "int_error_code",
                            "int_error_desc", "ext_error_code", "ext_error_desc", "component",
-                           "correlation_id"), rules=rules)
+                           "correlation_id"))
     src = src.where((F.col("api_name") == F.lit(rules.token_api_name))
                     & F.col("api_response_code").isin(*rules.token_ok_codes)
                     & (F.col("encr_cust_id") != F.lit("#")))

@@ -158,9 +158,6 @@ class ExperimentRules:
         "test_merch_y_n", "intrnl_traffic_y_n", "rt_rp_txn_y_n", "redirect_blacklist_y_n",
         "multi_slr_unilateral_y_n", "ec_token_deduped_y_n", "noise_y_n")
     excluded_context_types: tuple[str, ...] = ("flowlogging", "WPS-Token", "Cart-ID")
-    # True when the event source already holds one row per event (the ingested
-    # table); staging then skips removing re-delivered copies.
-    events_unique: bool = False
     payload_keys: tuple[str, ...] = field(default=(
         "browser_type", "device_type", "buyer_id", "is_cookied", "login_status",
         "ul_process_state", "experimentation_experience", "experimentation_treatment",

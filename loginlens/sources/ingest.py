@@ -2,9 +2,10 @@
 
 ``event_log``: a row is unusable when its key, day, time or family is missing, or its
 day is not the UTC date of its time; such rows go to a quarantine table with the
-reason. Usable rows are kept once per ``evnt_key`` (the earliest delivery), merged
-with what the table already holds for the same partitions, so loading the same input
-twice, or in any file order, leaves the same table.
+reason. All other deliveries are added to the table, each load in a folder of its own,
+and reading keeps the earliest delivery of each event. So nothing stored is ever
+rewritten, and loading the same input twice, in parts or in any order gives the same
+table. A load that stopped halfway is repaired by running it again.
 
 ``checkout_report``: rows without token or day are rejected; every other row is kept
 as delivered (repeated tokens are part of the report), and loading a day replaces
@@ -13,10 +14,12 @@ that day only.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from loginlens.plans.staging import earliest_copies
 from loginlens.sources.schemas import CHECKOUT_REPORT, EVENT_LOG
 
 EVENT_PARTITIONS = ("evnt_dt", "biz_evnt_key")
@@ -46,65 +49,49 @@ def split_usable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usable, rejected
 
 
-def earliest_delivery(df: DataFrame, key: str = "evnt_key", arrival: str = "load_ts") -> DataFrame:
-    """One row per key: the earliest delivery (ties between identical copies are
-    harmless)."""
-    cols = [c for c in df.columns if c != key]
-    picked = df.groupBy(key).agg(F.min_by(F.struct(*cols), F.struct(F.col(arrival), *[F.col(c) for c in cols])).alias("_r"))
-    return picked.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols]).select(*df.columns)
-
-
-def merge_partitions(spark: SparkSession, incoming: DataFrame, target: str, schema: StructType,
-                     partition_cols: tuple[str, ...], reduce, staging: str) -> None:
-    """Upsert ``incoming`` into the partitioned table at ``target``.
-
-    Only the partitions that ``incoming`` touches are read and rewritten: existing
-    rows of those partitions are combined with the incoming rows by ``reduce`` (a
-    function DataFrame -> DataFrame that leaves one row per key), written to
-    ``staging`` and then swapped in with a dynamic partition overwrite. Reading and
-    rewriting the same folder in one job is never needed, and a failed run leaves the
-    target untouched or is repaired by running again."""
-    names = schema.fieldNames()
-    (spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*partition_cols).parquet(target))
-    existing = spark.read.schema(schema).option("basePath", target).parquet(target).select(*names)
-    touched = incoming.select(*partition_cols).distinct()
-    existing = existing.join(touched, list(partition_cols), "left_semi")
-    # Rows stay spread over the tasks of the reduce step: every task writes its share
-    # of each touched partition, so no single task writes a whole day.
-    combined = reduce(existing.unionByName(incoming.select(*names)))
-    combined.write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
-    staged = spark.read.schema(schema).option("basePath", staging).parquet(staging).select(*names)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(*partition_cols).parquet(target))
+def _load_name(source: str) -> str:
+    return hashlib.sha256(source.encode()).hexdigest()[:16]
 
 
-QUARANTINE_SCHEMA = StructType(EVENT_LOG.fields + [StructField("reason", StringType(), True)])
+def _store_load(rows: DataFrame, target: str, load: str, partition_cols: tuple[str, ...]) -> None:
+    """Write one load. Rebalancing gives each partition as many files as its size needs."""
+    rows.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols) \
+        .parquet(f"{target}/load={load}")
 
 
-def ingest_event_batch(spark: SparkSession, raw: DataFrame, target: str, quarantine: str) -> None:
-    """Quarantine unusable rows and upsert the earliest delivery of each usable event."""
+def ingest_event_batch(raw: DataFrame, target: str, quarantine: str, load: str) -> None:
+    """Add the deliveries of ``raw`` to the event table and the unusable ones to the
+    quarantine. Running the same ``load`` again replaces what it wrote."""
     usable, rejected = split_usable(raw)
-    merge_partitions(spark, earliest_delivery(usable), target, EVENT_LOG, EVENT_PARTITIONS,
-                     earliest_delivery, f"{target}_staging")
-    rejected = rejected.withColumn("_day", F.coalesce(F.col("evnt_dt"), F.to_date(F.col("load_ts"))))
-    q_schema = StructType(QUARANTINE_SCHEMA.fields + [StructField("_day", EVENT_LOG["evnt_dt"].dataType, True)])
-    merge_partitions(spark, rejected, quarantine, q_schema, ("_day",), lambda d: d.distinct(),
-                     f"{quarantine}_staging")
+    _store_load(usable, target, load, EVENT_PARTITIONS)
+    day = F.coalesce(F.col("evnt_dt"), F.to_date(F.col("load_ts")))
+    _store_load(rejected.withColumn("_day", day), quarantine, load, ("_day",))
 
 
-def ingest_event_log(spark: SparkSession, source: str, target: str, quarantine: str) -> DataFrame:
-    ingest_event_batch(spark, read_events(spark, source), target, quarantine)
+def ingest_event_log(spark: SparkSession, source: str, target: str, quarantine: str,
+                     load: str | None = None) -> DataFrame:
+    """Load a folder of deliveries; returns the table, one row per event. A load is named
+    after its source, unless ``load`` names it."""
+    ingest_event_batch(read_events(spark, source), target, quarantine, load or _load_name(source))
     return read_event_table(spark, target)
 
 
-def read_event_table(spark: SparkSession, target: str) -> DataFrame:
+def read_event_deliveries(spark: SparkSession, target: str) -> DataFrame:
+    """The table as stored, one row per delivery; day and family filters prune its folders."""
     return spark.read.schema(EVENT_LOG).option("basePath", target).parquet(target).select(*EVENT_LOG.fieldNames())
 
 
-def ingest_checkout_report(spark: SparkSession, source: str, target: str, rejects: str) -> DataFrame:
+def read_event_table(spark: SparkSession, target: str) -> DataFrame:
+    return earliest_copies(read_event_deliveries(spark, target), EVENT_LOG.fieldNames())
+
+
+def ingest_checkout_report(spark: SparkSession, source: str, target: str, rejects: str,
+                           load: str | None = None) -> DataFrame:
+    """Load a checkout report; returns the table. Its rejected rows replace those of the same
+    ``load``."""
     raw = spark.read.schema(CHECKOUT_REPORT).parquet(source)
     ok = F.col("ec_token_id").isNotNull() & F.col("ec_cre_dt").isNotNull()
-    raw.where(~ok).write.mode("append").parquet(rejects)
+    raw.where(~ok).write.mode("overwrite").parquet(f"{rejects}/load={load or _load_name(source)}")
     (raw.where(ok).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("ec_cre_dt").parquet(target))
     return (spark.read.schema(CHECKOUT_REPORT).option("basePath", target).parquet(target)

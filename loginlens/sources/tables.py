@@ -21,18 +21,15 @@ class Tables:
 
     def __init__(self, spark: SparkSession, root: str, suffix: str = ".parquet",
                  event_table: str | None = None):
-        """``event_table``: optional path of an ingested event table (one row per
-        event, partitioned by ``evnt_dt`` and ``biz_evnt_key``) to read instead of
-        the raw ``event_log``; day and family filters then prune its partitions and
-        staging skips removing re-delivered copies."""
-        from dataclasses import replace
-
+        """``event_table``: optional path of an ingested event table (partitioned by
+        ``evnt_dt`` and ``biz_evnt_key``) to read instead of the raw ``event_log``; day
+        and family filters then prune its partitions."""
         from loginlens.rules import DEFAULT_EXPERIMENT
         self.spark = spark
         self.root = root.rstrip("/")
         self.suffix = suffix
         self.event_table = event_table
-        self.rules = replace(DEFAULT_EXPERIMENT, events_unique=event_table is not None)
+        self.rules = DEFAULT_EXPERIMENT
         self._cache: dict[str, DataFrame] = {}
         self._ids = None
 

@@ -1,21 +1,19 @@
 """Structured Streaming over arriving event deliveries.
 
-The source is a folder that receives Parquet files of deliveries in arrival order;
-it is read with the declared event schema, a bounded number of files per micro-batch.
-Every sink is idempotent, so a micro-batch replayed after a restart from the
-checkpoint changes nothing, and no delivery is lost or counted twice.
-
-* ``ingest``: the day-partitioned event table, one row per event (earliest delivery).
-* ``exposure``: each (day, context)'s first exposure, replaced when a late, earlier
-  event arrives.
-* ``funnel``: each (day, context)'s raw funnel flags, OR-ed across batches.
+The source is a folder that receives Parquet files of deliveries; it is read with the
+declared event schema, a bounded number of files per micro-batch. Files may land in any
+order and as late as they like: no delivery is dropped, and copies of an event change
+nothing, wherever they arrive.
+
+* ``ingest``: the event table; each micro-batch adds its deliveries.
+* ``exposure``: each (day, context)'s first exposure, replaced when an earlier event arrives.
 * ``last_auth``: each (day, context)'s latest auth event.
+* ``funnel``: each (day, context)'s raw funnel flags, OR-ed across batches.
 * ``windows``: 15-minute event counts per family.
 
-The ingest sink upserts the partitions a micro-batch touches. The other four append
-only the micro-batch's own per-key result, and their read views merge the appended
-rows with a monotone reduction (earliest, latest, OR, or a sum taken once per batch
-id), so writes never rewrite old rows and a replayed micro-batch changes nothing.
+``exposure`` and ``last_auth`` keep one row per day and context, merged by key with each
+micro-batch. The others write what a micro-batch adds and merge on reading. Running a
+micro-batch again after a restart gives the same tables.
 """
 
 from __future__ import annotations
@@ -24,6 +22,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 from loginlens.functions import order_key
 from loginlens.plans.experiment import ExperimentIds, label_exposure
 from loginlens.plans.funnel import flag_aggregates
@@ -32,41 +32,60 @@ from loginlens.sources.ingest import ingest_event_batch
 from loginlens.sources.schemas import EVENT_LOG
 
 
-def read_deliveries(spark: SparkSession, landing: str, files_per_batch: int = 2) -> DataFrame:
+def read_deliveries(spark: SparkSession, landing: str, files_per_batch: int = 4) -> DataFrame:
     return (spark.readStream.schema(EVENT_LOG).option("maxFilesPerTrigger", files_per_batch)
                  .parquet(landing))
 
 
-def first_deliveries(stream: DataFrame, redelivery_window: str = "1 day") -> DataFrame:
-    """Drop re-deliveries across micro-batches: the first copy of each event is kept
-    in streaming state for ``redelivery_window`` of arrival time."""
-    return stream.withWatermark("load_ts", redelivery_window).dropDuplicatesWithinWatermark(["evnt_key"])
-
-
-def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
-                  output_mode: str = "append") -> None:
+def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything that has arrived, then stop; a later call resumes from the
     checkpoint."""
-    q = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    q = (stream.writeStream.option("checkpointLocation", checkpoint)
                .foreachBatch(sink).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def ingest(spark: SparkSession, landing: str, target: str, quarantine: str, checkpoint: str) -> None:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ingest_event_batch(batch.sparkSession, batch, target, quarantine)
+        ingest_event_batch(batch, target, quarantine, f"stream-{batch_id}")
     run_available(read_deliveries(spark, landing), sink, checkpoint)
 
 
-def _append(batch: DataFrame, target: str, partition_cols: tuple[str, ...] = ("evnt_dt",)) -> None:
-    batch.write.mode("append").partitionBy(*partition_cols).parquet(target)
+def _add(rows: DataFrame, target: str, batch_id: int) -> None:
+    """Store what a micro-batch adds, in place of what it may have stored before."""
+    rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+
+def upsert(rows: DataFrame, target: str, merge: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+    """Merge ``rows`` into a table partitioned by ``evnt_dt``; ``merge`` leaves one row per key.
+
+    Only the days in ``rows`` are rewritten. The merged days are first stored beside the table
+    and marked as ready. If the run stops while they replace the old ones, running the
+    micro-batch again puts them in place from there."""
+    spark, staged, ready = rows.sparkSession, f"{target}_staged/batch={batch_id}", f"{target}_ready"
+    empty = spark.createDataFrame([], rows.schema)
+    empty.write.mode("ignore").partitionBy("evnt_dt").parquet(target)
+    marks = "batch LONG"
+    spark.createDataFrame([], marks).write.mode("ignore").parquet(ready)
+    if spark.read.schema(marks).parquet(ready).where(F.col("batch") == batch_id).isEmpty():
+        days = rows.select("evnt_dt").distinct()
+        stored = read_table(spark, target, rows.schema).join(days, ["evnt_dt"], "left_semi")
+        merge(stored.unionByName(rows)).select(*rows.columns).write.mode("overwrite").parquet(staged)
+        spark.createDataFrame([(batch_id,)], marks).write.mode("append").parquet(ready)
+    spark.read.schema(rows.schema).parquet(staged).hint("rebalance", "evnt_dt").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("evnt_dt").parquet(target)
+
 
+def read_table(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).option("basePath", target).parquet(target).select(*schema.fieldNames())
 
-def _pick_view(df: DataFrame, keys: tuple[str, ...], order_cols: tuple[str, ...], values: list[str],
-               latest: bool) -> DataFrame:
-    order = F.struct(*[F.col(c) for c in order_cols])
+
+def _pick(df: DataFrame, order_cols: tuple[str, ...], latest: bool) -> DataFrame:
+    """One row per day and context: the latest or earliest by ``order_cols``."""
+    keys = ["evnt_dt", "context_id"]
+    values = [c for c in df.columns if c not in keys]
     agg = F.max_by if latest else F.min_by
-    picked = df.groupBy(*keys).agg(agg(F.struct(*[F.col(c) for c in values]), order).alias("_r"))
+    picked = df.groupBy(*keys).agg(agg(F.struct(*values), F.struct(*order_cols)).alias("_r"))
     return picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
 
@@ -76,9 +95,8 @@ EXPOSURE_ORDER = ("has_ts", "evnt_ts", "evnt_key", "load_ts")
 
 
 def exposure(spark: SparkSession, landing: str, ids: ExperimentIds, target: str, checkpoint: str) -> None:
-    """Append each micro-batch's first exposure per (day, context); the table's view
-    (:func:`exposure_view`) keeps the earliest one, so a late, earlier event replaces
-    the current first exposure and a replayed batch changes nothing."""
+    """Keep each (day, context)'s first exposure; an earlier event that arrives later
+    replaces it."""
     fields = ("evnt_dt", "user_session_guid", "is_cookied", "experimentation_experience",
               "experimentation_treatment", "evnt_ts", "evnt_key", "load_ts")
 
@@ -91,74 +109,55 @@ def exposure(spark: SparkSession, landing: str, ids: ExperimentIds, target: str,
         labelled = label_exposure(picked, ids, extra=(F.col("_exposure.evnt_ts").alias("evnt_ts"),
                                                       F.col("_exposure.evnt_key").alias("evnt_key"),
                                                       F.col("_exposure.load_ts").alias("load_ts")))
-        _append(labelled.withColumn("has_ts", F.col("evnt_ts").isNotNull()).select(*EXPOSURE_STATE_COLUMNS), target)
-
-    run_available(first_deliveries(read_deliveries(spark, landing)), sink, checkpoint)
-
+        upsert(labelled.withColumn("has_ts", F.col("evnt_ts").isNotNull()).select(*EXPOSURE_STATE_COLUMNS), target,
+               lambda df: _pick(df, EXPOSURE_ORDER, latest=False), batch_id)
 
-def exposure_view(spark: SparkSession, target: str) -> DataFrame:
-    df = spark.read.parquet(target)
-    values = [c for c in EXPOSURE_STATE_COLUMNS if c not in ("evnt_dt", "context_id")]
-    return _pick_view(df, ("evnt_dt", "context_id"), EXPOSURE_ORDER, values, latest=False)
+    run_available(read_deliveries(spark, landing), sink, checkpoint)
 
 
 def funnel(spark: SparkSession, landing: str, target: str, checkpoint: str) -> None:
-    """Append each micro-batch's raw step flags per (day, context); the view ORs them."""
+    """Store each micro-batch's raw step flags per (day, context); the view ORs them."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _append(login_event_rows(batch, None).groupBy("evnt_dt", "context_id").agg(*flag_aggregates()), target)
+        _add(login_event_rows(batch, None).groupBy("evnt_dt", "context_id").agg(*flag_aggregates()), target, batch_id)
 
-    run_available(first_deliveries(read_deliveries(spark, landing)), sink, checkpoint)
+    run_available(read_deliveries(spark, landing), sink, checkpoint)
 
 
 def funnel_view(spark: SparkSession, target: str) -> DataFrame:
-    df = spark.read.parquet(target)
+    df = spark.read.parquet(target).drop("batch")
     steps = [c for c in df.columns if c not in ("evnt_dt", "context_id")]
     return df.groupBy("evnt_dt", "context_id").agg(*[F.max(c).alias(c) for c in steps])
 
 
 def last_auth(spark: SparkSession, landing: str, target: str, checkpoint: str) -> None:
-    """Append each micro-batch's latest auth event per (day, context); the view keeps
-    the latest across batches, so out-of-order arrivals end in the same table."""
-    values = [c for c in AUTH_EVENT_COLUMNS if c not in ("evnt_dt", "context_id")]
+    """Keep each (day, context)'s latest auth event, whatever the order of arrival."""
+    def latest(df: DataFrame) -> DataFrame:
+        ordered = df.withColumn("has_ts", F.col("evnt_ts").isNotNull())
+        return _pick(ordered, ("has_ts", "evnt_ts", "evnt_key"), latest=True)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = auth_event_rows(batch, None)
-        picked = rows.groupBy("evnt_dt", "context_id").agg(F.max_by(F.struct(*values), order_key()).alias("_r"))
-        _append(picked.select("evnt_dt", "context_id", *[F.col(f"_r.{c}").alias(c) for c in values]), target)
-
-    run_available(first_deliveries(read_deliveries(spark, landing)), sink, checkpoint)
-
-
-def last_auth_view(spark: SparkSession, target: str) -> DataFrame:
-    df = spark.read.parquet(target).withColumn("has_ts", F.col("evnt_ts").isNotNull())
-    values = [c for c in AUTH_EVENT_COLUMNS if c not in ("evnt_dt", "context_id")]
-    return _pick_view(df, ("evnt_dt", "context_id"), ("has_ts", "evnt_ts", "evnt_key"), values, latest=True) \
-        .select(*AUTH_EVENT_COLUMNS)
+        upsert(latest(auth_event_rows(batch, None)).select(*AUTH_EVENT_COLUMNS), target, latest, batch_id)
 
+    run_available(read_deliveries(spark, landing), sink, checkpoint)
 
-def windows(spark: SparkSession, landing: str, target: str, checkpoint: str,
-            redelivery_window: str = "1 day", width: str = "15 minutes") -> None:
-    """Fifteen-minute event-time counts per family. Re-deliveries are dropped with
-    streaming state bounded by the re-delivery window; each micro-batch appends its
-    counts tagged with the batch id, and the view adds them up once per batch. Events
-    arriving days late simply land in their own window's total."""
-    ev = first_deliveries(read_deliveries(spark, landing), redelivery_window).where(
-        F.col("evnt_key").isNotNull() & F.col("evnt_ts_epoch").isNotNull() & F.col("biz_evnt_key").isNotNull())
 
+def windows(spark: SparkSession, landing: str, target: str, checkpoint: str, width: str = "15 minutes") -> None:
+    """Store which events each micro-batch adds to which event-time window; the view counts
+    an event once, however often and late it was delivered."""
     def sink(batch: DataFrame, batch_id: int) -> None:
+        events = batch.where(F.col("evnt_key").isNotNull() & F.col("evnt_ts_epoch").isNotNull()
+                             & F.col("biz_evnt_key").isNotNull())
         w = F.window(F.timestamp_millis(F.col("evnt_ts_epoch")), width)
-        counts = batch.groupBy(w.alias("w"), "biz_evnt_key").agg(F.count(F.lit(1)).alias("events"))
-        counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                               "biz_evnt_key", "events", F.lit(batch_id).cast("long").alias("batch_id"),
-                               F.to_date(F.col("w.start")).alias("_day"))
-        _append(counts, target, ("_day",))
+        _add(events.select(w.alias("w"), "biz_evnt_key", "evnt_key").distinct()
+                   .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                           "biz_evnt_key", "evnt_key"), target, batch_id)
 
-    run_available(ev, sink, checkpoint)
+    run_available(read_deliveries(spark, landing), sink, checkpoint)
 
 
 def windows_view(spark: SparkSession, target: str) -> DataFrame:
-    df = spark.read.parquet(target).dropDuplicates(["batch_id", "window_start", "biz_evnt_key"])
-    return df.groupBy("window_start", "window_end", "biz_evnt_key").agg(F.sum("events").cast("long").alias("events"))
+    events = spark.read.parquet(target).select("window_start", "window_end", "biz_evnt_key", "evnt_key").distinct()
+    return events.groupBy("window_start", "window_end", "biz_evnt_key").agg(F.count("*").alias("events"))
 
 
 def funnel_counts(flags: DataFrame) -> DataFrame:

@@ -48,3 +48,12 @@ def test_like_underscore_is_wildcard(spark):
 def test_mask_matching(spark):
     df = spark.createDataFrame([("EAP1",), ("c-1",), (None,)], "c string")
     assert [r[0] for r in df.select(mask_matching("c", "EAP%")).collect()] == [None, "c-1", None]
+
+
+def test_json_find_on_long_and_odd_texts(spark):
+    # Made-up headers: a long value, many escapes, a repeated member, and text after the end.
+    long, escaped = "x" * 100_000, "\\\\n" * 50_000
+    rows = [(f'{{"k":"{long}"}}',), (f'{{"a":"{escaped}","k":"v"}}',), ('{"k":"first","k":"second"}',),
+            ('{"k":"v"} more',), ('{"k":"v"',)]
+    out = spark.createDataFrame(rows, "t string").select(json_find("t", "k").alias("v")).collect()
+    assert [r.v for r in out] == [long[:100], "v", "first", None, None]

@@ -30,8 +30,9 @@ def _rows(df):
 
 def test_refresh_twice_gives_same_history(spark, small):
     root = _store(spark)
+    jobs.seed_history(spark, small, root)
     first = _rows(jobs.daily_refresh(spark, small, store_root=root))
-    second = _rows(jobs.daily_refresh(spark, small, store_root=root, seed=False))
+    second = _rows(jobs.daily_refresh(spark, small, store_root=root))
     assert first and compare.same_multiset(first, second)
     assert compare.same_multiset(first, _rows(jobs.daily_segments(spark, small)))
 
@@ -39,7 +40,7 @@ def test_refresh_twice_gives_same_history(spark, small):
 def test_closed_gate_writes_nothing(spark, small):
     root = _store(spark)
     out = jobs.daily_refresh(spark, small, report_date=dt.date(2023, 1, 1), store_root=root)
-    assert out.count() == 0
+    assert out.count() == 0 and not os.path.exists(root)
     store = HistoryStore(spark, root)
     refresh = rf.DailyRefresh(Tables(spark, small), store)
     assert all(refresh.read(n).count() == 0 for n in rf.HISTORY_TABLES)
@@ -84,13 +85,63 @@ def test_backfill_resumes_to_same_history(spark, small):
 def test_refresh_from_ingested_table_matches_raw(spark, small):
     root = _store(spark)
     jobs.ingest_event_log(spark, small, store_root=root)
-    from_ingested = jobs.daily_refresh(spark, small, store_root=f"{root}/a", event_table=f"{root}/event_log")
-    from_raw = jobs.daily_refresh(spark, small, store_root=f"{root}/b")
+    from_ingested = jobs.daily_refresh(spark, small, event_table=f"{root}/event_log")
+    from_raw = jobs.daily_refresh(spark, small)
     rows = _rows(from_ingested)
     assert rows and compare.same_multiset(rows, _rows(from_raw))
-    # Reading the ingested table prunes partitions and removes no copies.
+    # Reading the ingested table prunes partitions.
     from loginlens.plans.staging import login_event_rows
     t = Tables(spark, small, event_table=f"{root}/event_log")
     _, d = rf.resolve_day(t)
     plan = login_event_rows(t.event_log, d, t.rules)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(evnt_dt" in plan and "Exchange" not in plan
+    assert "PartitionFilters: [isnotnull(evnt_dt" in plan
+
+
+def test_a_day_leaves_all_other_days_alone(spark, small):
+    root = _store(spark)
+    t = Tables(spark, small)
+    last, d = rf.resolve_day(t)
+    earlier = rf.DailyRefresh(t, HistoryStore(spark, root))
+    earlier.run(last - dt.timedelta(days=5))
+    before = {n: _rows(earlier.read(n)) for n in rf.HISTORY_TABLES}
+    assert all(before.values())
+    jobs.daily_refresh(spark, small, store_root=root)
+    after = rf.DailyRefresh(t, HistoryStore(spark, root))
+    for name, rows in before.items():
+        assert compare.same_multiset(rows, _rows(after.read(name).where(F.col("evnt_dt") != d))), name
+    with pytest.raises(rf.StoreHasHistory):
+        jobs.seed_history(spark, small, root)
+
+
+def test_late_report_is_processed_and_later_days_again(spark, small, tmp_path):
+    t = Tables(spark, small)
+    last, _ = rf.resolve_day(t)
+    dates = [last - dt.timedelta(days=n) for n in (2, 1, 0)]
+    part = str(tmp_path / "part")
+    for name in ("experiment_catalog", "blocked_contexts", "event_log", "checkout_report"):
+        df = t.read(name)
+        df = df.where(F.col("ec_cre_dt") != dates[1]) if name == "checkout_report" else df
+        df.write.parquet(f"{part}/{name}.parquet")
+    root, whole = _store(spark), _store(spark)
+    first = jobs.backfill_history(spark, part, dates[0], dates[-1], store_root=root).collect()
+    assert {r.report_date for r in first if r.day_d is None} == {dates[1]} and len(first) == 12
+    second = jobs.backfill_history(spark, small, dates[0], dates[-1], store_root=root).collect()
+    assert len(second) == 12 and all(r.day_d for r in second)
+    jobs.backfill_history(spark, small, dates[0], dates[-1], store_root=whole)
+    a, b = (rf.DailyRefresh(t, HistoryStore(spark, r)) for r in (root, whole))
+    assert compare.same_multiset(_rows(a.read("last_auth")), _rows(b.read("last_auth")))
+
+
+def test_filled_store_needs_four_log_scans(spark, small, monkeypatch):
+    from loginlens.plans import outcomes, staging
+    root = _store(spark)
+    jobs.seed_history(spark, small, root)
+    scans = []
+    for module in (staging, outcomes):
+        monkeypatch.setattr(module, "scan_day", lambda *a, f=module.scan_day, **k: scans.append(a[2:]) or f(*a, **k))
+    segments = jobs.daily_segments(spark, small, store_root=root)
+    assert len(scans) == 4 and segments.count() > 0
+    # Reports read the stored day instead of the log.
+    assert jobs.conversion_by_arm(spark, small, store_root=root).count() > 0
+    assert jobs.daily_starts(spark, small, store_root=root).count() == 1
+    assert len(scans) == 4

@@ -103,7 +103,7 @@ def test_identity_clusters_match_union_find(spark):
 def test_success_absorption_solves_the_chain(spark):
     moves = [("a", "b", 3), ("a", "success", 1), ("b", "a", 1), ("b", "exit", 2), ("c", "c", 1), ("c", "success", 1)]
     df = spark.createDataFrame(moves, "src string, dst string, moves long")
-    got = {r.state_name: r.p_success for r in success_absorption(spark, df).collect()}
+    got = {r.state_name: r.p_success for r in success_absorption(df).collect()}
     # a = 3/4 b + 1/4, b = 1/3 a, c = 1/2 c + 1/2
     q = np.array([[0, 0.75, 0], [1 / 3, 0, 0], [0, 0, 0.5]])
     p = np.linalg.solve(np.eye(3) - q, np.array([0.25, 0, 0.5]))
