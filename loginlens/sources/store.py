@@ -80,6 +80,7 @@ class HistoryStore:
         """Replace every day present in ``df`` (used to seed a history in one pass)."""
         self.ensure(name, schema)
         (df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+           .hint("rebalance", self.day_col)  # files by size, not one per task and day
            .write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic").partitionBy(self.day_col)
            .parquet(self.path(name)))
