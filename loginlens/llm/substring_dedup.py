@@ -46,13 +46,13 @@ def _window_runs(width: int):
                 if not len(first):
                     continue
                 anchor = _smallest(window_hashes(words, group), width - group + 1)[first]
-                # The anchor is part of what is compared, so half of the window's hash will do.
-                window = (window_hashes(words, width)[first] >> np.uint64(32)).astype(np.uint32)
+                # Windows around a common line share their anchor, so only the whole hash tells them apart.
+                window = window_hashes(words, width)[first]
                 text = words.text[first]
                 change = np.flatnonzero((anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])) + 1
                 begin = np.concatenate([[0], change])
                 hashes = pa.ListArray.from_arrays(np.append(begin, len(first)).astype(np.int32),
-                                                  window.view(np.int32))
+                                                  window.view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor[begin].view(np.int64)), pa.array(places[part.first + text[begin]]),
                      pa.array((first - words.bounds[text])[begin].astype(np.int32)), hashes],
@@ -64,7 +64,7 @@ def _window_runs(width: int):
 def repeated_windows(texts: DataFrame, width: int = WIDTH) -> DataFrame:
     """For ``texts`` (place, text): each place with the first words (``starts``) of its
     windows that also start somewhere else."""
-    runs = texts.mapInArrow(_window_runs(width), "anchor long, place long, first int, windows array<int>")
+    runs = texts.mapInArrow(_window_runs(width), "anchor long, place long, first int, windows array<long>")
 
     def has_equal(*keys: str):
         near = Window.partitionBy(*keys).orderBy("place", "first")

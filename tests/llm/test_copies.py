@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from loginlens.llm.exact_dedup import DigestIndex, deduplicate, distinct_documents
 from loginlens.llm.near_copies import near_copy_groups, without_near_copies
 from loginlens.llm.substring_dedup import remove_repeated_passages
@@ -82,6 +84,11 @@ def test_repeated_passages_match_brute_force(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in remove_repeated_passages(docs, width).collect()} == expected
 
 
+def test_unique_windows_around_a_common_line_stay(spark):
+    docs = spark.range(400_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("a line that very many pages "), "id", F.lit(" share")).alias("text"))
+    assert remove_repeated_passages(docs, 8).where("n_removed > 0").isEmpty()
+
+
 def test_odd_rows_and_empty_tables(spark, odd_rows):
     kept = distinct_documents(odd_rows, DigestIndex(spark))
     assert kept.columns == odd_rows.columns and kept.count() == 6
