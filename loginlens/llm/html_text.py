@@ -4,8 +4,9 @@ Pages of a host are filled-in copies of a few templates. Tags and fixed texts th
 the same template part occur equally often on each page, so they share an occurrence vector.
 Grouped by vector they form equivalence classes; a class is valid if its tokens come in the
 same order on every page that has them. Containers of valid classes, nested as their paths
-say, make up the host's template, and what lies between them are its slots. The slots of the
-article hold the main text.
+say, make up the host's template, and what lies between them are its slots. Tags and names
+label whole slots. What a single page has inside the article slot is main text, whatever its
+name; only a part that recurs on the host's pages is a slot of its own and can end the article.
 """
 
 from __future__ import annotations
@@ -39,19 +40,34 @@ SURROUNDING_NAMES = frozenset("""ad ads advert advertisement adverts banner brea
     complementary contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter
     notice notices popup promo promotion related replies search share sharing sidebar social sponsor sponsored
     subscribe widget""".split())
+COMMENT_NAMES = frozenset("comment comments disqus related replies".split())  # an article in these is not the page's
+LAYOUT_WORDS = frozenset("""area articles bar block body bottom box button buttons col column container content form
+    global group holder icons inner item items left link links list main outer page panel post posts primary right row
+    secondary section signup site slot stories text thread title top unit wrap wrapper""".split())
 LEAST_SHARE = 0.1  # of a host's pages that have a template container
-LEAST_PAGES = 3  # of a host, to tell its fixed texts
+LEAST_PAGES = 3  # that show a part of a template
 
 
 def _token(*parts: str) -> int:
     return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def _mark(tag: str, names: set[str], outer: int) -> int:
-    """1 inside an article, -1 inside what surrounds one, 0 if nothing tells."""
-    if tag in ARTICLE or "main" in names:
+def _mark(tag: str, names: list[set[str]], outer: int) -> int:
+    """1 inside an article, -1 inside what surrounds one, -2 among comments, 0 if nothing tells.
+
+    ``names`` holds the words of each name. Names like market-share or related-work, with a
+    word of their own, tell nothing."""
+    def named(known: frozenset[str]) -> bool:
+        return any(n & known and n <= known | LAYOUT_WORDS for n in names)
+
+    if tag == "main":
+        return 1
+    if outer == -2 or tag != "body" and named(COMMENT_NAMES):
+        return -2
+    if tag in ARTICLE or any("main" in n and not n & SURROUNDING_NAMES for n in names):
         return 1
-    if names & SURROUNDING_NAMES or tag in SURROUNDINGS and not (tag == "header" and outer == 1):
+    heads = frozenset(["header"] if outer == 1 else [])  # an article has its own
+    if tag in SURROUNDINGS - heads or tag != "body" and named(SURROUNDING_NAMES - heads):
         return -1
     return outer
 
@@ -59,20 +75,19 @@ def _mark(tag: str, names: set[str], outer: int) -> int:
 def page_blocks(page: str) -> list[dict]:
     """The containers and text blocks of a page in order.
 
-    Each has its ``token``, its ``mark`` and, for a text block, the ``text`` and the tokens of
-    the containers around it, innermost first, with their marks. Containers left open end with
-    the one around them; inline tags and lone line breaks don't end a block."""
+    Each has its ``token``, its ``mark`` and, for a text block, the ``text``, the token of the
+    ``article`` around it and of the container in there that would ``end`` it. Containers left
+    open end with the one around them; inline tags and lone line breaks don't end a block."""
     items: list[dict] = []
-    stack = [("", _token("page"), 0, "page")]  # tag, token, mark, path
+    stack = [("", 0, "page", None, None)]  # tag, mark, path, article, end
     words: list[str] = []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(words)).split())
         words.clear()
         if text:
-            _, _, mark, path = stack[-1]
-            items.append({"token": _token(path, text), "mark": mark, "text": text,
-                          "around": [s[1] for s in reversed(stack)], "marks": [s[2] for s in reversed(stack)]})
+            _, mark, path, article, end = stack[-1]
+            items.append({"token": _token(path, text), "mark": mark, "text": text, "article": article, "end": end})
 
     at = 0
     while found := MARKUP.search(page, at):
@@ -96,17 +111,23 @@ def page_blocks(page: str) -> list[dict]:
                 if depth:
                     del stack[depth:]
             elif tag in CONTAINERS and not rest.endswith("/"):
-                names = {n for m in NAMES.findall(rest) for n in re.split(r"[^a-z0-9]+", "".join(m).lower()) if n}
-                path = f"{stack[-1][3]}>{tag}.{'.'.join(sorted(names))}"
-                stack.append((tag, _token(path), _mark(tag, names, stack[-1][2]), path))
-                items.append({"token": stack[-1][1], "mark": stack[-1][2], "text": None, "around": [], "marks": []})
+                names = [set(re.findall(r"[a-z]+", n)) for m in NAMES.findall(rest) for n in "".join(m).lower().split()]
+                _, outer, path, article, end = stack[-1]
+                path = f"{path}>{tag}.{'.'.join(sorted(set().union(*names)))}"
+                token, mark = _token(path), _mark(tag, names, outer)
+                if mark == 1:
+                    article, end = article if outer == 1 else token, None
+                elif mark < 0 and article is not None and end is None:
+                    end = token
+                stack.append((tag, mark, path, article, end))
+                items.append({"token": token, "mark": mark, "text": None, "article": None, "end": None})
     words.append(page[at:])
     end_block()
     return items
 
 
 _ITEMS = pa.list_(pa.struct([("token", pa.int64()), ("mark", pa.int8()), ("text", pa.string()),
-                             ("around", pa.list_(pa.int64())), ("marks", pa.list_(pa.int8()))]))
+                             ("article", pa.int64()), ("end", pa.int64())]))
 
 
 def _cut_pages(pages: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -116,7 +137,7 @@ def _cut_pages(pages: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def host_templates(pages: DataFrame) -> DataFrame:
     """For ``pages`` (host, page, items): each host with the containers (``slots``) and fixed
-    texts (``fixed``) of its template.
+    texts (``fixed``) of its template, and all containers that recur on its pages.
 
     Occurrence vectors are compared by a sum of hashes over the pages, so that a host's pages
     never come together. A template's tokens all occur on a good part of the pages, which
@@ -129,7 +150,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
         F.sum(once).alias("vector"), F.count("*").alias("on_pages"), F.max("is_text").alias("is_text"))
     frequent = tokens.join(sizes, "host").where(F.when(
         F.col("is_text"), (F.col("on_pages") == F.col("n_pages")) & (F.col("n_pages") >= LEAST_PAGES),
-    ).otherwise(F.col("on_pages") >= LEAST_SHARE * F.col("n_pages")))
+    ).otherwise((F.col("on_pages") >= LEAST_SHARE * F.col("n_pages")) & (F.col("on_pages") >= LEAST_PAGES)))
     classes = frequent.groupBy("host", "vector").agg(
         F.collect_list(F.when(~F.col("is_text"), F.col("token"))).alias("slots"),
         F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("fixed"))
@@ -141,22 +162,24 @@ def host_templates(pages: DataFrame) -> DataFrame:
     seen = pages.join(by_host, "host").select("host", F.explode(order).alias("class")).where(F.size("class.shown") > 0)
     valid = seen.groupBy("host", "class.vector").agg(
         F.min(F.xxhash64("class.shown")).alias("least"), F.max(F.xxhash64("class.shown")).alias("most"))
-    return classes.join(valid.where("least = most"), ["host", "vector"]).groupBy("host").agg(
-        F.flatten(F.collect_list("slots")).alias("slots"), F.flatten(F.collect_list("fixed")).alias("fixed"))
+    in_order = F.col("least") == F.col("most")
+    return classes.join(valid, ["host", "vector"]).groupBy("host").agg(
+        F.flatten(F.collect_list(F.when(in_order, F.col("slots")))).alias("slots"),
+        F.flatten(F.collect_list(F.when(in_order, F.col("fixed")))).alias("fixed"),
+        F.flatten(F.collect_list("slots")).alias("recurring"))
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The article of each page: id, url, ``text`` and ``n_chars``.
 
-    A text block belongs to the innermost template container around it. It counts if that slot
-    lies in an article and no menu, header, footer, sidebar, notice, advert, form or comment
-    section comes between. On pages without an article, all other slots count, but for texts
+    A text block counts if it lies in an article and no menu, footer, sidebar, notice, advert,
+    form or comment section of the host's template comes between. Where the template does not
+    hold the article, as on hosts with few pages, the page's own containers decide. On pages without an article, all other slots count, but for texts
     that every page of the host has. Character references are decoded, white space in a block
     becomes one blank, and blocks are joined by line feeds. NULL or empty pages give ''."""
     spark = pages.sparkSession
     folder = default_store_root(spark, "html_text")
-    cut = F.arrow_udf(_cut_pages, "array<struct<token: bigint, mark: tinyint, text: string, around: array<bigint>, "
-                                  "marks: array<tinyint>>>")
+    cut = F.arrow_udf(_cut_pages, "array<struct<token: bigint, mark: tinyint, text: string, article: bigint, end: bigint>>")
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), HOST, 1)), F.lit(""))
     pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"),
                  F.xxhash64(id_col, url_col).alias("page"), cut(F.col(html_col)).alias("items")) \
@@ -165,20 +188,18 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     host_templates(cut_pages.select("host", "page", "items")).write.parquet(f"{folder}/templates")
     filled = cut_pages.join(spark.read.parquet(f"{folder}/templates"), "host", "left")
 
-    texts = F.filter("items", lambda i: i["text"].isNotNull() & (i["mark"] >= 0))
-    # The innermost template container around a text decides, if it tells anything; else the
-    # page's own containers do.
-    slots = F.coalesce("slots", F.array().cast("array<bigint>"))
+    def listed(tokens: str, token):
+        return F.coalesce(F.array_contains(tokens, token), F.lit(False))
 
     def mark(item):
-        around = F.filter(F.arrays_zip(item["around"].alias("token"), item["marks"].alias("mark")),
-                          lambda c: F.array_contains(slots, c["token"]))
-        return F.coalesce(F.nullif(F.get(around, F.lit(0))["mark"], F.lit(0)), item["mark"])
+        inside = listed("slots", item["article"]) & ~listed("recurring", item["end"])
+        return F.when((item["mark"] < 0) & inside, F.lit(1)).otherwise(item["mark"])
 
+    texts = F.filter("items", lambda i: i["text"].isNotNull())
     slot = F.transform(texts, lambda i: F.struct(i["text"].alias("text"), i["token"].alias("token"), mark(i).alias("mark")))
     placed = filled.withColumn("blocks", slot)
     article = F.filter("blocks", lambda b: b["mark"] == 1)
-    other = F.filter("blocks", lambda b: (b["mark"] == 0) & ~F.coalesce(F.array_contains("fixed", b["token"]), F.lit(False)))
+    other = F.filter("blocks", lambda b: (b["mark"] == 0) & ~listed("fixed", b["token"]))
     has_article = F.exists("items", lambda i: i["mark"] == 1)
     blocks = F.when(has_article, article).otherwise(other)
     text = F.array_join(F.transform(blocks, lambda b: b["text"]), "\n")

@@ -73,6 +73,22 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert out == {i: (t, len(t)) for i, t in expected.items()}
 
 
+def _main_texts(spark, pages):
+    """Main text of made-up pages of one host."""
+    rows = [(i, f"http://h.example/{i}", page) for i, page in enumerate(pages)]
+    return [r.text for r in main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_template_decides_what_ends_an_article(spark):
+    page = """<nav>Menu</nav><article><header class="post-header"><h1>Head {0}</h1></header><p>Text {0}</p>{1}
+      <div class="share">Send</div></article><section class="comments"><article>First {0}</article></section>
+      <article class="comment">Second {0}</article>"""
+    own = {1: '<section id="related-work">Others</section>', 2: '<div class="market-share">Half</div>', 3: "<aside>By the way</aside>"}
+    kept = {1: "\nOthers", 2: "\nHalf", 3: "\nBy the way"}
+    found = _main_texts(spark, [page.format(i, own.get(i, "")) for i in range(6)])
+    assert found == [f"Head {i}\nText {i}{kept.get(i, '')}" for i in range(6)]
+
+
 def test_language_without_labels(spark, odd_rows):
     profiles = learn_profiles(odd_rows.withColumn("lang", F.lit(None).cast("string")))
     found = odd_rows.select(identify_language("text", profiles).getField("lang").alias("l")).distinct().collect()
