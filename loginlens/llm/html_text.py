@@ -1,7 +1,7 @@
 """Main text of web pages, found through the templates of their sites.
 
-Pages of a host are filled-in copies of a few templates. Tags and fixed texts that come from
-the same template part occur equally often on each page, so they share an occurrence vector.
+Pages of a host are filled-in copies of a few templates. Containers that come from the
+same template part occur equally often on each page, so they share an occurrence vector.
 Grouped by vector they form equivalence classes; a class is valid if its tokens come in the
 same order on every page that has them. Containers of valid classes, nested as their paths
 say, make up the host's template, and what lies between them are its slots. Tags and names
@@ -52,6 +52,9 @@ def _token(*parts: str) -> int:
     return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
+ROOT = _token("page")
+
+
 def _mark(tag: str, names: list[set[str]], outer: int) -> int:
     """1 inside an article, -1 inside what surrounds one, -2 among comments, 0 if nothing tells.
 
@@ -76,18 +79,20 @@ def page_blocks(page: str) -> list[dict]:
     """The containers and text blocks of a page in order.
 
     Each has its ``token``, its ``mark`` and, for a text block, the ``text``, the token of the
-    ``article`` around it and of the container in there that would ``end`` it. Containers left
-    open end with the one around them; inline tags and lone line breaks don't end a block."""
+    ``article`` around it, of the container in there that would ``end`` it and of the one it is
+    directly ``within``. The page itself comes first, unless it is empty. Containers left open
+    end with the one around them; inline tags and lone line breaks don't end a block."""
     items: list[dict] = []
-    stack = [("", 0, "page", None, None)]  # tag, mark, path, article, end
+    stack = [("", ROOT, 0, "page", None, None)]  # tag, token, mark, path, article, end
     words: list[str] = []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(words)).split())
         words.clear()
         if text:
-            _, mark, path, article, end = stack[-1]
-            items.append({"token": _token(path, text), "mark": mark, "text": text, "article": article, "end": end})
+            _, within, mark, path, article, end = stack[-1]
+            items.append({"token": _token(path, text), "mark": mark, "text": text, "article": article, "end": end,
+                          "within": within})
 
     at = 0
     while found := MARKUP.search(page, at):
@@ -112,22 +117,22 @@ def page_blocks(page: str) -> list[dict]:
                     del stack[depth:]
             elif tag in CONTAINERS and not rest.endswith("/"):
                 names = [set(re.findall(r"[a-z]+", n)) for m in NAMES.findall(rest) for n in "".join(m).lower().split()]
-                _, outer, path, article, end = stack[-1]
+                _, _, outer, path, article, end = stack[-1]
                 path = f"{path}>{tag}.{'.'.join(sorted(set().union(*names)))}"
                 token, mark = _token(path), _mark(tag, names, outer)
                 if mark == 1:
                     article, end = article if outer == 1 else token, None
                 elif mark < 0 and article is not None and end is None:
                     end = token
-                stack.append((tag, mark, path, article, end))
-                items.append({"token": token, "mark": mark, "text": None, "article": None, "end": None})
+                stack.append((tag, token, mark, path, article, end))
+                items.append({"token": token, "mark": mark})
     words.append(page[at:])
     end_block()
-    return items
+    return [{"token": ROOT, "mark": 0}, *items] if items else []
 
 
 _ITEMS = pa.list_(pa.struct([("token", pa.int64()), ("mark", pa.int8()), ("text", pa.string()),
-                             ("article", pa.int64()), ("end", pa.int64())]))
+                             ("article", pa.int64()), ("end", pa.int64()), ("within", pa.int64())]))
 
 
 def _cut_pages(pages: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -137,24 +142,26 @@ def _cut_pages(pages: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def host_templates(pages: DataFrame) -> DataFrame:
     """For ``pages`` (host, page, items): each host with the containers (``slots``) and fixed
-    texts (``fixed``) of its template, and all containers that recur on its pages.
+    texts (``fixed``) of its template, and all containers that recur on its pages. A text is
+    fixed if the pages that have it outnumber those that have only its container. Rows with
+    the same ``page`` count as one, and those without items not at all.
 
     Occurrence vectors are compared by a sum of hashes over the pages, so that a host's pages
     never come together. A template's tokens all occur on a good part of the pages, which
     bounds their number by the length of a page."""
-    sizes = pages.groupBy("host").agg(F.count("*").alias("n_pages"))
     counts = pages.select("host", "page", F.explode("items").alias("item")).groupBy("host", "page", "item.token").agg(
-        F.count("*").alias("n"), F.max(F.col("item.text").isNotNull()).alias("is_text"))
+        F.count("*").alias("n"), F.max("item.within").alias("within"))
     once = F.shiftrightunsigned(F.xxhash64("page", "n"), 32)
     tokens = counts.groupBy("host", "token").agg(
-        F.sum(once).alias("vector"), F.count("*").alias("on_pages"), F.max("is_text").alias("is_text"))
-    frequent = tokens.join(sizes, "host").where(F.when(
-        F.col("is_text"), (F.col("on_pages") == F.col("n_pages")) & (F.col("n_pages") >= LEAST_PAGES),
-    ).otherwise((F.col("on_pages") >= LEAST_SHARE * F.col("n_pages")) & (F.col("on_pages") >= LEAST_PAGES)))
-    classes = frequent.groupBy("host", "vector").agg(
-        F.collect_list(F.when(~F.col("is_text"), F.col("token"))).alias("slots"),
-        F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("fixed"))
-    classes = classes.withColumn("members", F.concat("slots", "fixed")).checkpoint()
+        F.sum(once).alias("vector"), F.count("*").alias("on_pages"), F.max("within").alias("within"),
+    ).where(F.col("on_pages") >= LEAST_PAGES).checkpoint()
+    sizes = tokens.where(F.col("token") == ROOT).select("host", F.col("on_pages").alias("n_pages"))
+    containers = tokens.where("within IS NULL").join(sizes, "host").where(F.col("on_pages") >= LEAST_SHARE * F.col("n_pages"))
+    # Only pages with the container that holds a text can tell whether it belongs to the template.
+    around = containers.select("host", F.col("token").alias("within"), F.col("on_pages").alias("of_pages"))
+    fixed = tokens.join(around, ["host", "within"]).where(2 * F.col("on_pages") - F.col("of_pages") >= LEAST_PAGES) \
+                  .groupBy("host").agg(F.collect_list("token").alias("fixed"))
+    classes = containers.groupBy("host", "vector").agg(F.collect_list("token").alias("members")).checkpoint()
     # The order in which a page first shows the tokens of a class must be the same everywhere.
     by_host = classes.groupBy("host").agg(F.collect_list(F.struct("vector", "members")).alias("classes")).checkpoint()
     order = F.transform("classes", lambda c: F.struct(c["vector"].alias("vector"), F.array_distinct(
@@ -164,9 +171,8 @@ def host_templates(pages: DataFrame) -> DataFrame:
         F.min(F.xxhash64("class.shown")).alias("least"), F.max(F.xxhash64("class.shown")).alias("most"))
     in_order = F.col("least") == F.col("most")
     return classes.join(valid, ["host", "vector"]).groupBy("host").agg(
-        F.flatten(F.collect_list(F.when(in_order, F.col("slots")))).alias("slots"),
-        F.flatten(F.collect_list(F.when(in_order, F.col("fixed")))).alias("fixed"),
-        F.flatten(F.collect_list("slots")).alias("recurring"))
+        F.flatten(F.collect_list(F.when(in_order, F.col("members")))).alias("slots"),
+        F.flatten(F.collect_list("members")).alias("recurring")).join(fixed, "host", "left")
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -174,15 +180,17 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     A text block counts if it lies in an article and no menu, footer, sidebar, notice, advert,
     form or comment section of the host's template comes between. Where the template does not
-    hold the article, as on hosts with few pages, the page's own containers decide. On pages without an article, all other slots count, but for texts
-    that every page of the host has. Character references are decoded, white space in a block
-    becomes one blank, and blocks are joined by line feeds. NULL or empty pages give ''."""
+    hold the article, as on hosts with few pages, the page's own containers decide. On pages
+    without an article, all other slots count, but for the template's fixed texts. Character
+    references are decoded, white space in a block becomes one blank, and blocks are joined by
+    line feeds. NULL or empty pages give ''."""
     spark = pages.sparkSession
     folder = default_store_root(spark, "html_text")
-    cut = F.arrow_udf(_cut_pages, "array<struct<token: bigint, mark: tinyint, text: string, article: bigint, end: bigint>>")
+    cut = F.arrow_udf(_cut_pages, "array<struct<token: bigint, mark: tinyint, text: string, article: bigint, end: bigint, "
+                                  "within: bigint>>")
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), HOST, 1)), F.lit(""))
     pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"),
-                 F.xxhash64(id_col, url_col).alias("page"), cut(F.col(html_col)).alias("items")) \
+                 F.xxhash64(html_col).alias("page"), cut(F.col(html_col)).alias("items")) \
          .write.parquet(f"{folder}/pages")
     cut_pages = spark.read.parquet(f"{folder}/pages")
     host_templates(cut_pages.select("host", "page", "items")).write.parquet(f"{folder}/templates")

@@ -89,6 +89,15 @@ def test_template_decides_what_ends_an_article(spark):
     assert found == [f"Head {i}\nText {i}{kept.get(i, '')}" for i in range(6)]
 
 
+def test_fixed_texts_despite_other_pages(spark):
+    page = "<div class=box>All rights reserved</div><div class=story>Text {0}</div>"
+    pages = [page.format(i) for i in range(5)]
+    others = [f"<div class=photo>Photo {i}</div>" for i in range(3)]
+    found = _main_texts(spark, [*pages, pages[0], None, "", *others])
+    assert found == [*[f"Text {i}" for i in range(5)], "Text 0", "", "", *[f"Photo {i}" for i in range(3)]]
+    assert _main_texts(spark, [pages[0]] * 4) == ["All rights reserved\nText 0"] * 4
+
+
 def test_language_without_labels(spark, odd_rows):
     profiles = learn_profiles(odd_rows.withColumn("lang", F.lit(None).cast("string")))
     found = odd_rows.select(identify_language("text", profiles).getField("lang").alias("l")).distinct().collect()
