@@ -244,6 +244,13 @@ def _compare(tiles: DataFrame, similarity: int, linked: Callable | None = None)
         .mapInArrow(_link_tiles(similarity, linked), "a long, b long")
 
 
+def distinct_sets(sets: DataFrame) -> DataFrame:
+    """One row for each ``node``, with its part keys, however many documents share the set."""
+    return sets.where("size > 0").groupBy("node").agg(
+        F.first("size").alias("size"), F.first("bits").alias("bits"), F.first("keys").alias("keys"),
+        F.min("place").alias("place"))
+
+
 def near_copy_groups(docs: DataFrame, width: int = SHINGLE, similarity: int = SIMILARITY,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``similarity`` percent.
@@ -262,13 +269,11 @@ def near_copy_groups(docs: DataFrame, width: int = SHINGLE, similarity: int = SI
          .write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    nodes = sets.where("size > 0").groupBy("node").agg(
-        F.first("size").alias("size"), F.first("bits").alias("bits"), F.min("place").alias("place"))
-    nodes.write.parquet(f"{folder}/nodes")
+    distinct_sets(sets).write.parquet(f"{folder}/nodes")
     nodes = spark.read.parquet(f"{folder}/nodes")
 
     # Nodes that agree in a part are compared by bitmap; a group that recurs is needed once.
-    parts = sets.where("size > 0").select("node", F.explode("keys").alias("key"))
+    parts = nodes.select("node", F.explode("keys").alias("key"))
     group = Window.partitionBy("key")
     parts.withColumn("low", F.min("node").over(group)).withColumn("high", F.max("node").over(group)) \
          .where("low < high").select("key", "node").distinct().write.parquet(f"{folder}/shared")
