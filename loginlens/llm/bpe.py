@@ -13,7 +13,6 @@ from __future__ import annotations
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -22,10 +21,10 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loginlens.llm.vocabulary import PIECES, Memo, Vocabulary, load_vocabulary
+from loginlens.llm.vocabulary import PIECES, Memo, TokenBytes, Vocabulary, id_lists, load_vocabulary
 
 NEVER = 1 << 60
-REMEMBERED = 120_000
+REMEMBERED = 300_000
 
 
 class PrefixEncoder:
@@ -35,7 +34,8 @@ class PrefixEncoder:
         self.merges = vocabulary.merges
         self.parts = {token: (rank, *pair) for pair, (rank, token) in vocabulary.merges.items()}
         self.edges = Memo(self._edges, REMEMBERED // 10)
-        self.compatible = Memo(lambda pair: self._stay_apart(*pair, NEVER), REMEMBERED // 2)
+        # Pairs of tokens as single numbers, which take less memory than tuples.
+        self.compatible = Memo(lambda pair: self._stay_apart(pair >> 32, pair & 0xFFFFFFFF, NEVER), REMEMBERED)
         self.matches = ahocorasick.Automaton()
         for token, text in vocabulary.tokens.items():
             if token not in vocabulary.special.values() and self._forms(token):
@@ -82,22 +82,22 @@ class PrefixEncoder:
         rank, left, right = self.parts[token]
         return self._stay_apart(left, right, rank)
 
-    def encode(self, data: bytes) -> tuple[int, ...]:
-        last: list[tuple[int, int] | None] = [None] * (len(data) + 1)
-        last[0] = (-1, 0)
+    def encode(self, data: bytes) -> array:
+        last = [-1] * (len(data) + 1)
+        start = [0] * (len(data) + 1)
         compatible = self.compatible
         for end, (token, length) in self.matches.iter(data.decode("latin-1")):
             end += 1
-            if last[end] is None:
-                before = last[end - length]
-                if before is not None and (end == length or compatible[before[0], token]):
-                    last[end] = (token, length)
-        ids, end = [], len(data)
+            if last[end] < 0:
+                before = end - length
+                if not before or ((left := last[before]) >= 0 and compatible[left << 32 | token]):
+                    last[end], start[end] = token, before
+        ids, end = array("i"), len(data)
         while end:
-            token, length = last[end]
-            ids.append(token)
-            end -= length
-        return tuple(ids[::-1])
+            ids.append(last[end])
+            end = start[end]
+        ids.reverse()
+        return ids
 
 
 class TextEncoder:
@@ -105,7 +105,7 @@ class TextEncoder:
 
     def __init__(self, vocabulary: Vocabulary):
         encoder = PrefixEncoder(vocabulary)
-        self.piece = Memo(lambda p: array("i", encoder.encode(p.encode())).tobytes(), REMEMBERED)
+        self.piece = Memo(lambda p: encoder.encode(p.encode()).tobytes(), REMEMBERED)
         self.special = {s: array("i", [i]).tobytes() for s, i in vocabulary.special.items()}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
 
@@ -129,11 +129,13 @@ def _encode(texts: pa.Array, tokenizer: str) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
 
 
+@lru_cache(maxsize=2)
+def _token_bytes(path: str) -> TokenBytes:
+    return TokenBytes(load_vocabulary(path).tokens)
+
+
 def _decode(lists: pa.Array, tokenizer: str) -> pa.Array:
-    tokens = load_vocabulary(tokenizer).tokens
-    ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-    return pa.array([b"".join(map(tokens.__getitem__, ids[i:j].tolist())).decode("utf-8", "replace")
-                     for i, j in pairwise(ends)], type=pa.string())
+    return pa.array(_token_bytes(tokenizer).texts(*id_lists(lists)), type=pa.string())
 
 
 def encode_text(text: Column | str, tokenizer: str) -> Column:

@@ -3,15 +3,18 @@ returns a DataFrame."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loginlens.llm.bpe import encode_and_decode
 from loginlens.llm.exact_dedup import DigestIndex, deduplicate
+from loginlens.llm.filter_audit import audit_filters, text_failures
 from loginlens.llm.html_text import main_text
 from loginlens.llm.language import identify_language, learn_profiles
 from loginlens.llm.mixing import mix_sources
 from loginlens.llm.near_copies import near_copy_groups
+from loginlens.llm.phrases import collocations
+from loginlens.llm.pieces import encode_pieces
 from loginlens.llm.quality import judge_quality, learn_line_model
 from loginlens.llm.substring_dedup import remove_repeated_passages
 from loginlens.llm.token_count import count_tokens
@@ -19,6 +22,7 @@ from loginlens.llm.toxicity import learn_toxicity, toxicity_score
 from loginlens.llm.vocabulary import tokenizer_file
 
 BYTE_LEVEL_BPE = "byte_bpe_50k.json"
+PIECE_BPE = "piece_bpe_32k.model"
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,18 +39,38 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deduplicate(_documents(spark, tables_dir), DigestIndex(spark))
 
 
-def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Size and digests of every document's token ids and of the text they decode to, to
-    verify that a corpus was tokenized without loss."""
-    path = tokenizer_file(BYTE_LEVEL_BPE)
-    encoded = _documents(spark, tables_dir).select("doc_id", encode_and_decode("text", path).alias("found")) \
-        .select("doc_id", "found.*")
-    return encoded.select(
+def _digests(docs: DataFrame, found: Column) -> DataFrame:
+    """Size and digests of token ids and of the text that they decode to."""
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and digests of every document's token ids and of the text they decode to, to
+    verify that a corpus was tokenized without loss."""
+    return _digests(_documents(spark, tables_dir), encode_and_decode("text", tokenizer_file(BYTE_LEVEL_BPE)))
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same for a SentencePiece vocabulary, for models that use one."""
+    return _digests(_documents(spark, tables_dir), encode_pieces("text", tokenizer_file(PIECE_BPE)))
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove in every order and language, to see which of them
+    overlap and which cost good documents."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return audit_filters(_documents(spark, tables_dir), labels, text_failures())
+
+
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words keep together, to find names, idioms and
+    boilerplate."""
+    return collocations(_documents(spark, tables_dir))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a training mix takes from each document, to give sources their weights."""
     return mix_sources(_documents(spark, tables_dir))
