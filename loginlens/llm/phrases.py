@@ -24,7 +24,7 @@ from loginlens.llm.words import LOWER, RangeHasher, mix, text_slices, word_range
 from loginlens.sources.store import default_store_root
 
 UNKNOWN = "und"
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 16 << 20
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -34,6 +34,14 @@ _WORD[[0x20, 0x09]] = False
 SHARDS = "shard long, ids binary, keys binary, words array<struct<key: long, lang: string, word: string, n: long>>"
 
 
+def _sorting(values: np.ndarray) -> np.ndarray:
+    """The order that sorts non-negative numbers, equal ones by place: sorting value and place
+    as one number is many times faster than a stable argsort."""
+    both = values.astype(np.int64) << 32 | np.arange(len(values))
+    both.sort()
+    return both.astype(np.int32)
+
+
 class PhraseIndex:
     """FM-index of word ids from 1 on; 0 ends a piece, and the last id must be 0.
 
@@ -42,15 +50,15 @@ class PhraseIndex:
     that starts one word later."""
 
     def __init__(self, ids: np.ndarray, depth: int):
-        order = np.arange(len(ids))
+        order = np.arange(len(ids), dtype=np.int32)
         for _ in range(depth):
-            order = (order[np.argsort(ids[order - 1], kind="stable")] - 1) % len(ids)
+            order = (order[_sorting(ids[order - 1])] - 1) % np.int32(len(ids))
         self.first, self.before = ids[order], ids[order - 1]
-        self.later = np.argsort(self.before, kind="stable")
+        self.later = _sorting(self.before)
 
     def words(self) -> np.ndarray:
         """The interval of every single word, as a number for each suffix; -1 for none."""
-        return np.where(self.first > 0, self.first, -1)
+        return np.where(self.first > 0, self.first, np.int32(-1))
 
     def extend(self, phrases: np.ndarray) -> np.ndarray:
         """The intervals of all phrases with one more word in front, numbered like theirs."""
@@ -58,17 +66,19 @@ class PhraseIndex:
         found = (self.first > 0) & (rest >= 0)
         starts = np.ones(len(rest), dtype=bool)
         starts[1:] = (self.first[1:] != self.first[:-1]) | (rest[1:] != rest[:-1])
-        return np.where(found, np.cumsum(starts), -1)
+        return np.where(found, np.cumsum(starts, dtype=np.int32), np.int32(-1))
 
     def listed(self, phrases: np.ndarray, length: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """The words of each phrase (by place in it), its count, and its number."""
         rows = np.flatnonzero(phrases >= 0)
-        numbers, at, counts = np.unique(phrases[rows], return_index=True, return_counts=True)
+        numbers = phrases[rows]
+        at = np.flatnonzero(np.diff(numbers, prepend=-1))  # the suffixes of a phrase stand together
+        counts = np.diff(at, append=len(rows))
         words, place = [], rows[at]
         for _ in range(length):
             words.append(self.first[place])
             place = self.later[place]
-        return words, counts, numbers
+        return words, counts, numbers[at]
 
 
 @dataclass(frozen=True)
@@ -101,26 +111,30 @@ def _shard(texts: pa.Array, langs: pa.Array, number: int) -> pa.RecordBatch:
     salts = np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest())
                       for x in langs.dictionary.to_pylist()], dtype=np.uint64)
     lang_of = langs.indices.to_numpy()
-    none = np.zeros(0, np.int64)
-    data, start, end, rows, first, hashes, offset = [none.astype(np.uint8)], [none], [none], [none], [none], [none], 0
+    none, offset = np.zeros(0, np.int32), 0
+    data, start, end, rows, first, hashes = [none.astype(np.uint8)], [none], [none], [none], [none], [none.astype(np.int64)]
     for part in text_slices(texts):
         lower = LOWER[part.data]
         i, j = word_ranges(lower, part.offsets, _WORD[lower])
         row = np.searchsorted(part.offsets, i, side="right") - 1
         piece = np.cumsum(_BREAK[lower])[i] + row
-        new = np.ones(len(i), dtype=np.int64)
+        new = np.ones(len(i), dtype=np.int32)
         new[1:] = piece[1:] != piece[:-1]
         data.append(lower)
-        start.append(i + offset)
-        end.append(j + offset)
-        rows.append(row + part.first)
+        start.append((i + offset).astype(np.int32))
+        end.append((j + offset).astype(np.int32))
+        rows.append((row + part.first).astype(np.int32))
         first.append(new)
         hashes.append(mix(RangeHasher(lower)(i, j) ^ salts[lang_of[row + part.first]]).view(np.int64))
         offset += len(lower)
     data, start, end, rows, first, hashes = map(np.concatenate, (data, start, end, rows, first, hashes))
-    keys, at, word, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-    ids = np.zeros(len(word) + int(first.sum()) + 1, dtype=np.int32)
-    ids[np.arange(len(word)) + np.cumsum(first)] = word + 1
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = hashes[1:] != hashes[:-1]
+    keys, at, counts = hashes[new], order[new], np.diff(np.flatnonzero(new), append=len(order))
+    ids = np.zeros(len(order) + int(first.sum()) + 1, dtype=np.int32)
+    ids[(np.arange(len(order)) + np.cumsum(first))[order]] = np.cumsum(new)
     text = data.tobytes()
     words = [text[i:j].decode("utf-8", "replace") for i, j in zip(start[at].tolist(), end[at].tolist(), strict=True)]
     listed = pa.StructArray.from_arrays(
@@ -135,7 +149,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     task = TaskContext.get().partitionId()
     for i, block in enumerate(_blocks(batches)):
         texts, langs = (block.column(c).combine_chunks() for c in (0, 1))
-        for part in text_slices(texts, 2 * SHARD_BYTES):
+        for part in text_slices(texts, texts.nbytes // (1 + texts.nbytes // (2 * SHARD_BYTES)) + 1):
             rows = slice(part.first, part.first + len(part.offsets) - 1)
             yield _shard(texts[rows], langs[rows], task << 40 | i << 20 | part.first)
 
