@@ -1,6 +1,6 @@
 """Phrases whose words occur together far more often than apart.
 
-The corpus is cut into shards of some million words. Each shard gets an FM-index over word
+The corpus is cut into shards of about two million words. Each shard gets an FM-index over word
 ids: its suffixes in order, and the word before each one. A phrase is an interval of that
 order, and putting a word in front of it gives an interval again, so the phrases of one
 length follow from those one word shorter, all at once and without reading the text again.
@@ -24,7 +24,7 @@ from loginlens.llm.words import LOWER, RangeHasher, mix, text_slices, word_range
 from loginlens.sources.store import default_store_root
 
 UNKNOWN = "und"
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[*b".,;:!?\n\x0b\x0c\r"]] = True
