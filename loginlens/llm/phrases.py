@@ -170,22 +170,23 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _longer(longest: int):
-    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Phrases of three words and more in which every pair is frequent."""
-        for batch in batches:
-            for ids, keys, frequent in zip(*batch.columns, strict=True):
-                index, keys = PhraseIndex(_array(ids, np.int32), longest), _array(keys, np.int64)
-                found = index.extend(index.words())
-                (left, right), _, numbers = index.listed(found, 2)
-                known = [np.searchsorted(keys, frequent.values.field(i).to_numpy()) + 1 for i in (0, 1)]
-                good = np.isin(left.astype(np.int64) << 32 | right, known[0] << 32 | known[1])
-                found = pairs = np.where(np.isin(found, numbers[good]), found, -1)
-                for length in range(3, longest + 1):
-                    found = np.where(pairs >= 0, index.extend(found), -1)
-                    words, counts, _ = index.listed(found, length)
-                    rows = np.stack([keys[w - 1] for w in words], axis=1)
-                    lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * length, rows.ravel())
-                    yield pa.RecordBatch.from_arrays([lists, pa.array(counts)], names=["words", "n"])
+    def phrases(shard: pa.Table, frequent: pa.Table) -> pa.Table:
+        """Phrases of three words and more in one shard in which every pair is frequent."""
+        out = [pa.table({"words": pa.array([], pa.list_(pa.int64())), "n": pa.array([], pa.int64())})]
+        if len(frequent):
+            index, keys = PhraseIndex(_array(shard["ids"][0], np.int32), longest), _array(shard["keys"][0], np.int64)
+            found = index.extend(index.words())
+            (left, right), _, numbers = index.listed(found, 2)
+            known = [np.searchsorted(keys, frequent[c].to_numpy()) + 1 for c in ("left", "right")]
+            good = np.isin(left.astype(np.int64) << 32 | right, known[0] << 32 | known[1])
+            found = pairs = np.where(np.isin(found, numbers[good]), found, -1)
+            for length in range(3, longest + 1):
+                found = np.where(pairs >= 0, index.extend(found), -1)
+                words, counts, _ = index.listed(found, length)
+                rows = np.stack([keys[w - 1] for w in words], axis=1)
+                bounds = np.arange(len(rows) + 1, dtype=np.int32) * length
+                out.append(pa.table({"words": pa.ListArray.from_arrays(bounds, rows.ravel()), "n": counts}))
+        return pa.concat_tables(out)
 
     return phrases
 
@@ -206,9 +207,9 @@ def count_phrases(docs: DataFrame, folder: str, rules: Collocations, text_col: s
     pairs.withColumn("a", total).where(F.col("a") >= rules.at_least).drop("n").write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
 
-    told = pairs.groupBy("shard").agg(F.collect_list(F.struct("left", "right")).alias("frequent"))
-    longer = (shards.select("shard", "ids", "keys").join(told, "shard").select("ids", "keys", "frequent")
-              .mapInArrow(_longer(rules.longest), "words array<long>, n long")
+    longer = (shards.select("shard", "ids", "keys").groupBy("shard")
+              .cogroup(pairs.select("shard", "left", "right").groupBy("shard"))
+              .applyInArrow(_longer(rules.longest), "words array<long>, n long")
               .groupBy("words").agg(F.sum("n").alias("a")).where(F.col("a") >= rules.at_least))
     single = words.where(F.col("n") >= rules.at_least).select(F.array("key").alias("words"), F.col("n").alias("a"))
     double = pairs.select(F.array("left", "right").alias("words"), "a").distinct()
