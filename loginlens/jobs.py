@@ -25,6 +25,7 @@ from loginlens.plans import identity as idn
 from loginlens.plans import journeys as jo
 from loginlens.plans import monitoring as mo
 from loginlens.plans import outcomes as oc
+from loginlens.plans import recovery as rc
 from loginlens.plans import refresh as rf
 from loginlens.plans import reports as rp
 from loginlens.plans import staging as st
@@ -407,6 +408,19 @@ def checkout_coverage(spark, tables_dir, report_date: DateLike = None) -> DataFr
     return rp.checkout_coverage(_expo(t, d), t.checkout_report, d)
 
 
+def signup_after_failed_login(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Per arm on day D: exposed contexts whose password was rejected and that reached the signup page afterwards."""
+    t, d = _ctx(spark, tables_dir, report_date)
+    return rp.signup_after_failed_login(st.login_event_rows(t.event_log, d), oc.page_event_rows(t.event_log, t.blocked_contexts, d),
+                                        _expo(t, d), t.rules.signup_feed)
+
+
+def arm_label_audit(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Contexts per day by reported arm and by the arm that whole experiment ids give."""
+    t = Tables(spark, tables_dir)
+    return rp.arm_label_audit(st.login_event_rows(t.event_log, None, whole_id_lists=True), t.experiment_ids())
+
+
 # --- log health -----------------------------------------------------------------------
 def checkout_key_repeats(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
     """Checkout tokens reported more than once on the same creation day."""
@@ -429,6 +443,12 @@ def late_arrivals(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
     return mo.late_arrivals(Tables(spark, tables_dir).event_log)
 
 
+def recover_missing_contexts(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """The checkout that each event without a context belongs to, found through its session."""
+    t = Tables(spark, tables_dir)
+    return rc.recover_missing_contexts(t.event_log, t.blocked_contexts)
+
+
 def redelivery_audit(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
     """Per event day and family: deliveries, events, re-delivered events and copies that disagree."""
     return mo.redelivery_audit(Tables(spark, tables_dir).event_log)

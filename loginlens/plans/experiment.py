@@ -24,6 +24,10 @@ EXPOSURE_COLUMNS = ("evnt_dt", "user_session_guid", "context_id", "is_cookied",
                     "test_group", "exper_name", "country")
 
 
+def _array(values: tuple[str, ...]) -> Column:
+    return F.array(*map(F.lit, values)).cast("array<string>")
+
+
 @dataclass(frozen=True)
 class ExperimentIds:
     """Catalogued ids, as the decimal text matched inside the payload lists."""
@@ -42,6 +46,15 @@ class ExperimentIds:
     def is_exposure(self, experience: str = "experimentation_experience") -> Column:
         return F.expr(self.is_exposure_sql(experience))
 
+    def lists_exposure(self, experiences: str = "experience_ids") -> Column:
+        """Whether an array of ids holds a catalogued experience as a whole element."""
+        return F.coalesce(F.arrays_overlap(experiences, _array(self.experiences)), F.lit(False))
+
+    def listed_group(self, treatments: str = "treatment_ids") -> Column:
+        """The arm by whole elements of an array of ids."""
+        return F.when(F.arrays_overlap(treatments, _array(self.test)), "Test") \
+            .when(F.arrays_overlap(treatments, _array(self.control)), "Control").otherwise("Others")
+
     def test_group(self, treatment: str = "experimentation_treatment") -> Column:
         return F.expr(f"CASE WHEN {q.contains_id(treatment, self.test)} THEN 'Test' "
                       f"WHEN {q.contains_id(treatment, self.control)} THEN 'Control' ELSE 'Others' END")

@@ -46,12 +46,12 @@ def customer_per_day(token_rows: DataFrame, exposed_keys: DataFrame) -> DataFram
         .select(*CONTEXT_CUSTOMER_COLUMNS)
 
 
-def last_feed_rows(log: DataFrame, blocked: DataFrame, days: "Days | dt.date",
-                   rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
-    """Last checkout page per (day, context), skipping experiment checks, NULL
-    screens and blocklisted contexts. Any component counts."""
+def page_event_rows(log: DataFrame, blocked: DataFrame, days: "Days | dt.date | None",
+                    rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Checkout-page events with a real context, without experiment checks, NULL screens and
+    blocklisted contexts. Any component counts."""
     from loginlens.plans.days import Days
-    days = Days.one(days) if isinstance(days, dt.date) else days
+    days = days if isinstance(days, Days) else Days(day=days)
     rows = earliest_copies(days.apply(scan_day(log, days.day, rules.feed_family)),
                            ("evnt_dt", "context_id", "evnt_key", "feed_name", "state_name",
                             "evnt_ts_epoch", "evnt_ts_msecs"))
@@ -59,9 +59,14 @@ def last_feed_rows(log: DataFrame, blocked: DataFrame, days: "Days | dt.date",
         F.col("state_name").isNotNull() & (F.col("state_name") != F.lit(rules.skipped_feed_state))
         & real_context("context_id"))
     rows = rows.join(blocked.select("context_id"), ["context_id"], "left_anti")
-    rows = rows.select("evnt_dt", "context_id", "evnt_key", "feed_name",
+    return rows.select("evnt_dt", "context_id", "evnt_key", "feed_name",
                        (F.col("evnt_ts_epoch") + F.col("evnt_ts_msecs")).alias("evnt_ts"))
-    return last_per_key(rows, ["evnt_dt", "context_id"], order_key(), ["feed_name"])
+
+
+def last_feed_rows(log: DataFrame, blocked: DataFrame, days: "Days | dt.date",
+                   rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Last checkout page per (day, context)."""
+    return last_per_key(page_event_rows(log, blocked, days, rules), ["evnt_dt", "context_id"], order_key(), ["feed_name"])
 
 
 def last_feed(log: DataFrame, blocked: DataFrame, day: dt.date,

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -317,3 +318,40 @@ def checkout_coverage(expo: DataFrame, checkout: DataFrame, day: dt.date) -> Dat
         .select(F.lit(None).cast("string").alias("test_group"), F.lit(0).cast("long").alias("exposed"),
                 F.lit(0).cast("long").alias("matched"), F.lit(0).cast("long").alias("repeated"), "missing")
     return by_arm.unionByName(unexposed)
+
+
+def arm_label_audit(login_rows: DataFrame, ids: ExperimentIds) -> DataFrame:
+    """Contexts per day by the arm that the report gives them and the arm they were in.
+
+    The report looks for ids anywhere in the first 100 characters of the id lists; the exact arm
+    looks for whole elements of whole lists (``login_rows`` with ``whole_id_lists``). Both take
+    the first event that counts as an exposure; ``none`` stands for contexts without one. All of
+    it is one aggregate per context, so that a flooding context costs one row per task."""
+    per = login_rows.groupBy("evnt_dt", "context_id").agg(
+        F.min_by(F.struct("experimentation_treatment"), F.when(ids.is_exposure(), order_key())).alias("reported"),
+        F.min_by(F.struct("treatment_ids"), F.when(ids.lists_exposure(), order_key())).alias("exact"))
+    named = per.select(
+        "evnt_dt",
+        F.when(F.col("reported").isNull(), "none").otherwise(ids.test_group("reported.experimentation_treatment"))
+         .alias("reported_group"),
+        F.when(F.col("exact").isNull(), "none").otherwise(ids.listed_group("exact.treatment_ids")).alias("exact_group"))
+    return named.groupBy("evnt_dt", "reported_group", "exact_group").agg(F.count(F.lit(1)).alias("contexts"))
+
+
+def signup_after_failed_login(login_rows: DataFrame, page_rows: DataFrame, expo: DataFrame, signup_page: str,
+                              funnel: FunnelRules = DEFAULT_FUNNEL) -> DataFrame:
+    """Per arm: exposed contexts, those with a rejected password, and those of them that reached
+    the signup page later than their first rejection.
+
+    A rejection is a password step with an error code. Events without a time are left out.
+    Whether a signup page came later only depends on the last one, so both families are reduced
+    to one row per context before they meet."""
+    steps = [replace(funnel.step(name), no_error=False).condition() for name in ("pwd_success", "hybrid_pwd_success")]
+    failed = (steps[0] | steps[1]) & F.col("int_error_code").isNotNull() & (F.col("int_error_code") != "#")
+    rejected = login_rows.where(failed).groupBy("context_id").agg(F.min("evnt_ts").alias("rejected_ts"))
+    signup = page_rows.where(F.col("feed_name") == signup_page).groupBy("context_id").agg(F.max("evnt_ts").alias("signup_ts"))
+    per = expo.select("context_id", "test_group").join(rejected, "context_id", "left").join(signup, "context_id", "left")
+    counts = per.groupBy("test_group").agg(
+        F.count(F.lit(1)).alias("exposed"), F.count("rejected_ts").alias("rejected"),
+        F.count_if(F.col("signup_ts") > F.col("rejected_ts")).alias("signups"))
+    return counts.withColumn("signup_rate", _rate("signups", "rejected"))

@@ -60,9 +60,10 @@ PAYLOAD_KEYS = DEFAULT_EXPERIMENT.payload_keys
 
 
 def login_event_rows(log: DataFrame, day: dt.date | None,
-                     rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
+                     rules: ExperimentRules = DEFAULT_EXPERIMENT, whole_id_lists: bool = False) -> DataFrame:
     """Login-screen events of ``day`` (every day when ``day`` is None) with a real
-    context, one row per delivery."""
+    context, one row per event. ``whole_id_lists`` adds the experiment ids uncut, as the
+    arrays ``experience_ids`` and ``treatment_ids``."""
     src = earliest_copies(scan_day(log, day, rules.login_family), LOGIN_RAW_COLUMNS).where(
         (F.col("component") == F.lit(rules.login_component)) & real_context("context_id"))
     p = F.col("payload")
@@ -86,6 +87,8 @@ def login_event_rows(log: DataFrame, day: dt.date | None,
         pair_value(p, "experimentation_treatment").alias("experimentation_treatment"),
         pair_value(p, "pub_cred_type").alias("pub_cred_type"),
         pair_value(p, "login_error").alias("login_error"),
+        *[F.split(pair_value(p, f"experimentation_{kind}", max_len=None), ",").alias(f"{kind}_ids")
+          for kind in ("experience", "treatment") if whole_id_lists],
     )
 
 
