@@ -24,6 +24,7 @@ from loginlens.plans import history as hi
 from loginlens.plans import identity as idn
 from loginlens.plans import journeys as jo
 from loginlens.plans import monitoring as mo
+from loginlens.plans import outcome_table as oo
 from loginlens.plans import outcomes as oc
 from loginlens.plans import recovery as rc
 from loginlens.plans import refresh as rf
@@ -31,7 +32,7 @@ from loginlens.plans import reports as rp
 from loginlens.plans import staging as st
 from loginlens.plans.days import Days
 from loginlens.sources import Tables
-from loginlens.sources.store import HistoryStore, default_store_root
+from loginlens.sources.store import BucketedHistoryStore, HistoryStore, default_store_root
 
 DateLike = dt.date | str | int | None
 
@@ -360,6 +361,23 @@ def visitor_arm_switches(spark, tables_dir, report_date: DateLike = None) -> Dat
     return rp.visitor_arm_switches(st.login_event_rows(t.event_log, None), ids)
 
 
+def context_outcomes(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None,
+                     table_prefix: str | None = None) -> DataFrame:
+    """Latest auth outcome and customer of each context over all days, from a table stored by context.
+
+    With ``store_root`` and ``table_prefix`` of an existing table, only day D is added to it."""
+    t = Tables(spark, tables_dir)
+    root = store_root or default_store_root(spark, "context-outcomes")
+    outcomes = oo.ContextOutcomes(BucketedHistoryStore(spark, root, table_prefix or f"outcomes_{root.rsplit('/', 1)[-1]}"))
+    if store_root is None:
+        days = [r.evnt_dt for r in t.event_log.select("evnt_dt").distinct().collect()]
+    else:
+        days = [_day(t, report_date)]
+    for day in days:
+        outcomes.add_day(t.event_log, day)
+    return outcomes.read()
+
+
 def cross_day_auth_contexts(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
     """Contexts with qualifying auth events on more than one day."""
     t = Tables(spark, tables_dir)

@@ -86,6 +86,56 @@ class HistoryStore:
            .parquet(self.path(name)))
 
 
+class BucketedHistoryStore(HistoryStore):
+    """History tables that are also laid out by context within each day.
+
+    Joining a day with years of history then moves the day's rows only. The tables are in the
+    session's catalog as ``<prefix>_<name>``, with their files under ``root``; tables without the
+    bucketing column are stored as in :class:`HistoryStore`. Choose ``buckets`` for the size that
+    the history will have, and at least ``spark.sql.shuffle.partitions``, its default."""
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str, buckets: int | None = None,
+                 key: str = "context_id", day_col: str = "evnt_dt"):
+        super().__init__(spark, root, day_col)
+        self.prefix, self.key = prefix, key
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def table(self, name: str) -> str:
+        return f"{self.prefix}_{name}"
+
+    def ensure(self, name: str, schema: StructType) -> None:
+        super().ensure(name, schema)
+        if self.key in schema.fieldNames() and not self.spark.catalog.tableExists(self.table(name)):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(f"""CREATE TABLE {self.table(name)} ({columns}) USING parquet PARTITIONED BY ({self.day_col})
+                CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.buckets} BUCKETS LOCATION '{self.path(name)}'""")
+            self.spark.sql(f"MSCK REPAIR TABLE {self.table(name)}")  # finds the days of an earlier session
+
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        if self.key not in schema.fieldNames():
+            return super().read(name, schema)
+        self.ensure(name, schema)
+        return self.spark.table(self.table(name)).select(*schema.fieldNames())
+
+    def replace_day(self, df: DataFrame, name: str, day: dt.date, schema: StructType) -> None:
+        if self.key not in schema.fieldNames():
+            return super().replace_day(df, name, day, schema)
+        self.ensure(name, schema)
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != self.day_col]
+        # Finished first, as Spark refuses to overwrite a table that it is reading.
+        rows = df.where(F.col(self.day_col) == F.lit(day)).select(*columns).repartition(self.buckets, self.key).checkpoint()
+        self.spark.sql(f"""INSERT OVERWRITE {self.table(name)} PARTITION ({self.day_col} = DATE'{day.isoformat()}')
+            SELECT * FROM {{rows}}""", rows=rows)
+
+    def replace_days(self, df: DataFrame, name: str, schema: StructType) -> None:
+        if self.key not in schema.fieldNames():
+            return super().replace_days(df, name, schema)
+        self.ensure(name, schema)
+        columns = [f.name for f in schema.fields if f.name != self.day_col] + [self.day_col]
+        (df.select(*[F.col(c).cast(schema[c].dataType).alias(c) for c in columns]).repartition(self.buckets, self.key)
+           .write.option("partitionOverwriteMode", "dynamic").insertInto(self.table(name), overwrite=True))
+
+
 def insert_rows(df: DataFrame, path: str, columns: list[str], partition_by: list[str] | None = None) -> None:
     """Append rows in the target's column order."""
     w = df.select(*columns).write.mode("append")

@@ -8,26 +8,30 @@ nothing, wherever they arrive.
 * ``ingest``: the event table; each micro-batch adds its deliveries.
 * ``exposure``: each (day, context)'s first exposure, replaced when an earlier event arrives.
 * ``last_auth``: each (day, context)'s latest auth event.
+* ``context_status``: each (day, context)'s arm, accepted password, auth outcome and last page.
 * ``funnel``: each (day, context)'s raw funnel flags, OR-ed across batches.
 * ``windows``: 15-minute event counts per family.
 
-``exposure`` and ``last_auth`` keep one row per day and context, merged by key with each
-micro-batch. The others write what a micro-batch adds and merge on reading. Running a
+``exposure``, ``last_auth`` and ``context_status`` keep one row per day and context, merged by
+key with each micro-batch. The others write what a micro-batch adds and merge on reading. Running a
 micro-batch again after a restart gives the same tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loginlens.functions import order_key
 from loginlens.plans.experiment import ExperimentIds, label_exposure
 from loginlens.plans.funnel import flag_aggregates
+from loginlens.plans.outcomes import page_event_rows
 from loginlens.plans.staging import AUTH_EVENT_COLUMNS, auth_event_rows, login_event_rows
+from loginlens.rules import DEFAULT_FUNNEL
 from loginlens.sources.ingest import ingest_event_batch
 from loginlens.sources.schemas import EVENT_LOG
 
@@ -61,8 +65,9 @@ def upsert(rows: DataFrame, target: str, merge: Callable[[DataFrame], DataFrame]
 
     Only the days in ``rows`` are rewritten. The merged days are first stored beside the table
     and marked as ready. If the run stops while they replace the old ones, running the
-    micro-batch again puts them in place from there."""
-    spark, staged, ready = rows.sparkSession, f"{target}_staged/batch={batch_id}", f"{target}_ready"
+    micro-batch again puts them in place from there. Two such copies exist at most, as
+    micro-batches take turns with their places."""
+    spark, staged, ready = rows.sparkSession, f"{target}_staged/turn={batch_id % 2}", f"{target}_ready"
     empty = spark.createDataFrame([], rows.schema)
     empty.write.mode("ignore").partitionBy("evnt_dt").parquet(target)
     marks = "batch LONG"
@@ -141,6 +146,53 @@ def last_auth(spark: SparkSession, landing: str, target: str, checkpoint: str) -
     run_available(read_deliveries(spark, landing), sink, checkpoint)
 
 
+def _place(sign: int = 1) -> Column:
+    """Where an event stands in time; of copies of one event, the earliest delivery counts."""
+    return F.struct(order_key().alias("order"), (sign * F.unix_micros("load_ts")).alias("arrival"))
+
+
+def status_rows(deliveries: DataFrame, ids: ExperimentIds, blocked: DataFrame) -> DataFrame:
+    """What some deliveries say about each (day, context): its first exposure, whether a password
+    was accepted, its latest auth event and its last page, each with its own place in time."""
+    arrivals = deliveries.groupBy("evnt_key").agg(F.min("load_ts").alias("load_ts"))
+    keys = ["evnt_dt", "context_id"]
+    accepted = DEFAULT_FUNNEL.step("pwd_success").condition() | DEFAULT_FUNNEL.step("hybrid_pwd_success").condition()
+    labels = F.struct(_place().alias("at"), ids.test_group().alias("test_group"), ids.exper_name().alias("exper_name"),
+                      ids.country().alias("country"))
+    login = login_event_rows(deliveries, None).join(arrivals, "evnt_key").groupBy(*keys).agg(
+        F.min(F.when(ids.is_exposure(), labels)).alias("exposure"), F.max(F.coalesce(accepted, F.lit(False))).alias("accepted"))
+    auth = auth_event_rows(deliveries, None).join(arrivals, "evnt_key").groupBy(*keys).agg(
+        F.max(F.struct(_place(-1).alias("at"), "auth_req_status")).alias("auth"))
+    page = page_event_rows(deliveries, blocked, None).join(arrivals, "evnt_key").groupBy(*keys).agg(
+        F.max(F.struct(_place(-1).alias("at"), "feed_name")).alias("page"))
+    return merge_status(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (login, auth, page)))
+
+
+def merge_status(rows: DataFrame) -> DataFrame:
+    """One row per day and context. Each part is an extreme, so no order of arrival matters."""
+    return rows.groupBy("evnt_dt", "context_id").agg(
+        F.min("exposure").alias("exposure"), F.max("accepted").alias("accepted"), F.max("auth").alias("auth"), F.max("page").alias("page"))
+
+
+def context_status(spark: SparkSession, landing: str, ids: ExperimentIds, blocked: DataFrame, target: str,
+                   checkpoint: str) -> None:
+    """Keep what is known of each (day, context) while events of all families arrive. Contexts
+    without an exposure are kept too, as one may arrive later."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        upsert(status_rows(batch, ids, blocked), target, merge_status, batch_id)
+
+    run_available(read_deliveries(spark, landing), sink, checkpoint)
+
+
+def context_status_view(spark: SparkSession, target: str) -> DataFrame:
+    """The exposed contexts with their arm, login and last page."""
+    return spark.read.parquet(target).where(F.col("exposure").isNotNull()).select(
+        "evnt_dt", "context_id", "exposure.test_group", "exposure.exper_name", "exposure.country",
+        F.coalesce("accepted", F.lit(False)).cast("int").alias("pwd_accepted"),
+        F.coalesce(F.col("auth.auth_req_status") == "0", F.lit(False)).cast("int").alias("auth_success"),
+        F.col("page.feed_name").alias("last_page"))
+
+
 def windows(spark: SparkSession, landing: str, target: str, checkpoint: str, width: str = "15 minutes") -> None:
     """Store which events each micro-batch adds to which event-time window; the view counts
     an event once, however often and late it was delivered."""

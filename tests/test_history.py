@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 import compare
 from loginlens import jobs
 from loginlens.plans import refresh as rf
+from loginlens.plans.outcome_table import ContextOutcomes
+from loginlens.plans.outcomes import last_auth_of_day
+from loginlens.plans.staging import auth_event_rows
 from loginlens.sources import Tables
-from loginlens.sources.store import HistoryStore, checkpoint_root
+from loginlens.sources.store import BucketedHistoryStore, HistoryStore, checkpoint_root
 
 
 def _store(spark):
@@ -145,3 +148,51 @@ def test_filled_store_needs_four_log_scans(spark, small, monkeypatch):
     assert jobs.conversion_by_arm(spark, small, store_root=root).count() > 0
     assert jobs.daily_starts(spark, small, store_root=root).count() == 1
     assert len(scans) == 4
+
+
+def _operators_above(plan, scan):
+    """The lines of a plan that lead from a scan up to the topmost operator."""
+    lines = plan.splitlines()
+    at = next(i for i, line in enumerate(lines) if scan in line)
+    depth, above = len(lines[at]) - len(lines[at].lstrip(" :+-")), []
+    for line in lines[at::-1]:
+        if (own := len(line) - len(line.lstrip(" :+-"))) < depth:
+            depth = own
+            above.append(line)
+    return above
+
+
+def test_history_laid_out_by_context_is_not_moved(spark, small):
+    t = Tables(spark, small)
+    last, d = rf.resolve_day(t)
+    plain, laid_out = _store(spark), _store(spark)
+    stores = [HistoryStore(spark, plain), BucketedHistoryStore(spark, laid_out, f"h_{uuid.uuid4().hex}")]
+    for store in stores:
+        refresh = rf.DailyRefresh(t, store)
+        refresh.seed(d - dt.timedelta(days=1))
+        for _ in range(2):
+            refresh.run(last)
+    a, b = (rf.DailyRefresh(t, s) for s in stores)
+    for name in rf.HISTORY_TABLES:
+        rows = _rows(a.read(name))
+        assert rows and compare.same_multiset(rows, _rows(b.read(name))), name
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        day = last_auth_of_day(auth_event_rows(t.event_log, d), b.read("last_auth").where(F.col("evnt_dt") < d))
+        above = _operators_above(day._jdf.queryExecution().executedPlan().toString(), "Bucketed: true")
+        assert any("Join" in line for line in above) and not any("Exchange" in line for line in above), above
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_outcomes_do_not_depend_on_the_order_of_days(spark, small):
+    log = Tables(spark, small).event_log
+    days = sorted(r.evnt_dt for r in log.select("evnt_dt").distinct().collect())[:4]
+    found = []
+    for order in (days, [*days[::-1], days[1]]):
+        outcomes = ContextOutcomes(BucketedHistoryStore(spark, _store(spark), f"o_{uuid.uuid4().hex}"))
+        for day in order:
+            outcomes.add_day(log, day)
+        found.append(_rows(outcomes.read()))
+    assert found[0] and compare.same_multiset(*found)
+    assert "Exchange" not in outcomes.read()._jdf.queryExecution().executedPlan().toString()

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import compare
+from builders import DAY, EventLogBuilder, write_tables
 from loginlens import jobs
 from loginlens.sources import Tables
+from loginlens.sources.schemas import EVENT_LOG
 from loginlens.sources.store import checkpoint_root
 from loginlens.streaming import events as ev
 
@@ -70,3 +72,26 @@ def test_upsert_recovers_a_half_replaced_day(spark, root):
     spark.createDataFrame([], schema).write.mode("overwrite").partitionBy("evnt_dt").parquet(target)
     ev.upsert(second, target, merge, 1)
     assert {(r.context_id, r.v) for r in spark.read.parquet(target).collect()} == {("a", 1), ("b", 2)}
+
+
+def test_status_does_not_depend_on_arrival(spark, tmp_path, root):
+    """Made-up events: outcomes before the exposure, an earlier exposure that comes last."""
+    b = EventLogBuilder()
+    b.event("c", 140, ms=900, api_name="/v1/oauth2/login", auth_req_status="0")
+    b.event("c", 23, "review", ms=950, feed_name="review_ui")
+    b.event("only-auth", 140, ms=900, api_name="/v1/oauth2/login", auth_req_status="0")
+    b.login("c", "begin_pwd", "process_pwd", ms=500, experience="4075", treatment="9713")
+    b.login("c", "begin_pwd", "process_pwd", ms=400, experience="4639", treatment="9712", error="E1")
+    b.event("c", 140, ms=100, api_name="/v1/oauth2/login", auth_req_status="7")
+    b.rows.append(dict(b.rows[-1]))
+    write_tables(spark, str(tmp_path), b.rows)
+    tables = Tables(spark, str(tmp_path))
+    found = []
+    for order in (b.rows, b.rows[::-1]):
+        run = f"{root}/{len(found)}"
+        for part in (order[:2], order[2:5], order[5:]):
+            rows = [tuple(r[f] for f in EVENT_LOG.fieldNames()) for r in part]
+            spark.createDataFrame(rows, EVENT_LOG).coalesce(1).write.mode("append").parquet(f"{run}/landing")
+            ev.context_status(spark, f"{run}/landing", tables.experiment_ids(), tables.blocked_contexts, f"{run}/t", f"{run}/c")
+        found.append([tuple(r) for r in ev.context_status_view(spark, f"{run}/t").collect()])
+    assert found[0] == found[1] == [(DAY, "c", "Test", "Hybrid-cookied", "IN", 1, 1, "review_ui")]
