@@ -23,6 +23,7 @@ from loginlens.plans import funnel as fu
 from loginlens.plans import history as hi
 from loginlens.plans import identity as idn
 from loginlens.plans import journeys as jo
+from loginlens.plans import late as la
 from loginlens.plans import monitoring as mo
 from loginlens.plans import outcome_table as oo
 from loginlens.plans import outcomes as oc
@@ -261,6 +262,11 @@ def backfill_history(spark, tables_dir, first_report_date: DateLike = None,
     return rf.backfill_history(rf.DailyRefresh(t, store), first_report_date, last_report_date)
 
 
+def refresh_late_events(spark, tables_dir, store_root: str, since: dt.datetime, last_day: dt.date) -> DataFrame:
+    """Rebuild the stored days up to ``last_day`` that events delivered from ``since`` on change; returns how each measure moved."""
+    return la.refresh_late_events(rf.DailyRefresh(Tables(spark, tables_dir), HistoryStore(spark, store_root)), since, last_day)
+
+
 def add_column_backfill(spark, tables_dir, report_date: DateLike = None,
                         store_root: str | None = None) -> DataFrame:
     """Add a ``measured`` column to the fact history: 'Y' for rows that count toward the official conversion

@@ -95,7 +95,8 @@ class DailyRefresh:
     def read_day(self, name: str, day: dt.date) -> DataFrame:
         return self.store.read_day(name, self.schema(name), day)
 
-    def _replace(self, df: DataFrame, name: str, day: dt.date) -> DataFrame:
+    def replace(self, df: DataFrame, name: str, day: dt.date) -> DataFrame:
+        """Replace ``day`` in a history table; returns its stored rows."""
         self.store.replace_day(df, name, day, self.schema(name))
         return self.read_day(name, day)
 
@@ -107,11 +108,11 @@ class DailyRefresh:
     def store_last_auth(self, day: dt.date) -> DataFrame:
         """Replace ``day``; contexts recorded on an earlier day are left out."""
         seen = self.read("last_auth").where(F.col("evnt_dt") < F.lit(day)).select("context_id")
-        return self._replace(last_auth_of_day(auth_event_rows(self.tables.event_log, day, self.rules), seen),
+        return self.replace(last_auth_of_day(auth_event_rows(self.tables.event_log, day, self.rules), seen),
                              "last_auth", day)
 
     def store_customers(self, day: dt.date, exposed: DataFrame) -> DataFrame:
-        return self._replace(context_customer(self.tables.event_log, exposed.select("evnt_dt", "context_id"), day,
+        return self.replace(context_customer(self.tables.event_log, exposed.select("evnt_dt", "context_id"), day,
                                               self.rules), "context_customer", day)
 
     def store_facts(self, day: dt.date) -> DataFrame:
@@ -125,13 +126,13 @@ class DailyRefresh:
             inputs = DayInputs(Days.one(day), exposed, auth,
                                last_feed_rows(t.event_log, t.blocked_contexts, day, self.rules),
                                self.read("context_customer"))
-            return self._replace(build_context_fact(inputs, t.checkout_report, self.rules), "context_fact", day)
+            return self.replace(build_context_fact(inputs, t.checkout_report, self.rules), "context_fact", day)
         finally:
             exposed.unpersist()
 
     def store_segments(self, day: dt.date) -> DataFrame:
         """Replace ``day`` in all four tables; returns its segments."""
-        return self._replace(daily_segments_from_fact(self.store_facts(day)), "daily_segments", day)
+        return self.replace(daily_segments_from_fact(self.store_facts(day)), "daily_segments", day)
 
     def run(self, requested: dt.date | str | int) -> RefreshResult:
         """Process a report date. Nothing is written while its gate is closed."""
@@ -141,9 +142,10 @@ class DailyRefresh:
             return RefreshResult(r, None, self.store.spark.createDataFrame([], self.schema("daily_segments")))
         return RefreshResult(r, day, self.store_segments(day))
 
-    def seed(self, through: dt.date) -> None:
+    def seed(self, through: dt.date, facts: bool = False) -> None:
         """Fill ``last_auth`` and ``context_customer`` of a store without history for every
-        day up to ``through`` in one pass each, exactly as ascending daily runs leave them."""
+        day up to ``through`` in one pass each, exactly as ascending daily runs leave them.
+        With ``facts``, ``context_fact`` and ``daily_segments`` too."""
         from loginlens.plans.history import auth_history, customer_history
         if not (self.read("last_auth").isEmpty() and self.read("context_customer").isEmpty()):
             raise StoreHasHistory(f"{self.store.root} already holds history")
@@ -153,6 +155,12 @@ class DailyRefresh:
                                 "last_auth", self.schema("last_auth"))
         self.store.replace_days(customer_history(t.event_log, ids, history_days(t.checkout_report, through), self.rules),
                                 "context_customer", self.schema("context_customer"))
+        if facts:
+            days = history_days(t.checkout_report, through)
+            inputs = DayInputs(days, exposed_funnel(t.event_log, ids, days, self.funnel, self.rules), self.read("last_auth"),
+                               last_feed_rows(t.event_log, t.blocked_contexts, days, self.rules), self.read("context_customer"))
+            self.store.replace_days(build_context_fact(inputs, t.checkout_report, self.rules), "context_fact", self.schema("context_fact"))
+            self.store.replace_days(daily_segments_from_fact(self.read("context_fact")), "daily_segments", self.schema("daily_segments"))
 
 
 PROGRESS_SCHEMA = "report_date DATE, day_d DATE, table_name STRING, rows_written BIGINT"

@@ -49,6 +49,12 @@ class Tables:
             self._cache[name] = reader.parquet(self.path(name))
         return self._cache[name]
 
+    def with_events(self, events: DataFrame) -> "Tables":
+        """The same tables with other rows as the event log."""
+        other = Tables(self.spark, self.root, self.suffix)
+        other._cache["event_log"] = events
+        return other
+
     def experiment_ids(self, rules=None):
         """The experiment catalog compiled into column expressions (read once)."""
         from loginlens.plans.experiment import experiment_ids
