@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -81,23 +82,27 @@ def page_blocks(page: str) -> list[dict]:
     Each has its ``token``, its ``mark`` and, for a text block, the ``text``, the token of the
     ``article`` around it, of the container in there that would ``end`` it and of the one it is
     directly ``within``. The page itself comes first, unless it is empty. Containers left open
-    end with the one around them; inline tags and lone line breaks don't end a block."""
+    end with the one around them; inline tags and lone line breaks don't end a block. A tag
+    that never ends is text. Time grows with the length of the page, however broken it is."""
     items: list[dict] = []
-    stack = [("", ROOT, 0, "page", None, None)]  # tag, token, mark, path, article, end
+    stack = [("", ROOT, 0, None, None)]  # tag, token, mark, article, end
+    opened: Counter[str] = Counter()
     words: list[str] = []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(words)).split())
         words.clear()
         if text:
-            _, within, mark, path, article, end = stack[-1]
-            items.append({"token": _token(path, text), "mark": mark, "text": text, "article": article, "end": end,
+            _, within, mark, article, end = stack[-1]
+            items.append({"token": _token(str(within), text), "mark": mark, "text": text, "article": article, "end": end,
                           "within": within})
 
-    at = 0
-    while found := MARKUP.search(page, at):
+    at, last = 0, page.rfind(">") + 1  # behind it no tag can end, so none is searched for
+    while found := MARKUP.search(page, at, last):
         words.append(page[at:found.start()])
         at = found.end()
+        if found[0].startswith("<!--") and not found[0].endswith("-->"):
+            at = len(page)
         closing, tag, rest = found.group(1, 2, 3) if found.group(2) else found.group(4, 5, 6)
         if tag is None:
             continue
@@ -105,28 +110,30 @@ def page_blocks(page: str) -> list[dict]:
         if tag in RAW:
             end_block()
             if not closing:
-                end = re.compile(f"</{tag}[^>]*>", re.I).search(page, at)
+                end = re.compile(f"</{tag}[^>]*>", re.I).search(page, at, last)
                 at = end.end() if end else len(page)
         elif tag in INLINE:
             words.append(" " if tag == "br" else "")
         else:
             end_block()
             if closing:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
-                if depth:
-                    del stack[depth:]
+                ended = not opened[tag]
+                while not ended:
+                    inner = stack.pop()[0]
+                    opened[inner] -= 1
+                    ended = inner == tag
             elif tag in CONTAINERS and not rest.endswith("/"):
                 names = [set(re.findall(r"[a-z]+", n)) for m in NAMES.findall(rest) for n in "".join(m).lower().split()]
-                _, _, outer, path, article, end = stack[-1]
-                path = f"{path}>{tag}.{'.'.join(sorted(set().union(*names)))}"
-                token, mark = _token(path), _mark(tag, names, outer)
+                _, around, outer, article, end = stack[-1]
+                token, mark = _token(str(around), tag, *sorted(set().union(*names))), _mark(tag, names, outer)
                 if mark == 1:
                     article, end = article if outer == 1 else token, None
                 elif mark < 0 and article is not None and end is None:
                     end = token
-                stack.append((tag, token, mark, path, article, end))
+                stack.append((tag, token, mark, article, end))
+                opened[tag] += 1
                 items.append({"token": token, "mark": mark})
-    words.append(page[at:])
+    words.append(page[at:].partition("<!--")[0])
     end_block()
     return [{"token": ROOT, "mark": 0}, *items] if items else []
 

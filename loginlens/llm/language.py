@@ -7,6 +7,7 @@ gets the language with the least distance.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -112,8 +113,10 @@ def learn_profiles(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     of their ids (from all if there are fewer). Only the profiles reach the driver."""
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
                        (F.shiftrightunsigned(F.xxhash64(id_col), 32) / 2.0**32).alias("draw")).where("lang IS NOT NULL")
-    shares = rows.groupBy("lang").agg((F.lit(docs_per_language) / F.count("*")).alias("share"))
-    chosen = rows.join(shares, "lang").where("draw < share").select("lang", "text")
+    # One number per language, so that the sample is drawn where the texts lie.
+    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    shares = F.from_json(F.lit(json.dumps({lang: docs_per_language / n for lang, n in sizes.items()})), "map<string, double>")
+    chosen = rows.where(F.col("draw") < shares[F.col("lang")]).select("lang", "text")
     counts = chosen.mapInArrow(_count_ngrams, "lang string, gram long, n long").groupBy("lang", "gram").agg(
         F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))

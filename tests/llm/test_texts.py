@@ -2,16 +2,18 @@
 hand-made templates, and the whole pipeline on odd rows."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loginlens.llm import jobs
-from loginlens.llm.html_text import main_text
+from loginlens.llm.html_text import main_text, page_blocks
 from loginlens.llm.language import identify_language, learn_profiles
 from loginlens.llm.mixing import mix_sources, mixed_documents
 from loginlens.llm.quality import judge_quality, learn_line_model
+from loginlens.llm.toxicity import learn_toxicity, toxicity_score
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +122,24 @@ def test_mixed_documents_repeat_whole_rows(spark):
     docs = spark.createDataFrame([(1, "a b", "x"), (2, "c " * 90, "y")], "doc_id long, text string, source string")
     copies = dict(mixed_documents(docs).groupBy("doc_id").count().collect())
     assert copies == {1: 3, 2: 1}
+
+
+@pytest.mark.parametrize("page", ["a<b " * 250_000, "<div>" * 100_000 + "x" + "</p></div>" * 100_000, "<!x" * 300_000,
+                                  "<script>" + "</script" * 100_000, "<a '" * 200_000 + ">", "<!--" * 200_000])
+def test_broken_pages_take_time_by_their_length(page):
+    start = time.process_time()
+    page_blocks(page)
+    assert time.process_time() - start < 10
+
+
+def test_tags_that_never_end_are_text():
+    assert [b["text"] for b in page_blocks("<p>1 <b>is</b> <2 and a<b") if "text" in b] == ["1 is <2 and a<b"]
+    assert [b["text"] for b in page_blocks("<p>one</p> two <!-- three <p>") if "text" in b] == ["one", "two"]
+    assert page_blocks("") == []
+
+
+def test_toxicity_without_labelled_documents(spark, odd_rows):
+    language = F.lit("en")
+    model = learn_toxicity(odd_rows.limit(0).withColumn("toxic", F.lit(1)), language)
+    scores = {r[0] for r in odd_rows.select(toxicity_score("text", language, model)).collect()}
+    assert len(scores) == 1 and odd_rows.limit(0).select(toxicity_score("text", language, model)).count() == 0
