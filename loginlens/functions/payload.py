@@ -56,7 +56,9 @@ def json_find(text: str | Column, key: str, max_len: int | None = 100) -> Column
     t = F.col(text) if isinstance(text, str) else text
     literal = F.regexp_extract(t, json_scalar_pattern(key), 1)
     decoded = F.get_json_object(F.concat(F.lit('{"v":'), literal, F.lit("}")), "$.v")
-    # Reading the whole text as a member tells whether it is valid, repeated members included.
-    valid = F.get_json_object(F.concat(F.lit('{"v":'), t, F.lit("}")), "$").isNotNull()
+    # Reading the whole text as a member and as an element tells whether it is one valid value,
+    # repeated members included: what closes one of the two too early breaks the other.
+    valid = (F.get_json_object(F.concat(F.lit('{"v":'), t, F.lit("}")), "$").isNotNull()
+             & F.get_json_object(F.concat(F.lit("["), t, F.lit("]")), "$").isNotNull())
     value = F.when(valid & (literal != F.lit("")), decoded)
     return F.substring(value, 1, max_len) if max_len else value

@@ -32,7 +32,7 @@ from loginlens.plans import refresh as rf
 from loginlens.plans import reports as rp
 from loginlens.plans import staging as st
 from loginlens.plans.days import Days
-from loginlens.sources import Tables
+from loginlens.sources import Tables, scan_day
 from loginlens.sources.store import BucketedHistoryStore, HistoryStore, default_store_root
 
 DateLike = dt.date | str | int | None
@@ -54,17 +54,23 @@ def _ctx(spark: SparkSession, tables_dir: str, report_date: DateLike = None) ->
     return t, _day(t, report_date)
 
 
-def _history(spark: SparkSession, tables_dir: str, report_date: DateLike,
-             store_root: str | None) -> tuple[rf.DailyRefresh, dt.date]:
-    """The daily job on the store at ``store_root``, or on a new one that first gets the
-    histories of the days before."""
+def _history(spark: SparkSession, tables_dir: str, report_date: DateLike, store_root: str | None,
+             needs: tuple[str, ...] = rf.HISTORY_TABLES[:2]) -> tuple[rf.DailyRefresh, dt.date]:
+    """The daily job on the store at ``store_root``, or on a new one that first gets the earlier
+    history (of the tables in ``needs``) of the contexts that day D can meet."""
     t, d = _ctx(spark, tables_dir, report_date)
     refresh = rf.DailyRefresh(t, HistoryStore(spark, store_root or default_store_root(spark)))
     if store_root is None:
-        refresh.seed(d - dt.timedelta(days=1))
+        _seed_for_day(refresh, d, needs)
     return refresh, d
 
 
+def _seed_for_day(refresh: rf.DailyRefresh, day: dt.date, needs: tuple[str, ...] = rf.HISTORY_TABLES[:2]) -> None:
+    """Give a new store the earlier history that ``day`` can meet: that of its contexts."""
+    contexts = scan_day(refresh.tables.event_log, day).select("context_id").distinct()
+    refresh.seed(day - dt.timedelta(days=1), names=needs, contexts=contexts)
+
+
 def _facts(spark, tables_dir, report_date: DateLike, store_root: str | None) -> DataFrame:
     """Fact rows of day D: those stored under ``store_root``, else newly built ones."""
     if store_root is None:
@@ -173,7 +179,7 @@ cred_last = _pick("cred_last", "last_pub_cred", "Last credential type used at an
 # --- outcomes ---------------------------------------------------------------------
 def last_auth(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
     """Store day D of the auth history and return it: each context's latest auth event, for contexts not recorded on an earlier day."""
-    refresh, d = _history(spark, tables_dir, report_date, store_root)
+    refresh, d = _history(spark, tables_dir, report_date, store_root, ("last_auth",))
     return refresh.store_last_auth(d).select(*st.AUTH_EVENT_COLUMNS)
 
 
@@ -245,7 +251,7 @@ def daily_refresh(spark, tables_dir, report_date: DateLike = None, store_root: s
     refresh = rf.DailyRefresh(t, HistoryStore(spark, store_root or default_store_root(spark)))
     d = rf.open_gate(t.checkout_report, r)
     if store_root is None and d is not None:
-        refresh.seed(d - dt.timedelta(days=1))
+        _seed_for_day(refresh, d)
     return refresh.run(r).segments
 
 

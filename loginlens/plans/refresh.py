@@ -142,19 +142,24 @@ class DailyRefresh:
             return RefreshResult(r, None, self.store.spark.createDataFrame([], self.schema("daily_segments")))
         return RefreshResult(r, day, self.store_segments(day))
 
-    def seed(self, through: dt.date, facts: bool = False) -> None:
-        """Fill ``last_auth`` and ``context_customer`` of a store without history for every
-        day up to ``through`` in one pass each, exactly as ascending daily runs leave them.
-        With ``facts``, ``context_fact`` and ``daily_segments`` too."""
+    def seed(self, through: dt.date, facts: bool = False, names: tuple[str, ...] = HISTORY_TABLES[:2],
+             contexts: DataFrame | None = None) -> None:
+        """Fill ``last_auth`` and ``context_customer`` (or those in ``names``) of a store without
+        history for every day up to ``through`` in one pass each, exactly as ascending daily runs
+        leave them. With ``facts``, ``context_fact`` and ``daily_segments`` too. With ``contexts``,
+        only the history of these."""
         from loginlens.plans.history import auth_history, customer_history
-        if not (self.read("last_auth").isEmpty() and self.read("context_customer").isEmpty()):
+        if not all(self.read(name).isEmpty() for name in names):
             raise StoreHasHistory(f"{self.store.root} already holds history")
         t = self.tables
         ids = t.experiment_ids(self.rules)
-        self.store.replace_days(auth_history(t.event_log, Days(through=through), self.rules),
-                                "last_auth", self.schema("last_auth"))
-        self.store.replace_days(customer_history(t.event_log, ids, history_days(t.checkout_report, through), self.rules),
-                                "context_customer", self.schema("context_customer"))
+        log = t.event_log if contexts is None else t.event_log.join(contexts, "context_id", "left_semi")
+        if "last_auth" in names:
+            self.store.replace_days(auth_history(log, Days(through=through), self.rules),
+                                    "last_auth", self.schema("last_auth"))
+        if "context_customer" in names:
+            self.store.replace_days(customer_history(log, ids, history_days(t.checkout_report, through), self.rules),
+                                    "context_customer", self.schema("context_customer"))
         if facts:
             days = history_days(t.checkout_report, through)
             inputs = DayInputs(days, exposed_funnel(t.event_log, ids, days, self.funnel, self.rules), self.read("last_auth"),

@@ -5,7 +5,8 @@ day is not the UTC date of its time; such rows go to a quarantine table with the
 reason. All other deliveries are added to the table, each load in a folder of its own,
 and reading keeps the earliest delivery of each event. So nothing stored is ever
 rewritten, and loading the same input twice, in parts or in any order gives the same
-table. A load that stopped halfway is repaired by running it again.
+table. A file that was loaded is not loaded again, as long as its path, size and time stay
+the same. A load that stopped halfway is repaired by running it again.
 
 ``checkout_report``: rows without token or day are rejected; every other row is kept
 as delivered (repeated tokens are part of the report), and loading a day replaces
@@ -14,8 +15,6 @@ that day only.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,8 +48,23 @@ def split_usable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usable, rejected
 
 
-def _load_name(source: str) -> str:
-    return hashlib.sha256(source.encode()).hexdigest()[:16]
+def _new_files(raw: DataFrame, record: str) -> tuple[DataFrame, DataFrame, str | None]:
+    """The rows of ``raw`` in files that ``record`` lacks, these files, and a name for loading
+    just these (None if there are none)."""
+    spark = raw.sparkSession
+    spark.createDataFrame([], "file long").write.mode("ignore").parquet(record)
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    known = spark.read.schema("file long").parquet(record).withColumn("known", F.lit(True))
+    files = raw.select(file.alias("file")).distinct().join(known, "file", "left")
+    new = files.where("known is null").select("file")
+    found = files.agg(F.count("*").alias("n"), F.count("known").alias("known"),
+                      F.bit_xor(F.when(F.col("known").isNull(), F.col("file"))).alias("all")).first()
+    if found.n == found.known:
+        return raw.where(F.lit(False)), new, None
+    rows = raw
+    if found.known:
+        rows = raw.withColumn("_file", file).join(new.withColumnRenamed("file", "_file"), "_file", "left_semi").drop("_file")
+    return rows, new, f"{found['all'] & (2**64 - 1):016x}"
 
 
 def _store_load(rows: DataFrame, target: str, load: str, partition_cols: tuple[str, ...]) -> None:
@@ -68,11 +82,14 @@ def ingest_event_batch(raw: DataFrame, target: str, quarantine: str, load: str)
     _store_load(rejected.withColumn("_day", day), quarantine, load, ("_day",))
 
 
-def ingest_event_log(spark: SparkSession, source: str, target: str, quarantine: str,
-                     load: str | None = None) -> DataFrame:
-    """Load a folder of deliveries; returns the table, one row per event. A load is named
-    after its source, unless ``load`` names it."""
-    ingest_event_batch(read_events(spark, source), target, quarantine, load or _load_name(source))
+def ingest_event_log(spark: SparkSession, source: str, target: str, quarantine: str) -> DataFrame:
+    """Load the files in a folder of deliveries that were not loaded before; returns the table,
+    one row per event."""
+    raw, record = read_events(spark, source), f"{target}_files"
+    rows, files, load = _new_files(raw, record)
+    if load:
+        ingest_event_batch(rows, target, quarantine, load)
+        files.write.mode("append").parquet(record)
     return read_event_table(spark, target)
 
 
@@ -85,13 +102,15 @@ def read_event_table(spark: SparkSession, target: str) -> DataFrame:
     return earliest_copies(read_event_deliveries(spark, target), EVENT_LOG.fieldNames())
 
 
-def ingest_checkout_report(spark: SparkSession, source: str, target: str, rejects: str,
-                           load: str | None = None) -> DataFrame:
-    """Load a checkout report; returns the table. Its rejected rows replace those of the same
-    ``load``."""
-    raw = spark.read.schema(CHECKOUT_REPORT).parquet(source)
+def ingest_checkout_report(spark: SparkSession, source: str, target: str, rejects: str) -> DataFrame:
+    """Load a checkout report; returns the table. The days in ``source`` are replaced each time;
+    rejected rows are added once for each file."""
+    raw, record = spark.read.schema(CHECKOUT_REPORT).parquet(source), f"{target}_files"
     ok = F.col("ec_token_id").isNotNull() & F.col("ec_cre_dt").isNotNull()
-    raw.where(~ok).write.mode("overwrite").parquet(f"{rejects}/load={load or _load_name(source)}")
+    rows, files, load = _new_files(raw, record)
+    if load:
+        rows.where(~ok).write.mode("overwrite").parquet(f"{rejects}/load={load}")
+        files.write.mode("append").parquet(record)
     (raw.where(ok).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("ec_cre_dt").parquet(target))
     return (spark.read.schema(CHECKOUT_REPORT).option("basePath", target).parquet(target)

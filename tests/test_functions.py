@@ -54,6 +54,6 @@ def test_json_find_on_long_and_odd_texts(spark):
     # Made-up headers: a long value, many escapes, a repeated member, and text after the end.
     long, escaped = "x" * 100_000, "\\\\n" * 50_000
     rows = [(f'{{"k":"{long}"}}',), (f'{{"a":"{escaped}","k":"v"}}',), ('{"k":"first","k":"second"}',),
-            ('{"k":"v"} more',), ('{"k":"v"',)]
+            ('{"k":"v"} more',), ('{"k":"v"',), ('{"k":"v"}}',), ('{"k":"v"},"w":{"b":1}',), ('{"k":"v"},{"k":"w"}',)]
     out = spark.createDataFrame(rows, "t string").select(json_find("t", "k").alias("v")).collect()
-    assert [r.v for r in out] == [long[:100], "v", "first", None, None]
+    assert [r.v for r in out] == [long[:100], "v", "first", None, None, None, None, None]

@@ -7,7 +7,9 @@ import uuid
 from pyspark.sql import functions as F
 
 import compare
+from builders import checkout_row
 from loginlens.sources.ingest import ingest_checkout_report, ingest_event_log, read_event_table
+from loginlens.sources.schemas import CHECKOUT_REPORT
 from loginlens.sources.store import checkpoint_root
 
 
@@ -62,3 +64,33 @@ def test_checkout_reload_replaces_a_day_only(spark, data_root):
     one_day.write.parquet(path)
     again = ingest_checkout_report(spark, path, f"{root}/t", f"{root}/r")
     assert again.count() == n
+
+
+def test_a_refilled_folder_adds_to_what_was_loaded(spark, data_root, tmp_path):
+    log = spark.read.parquet(os.path.join(data_root, "odd", "event_log.parquet"))
+    middle = log.approxQuantile("evnt_key", [0.5], 0.0)[0]
+    parts = [log.where(F.col("evnt_key") <= middle), log.where(F.col("evnt_key") > middle)]
+    root, folder = _root(spark), str(tmp_path / "arrivals")
+    for part in parts:
+        part.write.mode("overwrite").parquet(folder)
+        for _ in range(2):
+            found = ingest_event_log(spark, folder, f"{root}/t", f"{root}/q")
+    whole = str(tmp_path / "whole")
+    log.write.parquet(whole)
+    expected = ingest_event_log(spark, whole, f"{root}/t2", f"{root}/q2")
+    assert compare.same_multiset(map(tuple, found.collect()), map(tuple, expected.collect()))
+    # A folder that only grows adds its new files, and no unusable row twice.
+    parts[0].write.mode("append").parquet(folder)
+    ingest_event_log(spark, folder, f"{root}/t", f"{root}/q")
+    read = [spark.read.parquet(f"{root}/{name}").drop("load").count() for name in ("t", "t2")]
+    assert read[0] == read[1] + parts[0].join(spark.read.parquet(f"{root}/t").select("evnt_key"), "evnt_key", "left_semi").count()
+
+
+def test_rejected_checkout_rows_are_kept(spark, tmp_path):
+    root, folder = _root(spark), str(tmp_path / "report")
+    for token in ("a", "b"):
+        rows = [checkout_row(token), checkout_row(None, starts=ord(token))]
+        spark.createDataFrame(rows, CHECKOUT_REPORT).coalesce(1).write.mode("overwrite").parquet(folder)
+        for _ in range(2):
+            ingest_checkout_report(spark, folder, f"{root}/t", f"{root}/r")
+    assert sorted(r.starts for r in spark.read.parquet(f"{root}/r").collect()) == [97, 98]
