@@ -17,14 +17,17 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loginlens.llm.vocabulary import PIECES, Memo, TokenBytes, Vocabulary, id_lists, load_vocabulary
+from loginlens.llm.words import row_slices
 
 NEVER = 1 << 60
-REMEMBERED = 300_000
+REMEMBERED = 250_000
+LONGEST_REMEMBERED = 32
 
 
 class PrefixEncoder:
@@ -105,7 +108,7 @@ class TextEncoder:
 
     def __init__(self, vocabulary: Vocabulary):
         encoder = PrefixEncoder(vocabulary)
-        self.piece = Memo(lambda p: encoder.encode(p.encode()).tobytes(), REMEMBERED)
+        self.piece = Memo(lambda p: encoder.encode(p.encode()).tobytes(), REMEMBERED, LONGEST_REMEMBERED)
         self.special = {s: array("i", [i]).tobytes() for s, i in vocabulary.special.items()}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
 
@@ -143,12 +146,17 @@ def encode_text(text: Column | str, tokenizer: str) -> Column:
 
     ``tokenizer`` is the path of a byte-level BPE file, readable on every executor.
     Strings of special tokens in a text become their single id."""
-    return F.arrow_udf(_each(lambda texts: _encode(texts, tokenizer)), "array<int>")(text)
+    return F.arrow_udf(_by_slice(lambda texts: _encode(texts, tokenizer)), "array<int>")(text)
 
 
 def decode_ids(ids: Column | str, tokenizer: str) -> Column:
     """Text of an array of token ids, special tokens included; NULL gives ''."""
-    return F.arrow_udf(_each(lambda lists: _decode(lists, tokenizer)), "string")(ids)
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            yield _decode(lists, tokenizer)
+
+    return decode(ids)
 
 
 def encode_and_decode(text: Column | str, tokenizer: str) -> Column:
@@ -158,11 +166,23 @@ def encode_and_decode(text: Column | str, tokenizer: str) -> Column:
         ids = _encode(texts, tokenizer)
         return pa.StructArray.from_arrays([ids, _decode(ids, tokenizer)], names=["ids", "decoded"])
 
-    return F.arrow_udf(_each(both), "struct<ids: array<int>, decoded: string>")(text)
+    return F.arrow_udf(_by_slice(both), "struct<ids: array<int>, decoded: string>")(text)
+
+
+def encode_and_verify(text: Column | str, tokenizer: str) -> Column:
+    """struct<ids: array<int>, intact: boolean>: the token ids of a text column and whether they
+    decode to the text, without sending the decoded text back. NULL counts as empty."""
+    def verified(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, tokenizer)
+        intact = pc.equal(_decode(ids, tokenizer), pc.fill_null(texts, ""))
+        return pa.StructArray.from_arrays([ids, intact], names=["ids", "intact"])
+
+    return F.arrow_udf(_by_slice(verified), "struct<ids: array<int>, intact: boolean>")(text)
 
 
-def _each(convert: Callable[[pa.Array], pa.Array]) -> Callable:
+def _by_slice(convert: Callable[[pa.Array], pa.Array]) -> Callable:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(convert, batches)
+        for texts in batches:
+            yield from map(convert, row_slices(texts))
 
     return run

@@ -14,7 +14,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import pairwise, repeat
+from itertools import chain, pairwise, repeat
 from operator import add
 
 import numpy as np
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from loginlens.llm.vocabulary import Memo, TokenBytes, id_lists
+from loginlens.llm.words import row_slices
 
 MARKER = "▁"
 MARKED_WORD = re.compile(f"{MARKER}+[^{MARKER}]*")
@@ -138,7 +139,7 @@ def encode_pieces(text: Column | str, model: str) -> Column:
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(model)
-        for texts in batches:
+        for texts in chain.from_iterable(map(row_slices, batches)):
             rows = [encoder.encode(t.as_py() or "") for t in texts]
             bounds = np.cumsum([0, *map(len, rows)], dtype=np.int64) // 4
             ids = np.frombuffer(b"".join(rows), np.int32)

@@ -96,6 +96,13 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[TextSlice]
         i = j
 
 
+def row_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The same slices as parts of the column. Yielding a result for each keeps a worker from
+    holding those of a whole batch."""
+    for part in text_slices(texts):
+        yield texts[part.first:part.first + len(part.offsets) - 1]
+
+
 @dataclass
 class Words:
     """All words of a slice in order. ``bounds[i]:bounds[i + 1]`` are those of text i."""
