@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginlens.llm.bpe import encode_and_decode
+from loginlens.llm.bpe import encode_and_verify
 from loginlens.llm.exact_dedup import DigestIndex, distinct_documents
 from loginlens.llm.language import identify_language, learn_profiles
 from loginlens.llm.mixing import mixed_documents
@@ -49,10 +49,9 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    found = encode_and_decode("text", tokenizer_file(TOKENIZER)).alias("found")
-    return docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"), found).select(
-        "doc_id", "lang", "source", F.size("found.ids").alias("n_tokens"), "found.ids",
-        (F.col("found.decoded") == F.col("text")).alias("intact"))
+    found = encode_and_verify("text", tokenizer_file(TOKENIZER)).alias("found")
+    return docs.select("doc_id", "lang", "source", found).select(
+        "doc_id", "lang", "source", F.size("found.ids").alias("n_tokens"), "found.ids", "found.intact")
 
 
 STAGES = [
