@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loginlens.llm.rows import row_key, rows_of_keys
+from loginlens.llm.rows import row_key, rows_except
 from loginlens.llm.words import mix, running_sum, text_slices, window_hashes, words_of
 from loginlens.operators.components import connected_components
 from loginlens.sources.store import default_store_root
@@ -36,6 +36,7 @@ FINE_BITS = 4096  # of those before sets are compared: long ones tell small diff
 LEVEL_STEP = 1.3
 TILE_NODES = 4096
 TILE_SHINGLES = 1 << 20
+ROWS_AT_ONCE = 1 << 16
 
 
 def most_differences(sizes, similarity: int):
@@ -98,30 +99,49 @@ def bitmap(found: np.ndarray, bits: int = BITS) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _describe(width: int, similarity: int):
-    levels = _levels(similarity)
-
+def _describe(width: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, node, keys, bits = [], [], [], []
+            size, node, bits = [], [], []
             for _, found in shingle_sets(batch["text"], width):
                 size.append(len(found))
                 node.append(int(mix(np.sum(mix(found), keepdims=True) + np.uint64(len(found))).view(np.int64)[0])
                             if len(found) else None)
-                keys.append(part_keys(found, similarity, levels).view(np.int64))
                 bits.append(bitmap(found))
-            ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             rows = np.arange(len(size) + 1, dtype=np.int32) * (BITS // 64)
-            none = np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], batch["place"], pa.array(size, pa.int64()), pa.array(node, pa.int64()),
-                 pa.ListArray.from_arrays(ends, np.concatenate([none, *keys])),
-                 pa.ListArray.from_arrays(rows, np.concatenate([none, *bits]))],
-                names=["id", "place", "size", "node", "keys", "bits"])
+                 pa.ListArray.from_arrays(rows, np.concatenate([np.zeros(0, np.int64), *bits]))],
+                names=["id", "place", "size", "node", "bits"])
 
     return describe
 
 
+def _list_parts(width: int, similarity: int):
+    """Rows (place, key) with the part keys of each text's set, ``ROWS_AT_ONCE`` or one text's at a time."""
+    levels = _levels(similarity)
+
+    def rows(places: list, keys: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(np.array(places, np.int64), [len(k) for k in keys])),
+             pa.array(np.concatenate(keys).view(np.int64))], names=["place", "key"])
+
+    def list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, keys, held = [], [], 0
+            for i, found in shingle_sets(batch["text"], width):
+                places.append(batch["place"][i].as_py())
+                keys.append(part_keys(found, similarity, levels))
+                held += len(keys[-1])
+                if held >= ROWS_AT_ONCE:
+                    yield rows(places, keys)
+                    places, keys, held = [], [], 0
+            if keys:
+                yield rows(places, keys)
+
+    return list_parts
+
+
 def in_tiles(rows: DataFrame, group: str, weight: Column, most: int, similarity: int) -> DataFrame:
     """Deal the rows of each group (with ``node`` and ``size``) into tiles.
 
@@ -245,10 +265,21 @@ def _compare(tiles: DataFrame, similarity: int, linked: Callable | None = None)
 
 
 def distinct_sets(sets: DataFrame) -> DataFrame:
-    """One row for each ``node``, with its part keys, however many documents share the set."""
+    """One row for each ``node``, with the place of one of its texts, however many share the set."""
     return sets.where("size > 0").groupBy("node").agg(
-        F.first("size").alias("size"), F.first("bits").alias("bits"), F.first("keys").alias("keys"),
-        F.min("place").alias("place"))
+        F.first("size").alias("size"), F.first("bits").alias("bits"), F.min("place").alias("place"))
+
+
+def spare_places(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Places of the texts whose set another text stands for."""
+    return sets.select("node", "place").join(nodes.select("node", F.col("place").alias("first")), "node") \
+               .where("place <> first").select("place").distinct()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written and read again: Spark then knows their size, and broadcasts them only if small."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def near_copy_groups(docs: DataFrame, width: int = SHINGLE, similarity: int = SIMILARITY,
@@ -264,20 +295,19 @@ def near_copy_groups(docs: DataFrame, width: int = SHINGLE, similarity: int = SI
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("place"),
                         F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    texts.mapInArrow(_describe(width, similarity),
-                     f"id {id_type}, place long, size long, node long, keys array<long>, bits array<long>") \
-         .write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-
-    distinct_sets(sets).write.parquet(f"{folder}/nodes")
-    nodes = spark.read.parquet(f"{folder}/nodes")
+    sets = _stored(texts.mapInArrow(_describe(width), f"id {id_type}, place long, size long, node long, bits array<long>"),
+                   f"{folder}/sets")
+    nodes = _stored(distinct_sets(sets), f"{folder}/nodes")
 
     # Nodes that agree in a part are compared by bitmap; a group that recurs is needed once.
-    parts = nodes.select("node", F.explode("keys").alias("key"))
+    # Part keys outweigh the texts, so they are listed from one text of each node and never stored.
+    spare = _stored(spare_places(sets, nodes), f"{folder}/spare")
+    parts = texts.select("place", "text").join(spare, "place", "left_anti") \
+                 .mapInArrow(_list_parts(width, similarity), "place long, key long")
     group = Window.partitionBy("key")
-    parts.withColumn("low", F.min("node").over(group)).withColumn("high", F.max("node").over(group)) \
-         .where("low < high").select("key", "node").distinct().write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
+    shared = _stored(parts.withColumn("low", F.min("place").over(group)).withColumn("high", F.max("place").over(group))
+                          .where("low < high").select("key", "place").distinct()
+                          .join(nodes.select("node", "place"), "place").select("key", "node"), f"{folder}/shared")
     code = F.xxhash64("node")
     members = shared.groupBy("key").agg(F.sum(F.shiftright(code, 32)).alias("upper"),
                                         F.sum(code.bitwiseAND(F.lit(0xFFFFFFFF))).alias("lower"))
@@ -289,7 +319,8 @@ def near_copy_groups(docs: DataFrame, width: int = SHINGLE, similarity: int = SI
     # What hangs together by then is decided on the sets themselves.
     tiles = in_tiles(possible.join(nodes.select("node", "size"), "node"), "component", F.col("size"),
                      TILE_SHINGLES, similarity)
-    chosen = texts.select("place", "text").join(tiles.join(nodes.select("node", "place"), "node"), "place")
+    tiles = _stored(tiles.join(nodes.select("node", "place"), "node"), f"{folder}/tiles")
+    chosen = texts.select("place", "text").join(tiles, "place")
     columns = ["tile", "node", "size", "left", "right"]
     schema = "tile long, node long, size long, left boolean, right boolean, bits array<long>, shingles array<long>"
     tiles = chosen.select(*columns, "text").mapInArrow(_with_sets(width), schema)
@@ -307,4 +338,8 @@ def without_near_copies(docs: DataFrame, width: int = SHINGLE, similarity: int =
     """The rows of ``docs`` with one document of each group of near copies."""
     keyed = docs.select(row_key(id_col, text_col).alias("_row"), F.col(text_col).alias("text"))
     groups = near_copy_groups(keyed, width, similarity, "_row", "text")
-    return rows_of_keys(docs, groups.where("_row = component_id").select("_row"), id_col, text_col)
+    rows = groups.groupBy("_row").agg(F.count("*").alias("copies"), F.min("component_id").alias("kept"))
+    # Most rows stay as they are, so the others are looked up.
+    others = _stored(rows.where("_row <> kept OR copies > 1").withColumn("stays", F.expr("_row = kept")),
+                     f"{default_store_root(docs.sparkSession, 'near_copies')}/others")
+    return rows_except(docs, others, id_col, text_col)

@@ -25,3 +25,11 @@ def rows_of_keys(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -
     once = keyed.join(counted.where("count = 1"), "_row", "left_semi")
     repeated = keyed.join(counted.where("count > 1"), "_row", "left_semi").dropDuplicates(["_row"])
     return once.unionByName(repeated).select("_doc.*")
+
+
+def rows_except(docs: DataFrame, others: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``docs`` without those whose key is in ``others`` (_row, stays); of keys that
+    stay, one row is kept."""
+    keyed = with_row_key(docs, id_col, text_col)
+    repeated = keyed.join(others.where("stays"), "_row", "left_semi").dropDuplicates(["_row"])
+    return keyed.join(others, "_row", "left_anti").unionByName(repeated).select("_doc.*")

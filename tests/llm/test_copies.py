@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from loginlens.llm.exact_dedup import DigestIndex, deduplicate, distinct_documents
-from loginlens.llm.near_copies import distinct_sets, near_copy_groups, without_near_copies
+from loginlens.llm.near_copies import distinct_sets, near_copy_groups, spare_places, without_near_copies
 from loginlens.llm.substring_dedup import remove_repeated_passages
 
 
@@ -66,11 +66,12 @@ def test_groups_match_all_pairs(spark):
         assert found == _components(texts, width, similarity)
 
 
-def test_part_keys_come_once_for_all_copies(spark):
-    rows = [(i, i, 3, node, [10 * node, 7], [0]) for i, node in enumerate([1] * 50 + [2])] + [(99, 99, 0, None, [], [0])]
-    sets = spark.createDataFrame(rows, "id long, place long, size long, node long, keys array<long>, bits array<long>")
-    parts = distinct_sets(sets).select("node", F.explode("keys").alias("key")).collect()
-    assert sorted(map(tuple, parts)) == [(1, 7), (1, 10), (2, 7), (2, 20)]
+def test_one_text_stands_for_all_copies(spark):
+    rows = [(i, i, 3, node, [0]) for i, node in enumerate([1] * 50 + [2])] + [(99, 99, 0, None, [0])]
+    sets = spark.createDataFrame(rows, "id long, place long, size long, node long, bits array<long>")
+    nodes = distinct_sets(sets)
+    assert sorted((r.node, r.place) for r in nodes.collect()) == [(1, 0), (2, 50)]
+    assert sorted(r.place for r in spare_places(sets, nodes).collect()) == list(range(1, 50))
 
 
 def test_repeated_passages_match_brute_force(spark):
