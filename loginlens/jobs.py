@@ -27,6 +27,7 @@ from loginlens.plans import late as la
 from loginlens.plans import monitoring as mo
 from loginlens.plans import outcome_table as oo
 from loginlens.plans import outcomes as oc
+from loginlens.plans import readout as ro
 from loginlens.plans import recovery as rc
 from loginlens.plans import refresh as rf
 from loginlens.plans import reports as rp
@@ -87,6 +88,15 @@ def _fact_history(spark, tables_dir, report_date: DateLike, store_root: str | No
     return rf.DailyRefresh(t, HistoryStore(spark, store_root)).read("context_fact").where(F.col("evnt_dt") <= d), d
 
 
+def _stored_history(spark, tables_dir, report_date: DateLike, store_root: str | None, name: str) -> DataFrame:
+    """Rows up to D of a history table under ``store_root``, or of a new store that first gets every day's history."""
+    t, d = _ctx(spark, tables_dir, report_date)
+    refresh = rf.DailyRefresh(t, HistoryStore(spark, store_root or default_store_root(spark)))
+    if store_root is None:
+        refresh.seed(d, facts=True)
+    return refresh.read(name).where(F.col("evnt_dt") <= d)
+
+
 # --- readiness gate ------------------------------------------------------------
 def report_date(spark: SparkSession, tables_dir: str, report_date: DateLike = None) -> DataFrame:
     """Readiness gate: the requested report date if the checkout report holds it (else NULL) and the day it processes."""
@@ -451,6 +461,23 @@ def arm_label_audit(spark, tables_dir, report_date: DateLike = None) -> DataFram
     return rp.arm_label_audit(st.login_event_rows(t.event_log, None, whole_id_lists=True), t.experiment_ids())
 
 
+def experiment_readout(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
+    """Final result of the test per experience: the completion lift of the combined page over all stored days and markets."""
+    return ro.experiment_readout(_stored_history(spark, tables_dir, report_date, store_root, "context_fact"))
+
+
+def conversion_change_drivers(spark, tables_dir, report_date: DateLike = None, store_root: str | None = None) -> DataFrame:
+    """What moved the completion rate between the last two stored weeks: changed rates or changed shares of traffic."""
+    return ro.conversion_change_drivers(_stored_history(spark, tables_dir, report_date, store_root, "daily_segments"))
+
+
+def visitor_return_by_arm(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
+    """Visitors that start another checkout 1 to 7 days after they first saw the test, per arm and experience."""
+    t = Tables(spark, tables_dir)
+    last_day = t.event_log.agg(F.max("evnt_dt")).first()[0]
+    return ro.visitor_return_by_arm(st.login_event_rows(t.event_log, None), t.experiment_ids(), last_day)
+
+
 # --- log health -----------------------------------------------------------------------
 def checkout_key_repeats(spark, tables_dir, report_date: DateLike = None) -> DataFrame:
     """Checkout tokens reported more than once on the same creation day."""
