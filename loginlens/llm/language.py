@@ -30,8 +30,8 @@ _BLANK = 1  # stands for everything between two words
 def _letters() -> np.ndarray:
     """Lower case of each code point that is a letter, else 0."""
     chars = map(chr, range(0x110000))
-    return np.array([(ord(c.lower()) if len(c.lower()) == 1 else ord(c)) if c.isalpha() else 0 for c in chars],
-                    dtype=np.int64)
+    return np.fromiter(((ord(c.lower()) if len(c.lower()) == 1 else ord(c)) if c.isalpha() else 0 for c in chars),
+                       dtype=np.int64, count=0x110000)
 
 
 def letter_ngrams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -142,4 +142,5 @@ def identify_language(text: Column | str, profiles: Profiles) -> Column:
             yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
                                              names=["lang", "score", "has_letters"])
 
-    return identify(text)
+    # Spark would evaluate a deterministic function again for each filter on its result.
+    return identify.asNondeterministic()(text)
