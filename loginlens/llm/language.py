@@ -18,11 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loginlens.llm.words import count_by_text, text_slices
+from loginlens.llm.words import count_by_text, row_slices, text_slices
 
 PROFILE_LENGTH = 300
 DOCS_PER_LANGUAGE = 2000
 UNDETERMINED = "und"
+LETTER_BYTES = 1 << 18  # of text taken apart at once, which needs some 50 times as much memory
 _BLANK = 1  # stands for everything between two words
 
 
@@ -37,7 +38,14 @@ def _letters() -> np.ndarray:
 def letter_ngrams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Row, codes and counts of the 1- to 3-grams of each text, blanks at word ends included.
     A text without letters has none."""
-    ended = pc.binary_join_element_wise(pc.fill_null(texts, ""), "\n", "")
+    first = 0
+    for rows in row_slices(texts, LETTER_BYTES):
+        for row, grams, counts in _slice_ngrams(pc.binary_join_element_wise(pc.fill_null(rows, ""), "\n", "")):
+            yield first + row, grams, counts
+        first += len(rows)
+
+
+def _slice_ngrams(ended: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for part in text_slices(ended):
         points = np.frombuffer(part.data.tobytes().decode().encode("utf-32-le"), dtype=np.uint32)
         offsets = np.cumsum([0, *count_by_text((part.data & 0xC0) != 0x80, part.offsets)])

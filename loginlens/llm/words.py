@@ -96,10 +96,10 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[TextSlice]
         i = j
 
 
-def row_slices(texts: pa.Array) -> Iterator[pa.Array]:
+def row_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The same slices as parts of the column. Yielding a result for each keeps a worker from
     holding those of a whole batch."""
-    for part in text_slices(texts):
+    for part in text_slices(texts, most):
         yield texts[part.first:part.first + len(part.offsets) - 1]
 
 
