@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loginlens.llm.rows import row_key, rows_except
+from loginlens.llm.rows import row_key, rows_except, slots, split_by_slot
 from loginlens.llm.words import mix, running_sum, text_slices, window_hashes, words_of
 from loginlens.operators.components import connected_components
 from loginlens.sources.store import default_store_root
@@ -36,7 +36,9 @@ FINE_BITS = 4096  # of those before sets are compared: long ones tell small diff
 LEVEL_STEP = 1.3
 TILE_NODES = 4096
 TILE_SHINGLES = 1 << 20
-ROWS_AT_ONCE = 1 << 16
+KEYS_AT_ONCE = 1 << 19
+SHARE_BITS = 11  # of a part key: they name the share of the keys that it is in
+HALF = (1 << 32) - 1
 
 
 def most_differences(sizes, similarity: int):
@@ -118,30 +120,54 @@ def _describe(width: int):
 
 
 def _list_parts(width: int, similarity: int):
-    """Rows (place, key) with the part keys of each text's set, ``ROWS_AT_ONCE`` or one text's at a time."""
+    """The part keys of the texts' sets, as rows (share, entries) with many keys of one share each.
+
+    Keys outweigh the texts, so an entry has 64 bits: half of a key, then half of its text's
+    place. The few that agree by chance only add candidates."""
     levels = _levels(similarity)
 
-    def rows(places: list, keys: list) -> pa.RecordBatch:
+    def pack(places: list, keys: list) -> pa.RecordBatch:
+        key = np.concatenate(keys)
+        place = np.repeat(np.array(places, np.int64).view(np.uint64), [len(k) for k in keys])
+        share = (key >> np.uint64(64 - SHARE_BITS)).astype(np.uint16)
+        order = np.argsort(share, kind="stable")
+        entries = (key << np.uint64(32) | place & np.uint64(HALF))[order].view(np.int64)
+        sizes = np.bincount(share, minlength=1 << SHARE_BITS)
+        filled = np.flatnonzero(sizes)
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(np.array(places, np.int64), [len(k) for k in keys])),
-             pa.array(np.concatenate(keys).view(np.int64))], names=["place", "key"])
+            [pa.array(filled.astype(np.int32)),
+             pa.ListArray.from_arrays(np.cumsum([0, *sizes[filled]]).astype(np.int32), pa.array(entries))],
+            names=["share", "entries"])
 
     def list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, keys, held = [], [], 0
         for batch in batches:
-            places, keys, held = [], [], 0
+            place = batch["place"].to_numpy()
             for i, found in shingle_sets(batch["text"], width):
-                places.append(batch["place"][i].as_py())
+                places.append(place[i])
                 keys.append(part_keys(found, similarity, levels))
                 held += len(keys[-1])
-                if held >= ROWS_AT_ONCE:
-                    yield rows(places, keys)
+                if held >= KEYS_AT_ONCE:
+                    yield pack(places, keys)
                     places, keys, held = [], [], 0
-            if keys:
-                yield rows(places, keys)
+        if held:
+            yield pack(places, keys)
 
     return list_parts
 
 
+def shared_parts(texts: DataFrame, width: int, similarity: int) -> DataFrame:
+    """``key`` and ``half`` (of the place) of each of ``texts`` (place, text) that has a part in
+    common with another."""
+    packed = texts.select("place", "text").mapInArrow(_list_parts(width, similarity), "share int, entries array<long>")
+    parts = packed.repartition("share").select("share", F.explode("entries").alias("entry")).select(
+        "share", F.shiftright("entry", 32).alias("rest"), F.col("entry").bitwiseAND(HALF).alias("half"))
+    group = Window.partitionBy("share", "rest")
+    return parts.withColumn("low", F.min("half").over(group)).withColumn("high", F.max("half").over(group)) \
+                .where("low < high").select("share", "rest", "half").distinct() \
+                .select((F.shiftleft(F.col("share").cast("long"), 32) + F.col("rest")).alias("key"), "half")
+
+
 def in_tiles(rows: DataFrame, group: str, weight: Column, most: int, similarity: int) -> DataFrame:
     """Deal the rows of each group (with ``node`` and ``size``) into tiles.
 
@@ -300,14 +326,11 @@ def near_copy_groups(docs: DataFrame, width: int = SHINGLE, similarity: int = SI
     nodes = _stored(distinct_sets(sets), f"{folder}/nodes")
 
     # Nodes that agree in a part are compared by bitmap; a group that recurs is needed once.
-    # Part keys outweigh the texts, so they are listed from one text of each node and never stored.
-    spare = _stored(spare_places(sets, nodes), f"{folder}/spare")
-    parts = texts.select("place", "text").join(spare, "place", "left_anti") \
-                 .mapInArrow(_list_parts(width, similarity), "place long, key long")
-    group = Window.partitionBy("key")
-    shared = _stored(parts.withColumn("low", F.min("place").over(group)).withColumn("high", F.max("place").over(group))
-                          .where("low < high").select("key", "place").distinct()
-                          .join(nodes.select("node", "place"), "place").select("key", "node"), f"{folder}/shared")
+    # Parts are listed from one text of each node. A spare one that slips through does no harm.
+    spare = slots(spare_places(sets, nodes), "place").join(slots(nodes, "place"), "slot", "left_anti")
+    _, first = split_by_slot(texts.select("place", "text"), "place", _stored(spare, f"{folder}/spare"))
+    halves = nodes.select("node", F.col("place").bitwiseAND(HALF).alias("half"))
+    shared = _stored(shared_parts(first, width, similarity).join(halves, "half").select("key", "node"), f"{folder}/shared")
     code = F.xxhash64("node")
     members = shared.groupBy("key").agg(F.sum(F.shiftright(code, 32)).alias("upper"),
                                         F.sum(code.bitwiseAND(F.lit(0xFFFFFFFF))).alias("lower"))
@@ -320,7 +343,8 @@ def near_copy_groups(docs: DataFrame, width: int = SHINGLE, similarity: int = SI
     tiles = in_tiles(possible.join(nodes.select("node", "size"), "node"), "component", F.col("size"),
                      TILE_SHINGLES, similarity)
     tiles = _stored(tiles.join(nodes.select("node", "place"), "node"), f"{folder}/tiles")
-    chosen = texts.select("place", "text").join(tiles, "place")
+    chosen, _ = split_by_slot(texts.select("place", "text"), "place", slots(tiles, "place"))
+    chosen = chosen.join(tiles, "place")
     columns = ["tile", "node", "size", "left", "right"]
     schema = "tile long, node long, size long, left boolean, right boolean, bits array<long>, shingles array<long>"
     tiles = chosen.select(*columns, "text").mapInArrow(_with_sets(width), schema)

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SLOTS = 1 << 26  # bits of the maps that tell rows apart before a join
+PAGE = 1 << 15  # bits that Spark puts into one bitmap
+
 
 def row_key(id_col: str, text_col: str) -> Column:
     """A hash that only rows with the same id and text share; NULL text counts as empty."""
@@ -27,6 +30,25 @@ def rows_of_keys(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -
     return once.unionByName(repeated).select("_doc.*")
 
 
+def slots(keys: DataFrame, key: str) -> DataFrame:
+    """The ``slot`` of each 64-bit hash in ``keys``. Few hashes share one."""
+    return keys.select(F.col(key).bitwiseAND(SLOTS - 1).alias("slot")).distinct()
+
+
+def split_by_slot(rows: DataFrame, key: str, taken: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose hash has a slot among ``taken`` and the others.
+
+    Slots travel as bitmaps of 8 MB at most in all, so that wide rows needn't move to meet a
+    long list of keys. Only those in a taken slot are left to be joined."""
+    maps = taken.groupBy(F.shiftright("slot", 15).alias("_page")).agg(
+        F.bitmap_construct_agg(F.col("slot").bitwiseAND(PAGE - 1)).alias("_bits"))
+    page = F.shiftright(F.col(key).bitwiseAND(SLOTS - 1), 15)
+    byte = F.expr(f"conv(hex(substring(_bits, cast((`{key}` & {PAGE - 1}) div 8 as int) + 1, 1)), 16, 10)").cast("int")
+    found = F.coalesce(F.getbit(byte, F.col(key).bitwiseAND(7).cast("int")) == 1, F.lit(False))
+    marked = rows.join(F.broadcast(maps), page == F.col("_page"), "left")
+    return marked.where(found).select(*rows.columns), marked.where(~found).select(*rows.columns)
+
+
 def rows_except(docs: DataFrame, others: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The rows of ``docs`` without those whose key is in ``others`` (_row, stays); of keys that
     stay, one row is kept."""

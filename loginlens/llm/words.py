@@ -2,7 +2,7 @@
 
 A word is a run of bytes other than ASCII white space (0x20, 0x09-0x0D). These bytes
 never occur inside a multi-byte UTF-8 character, so columns are cut without decoding.
-Texts are handled in slices of a few megabytes; a longer text forms a slice of its own.
+Texts are handled in slices of 256 KB; a longer text forms a slice of its own.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240301))
 _BYTE_CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

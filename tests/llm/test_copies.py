@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loginlens.llm.exact_dedup import DigestIndex, deduplicate, distinct_documents
 from loginlens.llm.near_copies import distinct_sets, near_copy_groups, spare_places, without_near_copies
+from loginlens.llm.rows import slots, split_by_slot
 from loginlens.llm.substring_dedup import remove_repeated_passages
 
 
@@ -74,6 +75,20 @@ def test_one_text_stands_for_all_copies(spark):
     assert sorted(r.place for r in spare_places(sets, nodes).collect()) == list(range(1, 50))
 
 
+def test_rows_are_split_where_they_are(spark):
+    rows = spark.range(0, 1000, 1, 5).select("id", F.xxhash64("id").alias("key"), F.spark_partition_id().alias("at"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the keys were too many to broadcast
+    try:
+        named, rest = (part.withColumn("now", F.spark_partition_id()).collect()
+                       for part in split_by_slot(rows, "key", slots(rows.where("id % 10 = 0"), "key")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(r.id for r in named) == list(range(0, 1000, 10))
+    assert sorted(r.id for r in rest) == [i for i in range(1000) if i % 10]
+    assert all(r.now == r["at"] for r in named + rest)
+
+
 def test_repeated_passages_match_brute_force(spark):
     rnd = random.Random(4)
     passage = [f"p{i}" for i in range(12)]
