@@ -31,8 +31,9 @@ from loginlens.sources.store import default_store_root
 
 SHINGLE = 4
 SIMILARITY = 85
-BITS = 512  # of the bitmaps that candidates meet with
-FINE_BITS = 4096  # of those before sets are compared: long ones tell small differences
+BITS = 512  # at least, of the bitmaps that candidates meet with
+FINE_BITS = 4096  # at least, of those before sets are compared: long ones tell small differences
+MOST_BITS = 1 << 16
 LEVEL_STEP = 1.3
 TILE_NODES = 4096
 TILE_SHINGLES = 1 << 20
@@ -94,11 +95,44 @@ def part_keys(found: np.ndarray, similarity: int, levels: np.ndarray) -> np.ndar
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def bitmap(found: np.ndarray, bits: int = BITS) -> np.ndarray:
+def bitmap(found: np.ndarray, least: int = BITS) -> np.ndarray:
     """Parity bitmap: each shingle flips one bit, so two bitmaps differ in no more bits than
-    their sets do in shingles."""
+    their sets do in shingles. It grows with the set: in one much smaller than the sets, any
+    two of them look close."""
+    bits = max(least, min(MOST_BITS, 1 << len(found).bit_length()))
     odd = np.bincount((mix(found + np.uint64(1)) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *rows]))
+
+
+class Bitmaps:
+    """Bitmaps of several lengths, each a power of two, to be compared pair by pair."""
+
+    def __init__(self, rows: pa.ListArray):
+        ends, values = rows.offsets.to_numpy(), rows.values.to_numpy().view(np.uint64)
+        self.length, self.at, self.folded = np.diff(ends), {}, {}
+        for length in np.unique(self.length):
+            # Longer ones are folded to this length, which keeps the parity of each bit.
+            own = np.flatnonzero(self.length >= length)
+            maps = np.zeros((len(own), length), np.uint64)
+            for wide in np.unique(self.length[own]):
+                same = np.flatnonzero(self.length[own] == wide)
+                words = values[ends[own[same]][:, None] + np.arange(wide)]
+                maps[same] = np.bitwise_xor.reduce(words.reshape(len(same), -1, length), axis=1)
+            self.folded[length] = maps
+            self.at[length] = np.searchsorted(own, np.arange(len(self.length)))
+
+    def apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Number of bits in which each pair differs."""
+        out, shorter = np.zeros(len(a), np.int64), np.minimum(self.length[a], self.length[b])
+        for length, maps in self.folded.items():
+            own, at = np.flatnonzero(shorter == length), self.at[length]
+            out[own] = np.bitwise_count(maps[at[a[own]]] ^ maps[at[b[own]]]).sum(axis=1, dtype=np.int64)
+        return out
 
 
 def _describe(width: int):
@@ -110,10 +144,8 @@ def _describe(width: int):
                 node.append(int(mix(np.sum(mix(found), keepdims=True) + np.uint64(len(found))).view(np.int64)[0])
                             if len(found) else None)
                 bits.append(bitmap(found))
-            rows = np.arange(len(size) + 1, dtype=np.int32) * (BITS // 64)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["place"], pa.array(size, pa.int64()), pa.array(node, pa.int64()),
-                 pa.ListArray.from_arrays(rows, np.concatenate([np.zeros(0, np.int64), *bits]))],
+                [batch["id"], batch["place"], pa.array(size, pa.int64()), pa.array(node, pa.int64()), _lists(bits)],
                 names=["id", "place", "size", "node", "bits"])
 
     return describe
@@ -218,7 +250,7 @@ def _link_tiles(similarity: int, linked: Callable | None):
     def compare(rows: pa.Table) -> pa.RecordBatch:
         tile, size, node = (rows[c].to_numpy() for c in ("tile", "size", "node"))
         left, right = (rows[c].to_numpy() for c in ("left", "right"))
-        bits = rows["bits"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).view(np.uint64)
+        bitmaps = Bitmaps(rows["bits"].combine_chunks())
         decide = linked(rows) if linked else None
         groups, links, i = _Groups(len(tile)), [], np.arange(len(tile))
         for step in range(1, len(tile)):
@@ -229,8 +261,7 @@ def _link_tiles(similarity: int, linked: Callable | None):
             j = i + step
             open_ = (groups.root[i] != groups.root[j]) & (left[i] & right[j] | right[i] & left[j])
             a, b = i[open_], j[open_]
-            apart = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
-            close = apart <= most_differences(size[a] + size[b], similarity)
+            close = bitmaps.apart(a, b) <= most_differences(size[a] + size[b], similarity)
             before = len(links)
             for x, y in zip(a[close].tolist(), b[close].tolist(), strict=True):
                 if groups.root[x] != groups.root[y] and (decide is None or decide(x, y)) and groups.join(x, y):
@@ -275,10 +306,7 @@ def _with_sets(width: int):
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s for _, s in shingle_sets(batch["text"], width)]
-            ends, none = np.cumsum([0, *map(len, found)]).astype(np.int32), np.zeros(0, np.int64)
-            sets = pa.ListArray.from_arrays(ends, np.concatenate([none, *[s.view(np.int64) for s in found]]))
-            rows = np.arange(len(found) + 1, dtype=np.int32) * (FINE_BITS // 64)
-            bits = pa.ListArray.from_arrays(rows, np.concatenate([none, *[bitmap(s, FINE_BITS) for s in found]]))
+            sets, bits = _lists([s.view(np.int64) for s in found]), _lists([bitmap(s, FINE_BITS) for s in found])
             keep = [c for c in batch.schema.names if c != "text"]
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in keep], bits, sets], names=[*keep, "bits", "shingles"])
 

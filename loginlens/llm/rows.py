@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLOTS = 1 << 26  # bits of the maps that tell rows apart before a join
+SLOTS = 1 << 24  # bits of the maps that tell rows apart before a join
 PAGE = 1 << 15  # bits that Spark puts into one bitmap
 
 
@@ -32,15 +32,16 @@ def rows_of_keys(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -
 
 def slots(keys: DataFrame, key: str) -> DataFrame:
     """The ``slot`` of each 64-bit hash in ``keys``. Few hashes share one."""
-    return keys.select(F.col(key).bitwiseAND(SLOTS - 1).alias("slot")).distinct()
+    return keys.select(F.col(key).bitwiseAND(SLOTS - 1).alias("slot"))
 
 
 def split_by_slot(rows: DataFrame, key: str, taken: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose hash has a slot among ``taken`` and the others.
 
-    Slots travel as bitmaps of 8 MB at most in all, so that wide rows needn't move to meet a
+    Slots travel as bitmaps of 2 MB at most in all, so that wide rows needn't move to meet a
     long list of keys. Only those in a taken slot are left to be joined."""
-    maps = taken.groupBy(F.shiftright("slot", 15).alias("_page")).agg(
+    # Dealt by page first: otherwise each task would make and send bitmaps of all pages.
+    maps = taken.withColumn("_page", F.shiftright("slot", 15)).repartition("_page").groupBy("_page").agg(
         F.bitmap_construct_agg(F.col("slot").bitwiseAND(PAGE - 1)).alias("_bits"))
     page = F.shiftright(F.col(key).bitwiseAND(SLOTS - 1), 15)
     byte = F.expr(f"conv(hex(substring(_bits, cast((`{key}` & {PAGE - 1}) div 8 as int) + 1, 1)), 16, 10)").cast("int")
@@ -52,6 +53,6 @@ def split_by_slot(rows: DataFrame, key: str, taken: DataFrame) -> tuple[DataFram
 def rows_except(docs: DataFrame, others: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The rows of ``docs`` without those whose key is in ``others`` (_row, stays); of keys that
     stay, one row is kept."""
-    keyed = with_row_key(docs, id_col, text_col)
-    repeated = keyed.join(others.where("stays"), "_row", "left_semi").dropDuplicates(["_row"])
-    return keyed.join(others, "_row", "left_anti").unionByName(repeated).select("_doc.*")
+    named, rest = split_by_slot(with_row_key(docs, id_col, text_col), "_row", slots(others, "_row"))
+    repeated = named.join(others.where("stays"), "_row", "left_semi").dropDuplicates(["_row"])
+    return rest.unionByName(named.join(others, "_row", "left_anti")).unionByName(repeated).select("_doc.*")

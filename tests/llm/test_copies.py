@@ -4,11 +4,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from loginlens.llm.exact_dedup import DigestIndex, deduplicate, distinct_documents
-from loginlens.llm.near_copies import distinct_sets, near_copy_groups, spare_places, without_near_copies
-from loginlens.llm.rows import slots, split_by_slot
+from loginlens.llm.near_copies import Bitmaps, _lists, bitmap, distinct_sets, most_differences, near_copy_groups, spare_places, without_near_copies
+from loginlens.llm.rows import row_key, rows_except, slots, split_by_slot
 from loginlens.llm.substring_dedup import remove_repeated_passages
 
 
@@ -75,6 +76,18 @@ def test_one_text_stands_for_all_copies(spark):
     assert sorted(r.place for r in spare_places(sets, nodes).collect()) == list(range(1, 50))
 
 
+def test_bitmaps_tell_long_texts_apart():
+    rng = np.random.default_rng(5)
+    for n in (100, 1000, 3000, 20_000):
+        base = rng.integers(0, 1 << 63, n, dtype=np.uint64)
+        near = np.concatenate([base[n // 20:], rng.integers(0, 1 << 63, n // 10, dtype=np.uint64)])
+        other = rng.integers(0, 1 << 63, n + n // 10, dtype=np.uint64)
+        sets = [base, near, other]
+        apart = Bitmaps(_lists([bitmap(s) for s in sets])).apart(np.array([0, 0, 1]), np.array([1, 2, 2]))
+        assert apart[0] <= len(np.setxor1d(base, near)) <= most_differences(len(base) + len(near), 80)
+        assert min(apart[1:]) > most_differences(len(near) + len(other), 80)
+
+
 def test_rows_are_split_where_they_are(spark):
     rows = spark.range(0, 1000, 1, 5).select("id", F.xxhash64("id").alias("key"), F.spark_partition_id().alias("at"))
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -89,6 +102,20 @@ def test_rows_are_split_where_they_are(spark):
     assert all(r.now == r["at"] for r in named + rest)
 
 
+def test_rows_that_stay_are_not_moved(spark):
+    docs = spark.range(0, 1000, 1, 5).select(F.col("id").alias("doc_id"), F.format_string("text %d", "id").alias("text"),
+                                             F.spark_partition_id().alias("at"))
+    others = docs.where("doc_id % 10 = 0").select(row_key("doc_id", "text").alias("_row"), (F.col("doc_id") % 20 == 0).alias("stays"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the keys were too many to broadcast
+    try:
+        left = rows_except(docs, others, "doc_id", "text").withColumn("now", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(r.doc_id for r in left) == [i for i in range(1000) if i % 10 or i % 20 == 0]
+    assert all(r.now == r["at"] for r in left if r.doc_id % 10)
+
+
 def test_repeated_passages_match_brute_force(spark):
     rnd = random.Random(4)
     passage = [f"p{i}" for i in range(12)]
