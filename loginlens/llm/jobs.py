@@ -16,6 +16,7 @@ from loginlens.llm.near_copies import near_copy_groups
 from loginlens.llm.phrases import collocations
 from loginlens.llm.pieces import encode_pieces
 from loginlens.llm.quality import judge_quality, learn_line_model
+from loginlens.llm.rows import slots, split_by_slot
 from loginlens.llm.substring_dedup import remove_repeated_passages
 from loginlens.llm.token_count import count_tokens
 from loginlens.llm.toxicity import learn_toxicity, toxicity_score
@@ -34,6 +35,13 @@ def _fold(folds: int):
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
 
 
+def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents joined with their labels. Texts without a label stay where they are."""
+    key = F.xxhash64("doc_id").alias("_key")
+    found, _ = split_by_slot(docs.select("*", key), "_key", slots(labels.select(key), "_key"))
+    return found.drop("_key").join(labels, "doc_id")
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays, to drop the others."""
     return deduplicate(_documents(spark, tables_dir), DigestIndex(spark))
@@ -122,7 +130,7 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     training = docs.where(~F.col("held_out"))
     language = identify_language("text", learn_profiles(training)).getField("lang")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    model = learn_toxicity(training.join(labels, "doc_id"), language)
+    model = learn_toxicity(_labelled(training, labels), language)
     scored = docs.select("doc_id", "held_out", toxicity_score("text", language, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -27,6 +27,7 @@ FEATURES = 30_000
 DOCS_PER_LABEL = 2000
 STEPS = 800
 BATCH = 50
+SCORED_BYTES = 1 << 21  # of text at once; sums round differently in other portions
 LEAST_POSITIVES = 20  # labelled toxic texts that a language needs for a threshold of its own
 
 _WORD_BYTE = np.zeros(256, dtype=bool)
@@ -251,7 +252,7 @@ def toxicity_score(text: Column | str, language: Column | str, model: ToxicityMo
     def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, languages in batches:
             logits = [np.zeros(0)]
-            for part in text_slices(texts):
+            for part in text_slices(texts, SCORED_BYTES):
                 hashes, bounds = hashed_words(part)
                 logits.append(model.logits(model.rows(hashes), bounds))
             yield pa.array(model.score(np.concatenate(logits), languages.to_pylist()).astype(np.float64))
