@@ -64,7 +64,7 @@ def exposed_funnel(log: DataFrame, ids: ExperimentIds, days: Days | dt.date,
     """One aggregate over the login events: the first exposure and the whole funnel
     of each (day, context), kept for exposed contexts only."""
     days = Days.one(days) if isinstance(days, dt.date) else days
-    rows = days.apply(login_event_rows(log, days.day, rules))
+    rows = days.apply(login_event_rows(log, days.read_at_once, rules))
     agg = rows.groupBy("evnt_dt", "context_id").agg(
         exposure_pick(ids).alias("_exposure"), *attribute_aggregates(funnel),
         *flag_aggregates(funnel), *credential_aggregates(funnel))

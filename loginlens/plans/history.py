@@ -42,13 +42,13 @@ def auth_history(log: DataFrame, days: Days, rules: ExperimentRules = DEFAULT_EX
 def exposed_keys(log: DataFrame, ids: ExperimentIds, days: Days,
                  rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
     """(evnt_dt, context_id) of every context with an exposure event on a covered day."""
-    rows = days.apply(login_event_rows(log, days.day, rules))
+    rows = days.apply(login_event_rows(log, days.read_at_once, rules))
     return rows.where(ids.is_exposure()).select("evnt_dt", "context_id").distinct()
 
 
 def customer_history(log: DataFrame, ids: ExperimentIds, days: Days,
                      rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
-    calls = days.apply(token_call_rows(log, days.day, rules))
+    calls = days.apply(token_call_rows(log, days.read_at_once, rules))
     return customer_per_day(calls, exposed_keys(log, ids, days, rules))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loginlens.functions import order_key, real_context
-from loginlens.operators import exclude_seen, last_per_key
+from loginlens.operators import exclude_seen, first_per_key, last_per_key
 from loginlens.plans.staging import AUTH_EVENT_COLUMNS, earliest_copies, token_call_rows
 from loginlens.rules import DEFAULT_EXPERIMENT, ExperimentRules
 from loginlens.sources import scan_day
@@ -31,6 +31,15 @@ def latest_auth_per_context(auth_rows: DataFrame) -> DataFrame:
     return last_per_key(auth_rows, ["context_id"], order_key(), values).select(*AUTH_EVENT_COLUMNS)
 
 
+def first_last_auth(auth_rows: DataFrame, seen_contexts: DataFrame) -> DataFrame:
+    """What ascending daily runs record over some days: each context not recorded before, on its
+    first day with auth events, with the latest one of that day."""
+    values = [c for c in AUTH_EVENT_COLUMNS if c not in ("evnt_dt", "context_id")]
+    latest = last_per_key(auth_rows, ["evnt_dt", "context_id"], order_key(), values)
+    first = first_per_key(latest, ["context_id"], F.col("evnt_dt"), ["evnt_dt", *values])
+    return exclude_seen(first.select(*AUTH_EVENT_COLUMNS), seen_contexts, "context_id")
+
+
 def last_auth_of_day(auth_rows_of_day: DataFrame, seen_contexts: DataFrame) -> DataFrame:
     """Latest auth event of the day for contexts not recorded before. The day's events are
     reduced to one row per context first, so a flooding context costs one row in the join."""
@@ -54,7 +63,8 @@ def page_event_rows(log: DataFrame, blocked: DataFrame, days: "Days | dt.date |
     days = days if isinstance(days, Days) else Days(day=days)
     rows = earliest_copies(days.apply(scan_day(log, days.day, rules.feed_family)),
                            ("evnt_dt", "context_id", "evnt_key", "feed_name", "state_name",
-                            "evnt_ts_epoch", "evnt_ts_msecs"))
+                            "evnt_ts_epoch", "evnt_ts_msecs"),
+                           "evnt_key" if days.since is None else ("evnt_dt", "evnt_key"))
     rows = rows.where(
         F.col("state_name").isNotNull() & (F.col("state_name") != F.lit(rules.skipped_feed_state))
         & real_context("context_id"))
@@ -74,7 +84,7 @@ def last_feed(log: DataFrame, blocked: DataFrame, day: dt.date,
     return last_feed_rows(log, blocked, day, rules).select(*LAST_FEED_COLUMNS)
 
 
-def context_customer(log: DataFrame, exposed_keys: DataFrame, day: dt.date,
+def context_customer(log: DataFrame, exposed_keys: DataFrame, day: "dt.date | Days",
                      rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
-    """Day ``day`` of the customer history for the exposed contexts of that day."""
+    """Day ``day`` of the customer history for the exposed contexts of that day, or a stretch."""
     return customer_per_day(token_call_rows(log, day, rules), exposed_keys)

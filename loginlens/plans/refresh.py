@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ from loginlens.plans.facts import (
     DayInputs, build_context_fact, daily_segments_from_fact, exposed_funnel,
 )
 from loginlens.plans.days import Days, history_days
-from loginlens.plans.outcomes import context_customer, last_auth_of_day, last_feed_rows
+from loginlens.plans.outcomes import context_customer, first_last_auth, last_auth_of_day, last_feed_rows
 from loginlens.plans.staging import auth_event_rows
 from loginlens.rules import DEFAULT_FUNNEL, ExperimentRules, FunnelRules
 from loginlens.sources.schemas import HISTORY_SCHEMAS
@@ -95,43 +96,48 @@ class DailyRefresh:
     def read_day(self, name: str, day: dt.date) -> DataFrame:
         return self.store.read_day(name, self.schema(name), day)
 
-    def replace(self, df: DataFrame, name: str, day: dt.date) -> DataFrame:
-        """Replace ``day`` in a history table; returns its stored rows."""
-        self.store.replace_day(df, name, day, self.schema(name))
-        return self.read_day(name, day)
+    def replace(self, df: DataFrame, name: str, day: dt.date | Days) -> DataFrame:
+        """Replace ``day``, or a stretch of days, in a history table; returns its stored rows."""
+        if isinstance(day, dt.date):
+            self.store.replace_day(df, name, day, self.schema(name))
+            return self.read_day(name, day)
+        old = day.apply(self.read(name)).select("evnt_dt").distinct().collect()
+        self.store.replace_each(df, name, self.schema(name), cleared=[r.evnt_dt for r in old])
+        return day.apply(self.read(name))
 
-    def exposed(self, day: dt.date) -> DataFrame:
+    def exposed(self, day: dt.date | Days) -> DataFrame:
         """First exposure and funnel of each exposed context of ``day``."""
         t = self.tables
         return exposed_funnel(t.event_log, t.experiment_ids(self.rules), day, self.funnel, self.rules)
 
-    def store_last_auth(self, day: dt.date) -> DataFrame:
+    def store_last_auth(self, day: dt.date | Days) -> DataFrame:
         """Replace ``day``; contexts recorded on an earlier day are left out."""
-        seen = self.read("last_auth").where(F.col("evnt_dt") < F.lit(day)).select("context_id")
-        return self.replace(last_auth_of_day(auth_event_rows(self.tables.event_log, day, self.rules), seen),
-                             "last_auth", day)
+        first, pick = (day.since, first_last_auth) if isinstance(day, Days) else (day, last_auth_of_day)
+        seen = self.read("last_auth").where(F.col("evnt_dt") < F.lit(first)).select("context_id")
+        return self.replace(pick(auth_event_rows(self.tables.event_log, day, self.rules), seen), "last_auth", day)
 
-    def store_customers(self, day: dt.date, exposed: DataFrame) -> DataFrame:
+    def store_customers(self, day: dt.date | Days, exposed: DataFrame) -> DataFrame:
         return self.replace(context_customer(self.tables.event_log, exposed.select("evnt_dt", "context_id"), day,
                                               self.rules), "context_customer", day)
 
-    def store_facts(self, day: dt.date) -> DataFrame:
+    def store_facts(self, day: dt.date | Days) -> DataFrame:
         """Replace ``day`` in the first three tables; returns its fact rows. The aggregate of
         the day's login events serves the customers and the facts."""
-        t = self.tables
+        t, days = self.tables, day if isinstance(day, Days) else Days.one(day)
         auth = self.store_last_auth(day)
         exposed = self.exposed(day).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.store_customers(day, exposed)
-            inputs = DayInputs(Days.one(day), exposed, auth,
-                               last_feed_rows(t.event_log, t.blocked_contexts, day, self.rules),
+            inputs = DayInputs(days, exposed, auth,
+                               last_feed_rows(t.event_log, t.blocked_contexts, days, self.rules),
                                self.read("context_customer"))
             return self.replace(build_context_fact(inputs, t.checkout_report, self.rules), "context_fact", day)
         finally:
             exposed.unpersist()
 
-    def store_segments(self, day: dt.date) -> DataFrame:
-        """Replace ``day`` in all four tables; returns its segments."""
+    def store_segments(self, day: dt.date | Days) -> DataFrame:
+        """Replace ``day`` in all four tables; returns its segments. A stretch of days ends up
+        as if its days had been replaced one by one in ascending order."""
         return self.replace(daily_segments_from_fact(self.store_facts(day)), "daily_segments", day)
 
     def run(self, requested: dt.date | str | int) -> RefreshResult:
@@ -183,41 +189,62 @@ class _Progress:
         return self.spark.read.schema(PROGRESS_SCHEMA).option("basePath", self.path).parquet(self.path) \
             .select("report_date", "day_d", "table_name", "rows_written")
 
-    def record(self, report_date: dt.date, rows: DataFrame | None) -> None:
-        """Set what is known of a date; None takes it back."""
-        rows = self.read().where(F.lit(False)) if rows is None else rows
-        rows.select("day_d", "table_name", "rows_written").coalesce(1).write.mode("overwrite") \
+    def record(self, rows: DataFrame) -> None:
+        """Set what is known of the report dates in ``rows``."""
+        rows.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("report_date").parquet(self.path)
+
+    def take_back(self, report_date: dt.date) -> None:
+        self.read().where(F.lit(False)).drop("report_date").write.mode("overwrite") \
             .parquet(f"{self.path}/report_date={report_date.isoformat()}")
 
 
-def backfill_history(refresh: DailyRefresh, first: dt.date | str | int, last: dt.date | str | int) -> DataFrame:
-    """Run the daily job for each report date from ``first`` to ``last`` in ascending
-    order, resuming at the first date not finished.
+DAYS_AT_ONCE = 7
+
+
+def _stored_counts(refresh: DailyRefresh, days: Days, report_dates: list[dt.date]) -> DataFrame:
+    """The rows that each history table holds for the day of each report date."""
+    dates = refresh.store.spark.createDataFrame(
+        [(r, r - dt.timedelta(days=1), name) for r in report_dates for name in HISTORY_TABLES],
+        "report_date DATE, day_d DATE, table_name STRING")
+    counts = [days.apply(refresh.read(name)).groupBy(F.col("evnt_dt").alias("day_d"), F.lit(name).alias("table_name"))
+              .agg(F.count("*").alias("n")) for name in HISTORY_TABLES]
+    return dates.join(reduce(DataFrame.unionByName, counts), ["day_d", "table_name"], "left") \
+        .select("report_date", "day_d", "table_name", F.coalesce("n", F.lit(0)).alias("rows_written"))
+
+
+def backfill_history(refresh: DailyRefresh, first: dt.date | str | int, last: dt.date | str | int,
+                     days_at_once: int = DAYS_AT_ONCE) -> DataFrame:
+    """Run the daily job for the report dates from ``first`` to ``last`` in ascending order,
+    resuming at the first date not finished.
 
-    A date counts as finished once its four tables are written. One whose gate is closed
-    doesn't, so a later call processes it when its report has come. As each day builds on
-    the ones before, all later dates are then processed again."""
+    Up to ``days_at_once`` days in a row go through the job together, which leaves the same
+    tables as one by one. A date counts as finished once its four tables are written. One whose
+    gate is closed doesn't, so a later call processes it when its report has come. As each day
+    builds on the ones before, all later dates are then processed again."""
     spark, store = refresh.store.spark, refresh.store
     first_d, last_d = to_date_value(first), to_date_value(last)
-    progress = _Progress(store)
+    progress, one_day = _Progress(store), dt.timedelta(days=1)
     done = {r.report_date for r in progress.read().select("report_date").distinct().collect()}
-    closed = []
-    for r in (first_d + dt.timedelta(days=n) for n in range((last_d - first_d).days + 1)):
-        if r in done:
-            continue
-        if open_gate(refresh.tables.checkout_report, r) is None:
-            closed.append(r)
-            continue
-        for later in sorted(d for d in done if d > r):
-            progress.record(later, None)
+    reported = refresh.tables.checkout_report.select("ec_cre_dt").where(F.col("ec_cre_dt").between(F.lit(first_d), F.lit(last_d)))
+    gates = {r.ec_cre_dt for r in reported.distinct().collect()}
+    start = min((r for r in gates if r not in done), default=None)
+    if start is not None:
+        for later in sorted(d for d in done if d > start):
+            progress.take_back(later)
             done.remove(later)
-        day = refresh.run(r).day
-        counts = [refresh.read_day(name, day).agg(F.count("*").alias("rows_written"))
-                  .select(F.lit(day).alias("day_d"), F.lit(name).alias("table_name"), "rows_written")
-                  for name in HISTORY_TABLES]
-        progress.record(r, reduce(DataFrame.unionByName, counts))
-    waiting = spark.createDataFrame([(r, None, name, 0) for r in closed for name in HISTORY_TABLES], PROGRESS_SCHEMA)
-    return progress.read().where(F.col("report_date").between(F.lit(first_d), F.lit(last_d))).unionByName(waiting)
+    dates = (first_d + n * one_day for n in range((last_d - first_d).days + 1))
+    closed = [r for r in dates if r not in done | gates]
+    waiting = sorted(gates - done)
+    for _, group in groupby(enumerate(waiting), lambda x: x[1] - x[0] * one_day):  # dates in a row
+        row = [r for _, r in group]
+        for i in range(0, len(row), days_at_once):
+            part = row[i:i + days_at_once]
+            days = Days.stretch(part[0] - one_day, part[-1] - one_day)
+            refresh.store_segments(days.read_at_once)
+            progress.record(_stored_counts(refresh, days, part))
+    unfinished = spark.createDataFrame([(r, None, name, 0) for r in closed for name in HISTORY_TABLES], PROGRESS_SCHEMA)
+    return progress.read().where(F.col("report_date").between(F.lit(first_d), F.lit(last_d))).unionByName(unfinished)
 
 
 def add_column_backfill(fact: DataFrame, column: str, value: object,

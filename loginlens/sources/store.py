@@ -85,6 +85,13 @@ class HistoryStore:
            .option("partitionOverwriteMode", "dynamic").partitionBy(self.day_col)
            .parquet(self.path(name)))
 
+    def replace_each(self, df: DataFrame, name: str, schema: StructType, cleared: list[dt.date]) -> None:
+        """Replace every day present in ``df``, and empty those in ``cleared`` first."""
+        nothing = self.spark.createDataFrame([], schema)
+        for day in cleared:
+            self.replace_day(nothing, name, day, schema)
+        self.replace_days(df, name, schema)
+
 
 class BucketedHistoryStore(HistoryStore):
     """History tables that are also laid out by context within each day.

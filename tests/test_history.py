@@ -85,6 +85,29 @@ def test_backfill_resumes_to_same_history(spark, small):
         assert compare.same_multiset(_rows(a.read(name)), _rows(b.read(name))), name
 
 
+def test_days_processed_together_equal_days_one_by_one(spark, small, tmp_path, monkeypatch):
+    """Part of the events lose their key, and some come again on the next day: made up for the test."""
+    t = Tables(spark, small)
+    last, _ = rf.resolve_day(t)
+    dates = [last - dt.timedelta(days=n) for n in range(4, -1, -1)]
+    lost = F.when(F.pmod(F.xxhash64("evnt_key"), F.lit(50)) > 0, F.col("evnt_key"))
+    again = t.event_log.where(F.pmod(F.xxhash64("evnt_key"), F.lit(20)) == 0).withColumn("evnt_dt", F.date_add("evnt_dt", 1))
+    t.event_log.withColumn("evnt_key", lost).unionByName(again).write.parquet(f"{tmp_path}/event_log")
+    t = t.with_events(spark.read.schema(t.event_log.schema).parquet(f"{tmp_path}/event_log"))
+    single, together = (rf.DailyRefresh(t, HistoryStore(spark, _store(spark))) for _ in range(2))
+    for r in dates:
+        single.run(r)
+    runs, store_segments = [], rf.DailyRefresh.store_segments
+    monkeypatch.setattr(rf.DailyRefresh, "store_segments", lambda self, days: runs.append(days) or store_segments(self, days))
+    rf.backfill_history(together, dates[1], dates[-1])
+    progress = rf.backfill_history(together, dates[0], dates[-1])  # an earlier day: all later ones again
+    assert len(runs) == 2 and progress.count() == 4 * len(dates)
+    for name in rf.HISTORY_TABLES:
+        rows = _rows(single.read(name))
+        assert rows and compare.same_multiset(rows, _rows(together.read(name))), name
+        assert progress.where(F.col("table_name") == name).agg(F.sum("rows_written")).first()[0] == len(rows)
+
+
 def test_refresh_from_ingested_table_matches_raw(spark, small):
     root = _store(spark)
     jobs.ingest_event_log(spark, small, store_root=root)
