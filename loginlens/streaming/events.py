@@ -1,7 +1,7 @@
 """Structured Streaming over arriving event deliveries.
 
 The source is a folder that receives Parquet files of deliveries; it is read with the
-declared event schema, a bounded number of files per micro-batch. Files may land in any
+declared event schema, a bounded amount per micro-batch. Files may land in any
 order and as late as they like: no delivery is dropped, and copies of an event change
 nothing, wherever they arrive.
 
@@ -36,8 +36,10 @@ from loginlens.sources.ingest import ingest_event_batch
 from loginlens.sources.schemas import EVENT_LOG
 
 
-def read_deliveries(spark: SparkSession, landing: str, files_per_batch: int = 4) -> DataFrame:
-    return (spark.readStream.schema(EVENT_LOG).option("maxFilesPerTrigger", files_per_batch)
+def read_deliveries(spark: SparkSession, landing: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """Micro-batches are bounded by size, as each one rewrites the days that it touches: with a
+    bound on files, many small files would rewrite the same days again and again."""
+    return (spark.readStream.schema(EVENT_LOG).option("maxBytesPerTrigger", bytes_per_batch)
                  .parquet(landing))
 
 

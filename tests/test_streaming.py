@@ -41,6 +41,13 @@ def test_older_half_landing_second_is_counted(spark, log, root):
     assert counted == log.select("evnt_key").distinct().count()
 
 
+def test_many_small_files_make_one_micro_batch(spark, log, root):
+    log.repartition(12).write.parquet(f"{root}/landing")
+    sizes = []
+    ev.run_available(ev.read_deliveries(spark, f"{root}/landing"), lambda batch, _: sizes.append(batch.count()), f"{root}/checkpoint")
+    assert sizes == [log.count()]
+
+
 def test_live_tables_hold_one_row_per_key(spark, data_root, log, root):
     tables = Tables(spark, os.path.join(data_root, "sf0.001"))
     for part in _halves(log):
