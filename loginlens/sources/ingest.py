@@ -15,10 +15,9 @@ that day only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loginlens.plans.staging import earliest_copies
 from loginlens.sources.schemas import CHECKOUT_REPORT, EVENT_LOG
 
 EVENT_PARTITIONS = ("evnt_dt", "biz_evnt_key")
@@ -99,7 +98,11 @@ def read_event_deliveries(spark: SparkSession, target: str) -> DataFrame:
 
 
 def read_event_table(spark: SparkSession, target: str) -> DataFrame:
-    return earliest_copies(read_event_deliveries(spark, target), EVENT_LOG.fieldNames())
+    """One row per event, the earliest delivery. Few events have copies, so the rows are sorted
+    once, after the shuffle; an aggregate would sort them before it too, to merge almost none."""
+    copies = Window.partitionBy("evnt_key").orderBy("load_ts")
+    earlier = F.lag(F.lit(True)).over(copies)
+    return read_event_deliveries(spark, target).withColumn("_earlier", earlier).where("_earlier is null").drop("_earlier")
 
 
 def ingest_checkout_report(spark: SparkSession, source: str, target: str, rejects: str) -> DataFrame:
