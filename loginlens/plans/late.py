@@ -109,15 +109,18 @@ def refresh_late_events(refresh: DailyRefresh, since: dt.datetime, through: dt.d
         stored = refresh.read(name).where(F.col("evnt_dt").isin(days)).join(replaced, replaced.columns, "left_anti")
         return days, stage(stored.unionByName(new.where(F.col("evnt_dt").isin(days)).select(*old.columns)).select(*old.columns), f"{name}_days")
 
+    def replace(rows: DataFrame, name: str, days: list[dt.date], of_days: DataFrame) -> None:
+        """Replace ``days`` in one write; those that ``of_days`` lacks become empty."""
+        if days:
+            refresh.store.replace_each(rows, name, refresh.schema(name), cleared=sorted({*days} - {*_days(of_days)}))
+
     old_facts = refresh.read("context_fact").join(keys, KEYS, "left_semi").select(*refresh.schema("context_fact").fieldNames())
     days, facts = changed_days("context_fact", old_facts, new_facts, keys)
     report = stage(measure_changes(refresh.read("context_fact").where(F.col("evnt_dt").isin(days)), facts), "report")
     # What decides which facts are computed again is written last, so that a stopped run can be repeated.
-    for day in days:
-        refresh.replace(daily_segments_from_fact(facts.where(F.col("evnt_dt") == day)), "daily_segments", day)
-        refresh.replace(facts, "context_fact", day)
+    replace(daily_segments_from_fact(facts), "daily_segments", days, facts)
+    replace(facts, "context_fact", days, facts)
     for name, old, new in (("context_customer", old_customers, new_customers), ("last_auth", old_auth, new_auth)):
         days, rows = changed_days(name, old, new, contexts)
-        for day in days:
-            refresh.replace(rows, name, day)
+        replace(rows, name, days, rows)
     return report

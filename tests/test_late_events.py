@@ -64,6 +64,20 @@ def test_refreshed_history_equals_a_new_one(spark, data_root):
     assert _bring_up_to_date(spark, tables, since, newest - dt.timedelta(days=1))
 
 
+def test_changed_days_are_replaced_together(spark, data_root, monkeypatch):
+    tables = Tables(spark, os.path.join(data_root, "sf0.001"))
+    newest = tables.event_log.agg(F.max("evnt_dt")).first()[0]
+    since = dt.datetime.combine(newest - dt.timedelta(days=3), dt.time(), dt.timezone.utc)
+    early = _refresh(spark, tables.with_events(tables.event_log.where(F.col("load_ts") < F.lit(since))))
+    early.seed(newest - dt.timedelta(days=1), facts=True)
+    writes = []
+    for name in ("replace_day", "replace_days"):
+        write = getattr(HistoryStore, name)
+        monkeypatch.setattr(HistoryStore, name, lambda *a, write=write: writes.append(a[2]) or write(*a))
+    changed = refresh_late_events(_refresh(spark, tables, early.store.root), since, newest - dt.timedelta(days=1))
+    assert changed.select("evnt_dt").distinct().count() > 1 and len(writes) == len(set(writes))
+
+
 def test_late_events_reach_days_without_any(spark, tmp_path):
     """Made-up events: on the first day a context's auth event and another's token call come
     late. Both change the second day, whose own events all came in time; a third day stays."""
