@@ -111,34 +111,33 @@ def _shard(texts: pa.Array, langs: pa.Array, number: int) -> pa.RecordBatch:
     salts = np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest())
                       for x in langs.dictionary.to_pylist()], dtype=np.uint64)
     lang_of = langs.indices.to_numpy()
-    none, offset = np.zeros(0, np.int32), 0
-    data, start, end, rows, first, hashes = [none.astype(np.uint8)], [none], [none], [none], [none], [none.astype(np.int64)]
+    # Each slice keeps its different words and where they stand, so that a worker never holds
+    # bounds and hashes of all words of the shard.
+    hashes, words, word_langs = [np.zeros(0, np.int64)], [pa.array([], pa.string())], [np.zeros(0, lang_of.dtype)]
+    counts, laid_out, offset = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], 1
     for part in text_slices(texts):
         lower = LOWER[part.data]
         i, j = word_ranges(lower, part.offsets, _WORD[lower])
         row = np.searchsorted(part.offsets, i, side="right") - 1
         piece = np.cumsum(_BREAK[lower])[i] + row
-        new = np.ones(len(i), dtype=np.int32)
-        new[1:] = piece[1:] != piece[:-1]
-        data.append(lower)
-        start.append((i + offset).astype(np.int32))
-        end.append((j + offset).astype(np.int32))
-        rows.append((row + part.first).astype(np.int32))
-        first.append(new)
-        hashes.append(mix(RangeHasher(lower)(i, j) ^ salts[lang_of[row + part.first]]).view(np.int64))
-        offset += len(lower)
-    data, start, end, rows, first, hashes = map(np.concatenate, (data, start, end, rows, first, hashes))
-    order = np.argsort(hashes)
-    hashes = hashes[order]
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = hashes[1:] != hashes[:-1]
-    keys, at, counts = hashes[new], order[new], np.diff(np.flatnonzero(new), append=len(order))
-    ids = np.zeros(len(order) + int(first.sum()) + 1, dtype=np.int32)
-    ids[(np.arange(len(order)) + np.cumsum(first))[order]] = np.cumsum(new)
-    text = data.tobytes()
-    words = [text[i:j].decode("utf-8", "replace") for i, j in zip(start[at].tolist(), end[at].tolist(), strict=True)]
+        lang = lang_of[row + part.first]
+        found, at, place, count = np.unique(mix(RangeHasher(lower)(i, j) ^ salts[lang]).view(np.int64), return_index=True,
+                                            return_inverse=True, return_counts=True)
+        text = lower.tobytes()
+        hashes.append(found)
+        words.append(pa.array([text[a:b].decode("utf-8", "replace") for a, b in zip(i[at].tolist(), j[at].tolist(), strict=True)], pa.string()))
+        word_langs.append(lang[at])
+        counts.append(count)
+        breaks = np.cumsum(np.diff(piece, prepend=-1) != 0)
+        laid_out.append(np.zeros(len(i) + int(breaks[-1:].sum()), dtype=np.int32))
+        laid_out[-1][np.arange(len(i)) + breaks] = place + offset
+        offset += len(found)
+    keys, at, place = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    counts = np.bincount(place, np.concatenate(counts), len(keys)).astype(np.int64)
+    ids = np.concatenate([[0], place + 1]).astype(np.int32)[np.concatenate([*laid_out, [0]], dtype=np.int32)]
+    words = pa.concat_arrays(words).take(pa.array(at))
     listed = pa.StructArray.from_arrays(
-        [pa.array(keys), langs.dictionary.take(pa.array(lang_of[rows[at]])), pa.array(words, pa.string()),
+        [pa.array(keys), langs.dictionary.take(pa.array(np.concatenate(word_langs)[at])), words,
          pa.array(counts)], names=["key", "lang", "word", "n"])
     return pa.RecordBatch.from_arrays(
         [pa.array([number], pa.int64()), pa.array([ids.tobytes()], pa.binary()), pa.array([keys.tobytes()], pa.binary()),
@@ -148,7 +147,7 @@ def _shard(texts: pa.Array, langs: pa.Array, number: int) -> pa.RecordBatch:
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     task = TaskContext.get().partitionId()
     for i, block in enumerate(_blocks(batches)):
-        texts, langs = (block.column(c).combine_chunks() for c in (0, 1))
+        texts, langs = (c.chunk(0) if c.num_chunks == 1 else c.combine_chunks() for c in block.columns)
         for part in text_slices(texts, texts.nbytes // (1 + texts.nbytes // (2 * SHARD_BYTES)) + 1):
             rows = slice(part.first, part.first + len(part.offsets) - 1)
             yield _shard(texts[rows], langs[rows], task << 40 | i << 20 | part.first)

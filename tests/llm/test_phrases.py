@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -70,3 +71,13 @@ def test_index_lists_every_phrase():
         words, counts, _ = index.listed(found, length)
         assert dict(zip(zip(*(w.tolist() for w in words)), counts.tolist())) == Counter(r for r in runs if 0 not in r)
         found = index.extend(found)
+
+
+def test_a_shard_takes_little_memory():
+    """Made-up text: 400,000 words of which few differ."""
+    texts = pa.array([" ".join(f"word{(i * j) % 997}" for j in range(1000)) for i in range(400)])
+    tracemalloc.start()
+    shard = phrases._shard(texts, pa.array(["en"] * 400), 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(shard["words"][0]) == 997 and peak < 40 * 400_000
