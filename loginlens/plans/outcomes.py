@@ -56,21 +56,21 @@ def customer_per_day(token_rows: DataFrame, exposed_keys: DataFrame) -> DataFram
 
 
 def page_event_rows(log: DataFrame, blocked: DataFrame, days: "Days | dt.date | None",
-                    rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
+                    rules: ExperimentRules = DEFAULT_EXPERIMENT, extra: tuple[str, ...] = ()) -> DataFrame:
     """Checkout-page events with a real context, without experiment checks, NULL screens and
-    blocklisted contexts. Any component counts."""
+    blocklisted contexts. Any component counts. ``extra`` adds columns of the log."""
     from loginlens.plans.days import Days
     days = days if isinstance(days, Days) else Days(day=days)
     rows = earliest_copies(days.apply(scan_day(log, days.day, rules.feed_family)),
                            ("evnt_dt", "context_id", "evnt_key", "feed_name", "state_name",
-                            "evnt_ts_epoch", "evnt_ts_msecs"),
+                            "evnt_ts_epoch", "evnt_ts_msecs", *extra),
                            "evnt_key" if days.since is None else ("evnt_dt", "evnt_key"))
     rows = rows.where(
         F.col("state_name").isNotNull() & (F.col("state_name") != F.lit(rules.skipped_feed_state))
         & real_context("context_id"))
     rows = rows.join(blocked.select("context_id"), ["context_id"], "left_anti")
     return rows.select("evnt_dt", "context_id", "evnt_key", "feed_name",
-                       (F.col("evnt_ts_epoch") + F.col("evnt_ts_msecs")).alias("evnt_ts"))
+                       (F.col("evnt_ts_epoch") + F.col("evnt_ts_msecs")).alias("evnt_ts"), *extra)
 
 
 def last_feed_rows(log: DataFrame, blocked: DataFrame, days: "Days | dt.date",

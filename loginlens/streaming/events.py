@@ -108,8 +108,7 @@ def exposure(spark: SparkSession, landing: str, ids: ExperimentIds, target: str,
               "experimentation_treatment", "evnt_ts", "evnt_key", "load_ts")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = login_event_rows(batch, None).join(
-            batch.groupBy("evnt_key").agg(F.min("load_ts").alias("load_ts")), ["evnt_key"])
+        rows = login_event_rows(batch.where("evnt_key IS NOT NULL"), None, extra=("load_ts",))
         picked = rows.where(ids.is_exposure()).groupBy("evnt_dt", "context_id").agg(
             F.min_by(F.struct(*[F.col(c) for c in fields]),
                      F.struct(order_key(), F.col("load_ts"))).alias("_exposure"))
@@ -156,16 +155,16 @@ def _place(sign: int = 1) -> Column:
 def status_rows(deliveries: DataFrame, ids: ExperimentIds, blocked: DataFrame) -> DataFrame:
     """What some deliveries say about each (day, context): its first exposure, whether a password
     was accepted, its latest auth event and its last page, each with its own place in time."""
-    arrivals = deliveries.groupBy("evnt_key").agg(F.min("load_ts").alias("load_ts"))
+    deliveries, arrival = deliveries.where("evnt_key IS NOT NULL"), ("load_ts",)
     keys = ["evnt_dt", "context_id"]
     accepted = DEFAULT_FUNNEL.step("pwd_success").condition() | DEFAULT_FUNNEL.step("hybrid_pwd_success").condition()
     labels = F.struct(_place().alias("at"), ids.test_group().alias("test_group"), ids.exper_name().alias("exper_name"),
                       ids.country().alias("country"))
-    login = login_event_rows(deliveries, None).join(arrivals, "evnt_key").groupBy(*keys).agg(
+    login = login_event_rows(deliveries, None, extra=arrival).groupBy(*keys).agg(
         F.min(F.when(ids.is_exposure(), labels)).alias("exposure"), F.max(F.coalesce(accepted, F.lit(False))).alias("accepted"))
-    auth = auth_event_rows(deliveries, None).join(arrivals, "evnt_key").groupBy(*keys).agg(
+    auth = auth_event_rows(deliveries, None, extra=arrival).groupBy(*keys).agg(
         F.max(F.struct(_place(-1).alias("at"), "auth_req_status")).alias("auth"))
-    page = page_event_rows(deliveries, blocked, None).join(arrivals, "evnt_key").groupBy(*keys).agg(
+    page = page_event_rows(deliveries, blocked, None, extra=arrival).groupBy(*keys).agg(
         F.max(F.struct(_place(-1).alias("at"), "feed_name")).alias("page"))
     return merge_status(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (login, auth, page)))
 

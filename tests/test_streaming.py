@@ -102,3 +102,17 @@ def test_status_does_not_depend_on_arrival(spark, tmp_path, root):
             ev.context_status(spark, f"{run}/landing", tables.experiment_ids(), tables.blocked_contexts, f"{run}/t", f"{run}/c")
         found.append([tuple(r) for r in ev.context_status_view(spark, f"{run}/t").collect()])
     assert found[0] == found[1] == [(DAY, "c", "Test", "Hybrid-cookied", "IN", 1, 1, "review_ui")]
+
+
+def test_first_exposures_need_no_table_of_all_events(spark, log, data_root, root, monkeypatch):
+    """A list of all arrivals would be sent to every task, or sorted to be joined."""
+    plans = []
+
+    def plan_of(rows, *_):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+
+    monkeypatch.setattr(ev, "upsert", plan_of)
+    monkeypatch.setattr(ev, "read_deliveries", lambda *_: None)
+    monkeypatch.setattr(ev, "run_available", lambda _, sink, __: sink(log, 0))
+    ev.exposure(spark, root, Tables(spark, os.path.join(data_root, "sf0.001")).experiment_ids(), root, root)
+    assert len(plans) == 1 and "Join" not in plans[0]
