@@ -141,14 +141,14 @@ def identify_language(text: Column | str, profiles: Profiles) -> Column:
     The whole text counts. ``und`` stands for a text that is NULL or has no letters, and for
     all texts if no language was learned. The score goes from 0 (a tie) to 1."""
 
+    # Taking batches one by one lets Spark run it in the same worker as other functions of a text.
     @F.arrow_udf("struct<lang: string, score: double, has_letters: boolean>")
-    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            found = [(*profiles.identify(grams, counts), len(grams) > 0) for _, grams, counts in letter_ngrams(texts)]
-            columns = zip(*found, strict=True) if found else ([], [], [])
-            types = pa.string(), pa.float64(), pa.bool_()
-            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                             names=["lang", "score", "has_letters"])
+    def identify(texts: pa.Array) -> pa.Array:
+        found = [(*profiles.identify(grams, counts), len(grams) > 0) for _, grams, counts in letter_ngrams(texts)]
+        columns = zip(*found, strict=True) if found else ([], [], [])
+        types = pa.string(), pa.float64(), pa.bool_()
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                                          names=["lang", "score", "has_letters"])
 
     # Spark would evaluate a deterministic function again for each filter on its result.
     return identify.asNondeterministic()(text)

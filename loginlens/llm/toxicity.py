@@ -13,6 +13,7 @@ the mean of all shards.
 from __future__ import annotations
 
 import copy
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -131,11 +132,6 @@ class ToxicityModel:
     def logits(self, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         return self.pooled(rows, bounds) @ self.output + self.offset
 
-    def score(self, logits: np.ndarray, languages: list[str | None]) -> np.ndarray:
-        """0 to 1, with 0.5 at the threshold of the language."""
-        threshold = np.array([self.thresholds.get(x, self.thresholds[None]) for x in languages])
-        return 1 / (1 + np.exp(-np.clip(logits - threshold, -30, 30)))
-
 
 class _Adam:
     def __init__(self, values: np.ndarray, rate: float):
@@ -337,15 +333,19 @@ def learn_toxicity(docs: DataFrame, language: Column, id_col: str = "doc_id", te
 
 def toxicity_score(text: Column | str, language: Column | str, model: ToxicityModel) -> Column:
     """Score from 0 to 1 of a text column, over whole texts; 0.5 and more counts as toxic.
-    NULL and empty texts get the score of a text without known words."""
+    NULL and empty texts get the score of a text without known words.
+
+    Spark compares with the threshold of the language, so that this function and one that finds
+    the language both depend on the text alone and run in one worker, not in two at a time."""
 
     @F.arrow_udf("double")
-    def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, languages in batches:
-            logits = [np.zeros(0)]
-            for part in text_slices(texts, SCORED_BYTES):
-                hashes, bounds = hashed_words(part)
-                logits.append(model.logits(model.rows(hashes), bounds))
-            yield pa.array(model.score(np.concatenate(logits), languages.to_pylist()).astype(np.float64))
+    def logit(texts: pa.Array) -> pa.Array:
+        logits = [np.zeros(0)]
+        for part in text_slices(texts, SCORED_BYTES):
+            hashes, bounds = hashed_words(part)
+            logits.append(model.logits(model.rows(hashes), bounds))
+        return pa.array(np.concatenate(logits))
 
-    return score(text, language)
+    own = F.from_json(F.lit(json.dumps({k: v for k, v in model.thresholds.items() if k is not None})), "map<string, double>")
+    threshold = F.coalesce(F.try_element_at(own, language), F.lit(model.thresholds[None]))
+    return 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), logit(text) - threshold))))

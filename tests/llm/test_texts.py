@@ -2,6 +2,7 @@
 hand-made templates, and the whole pipeline on odd rows."""
 
 import os
+import math
 import time
 
 import pytest
@@ -145,6 +146,21 @@ def test_toxicity_without_labelled_documents(spark, odd_rows):
     assert len(scores) == 1 and odd_rows.limit(0).select(toxicity_score("text", language, model)).count() == 0
 
 
+def test_toxicity_shares_a_worker_with_the_language(spark, odd_rows, capsys):
+    language = identify_language("text", learn_profiles(odd_rows)).getField("lang")
+    model = learn_toxicity(odd_rows.limit(0).withColumn("toxic", F.lit(1)), language)
+    odd_rows.select(toxicity_score("text", language, model)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_toxicity_threshold_of_each_language(spark, odd_rows):
+    model = learn_toxicity(odd_rows.limit(0).withColumn("toxic", F.lit(1)), F.lit("en"))
+    model.thresholds = {None: 0.0, "en": -2.0, "de": 40.0}
+    named = spark.createDataFrame([("x", "en"), ("x", "de"), ("x", "fr"), (None, None)], "text string, lang string")
+    scores = [r[0] for r in named.select(toxicity_score("text", "lang", model)).collect()]
+    assert scores == pytest.approx([1 / (1 + math.exp(-2)), 1 / (1 + math.exp(30)), 0.5, 0.5])
+
+
 def test_toxicity_learns_from_every_labelled_document(spark):
     """2,500 insults made up for the test, each in three of 15,000 documents."""
     ids = spark.range(15_000).withColumnRenamed("id", "doc_id")
