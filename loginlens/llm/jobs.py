@@ -36,10 +36,21 @@ def _fold(folds: int):
 
 
 def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents joined with their labels. Texts without a label stay where they are."""
+    """Documents joined with their labels (``toxic``), as an inner join would.
+
+    Where one id alone has a slot, and one label, bitmaps bring the label to the text. Only the
+    texts in slots that several ids or labels share are shuffled."""
     key = F.xxhash64("doc_id").alias("_key")
-    found, _ = split_by_slot(docs.select("*", key), "_key", slots(labels.select(key), "_key"))
-    return found.drop("_key").join(labels, "doc_id")
+    docs, labels = docs.where("doc_id IS NOT NULL").select("*", key), labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    ids = docs.select("_key", "doc_id").unionByName(labels.select(key, "doc_id", "toxic"), allowMissingColumns=True)
+    found = slots(ids, "_key", "doc_id", "toxic").groupBy("slot").agg(
+        (F.min("doc_id") == F.max("doc_id")).alias("alone"), F.count("toxic").alias("labels"), F.max("toxic").alias("toxic"))
+    parts, told = [], F.col("alone") & (F.col("labels") == 1) & F.col("toxic").isin(0, 1)
+    for toxic in (0, 1):
+        own, docs = split_by_slot(docs, "_key", found.where(told & (F.col("toxic") == toxic)))
+        parts.append(own.withColumn("toxic", F.lit(toxic).cast(labels.schema["toxic"].dataType)))
+    shared, _ = split_by_slot(docs, "_key", found.where((F.col("labels") > 0) & ~told))
+    return parts[0].unionByName(parts[1]).unionByName(shared.join(labels, "doc_id")).drop("_key")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

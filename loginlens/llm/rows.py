@@ -30,9 +30,9 @@ def rows_of_keys(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -
     return once.unionByName(repeated).select("_doc.*")
 
 
-def slots(keys: DataFrame, key: str) -> DataFrame:
-    """The ``slot`` of each 64-bit hash in ``keys``. Few hashes share one."""
-    return keys.select(F.col(key).bitwiseAND(SLOTS - 1).alias("slot"))
+def slots(keys: DataFrame, key: str, *others: str) -> DataFrame:
+    """The ``slot`` of each 64-bit hash in ``keys``, with any other columns. Few hashes share one."""
+    return keys.select(F.col(key).bitwiseAND(SLOTS - 1).alias("slot"), *others)
 
 
 def split_by_slot(rows: DataFrame, key: str, taken: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -153,6 +153,20 @@ def test_toxicity_shares_a_worker_with_the_language(spark, odd_rows, capsys):
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("few", [False, True])
+def test_labels_reach_their_documents(spark, monkeypatch, few):
+    """As in a join, with ids that are missing or repeated on either side, and with shared slots."""
+    if few:
+        monkeypatch.setattr("loginlens.llm.rows.SLOTS", 1 << 4)
+        monkeypatch.setattr("loginlens.llm.rows.PAGE", 1 << 4)
+    docs = spark.createDataFrame([(i % 90 if i else None, f"t{i}") for i in range(100)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i % 50 if i else None, i % 3 % 2 if i % 7 else None) for i in range(0, 130, 2)],
+                                   "doc_id long, toxic int")
+    joined = docs.join(labels.where("toxic IS NOT NULL"), "doc_id").select("doc_id", "text", "toxic").collect()
+    found = jobs._labelled(docs, labels).select("doc_id", "text", "toxic")
+    assert sorted(found.collect()) == sorted(joined) and joined
+
+
 def test_toxicity_threshold_of_each_language(spark, odd_rows):
     model = learn_toxicity(odd_rows.limit(0).withColumn("toxic", F.lit(1)), F.lit("en"))
     model.thresholds = {None: 0.0, "en": -2.0, "de": 40.0}
