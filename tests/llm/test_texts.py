@@ -1,8 +1,8 @@
 """Classifiers by held-out accuracy, quality measures by hand, mixing by brute force, pages by
 hand-made templates, and the whole pipeline on odd rows."""
 
-import os
 import math
+import os
 import time
 
 import pytest
