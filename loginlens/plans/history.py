conversion_change_drivers: find exposed contexts once when filling a new store

Symptom: Filling a new store with all history read, deduplicated and shuffled the login events twice.
Evidence: The customer history looked for exposed contexts in the log, and the facts then built them again from the same events. Each pass shuffled 236 MB over 1.8 million events.
Fix: The exposures are built once, kept on disk while the store is filled, and used for both tables.
Effect: at 1 GB of input CPU 1376 -> 986 s, shuffle 7.65 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.90 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 574 -> 470 MB; at 6 GB of input CPU 5017 -> 3729 s, shuffle 48.41 -> 34.79 GB, spill 0.00 -> 0.00 GB, read 21.28 -> 17.37 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1180 -> 987 s, shuffle 7.24 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.88 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 574 -> 470 MB.

@@ -40,16 +40,19 @@ def auth_history(log: DataFrame, days: Days, rules: ExperimentRules = DEFAULT_EX
 
 
 def exposed_keys(log: DataFrame, ids: ExperimentIds, days: Days,
-                 rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
-    """(evnt_dt, context_id) of every context with an exposure event on a covered day."""
+                 rules: ExperimentRules = DEFAULT_EXPERIMENT, exposed: DataFrame | None = None) -> DataFrame:
+    """(evnt_dt, context_id) of every context with an exposure event on a covered day. With
+    ``exposed``, the ``exposed_funnel`` of these days, the log isn't read again."""
+    if exposed is not None:
+        return exposed.select("evnt_dt", "context_id")
     rows = days.apply(login_event_rows(log, days.read_at_once, rules))
     return rows.where(ids.is_exposure()).select("evnt_dt", "context_id").distinct()
 
 
 def customer_history(log: DataFrame, ids: ExperimentIds, days: Days,
-                     rules: ExperimentRules = DEFAULT_EXPERIMENT) -> DataFrame:
+                     rules: ExperimentRules = DEFAULT_EXPERIMENT, exposed: DataFrame | None = None) -> DataFrame:
     calls = days.apply(token_call_rows(log, days.read_at_once, rules))
-    return customer_per_day(calls, exposed_keys(log, ids, days, rules))
+    return customer_per_day(calls, exposed_keys(log, ids, days, rules, exposed))
 
 
 def fact_for(tables: Tables, days: Days, funnel: FunnelRules = DEFAULT_FUNNEL,

@@ -163,14 +163,22 @@ class DailyRefresh:
         if "last_auth" in names:
             self.store.replace_days(auth_history(log, Days(through=through), self.rules),
                                     "last_auth", self.schema("last_auth"))
-        if "context_customer" in names:
-            self.store.replace_days(customer_history(log, ids, history_days(t.checkout_report, through), self.rules),
-                                    "context_customer", self.schema("context_customer"))
+        days, exposed = history_days(t.checkout_report, through), None
+        if facts:
+            # For the customers and the facts; on disk, as it grows with the history.
+            exposed = exposed_funnel(t.event_log, ids, days, self.funnel, self.rules).persist(StorageLevel.DISK_ONLY)
+        try:
+            if "context_customer" in names:
+                self.store.replace_days(customer_history(log, ids, days, self.rules, exposed),
+                                        "context_customer", self.schema("context_customer"))
+            if facts:
+                inputs = DayInputs(days, exposed, self.read("last_auth"),
+                                   last_feed_rows(t.event_log, t.blocked_contexts, days, self.rules), self.read("context_customer"))
+                self.store.replace_days(build_context_fact(inputs, t.checkout_report, self.rules), "context_fact", self.schema("context_fact"))
+        finally:
+            if facts:
+                exposed.unpersist()
         if facts:
-            days = history_days(t.checkout_report, through)
-            inputs = DayInputs(days, exposed_funnel(t.event_log, ids, days, self.funnel, self.rules), self.read("last_auth"),
-                               last_feed_rows(t.event_log, t.blocked_contexts, days, self.rules), self.read("context_customer"))
-            self.store.replace_days(build_context_fact(inputs, t.checkout_report, self.rules), "context_fact", self.schema("context_fact"))
             self.store.replace_days(daily_segments_from_fact(self.read("context_fact")), "daily_segments", self.schema("daily_segments"))
 
 

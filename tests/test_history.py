@@ -9,8 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import compare
+from builders import DAY, EventLogBuilder, checkout_row, write_tables
 from loginlens import jobs
 from loginlens.plans import refresh as rf
+from loginlens.plans.days import history_days
+from loginlens.plans.history import customer_history, fact_history
 from loginlens.plans.outcome_table import ContextOutcomes
 from loginlens.plans.outcomes import last_auth_of_day
 from loginlens.plans.staging import auth_event_rows
@@ -173,6 +176,33 @@ def test_filled_store_needs_four_log_scans(spark, small, monkeypatch):
     assert len(scans) == 4
 
 
+def test_new_store_reads_each_kind_of_event_once(spark, tmp_path, monkeypatch):
+    """Made-up events: one comes twice, some have no context, time or customer, one context is never exposed."""
+    from loginlens.plans import outcomes, staging
+    b, days = EventLogBuilder(), [DAY, DAY + dt.timedelta(days=1)]
+    for day in days:
+        for context in ("a", "b", None, "#"):
+            key = b.login(context, "begin_pwd", "process_pwd", ms=10, experience="4075", treatment="9712", day=day)
+            b.event(context, 99, ms=20, day=day, api_name="TOKEN", api_response_code="200", encr_cust_id="x", cust_id="7" if context == "a" else None)
+        b.login("b", "begin_pwd", "process_pwd", ms=10, experience="4075", day=day, key=key, load_delay_s=900)
+        b.login("timeless", "begin_pwd", "process_pwd", ms=10, experience="4076", day=day, evnt_ts_epoch=None)
+        b.login("unexposed", "begin_pwd", "process_pwd", ms=10, day=day)
+        for context in ("timeless", "unexposed"):
+            b.event(context, 99, ms=20, day=day, api_name="TOKEN", api_response_code="200", encr_cust_id="x", cust_id="8")
+    write_tables(spark, str(tmp_path), b.rows, [checkout_row("gate", day=d + dt.timedelta(days=1)) for d in days])
+    t = Tables(spark, str(tmp_path))
+    customers = _rows(customer_history(t.event_log, t.experiment_ids(), history_days(t.checkout_report, days[1])))
+    built, scans = fact_history(t, days[1]), []
+    facts = _rows(built)
+    for module in (staging, outcomes):
+        monkeypatch.setattr(module, "scan_day", lambda *a, f=module.scan_day, **k: scans.append(a[2]) or f(*a, **k))
+    refresh = rf.DailyRefresh(t, HistoryStore(spark, _store(spark)))
+    refresh.seed(days[1], facts=True)
+    assert sorted(scans) == [23, 37, 99, 140]
+    assert len(customers) == 6 and compare.same_multiset(customers, _rows(refresh.read("context_customer").select("evnt_dt", "context_id", "cust_id", "evnt_ts")))
+    assert facts and compare.same_multiset(facts, _rows(refresh.read("context_fact").select(*built.columns)))
+
+
 def _operators_above(plan, scan):
     """The lines of a plan that lead from a scan up to the topmost operator."""
     lines = plan.splitlines()
