@@ -78,18 +78,22 @@ def refresh_late_events(refresh: DailyRefresh, since: dt.datetime, through: dt.d
     contexts = late.select("context_id").distinct()
     ids = t.experiment_ids(rules)
 
-    def events_of(keys: DataFrame) -> DataFrame:
-        return t.event_log.where(F.col("evnt_dt").isin(_days(keys))).join(keys, KEYS, "left_semi")
+    families = (rules.login_family, rules.auth_family, rules.token_family, rules.feed_family)
+
+    def events_of(keys: DataFrame, name: str) -> DataFrame:
+        """The events of contexts on certain days, staged so that the log is read once for all steps."""
+        log = t.event_log.where(F.col("evnt_dt").isin(_days(keys)) & F.col("biz_evnt_key").isin(*families))
+        return stage(log.join(keys, KEYS, "left_semi"), name)
 
     # Auth outcome: each context stays on its first day with auth events.
-    events = events_of(late)
+    events = events_of(late, "late_events")
     latest = last_per_key(auth_event_rows(events, None, rules), KEYS, order_key(), [c for c in AUTH_EVENT_COLUMNS if c not in KEYS])
-    old_auth = refresh.read("last_auth").join(contexts, "context_id", "left_semi")
+    old_auth = stage(refresh.read("last_auth").join(contexts, "context_id", "left_semi"), "old_last_auth")
     records = old_auth.join(late, KEYS, "left_anti").select(*AUTH_EVENT_COLUMNS).unionByName(latest.select(*AUTH_EVENT_COLUMNS))
     first = records.groupBy("context_id").agg(F.min_by(F.struct(*AUTH_EVENT_COLUMNS), "evnt_dt").alias("r"))
     new_auth = stage(first.select("r.*"), "last_auth")
 
-    old_customers = refresh.read("context_customer").join(contexts, "context_id", "left_semi")
+    old_customers = stage(refresh.read("context_customer").join(contexts, "context_id", "left_semi"), "old_context_customer")
     found = customer_history(events, ids, Days(), rules)
     new_customers = stage(old_customers.join(late, KEYS, "left_anti").unionByName(found), "context_customer")
 
@@ -98,7 +102,7 @@ def refresh_late_events(refresh: DailyRefresh, since: dt.datetime, through: dt.d
     reached = refresh.read("context_fact").join(moved, "context_id").where("evnt_dt >= from_dt")
     keys = stage(late.unionByName(differing_rows(old_auth, new_auth).select(*KEYS)).unionByName(reached.select(*KEYS)).distinct(), "keys")
 
-    events = events_of(keys)
+    events = events.unionByName(events_of(keys.join(late, KEYS, "left_anti"), "other_events"))
     inputs = DayInputs(Days(through=through), exposed_funnel(events, ids, Days(), refresh.funnel, rules), new_auth,
                        last_feed_rows(events, t.blocked_contexts, Days(), rules), new_customers)
     new_facts = stage(build_context_fact(inputs, t.checkout_report, rules), "context_fact")

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import compare
 from builders import DAY, EventLogBuilder, checkout_row, write_tables
+from loginlens.plans import late
 from loginlens.plans.late import MEASURES, refresh_late_events
 from loginlens.plans.refresh import HISTORY_TABLES, DailyRefresh
 from loginlens.sources import Tables
@@ -93,3 +94,25 @@ def test_late_events_reach_days_without_any(spark, tmp_path):
     write_tables(spark, str(tmp_path), b.rows, [checkout_row("gate", day=d + dt.timedelta(days=1)) for d in days])
     since = dt.datetime.combine(days[2], dt.time(), dt.timezone.utc) + dt.timedelta(days=2)
     assert _bring_up_to_date(spark, Tables(spark, str(tmp_path)), since, days[2]) == set(days[:2])
+
+
+def test_late_events_are_read_from_the_log_once(spark, tmp_path, monkeypatch):
+    """Made-up events: a late copy of an event, and late ones without context, time, key or customer."""
+    b, days = EventLogBuilder(), [DAY + dt.timedelta(days=n) for n in range(2)]
+    late_by = 7 * 86_400
+    for day in days:
+        for context in ("a", "b"):
+            key = b.login(context, "begin_pwd", "process_pwd", ms=10, experience="4075", treatment="9712", day=day)
+    b.login("b", None, None, ms=10, day=days[1], key=key, load_delay_s=late_by)
+    b.login(None, "begin_pwd", "process_pwd", ms=30, experience="4075", load_delay_s=late_by)
+    b.login("c", "begin_pwd", "process_pwd", ms=30, experience="4076", evnt_ts_epoch=None, load_delay_s=late_by)
+    b.event("a", 99, ms=20, api_name="TOKEN", api_response_code="200", encr_cust_id="x", load_delay_s=late_by)
+    b.event("a", 140, ms=20, api_name="/v1/oauth2/login", auth_req_status="0", evnt_key=None, load_delay_s=late_by)
+    b.event("a", 23, ms=40, state="signup", feed_name="signup", load_delay_s=late_by)
+    write_tables(spark, str(tmp_path), b.rows, [checkout_row("gate", day=d + dt.timedelta(days=1)) for d in days])
+    read = []
+    for name in ("auth_event_rows", "customer_history", "exposed_funnel", "last_feed_rows"):
+        monkeypatch.setattr(late, name, lambda log, *a, f=getattr(late, name), **k: read.extend(log.inputFiles()) or f(log, *a, **k))
+    since = dt.datetime.combine(days[1], dt.time(), dt.timezone.utc) + dt.timedelta(days=2)
+    assert _bring_up_to_date(spark, Tables(spark, str(tmp_path)), since, days[1])
+    assert read and not any("/event_log.parquet/" in path for path in read)
